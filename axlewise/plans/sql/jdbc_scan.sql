@@ -1,0 +1 @@
+${chunked_report}
