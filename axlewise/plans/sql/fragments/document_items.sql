@@ -20,4 +20,5 @@
    SELECT *, unnest(items) AS item, CAST(unnest(if(len(items) > 0, range(1, len(items) + 1), [0])) AS INTEGER) AS item_position
    FROM (
      SELECT *, json_extract(doc, '$.transaction_details.order_items[*]') AS items
-     FROM (SELECT *, CASE WHEN TRY(json_type(body)) = 'OBJECT' THEN body::JSON END AS doc FROM refund_documents))))
+     FROM (SELECT *, if(json_type(TRY_CAST(body AS JSON)) = 'OBJECT', TRY_CAST(body AS JSON), NULL) AS doc
+           FROM refund_documents))))

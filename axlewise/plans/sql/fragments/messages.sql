@@ -17,5 +17,5 @@
    doc ->> '$.owner_name' AS owner_name,
    doc ->> '$.driving_license_number' AS driving_license_number
  FROM (
-   SELECT *, CASE WHEN TRY(json_type(decode(payload))) = 'OBJECT' THEN decode(payload)::JSON END AS doc
-   FROM topic_messages))
+   SELECT *, if(json_type(parsed) = 'OBJECT', parsed, NULL) AS doc
+   FROM (SELECT *, TRY_CAST(TRY(decode(payload)) AS JSON) AS parsed FROM topic_messages)))

@@ -166,14 +166,17 @@ def recorded_topics(spark: SparkSession, data_dir: str) -> RecordedTopics:
     return RecordedTopics(spark, table_path(data_dir, "topic_messages"))
 
 
-def open_topics(spark: SparkSession, address: str) -> Topics:
-    """``kafka://host:port[,host:port]``, a recording whose path ends in ``.parquet``, or a topic folder."""
+def open_broker(spark: SparkSession, address: str) -> Broker:
+    """Kafka for ``kafka://host:port[,host:port]``, and a topic folder for any other address."""
     if address.startswith("kafka://"):
         return KafkaTopics(spark, address.removeprefix("kafka://"))
-    if address.endswith(".parquet"):
-        return RecordedTopics(spark, address)
     return FolderTopics(Location(spark, address))
 
 
+def open_topics(spark: SparkSession, address: str) -> Topics:
+    """A recording for a path that ends in ``.parquet``, and otherwise what `open_broker` gives."""
+    return RecordedTopics(spark, address) if address.endswith(".parquet") else open_broker(spark, address)
+
+
 def _of_topics(records: DataFrame, topics: tuple[str, ...]) -> DataFrame:
     return (records.where(F.col("topic").isin(*topics)) if topics else records).select(*MESSAGE.names)
