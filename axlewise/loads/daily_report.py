@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from axlewise.functions.measures import fleet_totals, measures_from_totals
 from axlewise.functions.times import utc_date
-from axlewise.sources.files import Location, cached
+from axlewise.sources.files import Location, materialize
 from axlewise.sources.tables import KeyedTable
 
 
 class DailyReport:
     """Each day is stored as sums and counts, so late readings correct it without its old ones being read.
 
-    The highest id taken in is committed together with the days it changed.
+    The highest id taken in is committed together with the days that it changed.
     """
 
     def __init__(self, location: Location):
@@ -24,20 +24,21 @@ class DailyReport:
         last_id = self._days.progress().get("last_id")
         if last_id is not None:
             readings = readings.where(F.col("id") > last_id)
-        added = readings.groupBy(utc_date("timestamp").alias("event_date")).agg(F.max("id").alias("id"), *fleet_totals())
-        with cached(added):
-            totals = added.drop("id")
-            self._days.declare(totals.schema)
-            highest_id = added.agg(F.max("id")).first()[0]
-            if highest_id is None:
-                return
-            revised = (
-                added.unionByName(self._days.read(), allowMissingColumns=True)
-                .groupBy("event_date")
-                .agg(F.max("id").alias("id"), *[F.sum(name).alias(name) for name in totals.columns[1:]])
-            )
-            self._days.upsert(revised.where(F.col("id").isNotNull()).drop("id"), last_id=highest_id)
+        by_day = readings.groupBy(utc_date("timestamp").alias("event_date"))
+        added = materialize(by_day.agg(F.max("id").alias("id"), *fleet_totals()))
+        totals = added.drop("id")
+        self._days.declare(totals.schema)
+        highest_id = added.agg(F.max("id")).first()[0]
+        if highest_id is None:
+            return
+        revised = (
+            added.unionByName(self._days.read(), allowMissingColumns=True)
+            .groupBy("event_date")
+            .agg(F.count("id").alias("changes"), *[F.sum(name).alias(name) for name in totals.columns[1:]])
+        )
+        self._days.upsert(revised.where(F.col("changes") > 0).drop("changes"), last_id=highest_id)
 
     def read(self) -> DataFrame:
         """The four statistics for every day so far."""
-        return self._days.read().groupBy("event_date").agg(F.sum("readings").alias("readings"), *measures_from_totals())
+        by_day = self._days.read().groupBy("event_date")
+        return by_day.agg(F.sum("readings").alias("readings"), *measures_from_totals())

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SCORE_BINS = 10_000
+
 
 def fit_logistic(rows: DataFrame, features: Sequence[Column], label: Column, penalty: float) -> LogisticRegressionModel:
     """Fit the boolean ``label`` on ``features``, none of which may be null.
@@ -30,13 +31,27 @@ def probability(model: LogisticRegressionModel, features: Sequence[Column]) -> C
 
 def quality(scored: DataFrame, label: str, score: str) -> DataFrame:
     """One row on how well the probabilities in ``score`` foretell the boolean ``label``."""
-    cases = scored.select(F.col(label).cast("double").alias("label"), F.col(score).alias("score"))
-    area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(cases)
-    has_both_classes = F.min("label") < F.max("label")
-    return cases.agg(
-        F.count("*").alias("cases"),
-        F.avg("label").alias("positive_share"),
-        F.when(has_both_classes, area).alias("area_under_roc"),
-        F.avg((F.round("score") == F.col("label")).cast("int")).alias("accuracy"),
-        F.avg((F.col("score") - F.col("label")) ** 2).alias("brier_score"),
+    is_positive, error = F.col(label), F.col(score) - F.col(label).cast("double")
+    bins = scored.groupBy(F.floor(F.col(score) * _SCORE_BINS).alias("bin")).agg(
+        F.count_if(is_positive).alias("positives"),
+        F.count_if(~is_positive).alias("negatives"),
+        F.count_if(F.abs(error) < 0.5).alias("hits"),
+        F.sum(error * error).alias("squared_error"),
+    )
+
+    def climb(below: Column, step: Column) -> Column:
+        """A positive case beats the negatives of all lower bins, and half of those in its own."""
+        wins = below.wins + step.positives * (below.negatives + step.negatives / 2)
+        return F.struct(wins.alias("wins"), (below.negatives + step.negatives).alias("negatives"))
+
+    ascending = F.sort_array(F.collect_list(F.struct("bin", "positives", "negatives")))
+    wins = F.aggregate(ascending, F.struct(F.lit(0.0).alias("wins"), F.lit(0.0).alias("negatives")), climb).wins
+    positives, negatives = F.sum("positives"), F.sum("negatives")
+    cases = positives + negatives
+    return bins.agg(
+        F.coalesce(cases, F.lit(0)).alias("cases"),
+        (positives / cases).alias("positive_share"),
+        F.try_divide(wins, positives.cast("double") * negatives).alias("area_under_roc"),
+        (F.sum("hits") / cases).alias("accuracy"),
+        (F.sum("squared_error") / cases).alias("brier_score"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from axlewise.functions.measures import has_known_status, is_fault, is_plausible
 from axlewise.models.classifier import fit_logistic, probability
-from axlewise.operators.sensors import exact_quantile
+from axlewise.operators.quantiles import whole_number_quantile
 from axlewise.schemas import PLAUSIBLE_RANGES, SENSORS
 from axlewise.sources.files import Location
 
@@ -46,7 +46,7 @@ class FaultModel:
 def split_by_time(readings: DataFrame, share: Fraction = Fraction(4, 5)) -> tuple[DataFrame, DataFrame]:
     """The labelled readings up to the instant that completes the oldest ``share`` of them, and those after it."""
     labelled = readings.where(has_known_status())
-    cut = exact_quantile(labelled, [], "timestamp", share).agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    cut = whole_number_quantile(labelled, F.unix_micros("timestamp"), share)
     is_earlier = F.col("timestamp") <= F.timestamp_micros(F.lit(cut).cast("long"))
     return labelled.where(is_earlier), labelled.where(~is_earlier)
 

@@ -9,13 +9,13 @@ from axlewise.functions.measures import is_attributed, is_plausible
 from axlewise.functions.times import utc_date
 from axlewise.operators.keyed import look_up
 from axlewise.operators.messages import decode_events
-from axlewise.operators.sensors import exact_quantile
+from axlewise.operators.quantiles import quantile_per_key
 from axlewise.schemas import HEALTHY, MESSAGE_KEY
 
 
 def battery_limits(readings: DataFrame, share: Fraction = Fraction(1, 20), min_history: int = 20) -> DataFrame:
     """For each vehicle with enough history, the voltage that its lowest ``share`` of readings reach."""
-    quantiles = exact_quantile(readings, ["vehicle_id"], "battery_voltage", share)
+    quantiles = quantile_per_key(readings, ["vehicle_id"], "battery_voltage", share)
     return quantiles.where(F.col("total") >= min_history).toDF("vehicle_id", "low_limit", "history_readings")
 
 

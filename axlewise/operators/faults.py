@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from axlewise.functions.measures import has_known_status, is_attributed, is_fault, is_speeding
 from axlewise.functions.times import MINUTE, seconds_between
 from axlewise.operators.keyed import look_up
-from axlewise.operators.sequences import Sequences, vehicle_timelines
+from axlewise.operators.numbering import running_total
+from axlewise.operators.sequences import vehicle_timelines
 from axlewise.operators.time_windows import look_back
 from axlewise.schemas import FAULTY, HEALTHY
 from axlewise.sources.files import materialize
@@ -66,20 +67,17 @@ def time_to_fault(readings: DataFrame) -> DataFrame:
         .groupBy(minutes.alias("spell_minutes"))
         .agg(F.count("*").alias("spells"), F.count("ended_at").alias("faults"))
     )
-    all_spells = lengths.agg(F.sum("spells")).first()[0] or 0
+    counted, all_spells = running_total(lengths, ["spell_minutes"], F.col("spells"), "spells_so_far")
+    at_risk = counted.withColumn("at_risk", all_spells - F.col("spells_so_far") + F.col("spells"))
+    # The product is a sum of logarithms. Only the longest spells can all end in faults, and make it zero.
     surviving = 1 - F.col("faults") / F.col("at_risk")
-    curve = (
-        Sequences.of(lengths, [], ["spell_minutes"])
-        .running_sum(spells_so_far=F.col("spells"))
-        .with_columns(at_risk=all_spells - F.col("spells_so_far") + F.col("spells"))
-        .running_sum(log_survival=F.when(surviving > 0, F.log(surviving)).otherwise(float("-inf")))
-    )
-    return curve.rows.select(
+    logarithm = F.when(surviving > 0, F.log(surviving)).otherwise(0.0)
+    return running_total(materialize(at_risk), ["spell_minutes"], logarithm, "log_survival").rows.select(
         "spell_minutes",
         "at_risk",
         "faults",
         (F.col("spells") - F.col("faults")).alias("censored"),
-        F.exp("log_survival").alias("survival"),
+        F.when(surviving > 0, F.exp("log_survival")).otherwise(0.0).alias("survival"),
     )
 
 

@@ -1,7 +1,5 @@
 """Statistics of the sensors themselves: how they move together, drift, leak and spike."""
 
-from collections.abc import Sequence
-from fractions import Fraction
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 from axlewise.functions.measures import has_known_status, is_attributed, is_fault, is_plausible
 from axlewise.functions.times import DAY, MICROS, utc_date, week_start
 from axlewise.operators.keyed import look_up
-from axlewise.operators.sequences import Sequences
+from axlewise.operators.quantiles import cumulative_counts
 from axlewise.operators.time_windows import look_back
 from axlewise.schemas import SENSORS, TIRES
 from axlewise.sources.files import materialize
@@ -22,18 +20,6 @@ def sensor_values(readings: DataFrame, *keep: Column | str) -> DataFrame:
     return readings.unpivot(list(keep), values, "sensor", "value").where(F.col("value").isNotNull())
 
 
-def exact_quantile(rows: DataFrame, keys: Sequence[str], column: str, share: Fraction) -> DataFrame:
-    """Per key, the ``total`` of non-null values and the k-th smallest, k being ``share * total`` rounded up."""
-    counts = materialize(rows.dropna(subset=[*keys, column]).groupBy(*keys, column).count())
-    ranked = Sequences.of(counts, keys, [column]).running_sum(reached=F.col("count")).rows
-    totals = counts.groupBy(*keys).agg(F.sum("count").alias("total"))
-    ranked = look_up(ranked, totals, keys) if keys else ranked.withColumn("total", totals.scalar())
-    wanted = F.col("total") * share.numerator
-    below, reached = F.col("reached") - F.col("count"), F.col("reached")
-    holds_place = (below * share.denominator < wanted) & (wanted <= reached * share.denominator)
-    return ranked.where(holds_place).select(*keys, column, "total")
-
-
 def sensor_correlations(readings: DataFrame) -> DataFrame:
     """The Pearson correlation of every two of the sensors and ``fault``, over the rows that have both."""
     variables = {sensor: F.col(sensor) for sensor in SENSORS} | {"fault": F.when(has_known_status(), is_fault())}
@@ -73,10 +59,8 @@ def sensor_drift(readings: DataFrame) -> DataFrame:
     overall = daily.groupBy("sensor", "value").agg(F.sum("count").alias("count"))
 
     def distribution(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
-        ranked = Sequences.of(counts, keys, ["value"]).running_sum(upto=F.col("count")).rows
-        totals = counts.groupBy(*keys).agg(F.sum("count").alias("total"))
-        place = F.struct((F.col("upto") - F.col("count")).alias("below"), "upto", "total")
-        return look_up(ranked, totals, keys).select(*keys, "value", place.alias(name))
+        place = F.struct("below", "upto", "total").alias(name)
+        return cumulative_counts(counts, keys, "value").select(*keys, "value", place)
 
     day, whole = F.col("day"), F.col("whole")
     others = whole.total - day.total

@@ -7,25 +7,15 @@ from a summary with one row per slice. Results equal those of the plain window,
 plan is that plain window.
 """
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from axlewise.functions.measures import is_attributed
-from axlewise.functions.numbers import hash_bucket
-from axlewise.session import shuffle_partitions
+from axlewise.operators.slices import IS_CUT, SLICE, cut_into_slices
 
-MIN_SLICE_ROWS_SETTING = "spark.axlewise.minSliceRows"
-_MIN_SLICE_ROWS = 2048
-_SAMPLES_PER_SLICE = 32
-_SLICES_PER_PARTITION = 4
-
-_SLICE = "_slice"
-_IS_CUT = "_is_cut"
 _Scan = Callable[[Column, WindowSpec], Column]
 
 
@@ -43,18 +33,14 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
-        """Scan the key and order columns once to plan the slices. Without keys, all rows are one sequence."""
-        cuts, cut_keys = _choose_cuts(rows, keys, order)
-        if cuts or not keys:
-            is_cut = F.xxhash64(*keys).isin(cut_keys) if keys else F.lit(True)
-            slice_no = F.when(is_cut, _cuts_passed(rows.select(*keys, *order), cuts)).otherwise(0)
-            rows = rows.withColumns({_IS_CUT: is_cut, _SLICE: slice_no})
-        return cls(rows, tuple(keys), tuple(order), len(cuts))
+        """Sample ``rows`` to plan the slices. They are read again later, so costly ones should be stored."""
+        sliced, cuts = cut_into_slices(rows, keys, order)
+        return cls(sliced if cuts else rows, tuple(keys), tuple(order), cuts)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.sliced.drop(_SLICE, _IS_CUT)
+        return self.sliced.drop(SLICE, IS_CUT)
 
     def with_columns(self, **values: Column) -> "Sequences":
         """Values that depend on their own row alone."""
@@ -111,16 +97,16 @@ class Sequences:
         combine: Callable[[Column, Column], Column],
     ) -> "Sequences":
         """Scan the rows of each slice, scan the slices' summaries, and combine the two."""
-        group = [*self.keys, _SLICE] if self.cuts or not self.keys else self.keys
+        group = [*self.keys, SLICE] if self.cuts else self.keys
         in_slice = Window.partitionBy(*group).orderBy(*self.order)
         rows = self.sliced.withColumns({name: over_rows(value, in_slice) for name, value in values.items()})
         if not self.cuts:
             return replace(self, sliced=rows)
 
         carried = {name: f"_carried_{name}" for name in values}
-        in_key = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        in_key = Window.partitionBy(*self.keys).orderBy(SLICE)
         summaries = (
-            self.sliced.where(_IS_CUT)
+            self.sliced.where(IS_CUT)
             .groupBy(*group)
             .agg(*[summarize(value).alias(name) for name, value in values.items()])
             .select(*group, *[over_slices(F.col(name), in_key).alias(carried[name]) for name in values])
@@ -136,53 +122,12 @@ def vehicle_timelines(readings: DataFrame) -> Sequences:
     return Sequences.of(readings.where(is_attributed()), ["vehicle_id"], ["timestamp", "id"])
 
 
-def sort_and_number(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Sort all ``rows`` by the unique ``order`` and number them from ``after + 1``, in one parallel shuffle."""
-    sequence = Sequences.of(rows, [], order)
-    in_slice_order = replace(sequence, sliced=sequence.sliced.repartitionByRange(_SLICE))
-    numbered = in_slice_order.numbered(name).sliced.sortWithinPartitions(_SLICE, *order)
-    return numbered.select((F.col(name) + after).alias(name), *rows.columns)
-
-
 def _until(aggregate: Callable[[Column], Column], last_row: int) -> _Scan:
-    return lambda value, window: aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last_row))
+    def scan(value: Column, window: WindowSpec) -> Column:
+        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last_row))
+
+    return scan
 
 
 def _last_until(last_row: int) -> _Scan:
     return _until(lambda value: F.last(value, ignorenulls=True), last_row)
-
-
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[list[dict], list[int]]:
-    """The rows at which slices begin, and the hashes of their keys.
-
-    The sample has a fixed number of places however large the input is, so there are at most
-    `_SLICES_PER_PARTITION` cuts per shuffle partition.
-    """
-    spark, columns = rows.sparkSession, [*keys, *order]
-    slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    per_partition = per_slice * _SLICES_PER_PARTITION
-    sample = (
-        rows.where(hash_bucket(slice_rows // per_slice, *columns) == 0)
-        .groupBy(hash_bucket(per_partition * shuffle_partitions(spark), F.lit("place"), *columns))
-        .agg(F.min_by(F.struct(*columns), F.xxhash64(*columns)).alias("row"))
-        .select("row", F.xxhash64(*[F.col("row")[key] for key in keys] or [F.lit(0)]).alias("key_hash"))
-    )
-    of_key = Window.partitionBy("key_hash")
-    is_oversized = F.count("*").over(of_key) > per_partition
-    starts_slice = F.row_number().over(of_key.orderBy("row")) % per_slice == 0
-    cuts = sample.withColumn("chosen", is_oversized & starts_slice).where("chosen")
-    found = cuts.select("key_hash", F.to_json("row").alias("row")).collect()
-    return [json.loads(cut.row) for cut in found], sorted({cut.key_hash for cut in found})
-
-
-def _cuts_passed(columns: DataFrame, cuts: list[dict]) -> Column:
-    """How many cuts lie at or before each row, by binary search in a constant array."""
-    ascending = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), ArrayType(columns.schema)))
-    row = F.struct(*columns.columns)
-    steps = F.array(*[F.lit(2**power) for power in range(len(cuts).bit_length(), -1, -1)])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, passed + step - 1) <= row, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)

@@ -1,8 +1,9 @@
 """Session set-up. The library works on any session; these settings only make it faster."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -10,17 +11,24 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has min/max statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every expression doubles the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each stream runs in a session of its own. With isolation, it would compile all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
 def build_session(name: str = "axlewise", settings: Mapping[str, object] | None = None) -> SparkSession:
-    """A session with ``settings``, and the recommended ones wherever the deployment has no opinion."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    deployed = spark.sparkContext.getConf()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if not deployed.contains(key):
-            spark.conf.set(key, value)
-    return spark
+    """The running session if there is one, or else a new one with the recommended and the given settings."""
+    with suppress(PySparkRuntimeError):
+        return SparkSession.active()
+    return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | dict(settings or {})).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -9,6 +9,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from axlewise.session import is_single_machine
+
 URL_SETTING = "spark.axlewise.jdbc.url"
 _TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
 _STAGING_ATTEMPTS = 3
@@ -31,7 +33,7 @@ def default_database(spark: SparkSession) -> Database:
     """
     if url := spark.conf.get(URL_SETTING, None):
         return Database(url)
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach.")
     # Spark stores text in Derby as CLOB, which Derby cannot compare.
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", {"pushDownPredicate": "false"})

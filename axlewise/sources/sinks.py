@@ -11,7 +11,13 @@ from axlewise.sources.tables import Table
 from axlewise.streaming.runs import StreamRun
 
 _SCHEMA = "_schema.json"
-_TEXT_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# These keep text intact in CSV, and null apart from empty text. Other formats ignore them.
+_TEXT_OPTIONS = {
+    "header": True,
+    "nullValue": r"\N",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 @dataclass(frozen=True)

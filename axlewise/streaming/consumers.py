@@ -91,7 +91,8 @@ def fleet_dashboard(
     """All four statistics in one row per window, each taken from the topic that is meant for it.
 
     The topics are stacked and aggregated once, so no join state is needed. Each keeps its own watermark, and
-    Spark follows the slowest.
+    Spark follows the slowest. It saves only that common watermark, so after a restart windows go on closing
+    once every topic has been heard from again.
     """
     streams = [
         event_watermark(decode_events(messages, TOPIC_FIELDS[topic]), windows.delay)

@@ -3,11 +3,13 @@ from pathlib import Path
 
 import pytest
 
-from axlewise.operators.sequences import MIN_SLICE_ROWS_SETTING
+from axlewise.operators.slices import MIN_SLICE_ROWS_SETTING
 from axlewise.session import build_session, using_settings
 from axlewise.sources.files import Location
+from tests.awkward_tables import write_awkward_tables
 
-pytest.register_assert_rewrite("tests.helpers")
+# Jobs on small inputs end before the optimizing compiler would pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Duser.timezone=UTC"
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Duser.timezone=UTC -Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": 8,
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -44,6 +46,13 @@ def data_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    path = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(path)
+    return str(path)
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Location(spark, str(tmp_path))

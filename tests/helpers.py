@@ -86,6 +86,14 @@ class Inbox:
         self.offset += len(payloads)
 
 
+def forget_last_commit(run):
+    """Leave a checkpoint as a crash would that came after a batch's output but before Spark had noted it."""
+    commits = Path(run.checkpoint.path) / "commits"
+    last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def dicts(result: DataFrame):
     """The rows, with timestamps that carry their time zone."""
     return result.toArrow().to_pylist()

@@ -1,12 +1,22 @@
 """Every job that SQL can state returns the rows of its statement."""
 
+import re
+
 import pytest
 
 from axlewise.plans import sql
 from axlewise.plans.catalog import jobs
 from tests.helpers import assert_matches_sql
 
+STATEMENTS = sql.statements()
+ON_AWKWARD_TABLES = [job for job, text in STATEMENTS.items() if not re.search("sensor_readings|refund_documents", text)]
+
 
-@pytest.mark.parametrize("job", sql.statements())
+@pytest.mark.parametrize("job", STATEMENTS)
 def test_on_the_sample_tables(spark, data_dir, job):
-    assert_matches_sql(jobs()[job](spark, data_dir), data_dir, sql.statement(job))
+    assert_matches_sql(jobs()[job](spark, data_dir), data_dir, STATEMENTS[job])
+
+
+@pytest.mark.parametrize("job", ON_AWKWARD_TABLES)
+def test_on_awkward_tables_cut_into_slices(spark, tiny_slices, awkward_dir, job):
+    assert_matches_sql(jobs()[job](spark, awkward_dir), awkward_dir, STATEMENTS[job])
