@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from axlewise.functions.measures import is_plausible
 from axlewise.functions.times import HOUR, seconds_between
-from axlewise.operators.sequences import vehicle_timelines
+from axlewise.operators.sequences import previous, vehicle_timelines
 from axlewise.operators.trips import fuel_gauge
 
 # The two terms are proportional if all steps have one speed. This much of the determinant is rounding noise.
@@ -17,8 +17,8 @@ _NOISE = 1e-12
 def fuel_steps(readings: DataFrame, max_seconds: int = 60, max_change: float = 1) -> DataFrame:
     """The ``hours``, ``speed`` and fuel ``fall`` between successive readings, without pauses and refuels."""
     usable = vehicle_timelines(readings.where(is_plausible("speed") & is_plausible("fuel_level")))
-    steps = usable.previous(last_at=F.col("timestamp"), last_fuel=fuel_gauge()).rows
-    seconds, fall = seconds_between("last_at", "timestamp"), F.col("last_fuel") - fuel_gauge()
+    steps = usable.with_columns(fuel=fuel_gauge()).scan(last_at=previous("timestamp"), last_fuel=previous("fuel")).rows
+    seconds, fall = seconds_between("last_at", "timestamp"), F.col("last_fuel") - F.col("fuel")
     return steps.where((seconds <= max_seconds) & (F.abs(fall) <= max_change)).select(
         (seconds / HOUR).alias("hours"), F.col("speed").cast("double"), fall.cast("double").alias("fall")
     )

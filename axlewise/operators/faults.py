@@ -7,7 +7,7 @@ from axlewise.functions.measures import has_known_status, is_attributed, is_faul
 from axlewise.functions.times import MINUTE, seconds_between
 from axlewise.operators.keyed import look_up
 from axlewise.operators.numbering import running_total
-from axlewise.operators.sequences import vehicle_timelines
+from axlewise.operators.sequences import following, latest, previous, vehicle_timelines
 from axlewise.operators.time_windows import look_back
 from axlewise.schemas import FAULTY, HEALTHY
 from axlewise.sources.files import materialize
@@ -18,7 +18,7 @@ _LEAD_UP_SENSORS = ("speed", "engine_temperature", "battery_voltage")
 def fault_onsets(readings: DataFrame) -> DataFrame:
     """The faulty readings that follow a healthy one of their vehicle, stepping over unknown statuses."""
     known = vehicle_timelines(readings.where(has_known_status()))
-    changes = known.previous(last_status=F.col("engine_status")).rows
+    changes = known.scan(last_status=previous("engine_status")).rows
     return changes.where(is_fault() & (F.col("last_status") == HEALTHY)).drop("last_status")
 
 
@@ -31,10 +31,9 @@ def status_runs(readings: DataFrame, status: str, *measures: Column) -> DataFram
     current = F.col("engine_status")
     runs = (
         vehicle_timelines(readings.where(has_known_status()))
-        .previous(last_status=current)
-        .following(next_status=current, next_at=F.col("timestamp"))
+        .scan(last_status=previous(current), next_status=following(current), next_at=following("timestamp"))
         .where(current == status)
-        .latest(first_id=F.when(~current.eqNullSafe(F.col("last_status")), F.col("id")))
+        .scan(first_id=latest(F.when(~current.eqNullSafe(F.col("last_status")), F.col("id"))))
     )
     return runs.rows.groupBy("first_id", "vehicle_id").agg(
         F.min("timestamp").alias("started_at"),
@@ -89,9 +88,9 @@ def pre_fault_conditions(readings: DataFrame, lead_up_seconds: int = 300) -> Dat
     moments = (
         readings.where(is_attributed())
         .groupBy("vehicle_id", "timestamp")
-        .agg(*[total.alias(name) for name, total in totals.items()])
+        .agg(F.bool_or(is_fault()).alias("has_fault"), *[total.alias(name) for name, total in totals.items()])
     )
-    lead_ups = look_back(moments, lead_up_seconds, {name: F.sum(name) for name in totals})
+    lead_ups = look_back(moments, lead_up_seconds, {name: F.sum(name) for name in totals}).where("has_fault")
     onsets = fault_onsets(readings).select("id", "vehicle_id", "timestamp")
     return look_up(onsets, lead_ups, ["vehicle_id", "timestamp"]).select(
         *onsets.columns,

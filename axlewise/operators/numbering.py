@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from axlewise.operators.slices import IS_CUT, SLICE, constant_array, cut_into_slices
+from axlewise.operators.slices import SLICE, constant_array, cut_into_slices
 
 
 class Accumulated(NamedTuple):
@@ -23,8 +23,8 @@ class Accumulated(NamedTuple):
 
 def running_total(rows: DataFrame, order: Sequence[str], value: Column, name: str, start: int = 0) -> Accumulated:
     """Sort ``rows`` by the unique ``order``, and add ``name``: ``start`` plus ``value`` up to each row."""
-    sliced, cuts = cut_into_slices(rows, [], order)
-    return running_total_in_parts(sliced.drop(IS_CUT), SLICE, cuts + 1, order, value, name, start)
+    sliced, cuts, _ = cut_into_slices(rows, [], order)
+    return running_total_in_parts(sliced, SLICE, cuts + 1, order, value, name, start)
 
 
 def sort_and_number(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:

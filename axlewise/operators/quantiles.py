@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from axlewise.functions.numbers import floor_div
 from axlewise.operators.keyed import look_up
-from axlewise.operators.sequences import Sequences
+from axlewise.operators.sequences import Sequences, running_sum
 from axlewise.sources.files import materialize
 
 _HISTOGRAM_BINS = 4096
@@ -17,7 +17,7 @@ _HISTOGRAM_BINS = 4096
 
 def cumulative_counts(counts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """To the ``count`` per key and value, add the key's ``total`` and its rows ``below`` and ``upto`` the value."""
-    ranked = Sequences.of(counts, keys, [column]).running_sum(upto=F.col("count")).rows
+    ranked = Sequences.of(counts, keys, [column]).scan(upto=running_sum("count")).rows
     totals = counts.groupBy(*keys).agg(F.sum("count").alias("total"))
     return look_up(ranked, totals, keys).withColumn("below", F.col("upto") - F.col("count"))
 

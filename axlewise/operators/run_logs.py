@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlewise.operators.reports import CHUNK_SIZE
-from axlewise.operators.sequences import Sequences
+from axlewise.operators.sequences import Sequences, running_sum
 
 # The three kinds of timing line. The first two may follow a line whose break was never written.
 _SECONDS = r"((?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
@@ -62,8 +62,9 @@ def summary_lines(summary: DataFrame) -> DataFrame:
 def run_timings(lines: DataFrame, rows_per_chunk: int = CHUNK_SIZE) -> DataFrame:
     """Each run's total time, warm-up and true throughput. A run starts with a file, and at every chunk 0."""
     chunks = Sequences.of(chunk_timings(lines), ["log_file"], ["line_no"])
-    numbered = chunks.running_sum(run_no=(F.col("batch_index") == 0).cast("int"), place_in_file=F.lit(1))
-    is_first = (F.col("batch_index") == 0) | (F.col("place_in_file") == 1)
+    restarts = F.col("batch_index") == 0
+    numbered = chunks.scan(run_no=running_sum(restarts.cast("int")), place_in_file=running_sum(F.lit(1)))
+    is_first = restarts | (F.col("place_in_file") == 1)
     runs = numbered.rows.groupBy("log_file", "run_no").agg(
         F.min("line_no").alias("first_line_no"),
         F.count("*").alias("batches"),

@@ -4,117 +4,128 @@ A plain window sends all rows of a key to one task, and one vehicle can hold a t
 samples the rows, cuts every key that exceeds a partition's fair share into consecutive *slices*, and runs the
 window within each slice. What a slice needs from the others (the last value before it, the sum so far) comes
 from a summary with one row per slice. Results equal those of the plain window, and if no key is oversized the
-plan is that plain window.
+plan is that plain window::
+
+    vehicle_timelines(readings).scan(last_speed=previous("speed"), place=running_sum(F.lit(1))).rows
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from axlewise.functions.measures import is_attributed
-from axlewise.operators.slices import IS_CUT, SLICE, cut_into_slices
+from axlewise.operators.slices import SLICE, cut_into_slices
 
-_Scan = Callable[[Column, WindowSpec], Column]
+_last_known = partial(F.last, ignorenulls=True)
 
 
 @dataclass(frozen=True)
-class Sequences:
-    """Rows grouped by ``keys`` and sorted by ``order``. Each method adds the columns named by its keywords.
+class Scan:
+    """A window function of ``value``, taken apart so that it can run slice by slice."""
+
+    value: Column | str
+    over_rows: Callable[[Column | str, WindowSpec], Column]
+    """The function within one slice."""
+    summary: Callable[[Column], Column]
+    """The aggregate that stands for a whole slice, given a row's place in the order."""
+    over_slices: Callable[[Column | str, WindowSpec], Column]
+    """What a slice takes from the summaries of the others."""
+    combine: Callable[[Column, Column], Column]
+    """The result, from what the own slice and the others gave."""
+
+
+def previous(value: Column | str) -> Scan:
+    """The last non-null value before each row."""
+    return replace(latest(value), over_rows=_until(_last_known, -1))
+
+
+def latest(value: Column | str) -> Scan:
+    """The last non-null value up to and including each row."""
+
+    def last_in_slice(place: Column) -> Column:
+        return F.max_by(value, F.when(F.isnotnull(value), place))
+
+    return Scan(value, _until(_last_known, 0), last_in_slice, _until(_last_known, -1), F.coalesce)
+
+
+def following(value: Column | str) -> Scan:
+    """The next row's value, or null at the end. The values themselves must not be null."""
+
+    def lead(column: Column | str, window: WindowSpec) -> Column:
+        return F.lead(column).over(window)
+
+    return Scan(value, lead, partial(F.min_by, value), lead, F.coalesce)
+
+
+def running_sum(value: Column | str) -> Scan:
+    """The sum up to and including each row. The values must not be null."""
+
+    def add(own: Column, carried: Column) -> Column:
+        return own + F.coalesce(carried, F.lit(0))
+
+    return Scan(value, _until(F.sum, 0), lambda _place: F.sum(value), _until(F.sum, -1), add)
+
 
-    Keys and order columns are never null, and together they identify a row.
-    """
+def running_max(value: Column | str) -> Scan:
+    """The greatest value up to and including each row."""
+    return Scan(value, _until(F.max, 0), lambda _place: F.max(value), _until(F.max, -1), F.greatest)
+
+
+@dataclass(frozen=True)
+class Sequences:
+    """Rows grouped by ``keys`` and sorted by ``order``. These are never null, and together identify a row."""
 
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: int
+    is_cut: Column
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
         """Sample ``rows`` to plan the slices. They are read again later, so costly ones should be stored."""
-        sliced, cuts = cut_into_slices(rows, keys, order)
-        return cls(sliced if cuts else rows, tuple(keys), tuple(order), cuts)
+        sliced, cuts, is_cut = cut_into_slices(rows, keys, order)
+        return cls(sliced if cuts else rows, tuple(keys), tuple(order), cuts, is_cut)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.sliced.drop(SLICE, IS_CUT)
+        return self.sliced.drop(SLICE)
 
     def with_columns(self, **values: Column) -> "Sequences":
-        """Values that depend on their own row alone."""
+        """Add values that depend on their own row alone."""
         return replace(self, sliced=self.sliced.withColumns(values))
 
     def where(self, condition: Column) -> "Sequences":
         """The sequences without the rows that fail ``condition``."""
         return replace(self, sliced=self.sliced.where(condition))
 
-    def previous(self, **values: Column) -> "Sequences":
-        """The last non-null value before each row."""
-        return self._scan(values, _last_until(-1), self._last_in_slice, _last_until(-1), F.coalesce)
-
-    def latest(self, **values: Column) -> "Sequences":
-        """The last non-null value up to and including each row."""
-        return self._scan(values, _last_until(0), self._last_in_slice, _last_until(-1), F.coalesce)
-
-    def following(self, **values: Column) -> "Sequences":
-        """The next row's value, or null at the end. The values themselves must not be null."""
-
-        def lead(value: Column, window: WindowSpec) -> Column:
-            return F.lead(value).over(window)
-
-        return self._scan(values, lead, self._first_in_slice, lead, F.coalesce)
-
-    def running_sum(self, **values: Column) -> "Sequences":
-        """The sum up to and including each row. The values must not be null."""
-
-        def add(own: Column, carried: Column) -> Column:
-            return own + F.coalesce(carried, F.lit(0))
-
-        return self._scan(values, _until(F.sum, 0), F.sum, _until(F.sum, -1), add)
-
-    def running_max(self, **values: Column) -> "Sequences":
-        """The greatest value up to and including each row."""
-        return self._scan(values, _until(F.max, 0), F.max, _until(F.max, -1), F.greatest)
-
-    def numbered(self, name: str) -> "Sequences":
-        """Each row's place in its sequence, from 1."""
-        return self.running_sum(**{name: F.lit(1)})
-
-    def _first_in_slice(self, value: Column) -> Column:
-        return F.min_by(value, F.struct(*self.order))
-
-    def _last_in_slice(self, value: Column) -> Column:
-        return F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
-
-    def _scan(
-        self,
-        values: Mapping[str, Column],
-        over_rows: _Scan,
-        summarize: Callable[[Column], Column],
-        over_slices: _Scan,
-        combine: Callable[[Column, Column], Column],
-    ) -> "Sequences":
-        """Scan the rows of each slice, scan the slices' summaries, and combine the two."""
+    def scan(self, **scans: Scan) -> "Sequences":
+        """Add one column per scan. Scans given together share one pass over the oversized keys."""
         group = [*self.keys, SLICE] if self.cuts else self.keys
         in_slice = Window.partitionBy(*group).orderBy(*self.order)
-        rows = self.sliced.withColumns({name: over_rows(value, in_slice) for name, value in values.items()})
+        own = {name: scan.over_rows(scan.value, in_slice) for name, scan in scans.items()}
+        rows = self.sliced.withColumns(own)
         if not self.cuts:
             return replace(self, sliced=rows)
 
-        carried = {name: f"_carried_{name}" for name in values}
-        in_key = Window.partitionBy(*self.keys).orderBy(SLICE)
+        place, in_key = F.struct(*self.order), Window.partitionBy(*self.keys).orderBy(SLICE)
+        carried = {f"_carried_{name}": scan.over_slices(name, in_key) for name, scan in scans.items()}
+        # The filter depends on the keys alone, so it sinks below earlier windows and into the scan.
         summaries = (
-            self.sliced.where(IS_CUT)
+            self.sliced.where(self.is_cut)
             .groupBy(*group)
-            .agg(*[summarize(value).alias(name) for name, value in values.items()])
-            .select(*group, *[over_slices(F.col(name), in_key).alias(carried[name]) for name in values])
+            .agg(*[scan.summary(place).alias(name) for name, scan in scans.items()])
+            .withColumns(carried)
+            .drop(*scans)
         )
         # There are at most two summaries per cut, and the cuts are bounded by the number of partitions.
         rows = rows.join(F.broadcast(summaries), group, "left")
-        combined = {name: combine(F.col(name), F.col(carried[name])) for name in values}
-        return replace(self, sliced=rows.withColumns(combined).drop(*carried.values()))
+        combined = {name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
+        return replace(self, sliced=rows.withColumns(combined).drop(*carried))
 
 
 def vehicle_timelines(readings: DataFrame) -> Sequences:
@@ -122,12 +133,8 @@ def vehicle_timelines(readings: DataFrame) -> Sequences:
     return Sequences.of(readings.where(is_attributed()), ["vehicle_id"], ["timestamp", "id"])
 
 
-def _until(aggregate: Callable[[Column], Column], last_row: int) -> _Scan:
-    def scan(value: Column, window: WindowSpec) -> Column:
+def _until(aggregate: Callable[[Column | str], Column], last_row: int) -> Callable[..., Column]:
+    def over(value: Column | str, window: WindowSpec) -> Column:
         return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last_row))
 
-    return scan
-
-
-def _last_until(last_row: int) -> _Scan:
-    return _until(lambda value: F.last(value, ignorenulls=True), last_row)
+    return over

@@ -16,7 +16,6 @@ from axlewise.functions.numbers import hash_bucket
 from axlewise.session import shuffle_partitions
 
 SLICE = "_slice"
-IS_CUT = "_is_cut"
 MIN_SLICE_ROWS_SETTING = "spark.axlewise.minSliceRows"
 _MIN_SLICE_ROWS = 2048
 _SAMPLES_PER_SLICE = 32
@@ -25,10 +24,11 @@ _SLICES_PER_PARTITION = 4
 
 
 class Sliced(NamedTuple):
-    """``rows`` with a `SLICE` from 0 to ``cuts`` that never falls within a key, and with `IS_CUT`."""
+    """``rows`` with a `SLICE` from 0 to ``cuts``. It rises within the keys for which ``is_cut`` holds."""
 
     rows: DataFrame
     cuts: int
+    is_cut: Column
 
 
 def cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
@@ -37,16 +37,23 @@ def cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     This scans the key and order columns once. However large the input is, there are at most
     `_SLICES_PER_PARTITION` cuts per shuffle partition.
     """
-    cuts_by_key = _choose_cuts(rows, keys, order)
-    cuts = [cut for of_key in cuts_by_key.values() for cut in of_key]
-    is_cut = F.xxhash64(*keys).isin(list(cuts_by_key)) if keys else F.lit(True)
-    ascending = F.sort_array(constant_array(cuts, rows.select(*keys, *order).schema))
-    rows = rows.withColumns({IS_CUT: is_cut, SLICE: F.lit(0), "_place": F.struct(*keys, *order)})
+    key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+    placed = rows.withColumn("_place", F.struct(key_hash.alias("_key_hash"), *order, *keys[:1]))
+    cuts = _choose_cuts(placed, per_key=bool(keys))
+    is_cut = F.lit(True)
+    if keys:
+        # The hash decides. The plain list is there because a Parquet scan can skip row groups by it.
+        listed = F.col(keys[0]).isin(sorted({cut[keys[0]] for cut in cuts}))
+        is_cut = listed & key_hash.isin(sorted({cut["_key_hash"] for cut in cuts}))
+
     # A binary search for the number of cuts at or before the row, unrolled so that it runs in generated code.
-    for power in reversed(range(len(cuts).bit_length())):
-        is_beyond = F.col(IS_CUT) & (F.get(ascending, F.col(SLICE) + (2**power - 1)) <= F.col("_place"))
-        rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(is_beyond, 2**power).otherwise(0))
-    return Sliced(rows.drop("_place"), len(cuts))
+    place_type = placed.schema["_place"].dataType
+    placed = placed.withColumns({"_is_cut": is_cut, SLICE: F.lit(0)})
+    for depth in reversed(range(len(cuts).bit_length())):
+        pivots = constant_array(cuts[2**depth - 1 :: 2 ** (depth + 1)], place_type)
+        is_beyond = F.col("_is_cut") & (F.get(pivots, SLICE) <= F.col("_place"))
+        placed = placed.withColumn(SLICE, F.when(is_beyond, 1).otherwise(0) + 2 * F.col(SLICE))
+    return Sliced(placed.drop("_is_cut", "_place"), len(cuts), is_cut)
 
 
 def constant_array(values: list, element_type: DataType) -> Column:
@@ -54,25 +61,24 @@ def constant_array(values: list, element_type: DataType) -> Column:
     return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[int, list[dict]]:
-    """For the hash of each key to cut, the rows at which its second and later slices begin."""
-    spark, columns = rows.sparkSession, [*keys, *order]
+def _choose_cuts(placed: DataFrame, per_key: bool) -> list[dict]:
+    """The places at which the second and later slices of each key begin, in ascending order."""
+    spark = placed.sparkSession
     partitions = shuffle_partitions(spark)
     slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
     per_partition = per_slice * _SLICES_PER_PARTITION
     # The sample has a fixed number of seats, each won by the row with the lowest hash.
-    seat = hash_bucket(per_partition * partitions, F.lit("seat"), *columns)
-    key_hash = F.xxhash64(*[F.col("row")[key] for key in keys]) if keys else F.lit(0).cast("long")
+    seat = hash_bucket(per_partition * partitions, F.lit("seat"), "_place")
     samples = (
-        rows.where(hash_bucket(slice_rows // per_slice, *columns) == 0)
+        placed.where(hash_bucket(slice_rows // per_slice, "_place") == 0)
         .groupBy(seat)
-        .agg(F.min_by(F.struct(*columns), F.xxhash64(*columns)).alias("row"))
-        .groupBy(key_hash.alias("key_hash"))
-        .agg(F.sort_array(F.collect_list("row")).alias("sample"))
+        .agg(F.min_by("_place", F.xxhash64("_place")).alias("place"))
+        .groupBy("place._key_hash")
+        .agg(F.sort_array(F.collect_list("place")).alias("sample"))
     )
     size = F.size("sample")
-    spacing = F.lit(per_slice) if keys else F.ceil(size / partitions)
-    cuts = F.filter("sample", lambda _row, place: (place > 0) & (place % spacing == 0))
-    found = samples.where(size > (per_partition if keys else 1)).select("key_hash", F.to_json(cuts)).collect()
-    return {key: json.loads(text) for key, text in found}
+    spacing = F.lit(per_slice) if per_key else F.ceil(size / partitions)
+    cuts = F.filter("sample", lambda _place, index: (index > 0) & (index % spacing == 0))
+    found = samples.where(size > (per_partition if per_key else 1)).select("_key_hash", F.to_json(cuts))
+    return [cut for _, of_key in sorted(found.collect()) for cut in json.loads(of_key)]

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from axlewise.functions.measures import is_speeding
 from axlewise.functions.times import MINUTE, floor_time
 from axlewise.operators.messages import carried_by_topic, decode_events, decode_messages
-from axlewise.operators.sequences import Sequences
+from axlewise.operators.sequences import Sequences, previous, running_max
 from axlewise.schemas import FULL_TOPIC, NARROW_TOPICS, READING_FIELDS, TOPIC_FIELDS, struct_of
 from axlewise.sources.files import materialize
 
@@ -85,7 +85,7 @@ def topic_reconciliation(messages: DataFrame) -> DataFrame:
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets missing inside each topic partition, with when their neighbors arrived."""
     partitions = Sequences.of(messages, ["topic", "partition_no"], ["offset_no"])
-    neighbors = partitions.previous(lower_offset=F.col("offset_no"), before_at=F.col("arrived_at")).rows
+    neighbors = partitions.scan(lower_offset=previous("offset_no"), before_at=previous("arrived_at")).rows
     return neighbors.where(F.col("offset_no") > F.col("lower_offset") + 1).select(
         "topic",
         "partition_no",
@@ -122,7 +122,7 @@ def lateness_profile(
         )
 
     return (
-        in_order.running_max(front=F.col("event_time"))
+        in_order.scan(front=running_max("event_time"))
         .rows.groupBy("topic")
         .agg(F.array(*map(losses, delays)).alias("losses"))
         .select("topic", F.inline("losses"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from axlewise.functions.geo import coordinates, has_valid_position
 from axlewise.functions.numbers import floor_div, hash_bucket
-from axlewise.operators.sequences import vehicle_timelines
+from axlewise.operators.sequences import running_sum, vehicle_timelines
 from axlewise.operators.trips import with_trip_start
 from axlewise.session import shuffle_partitions
 from axlewise.sources.files import materialize
@@ -30,8 +30,8 @@ def simplify_tracks(
     readings: DataFrame, tolerance: float = 0.0005, max_task_points: int = MAX_TASK_POINTS
 ) -> DataFrame:
     """The readings that keep each track within ``tolerance`` degrees of its full shape."""
-    timelines = vehicle_timelines(readings.where(has_valid_position())).numbered("place")
-    tracks = with_trip_start(timelines, "track_start").rows
+    timelines = vehicle_timelines(readings.where(has_valid_position()))
+    tracks = with_trip_start(timelines, place=running_sum(F.lit(1))).withColumnRenamed("started_at", "track_start")
     # Times pass through Arrow as plain numbers, which keeps the session's time zone out of it.
     tracks = tracks.withColumns({name: F.unix_micros(name) for name in _TIMES})
     points = materialize(tracks.select("id", *_TRACK, "timestamp", "place", *coordinates()))

@@ -6,18 +6,26 @@ from pyspark.sql import functions as F
 from axlewise.functions.geo import coordinates, great_circle_km, has_valid_position
 from axlewise.functions.measures import activity_counts, is_attributed, is_plausible
 from axlewise.functions.times import MICROS, MINUTE, seconds_between
-from axlewise.operators.sequences import Sequences, vehicle_timelines
+from axlewise.operators.sequences import (
+    Scan,
+    Sequences,
+    following,
+    latest,
+    previous,
+    running_sum,
+    vehicle_timelines,
+)
 from axlewise.operators.time_windows import in_own_stretch, with_stretches
 
 TRIP_GAP_SECONDS = 300
 _RESAMPLED = ("speed", "fuel_level", "engine_temperature", "battery_voltage")
 
 
-def with_trip_start(timelines: Sequences, name: str, gap_seconds: int = TRIP_GAP_SECONDS) -> Sequences:
-    """Add the column ``name``: the first timestamp of the row's trip, which ends at a longer silence."""
+def with_trip_start(timelines: Sequences, gap_seconds: int = TRIP_GAP_SECONDS, **scans: Scan) -> DataFrame:
+    """Add ``scans``, and ``started_at``: the first timestamp of the row's trip. A longer silence ends a trip."""
     continues = seconds_between("previous_at", "timestamp") <= gap_seconds
     start = F.when(continues, None).otherwise(F.col("timestamp"))
-    return timelines.previous(previous_at=F.col("timestamp")).latest(**{name: start})
+    return timelines.scan(previous_at=previous("timestamp"), **scans).scan(started_at=latest(start)).rows
 
 
 def fuel_gauge() -> Column:
@@ -28,12 +36,12 @@ def fuel_gauge() -> Column:
 def trip_summaries(readings: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
     """One row per trip. Its distance runs through its valid positions and steps over the others."""
     fix = F.when(has_valid_position(), F.struct("timestamp", *coordinates()))
-    located = vehicle_timelines(readings).with_columns(fix=fix).previous(last_fix=F.col("fix"))
+    located = vehicle_timelines(readings).with_columns(fix=fix)
     in_same_trip = F.col("last_fix.timestamp") >= F.col("started_at")
     leg = F.when(in_same_trip, great_circle_km(F.col("last_fix"), F.col("fix")))
     return (
-        with_trip_start(located, "started_at", gap_seconds)
-        .rows.groupBy("vehicle_id", "started_at")
+        with_trip_start(located, gap_seconds, last_fix=previous("fix"))
+        .groupBy("vehicle_id", "started_at")
         .agg(
             F.max("timestamp").alias("ended_at"),
             *activity_counts(),
@@ -50,8 +58,9 @@ def fuel_economy(readings: DataFrame, min_refuel: float = 5, max_step: int = 20)
     ``max_step``; larger jumps are lost readings or glitches.
     """
     usable = readings.where(F.col("odometer").isNotNull() & is_plausible("fuel_level"))
-    steps = vehicle_timelines(usable).previous(last_fuel=fuel_gauge(), last_odometer=F.col("odometer")).rows
-    rise = fuel_gauge() - F.col("last_fuel")
+    timelines = vehicle_timelines(usable).with_columns(fuel=fuel_gauge())
+    steps = timelines.scan(last_fuel=previous("fuel"), last_odometer=previous("odometer")).rows
+    rise = F.col("fuel") - F.col("last_fuel")
     advance = F.col("odometer").cast("long") - F.col("last_odometer")
     is_refuel = rise > min_refuel
     is_driven = ~is_refuel & advance.between(0, max_step)
@@ -73,10 +82,8 @@ def fuel_economy(readings: DataFrame, min_refuel: float = 5, max_step: int = 20)
 
 def odometer_rollbacks(readings: DataFrame) -> DataFrame:
     """The readings whose odometer fell. It ``recovered`` if the next one is back at the earlier value."""
-    neighbors = (
-        vehicle_timelines(readings.where(F.col("odometer").isNotNull()))
-        .previous(previous_id=F.col("id"), previous_odometer=F.col("odometer"))
-        .following(next_odometer=F.col("odometer"))
+    neighbors = vehicle_timelines(readings.where(F.col("odometer").isNotNull())).scan(
+        previous_id=previous("id"), previous_odometer=previous("odometer"), next_odometer=following("odometer")
     )
     return neighbors.rows.where(F.col("odometer") < F.col("previous_odometer")).select(
         "id",
@@ -95,9 +102,8 @@ def owner_history(readings: DataFrame) -> DataFrame:
     license_no = F.col("driving_license_number")
     periods = (
         vehicle_timelines(readings.where(license_no.isNotNull()))
-        .previous(last_license=license_no)
-        .following(next_license=license_no, next_at=F.col("timestamp"))
-        .running_sum(period_no=(~license_no.eqNullSafe(F.col("last_license"))).cast("int"))
+        .scan(last_license=previous(license_no), next_license=following(license_no), next_at=following("timestamp"))
+        .scan(period_no=running_sum((~license_no.eqNullSafe(F.col("last_license"))).cast("int")))
     )
     named_at = F.when(F.col("owner_name") != "", F.struct("timestamp", "id"))
     return periods.rows.groupBy("vehicle_id", "period_no", license_no).agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from axlewise.operators.numbering import sort_and_number
 from axlewise.operators.quantiles import whole_number_quantile
-from axlewise.operators.sequences import Sequences
+from axlewise.operators.sequences import Sequences, following, latest, previous, running_max, running_sum
 from axlewise.operators.slices import SLICE, cut_into_slices
 from tests.helpers import tuples
 
@@ -27,21 +27,22 @@ def test_every_scan_equals_the_plain_window(spark, tiny_slices):
 
     ordered = Window.partitionBy("key").orderBy("place")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    for scanned, plain in [
-        (sequences.previous(result=sparse), F.last(sparse, ignorenulls=True).over(before)),
-        (sequences.latest(result=sparse), F.last(sparse, ignorenulls=True).over(ordered)),
-        (sequences.following(result=dense), F.lead(dense).over(ordered)),
-        (sequences.running_sum(result=dense), F.sum(dense).over(ordered)),
-        (sequences.running_max(result=sparse), F.max(sparse).over(ordered)),
-    ]:
-        assert tuples(scanned.rows) == tuples(rows.withColumn("result", plain))
+    pairs = {
+        "previous": (previous(sparse), F.last(sparse, ignorenulls=True).over(before)),
+        "latest": (latest(sparse), F.last(sparse, ignorenulls=True).over(ordered)),
+        "following": (following(dense), F.lead(dense).over(ordered)),
+        "sum": (running_sum(dense), F.sum(dense).over(ordered)),
+        "max": (running_max(sparse), F.max(sparse).over(ordered)),
+    }
+    scanned = sequences.scan(**{name: scan for name, (scan, _) in pairs.items()})
+    assert tuples(scanned.rows) == tuples(rows.withColumns({name: plain for name, (_, plain) in pairs.items()}))
 
 
 def test_a_key_with_a_third_of_the_rows_is_split_even_within_one_instant(spark):
     rows = spark.range(300_000).select(
         "id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000).alias("key"), F.lit(0).alias("instant")
     )
-    sliced, cuts = cut_into_slices(rows, ["key"], ["instant", "id"])
+    sliced, cuts, _ = cut_into_slices(rows, ["key"], ["instant", "id"])
     largest = sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0]
     assert cuts <= 4 * 8
     assert largest < 300_000 / 16
