@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from axlewise.functions.measures import has_known_status, is_attributed, is_fault
 from axlewise.operators.keyed import look_up
 from axlewise.operators.messages import decode_events
-from axlewise.operators.sequences import Sequences
+from axlewise.operators.sequences import Sequences, previous, running_sum
 from axlewise.schemas import MESSAGE_KEY
 from axlewise.sources.files import Location, cached
 from axlewise.sources.tables import KeyedTable, Table
@@ -60,8 +60,8 @@ class FaultAlerts:
         fault = is_fault().cast("long")
         events = (
             Sequences.of(batch, ["vehicle_id"], _ARRIVAL_ORDER)
-            .running_sum(faults=fault)
-            .previous(faults_when_healthy=F.when(~is_fault(), F.col("faults")))
+            .scan(faults=running_sum(fault))
+            .scan(faults_when_healthy=previous(F.when(~is_fault(), F.col("faults"))))
             .rows
         )
         carried = F.lit(0)
