@@ -39,13 +39,13 @@ def synth(spark: SparkSession, args: argparse.Namespace) -> None:
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish raw readings to their topics."""
     routes = dict(args.route) if args.route else DEFAULT_ROUTES
-    readings, broker = stream_parquet(spark, args.source), open_broker(spark, args.topics)
+    readings, broker = stream_parquet(spark, args.source), open_broker(spark, args.topics, **dict(args.option))
     start_publisher(readings, broker, _run(spark, args), routes).awaitTermination()
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the full topic in a Parquet or SQL table."""
-    messages = open_topics(spark, args.topics).subscribe(FULL_TOPIC)
+    messages = open_topics(spark, args.topics, **dict(args.option)).subscribe(FULL_TOPIC)
     quarantine = Table(Location(spark, args.quarantine))
     start_ingest(messages, _table(spark, args), quarantine, _run(spark, args)).awaitTermination()
 
@@ -55,7 +55,7 @@ def consume(spark: SparkSession, args: argparse.Namespace) -> None:
     usual = CONSUMERS[args.consumer]
     windows = Windows(args.window or usual.windows.size, args.delay or usual.windows.delay)
     consumer = replace(usual, topics=args.topic or usual.topics, windows=windows, mode=args.mode or usual.mode)
-    source = open_topics(spark, args.topics)
+    source = open_topics(spark, args.topics, **dict(args.option))
     consumer.start(source, _output(args), _run(spark, args), args.start).awaitTermination()
 
 
@@ -70,7 +70,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def system(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the publisher, the ingest and three consumers together, and sum up when they end."""
-    whole = TelemetrySystem(open_broker(spark, args.topics), Location(spark, args.folder))
+    whole = TelemetrySystem(open_broker(spark, args.topics, **dict(args.option)), Location(spark, args.folder))
     whole.run(stream_parquet(spark, args.source), None if args.once else args.every)
     emit(whole.summary(), _output(args))
 
@@ -160,6 +160,14 @@ def _output_options(options: argparse.ArgumentParser) -> None:
 
 def _stream_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--topics", required=True, help="kafka://host:port, a topic folder or a recording")
+    options.add_argument(
+        "--option",
+        type=lambda text: text.split("=", 1),
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="for Spark's Kafka or file source, such as maxOffsetsPerTrigger or maxBytesPerTrigger",
+    )
     options.add_argument("--every", default="1 second", help="time between micro-batches")
     options.add_argument("--once", action="store_true", help="end after catching up")
 

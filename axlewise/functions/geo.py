@@ -32,12 +32,11 @@ def coordinates() -> list[Column]:
 
 def grid_cell(degrees: Column) -> Column:
     """Valid decimal text times 100, rounded down. It works on the digits, since 0.29 * 100 < 29 in binary."""
-    parts = F.concat(F.ltrim(degrees, F.lit("-")), F.lit("."))
-    whole = F.substring_index(parts, ".", 1)
-    fraction = F.substring_index(F.substring_index(F.concat(parts, F.lit(".")), ".", 2), ".", -1)
-    hundredths = F.concat(whole, F.rpad(fraction, 2, "0")).try_cast("int")
-    has_remainder = F.length(F.rtrim(fraction, F.lit("0"))) > 2
-    return F.when(degrees.startswith("-"), -hundredths - has_remainder.cast("int")).otherwise(hundredths)
+    whole = F.substring_index(degrees, ".", 1)
+    fraction = F.substr(degrees, F.length(whole) + 2)
+    toward_zero = F.concat(whole, F.rpad(fraction, 2, "0")).try_cast("int")
+    has_remainder = F.replace(F.substr(fraction, F.lit(3)), F.lit("0")) != ""
+    return toward_zero - (degrees.startswith("-") & has_remainder).cast("int")
 
 
 def great_circle_km(start: Column, end: Column) -> Column:

@@ -40,4 +40,5 @@ def fuel_use_model(readings: DataFrame, speeds: Sequence[int] = range(10, 141, 1
         F.count("*").alias("steps_used"),
     )
     per_100 = 100 * (F.col("a") + F.col("b") * F.col("speed") ** 2)
-    return fit.withColumn("speed", F.explode(F.lit(list(speeds)))).select("speed", per_100.alias("fuel_per_100"), "steps_used")
+    curve = fit.withColumn("speed", F.explode(F.lit(list(speeds))))
+    return curve.select("speed", per_100.alias("fuel_per_100"), "steps_used")

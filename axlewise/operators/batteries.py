@@ -31,46 +31,54 @@ def daily_voltages(readings: DataFrame, min_readings: int = 10) -> DataFrame:
 
     Voltage sags for minutes around a fault, which says nothing about wear, so low readings must not count.
     """
+    upper_quartile = F.percentile_approx(F.col("battery_voltage").cast("double"), 0.75, 1000)
     return (
         readings.where(is_attributed() & is_plausible("battery_voltage") & (F.col("engine_status") == HEALTHY))
         .groupBy("vehicle_id", utc_date("timestamp").alias("event_date"))
-        .agg(F.percentile_approx(F.col("battery_voltage").cast("double"), 0.75, 1000).alias("voltage"), F.count("*").alias("readings"))
+        .agg(upper_quartile.alias("voltage"), F.count("*").alias("readings"))
         .where(F.col("readings") >= min_readings)
     )
 
 
+def voltage_trends(readings: DataFrame) -> DataFrame:
+    """Per vehicle, the least-squares line through its `daily_voltages`, and its ``voltage`` on the last day."""
+    day, days = F.unix_date("event_date"), F.count("*")
+    slope = F.regr_slope("voltage", day)
+    at_last_day = F.avg("voltage") + F.coalesce(slope, F.lit(0)) * (F.max(day) - F.avg(day))
+    unexplained = F.greatest(F.try_divide(F.var_pop("voltage"), F.var_pop(day)) - slope**2, F.lit(0))
+    by_vehicle = daily_voltages(readings).groupBy("vehicle_id")
+    return by_vehicle.agg(
+        days.alias("days_observed"),
+        F.max("event_date").alias("last_date"),
+        at_last_day.alias("voltage"),
+        slope.alias("volts_per_day"),
+        F.when(days > 2, F.sqrt(unexplained / (days - 2))).alias("slope_error"),
+    )
+
+
 def battery_life_forecast(
     readings: DataFrame, worn_out_at: float = 11.5, min_days: int = 3, horizon_days: int = 365
 ) -> DataFrame:
-    """For every vehicle, when a straight line through its `daily_voltages` falls to ``worn_out_at``.
+    """For every vehicle, when its line in `voltage_trends` falls to ``worn_out_at``.
 
     ``outlook`` is ``replace_now`` if the line is there already, ``fading`` if it falls by more than twice its
     standard error and gets there within ``horizon_days``, ``unknown`` with fewer than ``min_days`` of history,
     and otherwise ``steady``. Only the first two have ``days_left`` and a ``replace_by`` date.
     """
-    day, days, slope = F.unix_date("event_date"), F.col("days_observed"), F.col("volts_per_day")
-    lines = daily_voltages(readings).groupBy("vehicle_id").agg(
-        F.count("*").alias("days_observed"),
-        F.max("event_date").alias("last_date"),
-        F.regr_slope("voltage", day).alias("volts_per_day"),
-        (F.avg("voltage") + F.coalesce(F.regr_slope("voltage", day), F.lit(0)) * (F.max(day) - F.avg(day))).alias("voltage"),
-        F.try_divide(F.var_pop("voltage"), F.var_pop(day)).alias("variance_ratio"),
-    )
-    slope_error = F.sqrt(F.try_divide(F.greatest(F.col("variance_ratio") - slope**2, F.lit(0)), days - 2))
+    slope = F.col("volts_per_day")
     days_to_go = F.try_divide(worn_out_at - F.col("voltage"), slope)
     outlook = (
-        F.when(days < min_days, "unknown")
+        F.when(F.col("days_observed") < min_days, "unknown")
         .when(F.col("voltage") <= worn_out_at, "replace_now")
-        .when((slope < -2 * slope_error) & (days_to_go <= horizon_days), "fading")
+        .when((slope < -2 * F.col("slope_error")) & (days_to_go <= horizon_days), "fading")
         .otherwise("steady")
     )
     days_left = F.when(F.col("outlook") == "replace_now", 0).when(F.col("outlook") == "fading", F.ceil(days_to_go))
+    vehicles = readings.select("vehicle_id").dropna().distinct()
     return (
-        readings.select("vehicle_id").dropna().distinct()
-        .join(lines, "vehicle_id", "left")
+        vehicles.join(voltage_trends(readings), "vehicle_id", "left")
         .fillna(0, "days_observed")
         .withColumn("outlook", outlook)
         .withColumn("days_left", days_left.cast("int"))
         .withColumn("replace_by", F.date_add("last_date", "days_left"))
-        .drop("variance_ratio")
     )

@@ -1,5 +1,8 @@
 """Keeping the stored table sound: validation, removal of replayed rows, and catching up from a topic."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,11 @@ def field_checks() -> dict[str, Column]:
     }
 
 
+def is_valid_reading() -> Column:
+    """Every field passes its check."""
+    return F.coalesce(reduce(and_, field_checks().values()), F.lit(False))
+
+
 def validate_readings(readings: DataFrame) -> DataFrame:
     """Add ``failed_fields``, the sorted names of the invalid or null fields, and their number, ``failures``."""
     checks = field_checks()

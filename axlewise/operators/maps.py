@@ -1,11 +1,15 @@
-"""Readings on a map of 0.01-degree cells, and the zones in which engines fail."""
+"""Readings on a map of 0.01-degree cells: traffic, the flow of trips, and the zones in which engines fail."""
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from axlewise.functions.geo import grid_cell, has_valid_position
 from axlewise.functions.measures import activity_counts
+from axlewise.functions.numbers import floor_div
+from axlewise.functions.times import MINUTE, seconds_between
 from axlewise.operators.components import MAX_TASK_EDGES, with_component_totals
+from axlewise.operators.sequences import vehicle_timelines
+from axlewise.operators.trips import with_trip_start
 from axlewise.sources.files import materialize
 
 # Cells are numbered row by row. A row is wider than the 36,001 cells it holds, so the grid does not wrap.
@@ -22,6 +26,32 @@ def map_cell_report(readings: DataFrame) -> DataFrame:
     )
 
 
+def trip_flows(readings: DataFrame, cells_per_district: int = 10) -> DataFrame:
+    """How many trips lead from each district to each other one, a district being a square of cells.
+
+    Trips are cut from the readings with a valid position. A single reading is no trip.
+    """
+    district = F.array(*[floor_div(grid_cell(F.col(name)), cells_per_district) for name in ("latitude", "longitude")])
+    place = F.struct("timestamp", "id")
+    trips = (
+        with_trip_start(vehicle_timelines(readings.where(has_valid_position())))
+        .withColumn("district", district.cast("array<int>"))
+        .groupBy("vehicle_id", "started_at")
+        .agg(
+            F.min_by("district", place).alias("from"),
+            F.max_by("district", place).alias("to"),
+            F.max("timestamp").alias("ended_at"),
+        )
+        .where(F.col("ended_at") > F.col("started_at"))
+    )
+    ends = [F.col(end)[at].alias(f"{end}_{axis}") for end in ("from", "to") for at, axis in enumerate(("lat", "lon"))]
+    return trips.groupBy(*ends).agg(
+        F.count("*").alias("trips"),
+        F.count_distinct("vehicle_id").alias("vehicles"),
+        F.avg(seconds_between("started_at", "ended_at") / MINUTE).alias("avg_minutes"),
+    )
+
+
 def fault_zones(
     readings: DataFrame, min_faults: int = 3, min_share: float = 0.25, max_task_edges: int = MAX_TASK_EDGES
 ) -> DataFrame:

@@ -113,7 +113,8 @@ def _compare_blocks(asking: pa.Table, answering: pa.Table, reach: float) -> pa.T
     position = np.column_stack([sites[axis].to_numpy() for axis in _AXES])
     vehicle = sites["vehicle_id"].combine_chunks().dictionary_encode().indices.to_numpy()
     events, vehicles, chord = _search(position, vehicle, sites["events"].to_numpy(), len(asking), reach)
-    totals = {"group": pa.repeat(answering["group"][0], len(asking)), "events": events, "vehicles": vehicles, "chord": chord}
+    group = pa.repeat(answering["group"][0], len(asking))
+    totals = {"group": group, "events": events, "vehicles": vehicles, "chord": chord}
     return pa.table({name: asking[name] for name in _SITE} | totals).filter(events > 0)
 
 

@@ -78,7 +78,8 @@ def _choose_cuts(placed: DataFrame, per_key: bool) -> list[dict]:
         .agg(F.sort_array(F.collect_list("place")).alias("sample"))
     )
     size = F.size("sample")
-    spacing = F.lit(per_slice) if per_key else F.ceil(size / partitions)
+    slices_of_table = F.least(F.ceil(size / per_slice) + 1, F.lit(partitions))
+    spacing = F.lit(per_slice) if per_key else F.ceil(size / slices_of_table)
     cuts = F.filter("sample", lambda _place, index: (index > 0) & (index % spacing == 0))
     found = samples.where(size > (per_partition if per_key else 1)).select("_key_hash", F.to_json(cuts))
     return [cut for _, of_key in sorted(found.collect()) for cut in json.loads(of_key)]

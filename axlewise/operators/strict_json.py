@@ -42,8 +42,9 @@ _CHECKED_BY_PARSER = (StringType, TimestampType, FloatType, IntegerType)
 def decode_json(rows: DataFrame, schema: StructType, source: str = "payload") -> DataFrame:
     """Add ``malformed`` and the struct ``decoded``, parsed from the text or binary column ``source``."""
     raw = F.col(source).cast("string")
-    rows_with_text = rows.withColumn("_text", F.when(F.is_valid_utf8(raw), F.rtrim(raw, F.lit(_WHITE_SPACE))))
-    marked = rows_with_text.withColumn("_marked", _with_end_marker(F.col("_text")))
+    trimmed = F.when(raw.endswith("}"), raw).otherwise(F.btrim(raw, F.lit(_WHITE_SPACE)))
+    with_text = rows.withColumn("_text", F.when(F.is_valid_utf8(raw), trimmed))
+    marked = with_text.withColumn("_marked", _with_end_marker(F.col("_text")))
     flat = all(isinstance(field.dataType, _CHECKED_BY_PARSER) for field in schema)
     parsed = _parse_flat(marked, schema) if flat else _parse_nested(marked, schema)
 

@@ -1,6 +1,6 @@
 """Audits of what travels over the topics: broken fields, lost messages and late ones."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +8,14 @@ from pyspark.sql.types import StringType
 
 from axlewise.functions.measures import is_speeding
 from axlewise.functions.times import MINUTE, floor_time
-from axlewise.operators.messages import carried_by_topic, decode_events, decode_messages
+from axlewise.operators.messages import carried_by_topic, decode_events
 from axlewise.operators.sequences import Sequences, previous, running_max
-from axlewise.schemas import FULL_TOPIC, NARROW_TOPICS, READING_FIELDS, TOPIC_FIELDS, struct_of
+from axlewise.operators.strict_json import decode_json
+from axlewise.schemas import FULL_TOPIC, NARROW_TOPICS, READING, READING_FIELDS, TOPIC_FIELDS, struct_of
 from axlewise.sources.files import materialize
 
+_FIELD_BITS = {name: 1 << place for place, name in enumerate(READING_FIELDS)}
+
 
 def message_schema_audit(messages: DataFrame) -> DataFrame:
     """Per topic and field, how many messages have it ``ok``, ``missing``, ``null``, ``mistyped`` or ``unknown``.
@@ -20,20 +23,6 @@ def message_schema_audit(messages: DataFrame) -> DataFrame:
     A malformed payload gives the one finding ``malformed``. Nearly all messages of a topic have the same shape,
     so shapes are counted first and only then spelled out field by field.
     """
-    decoded = decode_messages(messages.where(F.col("topic").isin(*TOPIC_FIELDS)))
-    text = F.when(~F.col("malformed"), F.col("payload").cast("string"))
-    as_sent = F.from_json(text, struct_of(**dict.fromkeys(READING_FIELDS, StringType())))
-    shapes = (
-        decoded.withColumn("as_sent", as_sent)
-        .groupBy(
-            "topic",
-            "malformed",
-            F.array_distinct(F.json_object_keys(text)).alias("keys"),
-            _filled_bits([F.col("as_sent")[name] for name in READING_FIELDS]).alias("sent"),
-            _filled_bits([F.col(name) for name in READING_FIELDS]).alias("usable"),
-        )
-        .count()
-    )
 
     def finding(field: Column, verdict: Column) -> Column:
         return F.struct(field.alias("field_name"), verdict.alias("finding"))
@@ -47,12 +36,13 @@ def message_schema_audit(messages: DataFrame) -> DataFrame:
         )
         return finding(field, verdict.otherwise("missing"))
 
-    declared = F.coalesce(*[F.when(F.col("topic") == topic, F.lit(list(fields))) for topic, fields in TOPIC_FIELDS.items()])
+    declared = _by_topic(lambda fields: F.lit(list(fields)))
     unknown = F.transform(F.array_except("keys", declared), lambda key: finding(key, F.lit("unknown")))
     broken = F.array(finding(F.lit(""), F.lit("malformed")))
     findings = F.when(F.col("malformed"), broken).otherwise(F.concat(F.transform(declared, judge), unknown))
     return (
-        shapes.select("topic", "count", F.inline(findings))
+        _count_shapes(messages.where(F.col("topic").isin(*TOPIC_FIELDS)))
+        .select("topic", "count", F.inline(findings))
         .groupBy("topic", "field_name", "finding")
         .agg(F.sum("count").alias("messages"))
     )
@@ -148,6 +138,27 @@ def stream_table_reconciliation(messages: DataFrame, readings: DataFrame, window
     )
 
 
-def _filled_bits(values: Sequence[Column]) -> Column:
-    """A number whose bit ``i`` says that ``values[i]`` is not null."""
-    return sum(F.when(value.isNotNull(), 1 << bit).otherwise(0) for bit, value in enumerate(values))
+def _count_shapes(messages: DataFrame) -> DataFrame:
+    """Count the messages by their ``keys``, and by one bit per reading field for being ``sent`` and ``usable``."""
+
+    def filled_bits(fields: Column) -> Column:
+        return sum(F.when(fields[name].isNotNull(), bit).otherwise(0) for name, bit in _FIELD_BITS.items())
+
+    text = F.when(~F.col("malformed"), F.col("payload").cast("string"))
+    declared = _by_topic(lambda fields: F.lit(sum(_FIELD_BITS[name] for name in fields)))
+    # Only where a field is unusable is another look needed, to tell a null from a mistyped value.
+    lacks_a_field = F.col("usable").bitwiseAND(declared) != declared
+    as_sent = F.when(lacks_a_field, F.from_json(text, struct_of(**dict.fromkeys(READING_FIELDS, StringType()))))
+    return (
+        decode_json(messages, READING)
+        .withColumn("usable", filled_bits(F.col("decoded")))
+        .withColumn("as_sent", as_sent)
+        .withColumns({"sent": filled_bits(F.col("as_sent")), "keys": F.sort_array(F.json_object_keys(text))})
+        .groupBy("topic", "malformed", "keys", "sent", "usable")
+        .count()
+    )
+
+
+def _by_topic(value: Callable[[Sequence[str]], Column]) -> Column:
+    """``value`` of the fields that the row's topic declares."""
+    return F.coalesce(*[F.when(F.col("topic") == topic, value(fields)) for topic, fields in TOPIC_FIELDS.items()])

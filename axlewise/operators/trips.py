@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlewise.functions.geo import coordinates, great_circle_km, has_valid_position
-from axlewise.functions.measures import activity_counts, is_attributed, is_plausible
-from axlewise.functions.times import MICROS, MINUTE, seconds_between
+from axlewise.functions.measures import activity_counts, is_attributed, is_plausible, is_speeding
+from axlewise.functions.times import MICROS, MINUTE, floor_time, seconds_between, utc_date
 from axlewise.operators.sequences import (
     Scan,
     Sequences,
@@ -51,6 +51,41 @@ def trip_summaries(readings: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) ->
     )
 
 
+def speeding_episodes(readings: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
+    """One row per stretch of speeding, which ends at a reading that is not speeding or with the trip.
+
+    Readings that cannot tell, for lack of a speed or a fuel level, are stepped over.
+    """
+    continues = F.col("was_speeding") & (seconds_between("previous_at", "timestamp") <= gap_seconds)
+    episodes = (
+        vehicle_timelines(readings.where(is_speeding().isNotNull()))
+        .scan(was_speeding=previous(is_speeding()), previous_at=previous("timestamp"))
+        .where(is_speeding())
+        .scan(first_id=latest(F.when(continues, None).otherwise(F.col("id"))))
+    )
+    return episodes.rows.groupBy("first_id", "vehicle_id").agg(
+        F.min("timestamp").alias("started_at"),
+        F.max("timestamp").alias("ended_at"),
+        F.count("*").alias("readings"),
+        F.max("speed").alias("max_speed"),
+    )
+
+
+def driver_hours(readings: DataFrame) -> DataFrame:
+    """Per license and day, the minutes at the wheel, and those in which it was in several vehicles at once."""
+    minutes = (
+        readings.where(is_attributed() & (F.col("driving_license_number") != ""))
+        .groupBy("driving_license_number", floor_time("timestamp", MINUTE).alias("minute"))
+        .agg(F.count_distinct("vehicle_id").alias("vehicles"))
+    )
+    return minutes.groupBy("driving_license_number", utc_date("minute").alias("event_date")).agg(
+        F.min("minute").alias("first_minute"),
+        F.max("minute").alias("last_minute"),
+        F.count("*").alias("driving_minutes"),
+        F.count_if(F.col("vehicles") > 1).alias("double_minutes"),
+    )
+
+
 def fuel_economy(readings: DataFrame, min_refuel: float = 5, max_step: int = 20) -> DataFrame:
     """Each vehicle's refuelling, distance and fuel use, from the steps between its successive readings.
 

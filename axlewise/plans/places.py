@@ -11,6 +11,11 @@ def map_cell_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.map_cell_report(stored_readings(spark, data_dir))
 
 
+def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and mean duration of trips between 0.1-degree districts."""
+    return maps.trip_flows(stored_readings(spark, data_dir))
+
+
 def fault_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected zones of cells with many engine faults."""
     return maps.fault_zones(stored_readings(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from axlewise.operators import estimates, sensors
+from axlewise.operators import devices, estimates, sensors
 from axlewise.sources.datasets import stored_readings
 
 
@@ -29,3 +29,18 @@ def tire_pressure_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The engine temperatures far above their vehicle's last ten minutes."""
     return sensors.temperature_spikes(stored_readings(spark, data_dir))
+
+
+def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors that stayed silent for a whole trip."""
+    return devices.sensor_outages(stored_readings(spark, data_dir))
+
+
+def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions that a vehicle cannot have reached from its last one."""
+    return devices.position_jumps(stored_readings(spark, data_dir))
+
+
+def clock_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings stamped more than a month away from those stored around them."""
+    return devices.clock_errors(stored_readings(spark, data_dir))

@@ -7,7 +7,8 @@ touching AS (
 reached(cell_lat, cell_lon, fault_readings, member_lat, member_lon, member_faults) AS (
   SELECT cell_lat, cell_lon, fault_readings, cell_lat, cell_lon, fault_readings FROM hot
   UNION
-  SELECT reached.cell_lat, reached.cell_lon, reached.fault_readings, touching.cell_lat, touching.cell_lon, touching.fault_readings
+  SELECT reached.cell_lat, reached.cell_lon, reached.fault_readings, touching.cell_lat, touching.cell_lon,
+    touching.fault_readings
   FROM reached JOIN touching ON near_lat = member_lat AND near_lon = member_lon)
 SELECT cell_lat, cell_lon, fault_readings, min(member_lat) AS zone_lat, min([member_lat, member_lon])[2] AS zone_lon,
   count(*) AS zone_cells, CAST(sum(member_faults) AS BIGINT) AS zone_fault_readings

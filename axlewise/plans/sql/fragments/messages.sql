@@ -6,12 +6,15 @@
    doc ->> '$.longitude' AS longitude,
    if(json_type(doc, '$.speed') IN ${number}, TRY_CAST(doc ->> '$.speed' AS FLOAT), NULL) AS speed,
    if(json_type(doc, '$.fuel_level') IN ${number}, TRY_CAST(doc ->> '$.fuel_level' AS FLOAT), NULL) AS fuel_level,
-   if(json_type(doc, '$.engine_temperature') IN ${number}, TRY_CAST(doc ->> '$.engine_temperature' AS FLOAT), NULL) AS engine_temperature,
+   if(json_type(doc, '$.engine_temperature') IN ${number},
+     TRY_CAST(doc ->> '$.engine_temperature' AS FLOAT), NULL) AS engine_temperature,
    if(json_type(doc, '$.odometer') IN ${whole_number}, TRY_CAST(doc ->> '$.odometer' AS INT), NULL) AS odometer,
    doc ->> '$.engine_status' AS engine_status,
-   if(json_type(doc, '$.battery_voltage') IN ${number}, TRY_CAST(doc ->> '$.battery_voltage' AS FLOAT), NULL) AS battery_voltage,
+   if(json_type(doc, '$.battery_voltage') IN ${number},
+     TRY_CAST(doc ->> '$.battery_voltage' AS FLOAT), NULL) AS battery_voltage,
    if(json_type(doc, '$.front_left') IN ${whole_number}, TRY_CAST(doc ->> '$.front_left' AS INT), NULL) AS front_left,
-   if(json_type(doc, '$.front_right') IN ${whole_number}, TRY_CAST(doc ->> '$.front_right' AS INT), NULL) AS front_right,
+   if(json_type(doc, '$.front_right') IN ${whole_number},
+     TRY_CAST(doc ->> '$.front_right' AS INT), NULL) AS front_right,
    if(json_type(doc, '$.rear_left') IN ${whole_number}, TRY_CAST(doc ->> '$.rear_left' AS INT), NULL) AS rear_left,
    if(json_type(doc, '$.rear_right') IN ${whole_number}, TRY_CAST(doc ->> '$.rear_right' AS INT), NULL) AS rear_right,
    doc ->> '$.owner_name' AS owner_name,

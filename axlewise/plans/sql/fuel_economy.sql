@@ -1,5 +1,6 @@
 WITH steps AS (
-  SELECT vehicle_id, fuel - lag(fuel) OVER ${timeline} AS rise, CAST(odometer AS BIGINT) - lag(odometer) OVER ${timeline} AS advance,
+  SELECT vehicle_id, fuel - lag(fuel) OVER ${timeline} AS rise,
+    CAST(odometer AS BIGINT) - lag(odometer) OVER ${timeline} AS advance,
     rise <= 5 AND advance BETWEEN 0 AND 20 AS driven
   FROM (SELECT *, TRY_CAST(round(fuel_level::DOUBLE, 1) AS DECIMAL(4, 1)) AS fuel FROM ${attributed})
   WHERE odometer IS NOT NULL AND fuel_level BETWEEN 5 AND 45)

@@ -5,9 +5,11 @@ WITH steps AS (
   WHERE speed BETWEEN 10 AND 140 AND fuel_level BETWEEN 5 AND 45
   WINDOW w AS ${timeline}),
 sums AS (
-  SELECT count(*) AS steps_used, sum(x * x) AS xx, sum(z * z) AS zz, sum(x * z) AS xz, sum(x * fall) AS xy, sum(z * fall) AS zy,
+  SELECT count(*) AS steps_used, sum(x * x) AS xx, sum(z * z) AS zz, sum(x * z) AS xz, sum(x * fall) AS xy,
+    sum(z * fall) AS zy,
     if(xx * zz - xz * xz > 1e-12 * xx * zz, xx * zz - xz * xz, NULL) AS determinant
   FROM steps
   WHERE seconds <= 60 AND abs(fall) <= 1)
-SELECT speed, 100 * ((xy * zz - zy * xz) + (zy * xx - xy * xz) * speed * speed) / determinant AS fuel_per_100, steps_used
+SELECT speed, 100 * ((xy * zz - zy * xz) + (zy * xx - xy * xz) * speed * speed) / determinant AS fuel_per_100,
+  steps_used
 FROM (SELECT *, CAST(unnest(range(10, 141, 10)) AS INTEGER) AS speed FROM sums)

@@ -1,5 +1,6 @@
 WITH keys AS (
-  SELECT 'shop_customers' AS table_name, customer_id AS key_value, NULL AS parent, NULL AS parent_key FROM shop_customers
+  SELECT 'shop_customers' AS table_name, customer_id AS key_value, NULL AS parent, NULL AS parent_key
+    FROM shop_customers
   UNION ALL SELECT 'shop_transactions', transaction_id, 'shop_customers', customer_id FROM shop_transactions
   UNION ALL SELECT 'shop_refunds', refund_id, 'shop_transactions', transaction_id FROM shop_refunds
   UNION ALL SELECT 'shop_items', item_id, 'shop_transactions', transaction_id FROM shop_items)

@@ -5,5 +5,6 @@ FROM (
   FROM (
     SELECT topic, epoch(max(timestamp) OVER earlier) - (floor(epoch(timestamp) / 10) * 10 + 10) AS overdue
     FROM ${events}
-    WINDOW earlier AS (PARTITION BY topic ORDER BY epoch_us(arrived_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)))
+    WINDOW earlier AS (PARTITION BY topic ORDER BY epoch_us(arrived_at)
+      RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)))
 GROUP BY topic, delay_seconds

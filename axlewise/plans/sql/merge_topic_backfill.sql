@@ -1,6 +1,7 @@
 WITH lacking AS (
   SELECT ${fields}, min((partition_no, offset_no)) AS first_message
-  FROM (SELECT * FROM ${messages} WHERE topic = 'database' AND NOT malformed UNION ALL BY NAME SELECT * FROM car_telemetry)
+  FROM (SELECT * FROM ${messages} WHERE topic = 'database' AND NOT malformed UNION ALL BY NAME SELECT *
+    FROM car_telemetry)
   GROUP BY ALL
   HAVING count(id) = 0)
 SELECT id, ${fields}, false AS inserted FROM car_telemetry

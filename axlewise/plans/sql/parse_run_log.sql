@@ -6,4 +6,5 @@ SELECT log_file, line_no, 'chunk' AS kind, batch_index, CAST(NULL AS VARCHAR) AS
 UNION ALL
 SELECT log_file, line_no, 'full_table', NULL, NULL, TRY_CAST(full_seconds AS DOUBLE) FROM parts WHERE full_seconds <> ''
 UNION ALL
-SELECT log_file, line_no, 'script', NULL, of_script.name, TRY_CAST(of_script.seconds AS DOUBLE) FROM parts WHERE of_script.name <> ''
+SELECT log_file, line_no, 'script', NULL, of_script.name, TRY_CAST(of_script.seconds AS DOUBLE)
+  FROM parts WHERE of_script.name <> ''

@@ -1,4 +1,5 @@
-SELECT vehicle_id, to_timestamp(minute) AS minute_at, CAST(floor(minute - epoch(max(timestamp))) AS INTEGER) AS age_seconds,
+SELECT vehicle_id, to_timestamp(minute) AS minute_at,
+  CAST(floor(minute - epoch(max(timestamp))) AS INTEGER) AS age_seconds,
   any_value(speed ORDER BY timestamp DESC, id DESC) AS speed,
   any_value(fuel_level ORDER BY timestamp DESC, id DESC) AS fuel_level,
   any_value(engine_temperature ORDER BY timestamp DESC, id DESC) AS engine_temperature,

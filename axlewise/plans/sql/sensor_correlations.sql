@@ -11,5 +11,6 @@ measured AS (
   FROM observed AS a JOIN observed AS b ON a.id = b.id AND a.variable < b.variable
   GROUP BY ALL)
 SELECT variable_a, variable_b, coalesce(readings, 0) AS readings, correlation
-FROM (SELECT a.variable AS variable_a, b.variable AS variable_b FROM variables AS a JOIN variables AS b ON a.variable < b.variable)
+FROM (SELECT a.variable AS variable_a, b.variable AS variable_b FROM variables AS a
+  JOIN variables AS b ON a.variable < b.variable)
 LEFT JOIN measured USING (variable_a, variable_b)

@@ -1,4 +1,5 @@
-WITH silences AS (SELECT *, epoch_us(timestamp) - epoch_us(lag(timestamp) OVER ${timeline}) AS silence FROM ${attributed}),
+WITH silences AS (SELECT *, epoch_us(timestamp) - epoch_us(lag(timestamp) OVER ${timeline}) AS silence
+  FROM ${attributed}),
 trips AS (SELECT *, count(*) FILTER (silence > 300e6) OVER ${timeline} AS trip FROM silences),
 fixes AS (
   SELECT *, radians(TRY_CAST(latitude AS DOUBLE)) AS north, radians(TRY_CAST(longitude AS DOUBLE)) AS east

@@ -3,8 +3,10 @@ FROM (
   SELECT id, list_sort(list_distinct([
     if(regexp_full_match(vehicle_id, '[0-9]{4,}'), NULL, 'vehicle_id'),
     if(timestamp IS NOT NULL, NULL, 'timestamp'),
-    if(regexp_full_match(latitude, '-?[0-9]+(\.[0-9]+)?') AND abs(TRY_CAST(latitude AS DECIMAL(38, 30))) <= 90, NULL, 'latitude'),
-    if(regexp_full_match(longitude, '-?[0-9]+(\.[0-9]+)?') AND abs(TRY_CAST(longitude AS DECIMAL(38, 30))) <= 180, NULL, 'longitude'),
+    if(regexp_full_match(latitude, '-?[0-9]+(\.[0-9]+)?') AND abs(TRY_CAST(latitude AS DECIMAL(38, 30))) <= 90, NULL,
+      'latitude'),
+    if(regexp_full_match(longitude, '-?[0-9]+(\.[0-9]+)?')
+      AND abs(TRY_CAST(longitude AS DECIMAL(38, 30))) <= 180, NULL, 'longitude'),
     if(speed BETWEEN 10 AND 140, NULL, 'speed'),
     if(fuel_level BETWEEN 5 AND 45, NULL, 'fuel_level'),
     if(engine_temperature BETWEEN 40 AND 105, NULL, 'engine_temperature'),

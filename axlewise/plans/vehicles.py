@@ -11,6 +11,16 @@ def trip_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.trip_summaries(stored_readings(spark, data_dir))
 
 
+def speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unbroken stretch of speeding, with its time and top speed."""
+    return trips.speeding_episodes(stored_readings(spark, data_dir))
+
+
+def driver_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each license's minutes at the wheel per day, and those in several vehicles at once."""
+    return trips.driver_hours(stored_readings(spark, data_dir))
+
+
 def fuel_economy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's distance, fuel use and refuelling."""
     return trips.fuel_economy(stored_readings(spark, data_dir))

@@ -4,10 +4,10 @@ import re
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from axlewise.functions.times import utc_date
+from axlewise.sources.datasets import no_rows
 from axlewise.sources.files import Location
 
 _REVISION = re.compile(r"/(event_date=[^/]+)/revision=(\d+)$")
@@ -48,7 +48,7 @@ class DayArchive:
             if day in wanted or not days
         ]
         if not folders:
-            return spark.createDataFrame([], schema)
+            return no_rows(spark, schema)
         reader = spark.read.schema(schema).option("basePath", self.location.path)
         return reader.parquet(*folders).select(*schema.names)
 

@@ -1,6 +1,8 @@
 """Reading the tables of a data folder, in which each is a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -18,8 +20,14 @@ def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "car_telemetry")
 
 
-def stream_parquet(spark: SparkSession, path: str) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """A Parquet file or folder as a stream: first what it holds, then the files that are added to it."""
     parent, separator, name = path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).options(**options)
     # The file source refuses the path of a single file, but takes a pattern that matches nothing else.
-    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{parent}{separator}{{{name}}}")
+    return reader.parquet(f"{parent}{separator}{{{name}}}")
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(1).limit(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])

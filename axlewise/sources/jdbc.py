@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from axlewise.session import is_single_machine
+from axlewise.sources.datasets import no_rows
 
 URL_SETTING = "spark.axlewise.jdbc.url"
 _TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
@@ -54,7 +55,8 @@ class SqlTable:
 
     def read(self) -> DataFrame:
         """All rows, typed as the database declares them, fetched as one range of keys per connection."""
-        low, high = self._first_row(f"SELECT MIN({self._quoted(self.key)}), MAX({self._quoted(self.key)}) FROM {self.name}")
+        key = self._quoted(self.key)
+        low, high = self._first_row(f"SELECT MIN({key}), MAX({key}) FROM {self.name}")
         # The outermost ranges are open-ended, so the bounds only balance the work and exclude nothing.
         bounds = int(low or 0), int(high or 0)
         return self.spark.read.jdbc(
@@ -75,8 +77,8 @@ class SqlTable:
 
     def declare(self, schema: StructType) -> None:
         """Create the table, and the one for its progress notes, unless they exist."""
-        self._write(self.spark.createDataFrame([], schema).limit(0), self.name, "ignore")
-        self._write(self.spark.createDataFrame([], "note string").limit(0), self._notes, "ignore")
+        self._write(no_rows(self.spark, schema), self.name, "ignore")
+        self._write(no_rows(self.spark, StructType().add("note", "string")), self._notes, "ignore")
 
     def progress(self) -> dict:
         """The latest value of everything that appends have noted."""
@@ -86,14 +88,16 @@ class SqlTable:
     def append(self, rows: DataFrame, **progress: object) -> None:
         """Add ``rows`` to the declared table and note ``progress``, in one transaction."""
         columns, noted = ", ".join(map(self._quoted, rows.columns)), self.progress()
-        update_note = f"UPDATE {self._notes} SET {self._quoted('note')} = ?"
+        set_note = f"UPDATE {self._notes} SET {self._quoted('note')} = ?"
+        if not noted:
+            set_note = f"INSERT INTO {self._notes} VALUES (?)"
         staging = self._stage(rows)
+        copy_rows = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
         try:
             with self._transaction() as connection:
-                copy = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
-                connection.createStatement().execute(copy)
+                connection.createStatement().execute(copy_rows)
                 if progress:
-                    note = connection.prepareStatement(update_note if noted else f"INSERT INTO {self._notes} VALUES (?)")
+                    note = connection.prepareStatement(set_note)
                     note.setString(1, json.dumps(noted | progress))
                     note.execute()
         finally:

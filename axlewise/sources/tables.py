@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from axlewise.operators.keyed import latest_per_key
+from axlewise.sources.datasets import no_rows
 from axlewise.sources.files import Location
 
 COMMITS = "commit=*"
@@ -48,7 +49,8 @@ class Table:
         if head.schema is None:
             raise FileNotFoundError(f"There is no table at {self.location.path}.")
         folders = [self._folder(number).path for number in range(head.first, head.number + 1)]
-        return spark.read.schema(StructType.fromJson(head.schema)).parquet(*folders)
+        schema = StructType.fromJson(head.schema)
+        return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
 
     def declare(self, schema: StructType) -> None:
         """Create the table without rows unless it exists, so that it can be read before any arrive."""
@@ -63,6 +65,10 @@ class Table:
         """Make ``rows`` the whole table. Earlier commits stay on disk, but are no longer read."""
         self._commit(rows, progress, keep=False)
 
+    def compact(self) -> None:
+        """Fold the many small commits of a long-running job into one, while that job is stopped."""
+        self.replace(self.read().hint("rebalance"))
+
     def _commit(self, rows: DataFrame, progress: dict, keep: bool, partition_by: Sequence[str] = ()) -> None:
         head, staging = self._head(), self._staging()
         rows.write.partitionBy(*partition_by).parquet(staging.path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from axlewise.schemas import MESSAGE
-from axlewise.sources.datasets import stream_parquet, table_path
+from axlewise.sources.datasets import no_rows, stream_parquet, table_path
 from axlewise.sources.files import Location, work_folder
 from axlewise.sources.tables import COMMITS, Table
 
@@ -18,7 +18,7 @@ Start = Literal["earliest", "latest"] | datetime
 
 
 class Topics(ABC):
-    """Somewhere to subscribe."""
+    """Somewhere to subscribe. Each kind takes ``options`` for Spark's reader, such as a limit per micro-batch."""
 
     @abstractmethod
     def subscribe(self, topic: str, start: Start = "earliest", checkpoint: Location | None = None) -> DataFrame:
@@ -108,12 +108,13 @@ class RecordedTopics(FileTopics):
 
     spark: SparkSession
     path: str
+    options: dict[str, str] = field(default_factory=dict)
 
     def read(self, *topics: str) -> DataFrame:
         return _of_topics(self.spark.read.parquet(self.path), topics)
 
     def _stream(self, topic: str) -> DataFrame:
-        return _of_topics(stream_parquet(self.spark, self.path), (topic,))
+        return _of_topics(stream_parquet(self.spark, self.path, **self.options), (topic,))
 
 
 @dataclass(frozen=True)
@@ -121,6 +122,7 @@ class FolderTopics(FileTopics):
     """Topics in a shared folder, for clusters without a broker. A subscriber reads only its topic's files."""
 
     location: Location
+    options: dict[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame, **progress: object) -> None:
         """Add ``(topic, payload)`` rows to all their topics at once, and note the publisher's ``progress``.
@@ -148,13 +150,13 @@ class FolderTopics(FileTopics):
     def read(self, *topics: str) -> DataFrame:
         spark = self.location.spark
         if not self.location.last_match(f"{COMMITS}/topic=*"):
-            return spark.createDataFrame([], MESSAGE)
+            return no_rows(spark, MESSAGE)
         return _of_topics(spark.read.schema(MESSAGE).parquet(self.location.path), topics)
 
     def _stream(self, topic: str) -> DataFrame:
         stored = StructType([column for column in MESSAGE if column.name != "topic"])
         folders = self.location / COMMITS / f"topic={topic}"
-        records = self.location.spark.readStream.schema(stored).parquet(folders.path)
+        records = self.location.spark.readStream.schema(stored).options(**self.options).parquet(folders.path)
         return records.select(F.lit(topic).alias("topic"), "*")
 
 
@@ -166,16 +168,18 @@ def recorded_topics(spark: SparkSession, data_dir: str) -> RecordedTopics:
     return RecordedTopics(spark, table_path(data_dir, "topic_messages"))
 
 
-def open_broker(spark: SparkSession, address: str) -> Broker:
+def open_broker(spark: SparkSession, address: str, **options: str) -> Broker:
     """Kafka for ``kafka://host:port[,host:port]``, and a topic folder for any other address."""
     if address.startswith("kafka://"):
-        return KafkaTopics(spark, address.removeprefix("kafka://"))
-    return FolderTopics(Location(spark, address))
+        return KafkaTopics(spark, address.removeprefix("kafka://"), options)
+    return FolderTopics(Location(spark, address), options)
 
 
-def open_topics(spark: SparkSession, address: str) -> Topics:
+def open_topics(spark: SparkSession, address: str, **options: str) -> Topics:
     """A recording for a path that ends in ``.parquet``, and otherwise what `open_broker` gives."""
-    return RecordedTopics(spark, address) if address.endswith(".parquet") else open_broker(spark, address)
+    if address.endswith(".parquet"):
+        return RecordedTopics(spark, address, options)
+    return open_broker(spark, address, **options)
 
 
 def _of_topics(records: DataFrame, topics: tuple[str, ...]) -> DataFrame:

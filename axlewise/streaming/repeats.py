@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from axlewise.operators.messages import decode_events
 from axlewise.schemas import READING, READING_FIELDS
 from axlewise.sources.tables import Table
-from axlewise.streaming.consumers import event_watermark
 from axlewise.streaming.runs import StreamRun
 
 
@@ -20,13 +19,16 @@ def start_drop_repeats(messages: DataFrame, table: Table, run: StreamRun, memory
     before the shuffle: it keeps the first and the last micro-batch that saw a reading, which is new exactly
     when those are the same.
     """
+    # Spark's watermark starts at the epoch, and would turn away a sender whose clock was never set.
+    age = F.greatest("timestamp", F.timestamp_seconds(F.lit(1)))
     first_sightings = (
-        event_watermark(decode_events(messages), memory)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*READING_FIELDS)
+        decode_events(messages)
+        .withColumns({"age": age, "batch_time": F.current_timestamp()})
+        .withWatermark("age", memory)
+        .groupBy("age", *READING_FIELDS)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
-        .drop("is_new")
+        .select(*READING_FIELDS)
     )
     table.declare(READING)
     return run.commit_each(first_sightings, table, table.append, mode="update")

@@ -36,7 +36,8 @@ class SpeedingThenFault:
         events = (
             decode_events(messages, ["vehicle_id", "speed", "fuel_level", "engine_status"])
             .where(is_attributed() & (is_fault() | is_speeding()))
-            .select(*MESSAGE_KEY, *_MOMENT, is_fault().alias("is_fault"), F.when(is_speeding(), F.col("speed")).alias("excess_speed"))
+            .withColumns({"is_fault": is_fault(), "excess_speed": F.when(is_speeding(), F.col("speed"))})
+            .select(*MESSAGE_KEY, *_MOMENT, "is_fault", "excess_speed")
         )
         self._matches.declare(faults_after_speeding(events, self._within).schema)
         return run.for_each(events, self._take)
@@ -88,14 +89,17 @@ class SpeedingThenFault:
 def faults_after_speeding(events: DataFrame, within_seconds: int) -> DataFrame:
     """Summarize, for each fault among ``events``, the speeding in the ``within_seconds`` before it."""
     moments = events.groupBy(*_MOMENT).agg(
-        F.count("excess_speed").alias("speeding"), F.max("excess_speed").alias("top_speed"), F.bool_or("is_fault").alias("has_fault")
+        F.count("excess_speed").alias("speeding"),
+        F.max("excess_speed").alias("top_speed"),
+        F.bool_or("is_fault").alias("has_fault"),
     )
     forerunners = {
         "speeding_readings": F.sum("speeding"),
         "max_speed": F.max("top_speed"),
         "last_speeding_at": F.max(F.when(F.col("speeding") > 0, F.col("timestamp"))),
     }
-    preceded = look_back(moments, within_seconds, forerunners).where(F.col("has_fault") & (F.col("speeding_readings") > 0))
+    is_match = F.col("has_fault") & (F.col("speeding_readings") > 0)
+    preceded = look_back(moments, within_seconds, forerunners).where(is_match)
     return look_up(events.where("is_fault"), preceded, _MOMENT).select(*MESSAGE_KEY, *_MOMENT, *forerunners)
 
 

@@ -47,7 +47,8 @@ def _readings(chance):
             driving_license_number=chance.choice(["00000001"] * 5 + ["0002", ""]),
             **{tire: chance.randint(24, 36) for tire in TIRES[:3]},
         )
-        rows += [{name: None if chance.random() < 0.05 else row[name] for name in READING_FIELDS}] * chance.choice([1] * 9 + [3])
+        with_nulls = {name: None if chance.random() < 0.05 else row[name] for name in READING_FIELDS}
+        rows += [with_nulls] * chance.choice([1] * 9 + [3])
     return rows
 
 
@@ -61,11 +62,13 @@ def _messages(chance, readings):
             # Some payloads are corrupted on purpose.
             body = chance.choice([body] * 40 + [body[:-9], body + b"}", None, b"\xff"])
             if chance.random() > 0.05:
-                rows.append(message(place, body, topic, chance.choice([0, 0, 0, 1]), (place + chance.randint(0, 9)) // 4))
+                partition, arrival = chance.choice([0, 0, 0, 1]), (place + chance.randint(0, 9)) // 4
+                rows.append(message(place, body, topic, partition, arrival))
     return rows
 
 
 def _log(chance):
+    seconds = ["0", "0.0", "1.25", "3", "2.1e-05"]
     forms = ["batch # {index}, time: {seconds} s"] * 5 + [
         " \tbatch # {index}, time: {seconds} s ",
         "job.py: 0.2sbatch # {index}, time: {seconds} s",
@@ -82,7 +85,7 @@ def _log(chance):
         {
             "log_file": chance.choice("aaab"),
             "line_no": line_no,
-            "line_text": chance.choice(forms).format(index=chance.randint(0, 20), seconds=chance.choice(["0", "0.0", "1.25", "3", "2.1e-05"])),
+            "line_text": chance.choice(forms).format(index=chance.randint(0, 20), seconds=chance.choice(seconds)),
         }
         for line_no in range(400)
     ]
@@ -98,12 +101,21 @@ def _shop(chance):
     }
     schemas = {
         "shop_customers": struct_of(customer_id=NUMBER, name=TEXT, email=TEXT, phone=TEXT, address=TEXT),
-        "shop_transactions": struct_of(transaction_id=NUMBER, customer_id=NUMBER, payment_method=TEXT, transaction_date=TIME, order_total=MONEY),
-        "shop_refunds": struct_of(refund_id=NUMBER, transaction_id=NUMBER, reason=TEXT, amount_refunded=MONEY, refund_date=TIME),
-        "shop_items": struct_of(item_id=NUMBER, transaction_id=NUMBER, item_name=TEXT, quantity=IntegerType(), unit_price=MONEY),
+        "shop_transactions": struct_of(
+            transaction_id=NUMBER, customer_id=NUMBER, payment_method=TEXT, transaction_date=TIME, order_total=MONEY
+        ),
+        "shop_refunds": struct_of(
+            refund_id=NUMBER, transaction_id=NUMBER, reason=TEXT, amount_refunded=MONEY, refund_date=TIME
+        ),
+        "shop_items": struct_of(
+            item_id=NUMBER, transaction_id=NUMBER, item_name=TEXT, quantity=IntegerType(), unit_price=MONEY
+        ),
     }
     tables = {}
     for name, schema in schemas.items():
-        rows = [{field.name: None if chance.random() < 0.1 else values[field.dataType]() for field in schema} for _ in range(120)]
+        rows = [
+            {field.name: None if chance.random() < 0.1 else values[field.dataType]() for field in schema}
+            for _ in range(120)
+        ]
         tables[name] = rows + rows[:20], schema
     return tables

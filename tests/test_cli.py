@@ -23,7 +23,10 @@ def test_readings_travel_from_the_generator_through_topics_to_the_reports(spark,
     command("publish --source @raw --topics @topics --checkpoint @publishing --once")
     command("ingest --topics @topics --table @table --quarantine @bad --checkpoint @ingesting --once")
     command("report --table @table --chunk-size 1000 --output @report --format json")
-    command("consume engine --topic aggregation_car --topics @topics --start earliest --once --output @windows --checkpoint @consuming")
+    command(
+        "consume engine --topic aggregation_car --topics @topics --start earliest --once"
+        " --option maxBytesPerTrigger=100000000 --output @windows --checkpoint @consuming"
+    )
 
     expected = chunked_report(spark.read.parquet(str(tmp_path / "raw")), 1000)
     assert_same_rows(tuples(read_output(spark, Output(str(tmp_path / "report"), "json"))), tuples(expected))

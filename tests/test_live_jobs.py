@@ -51,8 +51,8 @@ def fault(second, **fields):
 def test_the_ingest_stores_the_whole_topic_under_gapless_ids(spark, data_dir, folder):
     table = live.stream_ingest(spark, data_dir, folder.path)
     messages = f"FROM {sql.statement('messages')} WHERE topic = 'database'"
-    fields = sql.statement("fields")
-    assert_matches_sql(table.drop("id"), data_dir, f"SELECT partition_no, offset_no, {fields} {messages} AND NOT malformed")
+    fields = f"partition_no, offset_no, {sql.statement('fields')}"
+    assert_matches_sql(table.drop("id"), data_dir, f"SELECT {fields} {messages} AND NOT malformed")
     quarantined = Table(folder / "quarantine").read().select("partition_no", "offset_no")
     assert_matches_sql(quarantined, data_dir, f"SELECT partition_no, offset_no {messages} AND malformed")
     assert tuples(table, "id") == [(number + 1,) for number in range(table.count())]
@@ -94,9 +94,20 @@ def test_repeats_are_dropped_across_restarts_until_they_are_too_old_to_matter(fo
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
+def test_a_reading_from_an_unset_clock_is_passed_on_like_any_other(folder, inbox, run):
+    table = Table(folder / "table")
+    inbox.deliver(*[payload(timestamp="1970-01-01 00:00:00")] * 2, payload(timestamp="1969-12-31 19:00:00"))
+    start_drop_repeats(inbox.stream(), table, run).awaitTermination()
+    assert table.read().count() == 2
+
+
 def test_an_open_trip_goes_on_after_a_restart_and_closes_on_the_second(spark, folder, inbox, run):
     output, emitted = Output((folder / "trips").path), []
-    for bodies in ([payload(0)], [fault(300), payload(604, vehicle_id="2")], [payload(601), payload(605, vehicle_id="2")]):
+    for bodies in (
+        [payload(0)],
+        [fault(300), payload(604, vehicle_id="2")],
+        [payload(601), payload(605, vehicle_id="2")],
+    ):
         inbox.deliver(*bodies)
         start_trip_sessions(inbox.stream(), output, run).awaitTermination()
         emitted.append(tuples(read_output(spark, output)))

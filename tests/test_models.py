@@ -58,7 +58,8 @@ def test_a_fault_model_from_one_class_still_scores_any_reading(spark):
 def test_live_scoring_is_accurate_and_scores_nothing_twice(spark, data_dir, folder):
     learning.stream_fault_scoring(spark, data_dir, folder.path)
     scored = learning.stream_fault_scoring(spark, data_dir, folder.path)
-    query = f"SELECT partition_no, offset_no FROM {sql.statement('messages')} WHERE topic = 'database' AND NOT malformed"
+    messages = sql.statement("messages")
+    query = f"SELECT partition_no, offset_no FROM {messages} WHERE topic = 'database' AND NOT malformed"
     assert tuples(scored, "partition_no", "offset_no") == sorted(ask_duck(data_dir, query))
     cases = tuples(scored, "engine_status", "probability")
     assert area_under_roc((status == "NOT OK", score) for status, score in cases if status in ("OK", "NOT OK")) >= 0.85
@@ -128,8 +129,8 @@ def test_the_battery_forecast_finds_the_day_a_fading_battery_gives_out(spark):
     for vehicle, (voltage, change, days) in batteries.items():
         for day in range(days):
             for second in range(60):
-                noise = chance.gauss(0, 0.02) - chance.choice([0, 0, 0, 3, 13])
-                readings.append(reading(day * DAY + second, vehicle_id=vehicle, battery_voltage=voltage + change * day + noise))
+                measured = chance.gauss(voltage + change * day, 0.02) - chance.choice([0, 0, 0, 3, 13])
+                readings.append(reading(day * DAY + second, vehicle_id=vehicle, battery_voltage=measured))
     forecast = {row["vehicle_id"]: row for row in dicts(battery_life_forecast(stored(spark, readings)))}
     assert {vehicle: row["outlook"] for vehicle, row in forecast.items()} == {
         "fading": "fading",

@@ -95,15 +95,16 @@ def test_neighbor_counts_equal_those_from_all_pairs(spark, block_sites):
     positions = [(chance.gauss(10, 0.004), (chance.gauss(180, 0.004) + 180) % 360 - 180) for _ in range(900)]
     positions += [(chance.uniform(89.995, 90), chance.uniform(-180, 180)) for _ in range(60)]
     positions += [(10.0, 179.999)] * 200 + [(-40.0, 3.0)]
+    vehicles = [chance.choice(["busy", str(chance.randint(0, 150))]) for _ in positions]
     events = [
-        {"id": number, "vehicle_id": chance.choice(["busy", str(chance.randint(0, 150))]), "latitude": y, "longitude": x}
+        {"id": number, "vehicle_id": vehicles[number], "latitude": y, "longitude": x}
         for number, (y, x) in enumerate(positions)
     ]
     expected = []
-    for event in events:
-        foreign = [(meters(event, other), other["vehicle_id"]) for other in events if other["vehicle_id"] != event["vehicle_id"]]
-        if near := [pair for pair in foreign if pair[0] <= 500]:
-            expected.append((event["id"], event["vehicle_id"], len(near), len({pair[1] for pair in near}), min(near)[0]))
+    for event, own in zip(events, vehicles):
+        foreign = [(meters(event, other), vehicle) for other, vehicle in zip(events, vehicles) if vehicle != own]
+        if near := [(distance, vehicle) for distance, vehicle in foreign if distance <= 500]:
+            expected.append((event["id"], own, len(near), len({vehicle for _, vehicle in near}), min(near)[0]))
     assert_same_rows(tuples(count_neighbors(frame(spark, events, EVENT), 500, block_sites)), expected)
 
 

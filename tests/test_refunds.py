@@ -16,12 +16,16 @@ from tests.helpers import DOCUMENT, at, dicts, frame, tuples
 
 def test_the_latest_offer_wins_whole_and_rejects_are_quarantined(spark, folder):
     items = [{"item_id": "5", "quantity": 1}, {"item_id": "x"}, {"item_id": "05", "quantity": 2}]
+    details = {"order_items": items}
     bodies = [
-        (9, {"customer_id": "1", "refund_id": "pending", "transaction_id": "3", "transaction_details": {"order_items": items}}),
+        (9, {"customer_id": "1", "refund_id": "pending", "transaction_id": "3", "transaction_details": details}),
         (5, {"customer_id": "1", "refund_id": "2", "transaction_id": "3", "customer_details": {"name": "stale"}}),
         (7, []),
     ]
-    rows = [{"document_no": number, "received_at": at(second), "body": json.dumps(body)} for number, (second, body) in enumerate(bodies)]
+    rows = [
+        {"document_no": number, "received_at": at(second), "body": json.dumps(body)}
+        for number, (second, body) in enumerate(bodies)
+    ]
     for _ in range(2):
         tables = load_refund_tables(frame(spark, rows, DOCUMENT), folder)
     assert tuples(tables["customers"].read()) == [(1, None, None, None, None)]
@@ -56,11 +60,12 @@ def test_exported_documents_equal_ones_built_by_hand(spark, request, folder, sou
     lines = [line for file in Path(folder.path).glob("documents/part-*") for line in file.read_bytes().splitlines()]
     assert sorted(lines) == sorted(row["document"].encode() for row in exported)
 
+    sold_items = [item for _, item in sorted(all_items.items()) if item["transaction_id"] is not None]
     for row in exported:
         refund = all_refunds[row["refund_id"]]
         transaction = transactions.get(refund["transaction_id"], {})
         customer = customers.get(transaction.get("customer_id"), {})
-        items = [item for _, item in sorted(all_items.items()) if item["transaction_id"] == (refund["transaction_id"] or "none")]
+        items = [item for item in sold_items if item["transaction_id"] == refund["transaction_id"]]
         listed = [as_sent(item, "item_id", "item_name", "quantity", "unit_price") for item in items]
         assert json.loads(row["document"], parse_float=Decimal) == {
             **as_sent(transaction, "customer_id"),

@@ -46,9 +46,22 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, folder):
     assert (tuples(before), tuples(table.read())) == ([(0,)], [(5,)])
 
 
+def test_compacting_keeps_rows_and_progress_in_fewer_files(spark, folder):
+    table = Table(folder / "table")
+    for step in range(2):
+        table.append(spark.range(step, step + 1), step=step)
+    table.compact()
+    assert (tuples(table.read()), table.progress(), len(table.read().inputFiles())) == ([(0,), (1,)], {"step": 1}, 1)
+
+
 def test_upserts_keep_the_highest_row_across_compaction(spark, folder):
     table = KeyedTable(folder / "table", ["key"], ["version"], compact_after=2)
-    for rows in ([(1, 2, "b"), (None, 1, "x")], [(1, 1, "a"), (2, 1, "c")], [(2, 2, None)], [(None, 2, "y"), (2, 1, "c")]):
+    for rows in (
+        [(1, 2, "b"), (None, 1, "x")],
+        [(1, 1, "a"), (2, 1, "c")],
+        [(2, 2, None)],
+        [(None, 2, "y"), (2, 1, "c")],
+    ):
         table.upsert(spark.createDataFrame(rows, "key int, version int, value string"))
     assert set(tuples(table.read())) == {(1, 2, "b"), (2, 2, None), (None, 2, "y")}
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2

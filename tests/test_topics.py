@@ -62,7 +62,9 @@ def test_a_subscriber_may_start_before_anything_is_published(spark, folder):
 def test_a_subscription_starts_as_asked_and_resumes_where_it_stopped(spark, folder, tmp_path, start, backlog):
     inbox = Inbox(spark, tmp_path / "recording")
     arrivals = {(0, 1): 10, (0, 2): 20, (0, 3): 15, (1, 1): 19}
-    inbox.deliver_rows(message(offset, None, "t", partition, second) for (partition, offset), second in arrivals.items())
+    inbox.deliver_rows(
+        message(offset, None, "t", partition, second) for (partition, offset), second in arrivals.items()
+    )
     inbox.deliver_rows([message(9, None, "T")])
     recording = RecordedTopics(spark, str(inbox.path))
     assert tuples(subscribed(spark, folder, recording, "t", start), "partition_no", "offset_no") == backlog
