@@ -1,16 +1,15 @@
-"""Battery health: what is unusually low for each vehicle, and when its battery will be worn out."""
+"""Battery voltages that are unusually low for the vehicle that reports them."""
 
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlewise.functions.measures import is_attributed, is_plausible
-from axlewise.functions.times import utc_date
+from axlewise.functions.measures import is_attributed
 from axlewise.operators.keyed import look_up
 from axlewise.operators.messages import decode_events
 from axlewise.operators.quantiles import quantile_per_key
-from axlewise.schemas import HEALTHY, MESSAGE_KEY
+from axlewise.schemas import MESSAGE_KEY
 
 
 def battery_limits(readings: DataFrame, share: Fraction = Fraction(1, 20), min_history: int = 20) -> DataFrame:
@@ -24,61 +23,3 @@ def low_voltages(messages: DataFrame, limits: DataFrame) -> DataFrame:
     events = decode_events(messages, ["vehicle_id", "battery_voltage"]).where(is_attributed())
     voltages = events.select(*MESSAGE_KEY, "vehicle_id", "timestamp", "battery_voltage")
     return look_up(voltages, limits, ["vehicle_id"]).where(F.col("battery_voltage") < F.col("low_limit"))
-
-
-def daily_voltages(readings: DataFrame, min_readings: int = 10) -> DataFrame:
-    """Each vehicle's normal ``voltage`` per day: the upper quartile while its engine was healthy.
-
-    Voltage sags for minutes around a fault, which says nothing about wear, so low readings must not count.
-    """
-    upper_quartile = F.percentile_approx(F.col("battery_voltage").cast("double"), 0.75, 1000)
-    return (
-        readings.where(is_attributed() & is_plausible("battery_voltage") & (F.col("engine_status") == HEALTHY))
-        .groupBy("vehicle_id", utc_date("timestamp").alias("event_date"))
-        .agg(upper_quartile.alias("voltage"), F.count("*").alias("readings"))
-        .where(F.col("readings") >= min_readings)
-    )
-
-
-def voltage_trends(readings: DataFrame) -> DataFrame:
-    """Per vehicle, the least-squares line through its `daily_voltages`, and its ``voltage`` on the last day."""
-    day, days = F.unix_date("event_date"), F.count("*")
-    slope = F.regr_slope("voltage", day)
-    at_last_day = F.avg("voltage") + F.coalesce(slope, F.lit(0)) * (F.max(day) - F.avg(day))
-    unexplained = F.greatest(F.try_divide(F.var_pop("voltage"), F.var_pop(day)) - slope**2, F.lit(0))
-    by_vehicle = daily_voltages(readings).groupBy("vehicle_id")
-    return by_vehicle.agg(
-        days.alias("days_observed"),
-        F.max("event_date").alias("last_date"),
-        at_last_day.alias("voltage"),
-        slope.alias("volts_per_day"),
-        F.when(days > 2, F.sqrt(unexplained / (days - 2))).alias("slope_error"),
-    )
-
-
-def battery_life_forecast(
-    readings: DataFrame, worn_out_at: float = 11.5, min_days: int = 3, horizon_days: int = 365
-) -> DataFrame:
-    """For every vehicle, when its line in `voltage_trends` falls to ``worn_out_at``.
-
-    ``outlook`` is ``replace_now`` if the line is there already, ``fading`` if it falls by more than twice its
-    standard error and gets there within ``horizon_days``, ``unknown`` with fewer than ``min_days`` of history,
-    and otherwise ``steady``. Only the first two have ``days_left`` and a ``replace_by`` date.
-    """
-    slope = F.col("volts_per_day")
-    days_to_go = F.try_divide(worn_out_at - F.col("voltage"), slope)
-    outlook = (
-        F.when(F.col("days_observed") < min_days, "unknown")
-        .when(F.col("voltage") <= worn_out_at, "replace_now")
-        .when((slope < -2 * F.col("slope_error")) & (days_to_go <= horizon_days), "fading")
-        .otherwise("steady")
-    )
-    days_left = F.when(F.col("outlook") == "replace_now", 0).when(F.col("outlook") == "fading", F.ceil(days_to_go))
-    vehicles = readings.select("vehicle_id").dropna().distinct()
-    return (
-        vehicles.join(voltage_trends(readings), "vehicle_id", "left")
-        .fillna(0, "days_observed")
-        .withColumn("outlook", outlook)
-        .withColumn("days_left", days_left.cast("int"))
-        .withColumn("replace_by", F.date_add("last_date", "days_left"))
-    )

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from axlewise.functions.measures import is_fault
-from axlewise.models import driving_styles, fault_risk, fuel_use
+from axlewise.models import battery_life, driving_styles, fault_risk, fuel_use
 from axlewise.models.anomalies import HealthyProfile
 from axlewise.models.classifier import quality
 from axlewise.models.fault_model import FaultModel, split_by_time
-from axlewise.operators import batteries
 from axlewise.operators.messages import decode_readings
 from axlewise.schemas import FULL_TOPIC, MESSAGE_KEY, SENSORS
 from axlewise.sources.datasets import stored_readings
@@ -68,4 +67,4 @@ def fuel_use_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def battery_life_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vehicle, whether its battery is fading and by when it will need replacing."""
-    return batteries.battery_life_forecast(stored_readings(spark, data_dir))
+    return battery_life.battery_life_forecast(stored_readings(spark, data_dir))

@@ -17,13 +17,25 @@ RECOMMENDED_SETTINGS = {
     # Each stream runs in a session of its own. With isolation, it would compile all generated code anew.
     "spark.sql.artifact.isolation.enabled": "false",
 }
+SINGLE_MACHINE_SETTINGS = {
+    # On a local disk the default manager starts several processes for every file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    # Hadoop's local file system already keeps a checksum of every file.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 def build_session(name: str = "axlewise", settings: Mapping[str, object] | None = None) -> SparkSession:
     """The running session if there is one, or else a new one with the recommended and the given settings."""
     with suppress(PySparkRuntimeError):
         return SparkSession.active()
-    return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | dict(settings or {})).getOrCreate()
+    if is_single_machine(spark):
+        for key, value in SINGLE_MACHINE_SETTINGS.items():
+            spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def is_single_machine(spark: SparkSession) -> bool:

@@ -45,10 +45,10 @@ def emit_stream(result: DataFrame, output: Output, run: StreamRun, mode: str = "
     whole result anew, so a folder is kept as a `Table` whose latest commit is the current result.
     """
     if output.path is None:
-        return run.writer(result, mode).start(format="console", numRows=output.rows, truncate=False)
+        return run.start(result.writeStream.format("console").options(numRows=output.rows, truncate=False), mode)
     if mode != "complete":
         _note_schema(result, output)
-        return run.writer(result, mode).start(output.path, output.format, **_TEXT_OPTIONS)
+        return run.start(result.writeStream.format(output.format).options(path=output.path, **_TEXT_OPTIONS), mode)
     if output.format != "parquet":
         raise ValueError("A complete result can only be stored as Parquet.")
     table = Table(Location(result.sparkSession, output.path))

@@ -25,7 +25,7 @@ from axlewise.operators.filters import filter_engine_fault, filter_speeding
 from axlewise.operators.messages import decode_events
 from axlewise.operators.time_windows import sliding_window, tumbling_window
 from axlewise.schemas import NARROW_TOPICS, TIRES, TOPIC_FIELDS
-from axlewise.session import shuffle_partitions, using_settings
+from axlewise.session import shuffle_partitions
 from axlewise.sources.files import Location
 from axlewise.sources.sinks import Output, emit_stream
 from axlewise.sources.tables import KeyedTable
@@ -46,6 +46,7 @@ class Windows:
 
 SHORT_WINDOWS = Windows()
 LONG_WINDOWS = Windows("10 minutes", "11 minutes")
+SLIDING_WINDOWS = Windows("60 seconds", "11 minutes")
 
 
 def event_watermark(events: DataFrame, delay: str) -> DataFrame:
@@ -119,14 +120,10 @@ class Consumer:
     windows: Windows = SHORT_WINDOWS
     mode: str = "append"
 
-    def result(self, source: Topics, run: StreamRun, start: Start = "earliest") -> DataFrame:
-        """The streaming result of a subscription to this consumer's topics."""
-        streams = [source.subscribe(topic, start, run.checkpoint) for topic in self.topics]
-        return self.statistic(*streams, self.windows)
-
     def start(self, source: Topics, output: Output, run: StreamRun, start: Start = "earliest") -> StreamingQuery:
         """Subscribe, and start emitting to ``output``."""
-        return emit_windows(self.result(source, run, start), output, run, self.mode)
+        streams = [source.subscribe(topic, start, run.checkpoint) for topic in self.topics]
+        return emit_windows(self.statistic(*streams, self.windows), output, run, self.mode)
 
 
 CONSUMERS: Mapping[str, Consumer] = {
@@ -141,8 +138,7 @@ CONSUMERS: Mapping[str, Consumer] = {
 
 def emit_windows(result: DataFrame, output: Output, run: StreamRun, mode: str = "append") -> StreamingQuery:
     """Start emitting a result that has one row per window."""
-    with using_settings(result.sparkSession, _window_state_settings(result.sparkSession)):
-        return emit_stream(result, output, run, mode)
+    return emit_stream(result, output, _for_window_state(run), mode)
 
 
 def sliding_averages_table(location: Location) -> KeyedTable:
@@ -154,7 +150,7 @@ def start_sliding_averages(
     messages: DataFrame,
     table: KeyedTable,
     run: StreamRun,
-    windows: Windows = Windows("60 seconds", "11 minutes"),
+    windows: Windows = SLIDING_WINDOWS,
     slide: str = "10 seconds",
 ) -> StreamingQuery:
     """Keep overlapping windows of engine figures current, upserting only those that a delivery changes."""
@@ -168,11 +164,11 @@ def start_sliding_averages(
     events = event_watermark(decode_events(messages, ENGINE_SENSORS), windows.delay)
     revisions = sliding_window(events, windows.size, slide, measures)
     table.declare(revisions.schema)
-    with using_settings(messages.sparkSession, _window_state_settings(messages.sparkSession)):
-        return run.commit_each(revisions, table, table.upsert, mode="update")
+    return _for_window_state(run).commit_each(revisions, table, table.upsert, mode="update")
 
 
-def _window_state_settings(spark: SparkSession) -> dict[str, int]:
-    """Tasks hand over one row per window, and every state partition costs file writes in every micro-batch."""
+def _for_window_state(run: StreamRun) -> StreamRun:
+    """Use few state partitions. Tasks hand over only a row per window, and each partition costs file writes."""
+    spark = run.checkpoint.spark
     partitions = min(shuffle_partitions(spark), max(2, spark.sparkContext.defaultParallelism // 8))
-    return {"spark.sql.shuffle.partitions": partitions}
+    return run.with_defaults({"spark.sql.shuffle.partitions": partitions})

@@ -1,14 +1,18 @@
 """How a streaming job is run: where it saves its position, and for how long it goes on."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import threading
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from axlewise.session import using_settings
 from axlewise.sources.files import Location
 
+_STARTING = threading.Lock()
+
 
 class KeepsProgress(Protocol):
     """An output that stores a note together with each write."""
@@ -22,15 +26,22 @@ class StreamRun:
 
     checkpoint: Location
     every: str | None = None
+    settings: Mapping[str, object] = field(default_factory=dict)
 
     def of(self, job: str) -> "StreamRun":
         """The same kind of run for one of several jobs, with a checkpoint of its own."""
-        return StreamRun(self.checkpoint / job, self.every)
+        return replace(self, checkpoint=self.checkpoint / job)
+
+    def with_defaults(self, settings: Mapping[str, object]) -> "StreamRun":
+        """This run with the Spark ``settings`` that suit a job, except where it has its own."""
+        return replace(self, settings={**settings, **self.settings})
 
-    def writer(self, stream: DataFrame, mode: str = "append") -> DataStreamWriter:
+    def start(self, writer: DataStreamWriter, mode: str = "append") -> StreamingQuery:
+        """Start ``writer``. The query keeps a copy of the session, which itself is left as it was."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).trigger(**trigger)
-        return writer.option("checkpointLocation", self.checkpoint.path)
+        writer = writer.outputMode(mode).trigger(**trigger).option("checkpointLocation", self.checkpoint.path)
+        with _STARTING, using_settings(self.checkpoint.spark, self.settings):
+            return writer.start()
 
     def for_each(
         self, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
@@ -44,7 +55,7 @@ class StreamRun:
             query_id = (self.checkpoint / "metadata").read_json()["id"]
             handle(rows, f"{query_id}/{number}")
 
-        return self.writer(stream, mode).foreachBatch(on_batch).start()
+        return self.start(stream.writeStream.foreachBatch(on_batch), mode)
 
     def commit_each(
         self, stream: DataFrame, target: KeepsProgress, write: Callable[..., None], mode: str = "append"

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from axlewise.functions.measures import activity_counts, is_attributed
 from axlewise.operators.messages import decode_events
 from axlewise.operators.trips import TRIP_GAP_SECONDS
-from axlewise.session import using_settings
 from axlewise.sources.sinks import Output, emit_stream
 from axlewise.streaming.consumers import event_watermark
 from axlewise.streaming.runs import StreamRun
@@ -32,5 +31,4 @@ def start_trip_sessions(
         )
         .drop("session_window")
     )
-    with using_settings(messages.sparkSession, _MERGE_BEFORE_SHUFFLE):
-        return emit_stream(trips, output, run)
+    return emit_stream(trips, output, run.with_defaults(_MERGE_BEFORE_SHUFFLE))

@@ -1,22 +1,41 @@
-"""Every job that SQL can state returns the rows of its statement."""
+"""Every job that SQL can state returns the rows of its statement.
+
+Each is run on the sample tables, and on the awkward tables with even short sequences cut into slices.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from axlewise.operators.slices import MIN_SLICE_ROWS_SETTING
 from axlewise.plans import sql
 from axlewise.plans.catalog import jobs
 from tests.helpers import assert_matches_sql
 
 STATEMENTS = sql.statements()
-ON_AWKWARD_TABLES = [job for job, text in STATEMENTS.items() if not re.search("sensor_readings|refund_documents", text)]
+CASES = [(job, "sample") for job in STATEMENTS] + [
+    (job, "awkward") for job, text in STATEMENTS.items() if not re.search("sensor_readings|refund_documents", text)
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_dir):
+    """The selected cases, run a few at a time, since one small job leaves most cores idle."""
+    slicing = spark.newSession()
+    slicing.conf.set(MIN_SLICE_ROWS_SETTING, "3")
+    inputs = {"sample": (spark, data_dir), "awkward": (slicing, awkward_dir)}
 
+    def compare(job, tables):
+        session, folder = inputs[tables]
+        assert_matches_sql(jobs()[job](session, folder), folder, STATEMENTS[job])
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_on_the_sample_tables(spark, data_dir, job):
-    assert_matches_sql(jobs()[job](spark, data_dir), data_dir, STATEMENTS[job])
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(compare, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", ON_AWKWARD_TABLES)
-def test_on_awkward_tables_cut_into_slices(spark, tiny_slices, awkward_dir, job):
-    assert_matches_sql(jobs()[job](spark, awkward_dir), awkward_dir, STATEMENTS[job])
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_a_job_matches_its_statement(comparisons, case):
+    comparisons[case].result()

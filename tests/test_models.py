@@ -7,13 +7,15 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from axlewise.functions.times import utc_date
 from axlewise.models.anomalies import HealthyProfile
+from axlewise.models.battery_life import battery_life_forecast, normal_voltages
 from axlewise.models.driving_styles import driving_style_clusters
 from axlewise.models.fault_model import FaultModel
 from axlewise.models.fault_risk import daily_cases
 from axlewise.models.fuel_use import fuel_use_model
-from axlewise.operators.batteries import battery_life_forecast
 from axlewise.plans import learning, sql
 from axlewise.schemas import SENSORS
 from axlewise.sources.datasets import stored_readings
@@ -131,13 +133,27 @@ def test_the_battery_forecast_finds_the_day_a_fading_battery_gives_out(spark):
             for second in range(60):
                 measured = chance.gauss(voltage + change * day, 0.02) - chance.choice([0, 0, 0, 3, 13])
                 readings.append(reading(day * DAY + second, vehicle_id=vehicle, battery_voltage=measured))
+    bad_day = [reading(3 * DAY, vehicle_id=vehicle, battery_voltage=9.0) for vehicle in ("fading", "steady")]
+    readings += bad_day * 600
     forecast = {row["vehicle_id"]: row for row in dicts(battery_life_forecast(stored(spark, readings)))}
     assert {vehicle: row["outlook"] for vehicle, row in forecast.items()} == {
         "fading": "fading",
         "steady": "steady",
-        "worn": "replace_now",
-        "new": "unknown",
+        "worn": "worn_out",
+        "new": "doubtful",
         "mute": "unknown",
     }
     assert abs((forecast["fading"]["replace_by"] - date(2024, 3, 24)).days) <= 1
     assert forecast["steady"]["replace_by"] is None
+
+
+def test_fading_batteries_follow_their_forecast_on_days_it_has_not_seen(spark, large_dir):
+    readings = stored_readings(spark, large_dir)
+    cut = readings.agg(utc_date(F.max("timestamp")) - 2).first()[0]
+    fading = battery_life_forecast(readings.where(utc_date("timestamp") <= cut)).where(F.col("outlook") == "fading")
+    later = normal_voltages(readings).where(F.col("event_date") > cut).withColumnRenamed("voltage", "seen")
+    change, foreseen = F.col("seen") - F.col("voltage"), F.col("volts_per_day") * F.date_diff("event_date", "last_date")
+    errors = F.count("*"), F.median(F.abs(change - foreseen)), F.median(F.abs(change))
+    cases, with_trend, without_trend = fading.join(later, "vehicle_id").agg(*errors).first()
+    assert cases >= 10
+    assert with_trend < without_trend / 3
