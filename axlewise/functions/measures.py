@@ -51,6 +51,12 @@ def is_plausible(sensor: str) -> Column:
     return F.col(sensor).between(*PLAUSIBLE_RANGES[sensor])
 
 
+def place_in_range(sensor: str) -> Column:
+    """Where the value lies in the range of a working sensor, from 0 to 1; null outside it."""
+    low, high = PLAUSIBLE_RANGES[sensor]
+    return F.when(is_plausible(sensor), (F.col(sensor) - low) / (high - low))
+
+
 def averages(sensors: Iterable[str], suffix: str = "") -> list[Column]:
     """One ``avg_<sensor><suffix>`` aggregate per sensor."""
     return [F.avg(sensor).alias(f"avg_{sensor}{suffix}") for sensor in sensors]

@@ -1,32 +1,59 @@
 """Logistic regression over column expressions, as the fault models use it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from axlewise.sources.files import Location
+
 _SCORE_BINS = 10_000
+_MODEL_FILE = "coefficients.json"
+
+Features = Mapping[str, Column]
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """An intercept, and a weight for each named feature. Features are never null."""
+
+    intercept: float
+    weights: dict[str, float]
 
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, features: Features, label: Column, penalty: float, cases: Column | int = 1
+    ) -> "LogisticModel":
+        """Fit the boolean ``label`` with MLlib. Each row stands for ``cases`` alike.
 
-def fit_logistic(rows: DataFrame, features: Sequence[Column], label: Column, penalty: float) -> LogisticRegressionModel:
-    """Fit the boolean ``label`` on ``features``, none of which may be null.
+        One neutral case of each class is added, as in Laplace's rule. A history with one class, or none, then
+        still gives a model.
+        """
+        neutral = array_to_vector(F.array_repeat(F.lit(0.0), len(features)))
+        prior = rows.sparkSession.range(0, 2, numPartitions=1).select(neutral, F.col("id").cast("double"), F.lit(1))
+        observed = rows.select(array_to_vector(F.array(*features.values())), label.cast("double"), F.lit(cases))
+        regression = LogisticRegression(family="binomial", weightCol="cases", regParam=penalty, maxIter=40, tol=1e-4)
+        fitted = regression.fit(observed.union(prior).toDF("features", "label", "cases"))
+        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
-    One neutral case of each class is added, as in Laplace's rule. A history with one class, or none, then still
-    gives a model.
-    """
-    vector = array_to_vector(F.array(*features)).alias("features")
-    neutral = array_to_vector(F.lit([0.0] * len(features)))
-    prior = rows.sparkSession.range(0, 2, numPartitions=1).select(neutral, F.col("id").cast("double"))
-    cases = rows.select(vector, label.cast("double").alias("label")).union(prior)
-    return LogisticRegression(family="binomial", regParam=penalty, maxIter=40, tol=1e-4).fit(cases)
+    @classmethod
+    def load(cls, folder: Location) -> "LogisticModel":
+        """The model that was saved to ``folder``."""
+        return cls(**(folder / _MODEL_FILE).read_json())
 
+    def save(self, folder: Location) -> None:
+        """Store the model in a new folder, which appears only once it is complete."""
+        staging = folder.staging()
+        (staging / _MODEL_FILE).write_json(asdict(self))
+        staging.publish_as(folder)
 
-def probability(model: LogisticRegressionModel, features: Sequence[Column]) -> Column:
-    """The model's probability as a plain expression, which runs in generated code on tables and streams."""
-    terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True)]
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    def probability(self, features: Features) -> Column:
+        """The probability as a plain expression, which runs in generated code on tables and streams."""
+        terms = [features[name] * weight for name, weight in self.weights.items()]
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
 def quality(scored: DataFrame, label: str, score: str) -> DataFrame:

@@ -1,46 +1,35 @@
-"""Recognizing a faulty engine from the sensor values alone."""
+"""Recognizing a faulty engine from the sensor values alone, by logistic regression on a curve per sensor.
+
+A null or implausible value comes from a broken sensor and not from the engine, so it counts as unknown.
+"""
 
-from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlewise.functions.measures import has_known_status, is_fault, is_plausible
-from axlewise.models.classifier import fit_logistic, probability
+from axlewise.functions.measures import has_known_status, is_fault, place_in_range
+from axlewise.models.classifier import Features, LogisticModel
 from axlewise.operators.quantiles import whole_number_quantile
-from axlewise.schemas import PLAUSIBLE_RANGES, SENSORS
-from axlewise.sources.files import Location
+from axlewise.schemas import SENSORS
 
 
-@dataclass(frozen=True)
-class FaultModel:
-    """Logistic regression on a curve per sensor.
+def train_fault_model(readings: DataFrame, steps: int = 10) -> LogisticModel:
+    """Learn from all readings whose status is known.
 
-    A null or implausible value comes from a broken sensor and not from the engine, so it counts as unknown.
+    One scan counts them on a grid with ``steps`` across each sensor's range. The optimizer's many passes then
+    run over the occupied grid points, however many readings there are.
     """
+    grid = [(F.rint(place_in_range(sensor) * steps) / steps).alias(sensor) for sensor in SENSORS]
+    counts = readings.where(has_known_status()).groupBy(*grid, "engine_status").count()
+    features = _features({sensor: F.col(sensor) for sensor in SENSORS})
+    return LogisticModel.fit(counts, features, is_fault(), penalty=1e-4, cases=F.col("count"))
 
-    regression: LogisticRegressionModel
-
-    @classmethod
-    def train(cls, readings: DataFrame) -> "FaultModel":
-        """Learn from the readings whose status is known."""
-        return cls(fit_logistic(readings.where(has_known_status()), _features(), is_fault(), penalty=1e-4))
-
-    @classmethod
-    def load(cls, location: Location) -> "FaultModel":
-        return cls(LogisticRegressionModel.load(location.path))
-
-    def save(self, location: Location) -> None:
-        """Store the model in a new folder, which appears only once it is complete."""
-        staging = location.staging()
-        self.regression.save(staging.path)
-        staging.publish_as(location)
 
-    def score(self, readings: DataFrame) -> DataFrame:
-        """Add the ``probability`` of a fault to a table or stream of readings. It is never null."""
-        return readings.withColumn("probability", probability(self.regression, _features()))
+def score_faults(readings: DataFrame, model: LogisticModel) -> DataFrame:
+    """Add the ``probability`` of a fault to a table or stream of readings. It is never null."""
+    features = _features({sensor: place_in_range(sensor) for sensor in SENSORS})
+    return readings.withColumn("probability", model.probability(features))
 
 
 def split_by_time(readings: DataFrame, share: Fraction = Fraction(4, 5)) -> tuple[DataFrame, DataFrame]:
@@ -51,12 +40,12 @@ def split_by_time(readings: DataFrame, share: Fraction = Fraction(4, 5)) -> tupl
     return labelled.where(is_earlier), labelled.where(~is_earlier)
 
 
-def _features() -> list[Column]:
-    """Per sensor: its place in the plausible range from -1 to 1, the square of that, and whether it is unknown."""
-    features = []
-    for sensor in SENSORS:
-        low, high = PLAUSIBLE_RANGES[sensor]
-        is_known = is_plausible(sensor)
-        place = F.when(is_known, (F.col(sensor) - (low + high) / 2) / ((high - low) / 2)).otherwise(0.0)
-        features += [place, place * place, F.when(is_known, 0.0).otherwise(1.0)]
+def _features(places: dict[str, Column]) -> Features:
+    """Per sensor: how far it is from the middle of its range, the square of that, and whether it is unknown."""
+    features = {}
+    for sensor, place in places.items():
+        offset = F.coalesce(2 * place - 1, F.lit(0.0))
+        features[sensor] = offset
+        features[f"{sensor}_squared"] = offset * offset
+        features[f"{sensor}_unknown"] = place.isNull().cast("double")
     return features

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from axlewise.functions.measures import has_known_status, is_attributed, is_fault, is_plausible
+from axlewise.functions.measures import has_known_status, is_attributed, is_fault, place_in_range
 from axlewise.functions.times import utc_date
-from axlewise.models.classifier import fit_logistic, probability
+from axlewise.models.classifier import LogisticModel
 from axlewise.schemas import PLAUSIBLE_RANGES, TIRES
 from axlewise.sources.files import materialize
 
@@ -17,11 +17,6 @@ def daily_cases(readings: DataFrame, heavy_share: float = 0.25) -> DataFrame:
 
     The window runs over days and not over readings, so the calendar bounds its partitions.
     """
-
-    def level(sensor: str) -> Column:
-        low, high = PLAUSIBLE_RANGES[sensor]
-        return F.when(is_plausible(sensor), (F.col(sensor) - low) / (high - low))
-
     is_heavy = F.count_if(is_fault()) >= F.count("*") * heavy_share
     days = (
         readings.where(is_attributed() & has_known_status())
@@ -29,11 +24,11 @@ def daily_cases(readings: DataFrame, heavy_share: float = 0.25) -> DataFrame:
         .agg(
             is_heavy.cast("double").alias("heavy"),
             F.avg(is_fault().cast("int")).alias("fault_share"),
-            F.avg(level("engine_temperature")).alias("temperature"),
-            F.avg(level("battery_voltage")).alias("voltage"),
-            F.max(level("battery_voltage")).alias("top_voltage"),
-            F.avg(level("speed")).alias("speed"),
-            F.avg(F.least(*map(level, TIRES))).alias("lowest_tire"),
+            F.avg(place_in_range("engine_temperature")).alias("temperature"),
+            F.avg(place_in_range("battery_voltage")).alias("voltage"),
+            F.max(place_in_range("battery_voltage")).alias("top_voltage"),
+            F.avg(place_in_range("speed")).alias("speed"),
+            F.avg(F.least(*map(place_in_range, TIRES))).alias("lowest_tire"),
         )
     )
     by_day = Window.partitionBy("vehicle_id").orderBy("event_date")
@@ -54,11 +49,11 @@ def next_day_fault_risk(readings: DataFrame, held_out_days: int = 2) -> DataFram
     cases = materialize(daily_cases(readings))
     latest = cases.select("event_date").distinct().orderBy(F.desc("event_date")).take(held_out_days)
     is_held_out = F.col("event_date").isin([day.event_date for day in latest])
-    features = []
+    features = {}
     for signal in _SIGNALS:
         # A sensor that has never worked is taken to be in the middle of its range.
         usual = F.coalesce(f"usual_{signal}", F.lit(0.5))
-        features += [usual - 0.5, F.coalesce(f"last_{signal}", usual) - 0.5]
-    model = fit_logistic(cases.where(~is_held_out), features, F.col("fault_day"), penalty=0.05)
-    risk = probability(model, features).alias("risk")
+        features |= {f"usual_{signal}": usual - 0.5, f"last_{signal}": F.coalesce(f"last_{signal}", usual) - 0.5}
+    model = LogisticModel.fit(cases.where(~is_held_out), features, F.col("fault_day"), penalty=0.05)
+    risk = model.probability(features).alias("risk")
     return cases.where(is_held_out).select("vehicle_id", "event_date", "fault_day", risk)

@@ -33,14 +33,15 @@ def quantile_per_key(rows: DataFrame, keys: Sequence[str], column: str, share: F
 def whole_number_quantile(rows: DataFrame, number: Column, share: Fraction) -> int | None:
     """The k-th smallest non-null ``number`` of all rows, k being their ``share`` rounded up.
 
-    Each scan builds a histogram of fixed size, and narrows the search to one of its bins.
+    The rows are scanned once, into counts per value. Histograms of those narrow the search bin by bin.
     """
-    values, value = rows.select(number.alias("value")), F.col("value")
-    low, high, count = values.agg(F.min(value), F.max(value), F.count(value)).first()
-    place = math.ceil(share * count)
+    value = F.col("value")
+    counts = materialize(rows.where(number.isNotNull()).groupBy(number.alias("value")).count())
+    low, high, total = counts.agg(F.min(value), F.max(value), F.sum("count")).first()
+    place = math.ceil(share * (total or 0))
     while low != high:
         width = (high - low) // _HISTOGRAM_BINS + 1
-        bins = values.where(value.between(low, high)).groupBy(floor_div(value - low, width)).count()
+        bins = counts.where(value.between(low, high)).groupBy(floor_div(value - low, width)).sum("count")
         for index, size in sorted(bins.collect()):
             if place <= size:
                 low, high = low + index * width, low + (index + 1) * width - 1

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from axlewise.functions.measures import is_fault
 from axlewise.models import battery_life, driving_styles, fault_risk, fuel_use
 from axlewise.models.anomalies import HealthyProfile
-from axlewise.models.classifier import quality
-from axlewise.models.fault_model import FaultModel, split_by_time
+from axlewise.models.classifier import LogisticModel, quality
+from axlewise.models.fault_model import score_faults, split_by_time, train_fault_model
 from axlewise.operators.messages import decode_readings
 from axlewise.schemas import FULL_TOPIC, MESSAGE_KEY, SENSORS
 from axlewise.sources.datasets import stored_readings
@@ -24,9 +24,9 @@ def fault_classifier(spark: SparkSession, data_dir: str, folder: str | None = No
     """
     target = work_folder(spark, folder)
     earlier, later = split_by_time(stored_readings(spark, data_dir))
-    model = FaultModel.train(earlier)
+    model = train_fault_model(earlier)
     model.save(target / "model")
-    scored = model.score(later).select("id", is_fault().alias("is_fault"), "probability")
+    scored = score_faults(later, model).select("id", is_fault().alias("is_fault"), "probability")
     Table(target / "quality").replace(quality(scored, "is_fault", "probability"))
     return scored
 
@@ -36,10 +36,10 @@ def stream_fault_scoring(spark: SparkSession, data_dir: str, folder: str | None
     target = work_folder(spark, folder)
     saved, output = target / "model", Output((target / "scores").path)
     if not saved.exists():
-        FaultModel.train(stored_readings(spark, data_dir)).save(saved)
+        train_fault_model(stored_readings(spark, data_dir)).save(saved)
     sent = ("vehicle_id", "engine_status")
     readings = decode_readings(recorded_topics(spark, data_dir).subscribe(FULL_TOPIC), [*sent, *SENSORS])
-    scores = FaultModel.load(saved).score(readings).select(*MESSAGE_KEY, *sent, "probability")
+    scores = score_faults(readings, LogisticModel.load(saved)).select(*MESSAGE_KEY, *sent, "probability")
     emit_stream(scores, output, StreamRun(target / "checkpoint")).awaitTermination()
     return read_output(spark, output)
 

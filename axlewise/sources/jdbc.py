@@ -41,7 +41,7 @@ def default_database(spark: SparkSession) -> Database:
 
 
 class SqlTable:
-    """A SQL table with a unique whole-number ``key``, which offers what `Table` offers for Parquet.
+    """A SQL table with a whole-number ``key`` to split reads by, which offers what `Table` offers for Parquet.
 
     Spark commits each task's rows separately, so a lost executor can leave a write partial, or repeat some of
     it. Rows therefore go to a staging table first, are checked there, and reach the table in one step.
@@ -105,14 +105,15 @@ class SqlTable:
 
     def _stage(self, rows: DataFrame) -> str:
         """Write ``rows`` to a new table, and start over if a retried task has stored its rows twice."""
+        expected = rows.count()
         for _ in range(_STAGING_ATTEMPTS):
             staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
             self._write(rows, staging, "error")
-            (repeats,) = self._first_row(f"SELECT COUNT(*) - COUNT(DISTINCT {self._quoted(self.key)}) FROM {staging}")
-            if int(repeats) == 0:
+            (written,) = self._first_row(f"SELECT COUNT(*) FROM {staging}")
+            if int(written) == expected:
                 return staging
             self._execute(f"DROP TABLE {staging}")
-        raise ValueError(f"The rows for {self.name} need a unique {self.key}.")
+        raise RuntimeError(f"Retried tasks repeated rows in all {_STAGING_ATTEMPTS} attempts to write {self.name}.")
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         options = self._options | {"numPartitions": str(self.database.connections)}

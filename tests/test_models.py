@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from axlewise.functions.times import utc_date
 from axlewise.models.anomalies import HealthyProfile
 from axlewise.models.battery_life import battery_life_forecast, normal_voltages
+from axlewise.models.classifier import LogisticModel
 from axlewise.models.driving_styles import driving_style_clusters
-from axlewise.models.fault_model import FaultModel
+from axlewise.models.fault_model import score_faults, train_fault_model
 from axlewise.models.fault_risk import daily_cases
 from axlewise.models.fuel_use import fuel_use_model
 from axlewise.plans import learning, sql
@@ -46,14 +47,14 @@ def test_the_fault_classifier_recognizes_the_newest_fifth(spark, data_dir, folde
     area = area_under_roc(row[1:] for row in scored)
     assert area >= 0.85
     assert Table(folder / "quality").read().first().area_under_roc == pytest.approx(area, abs=1e-3)
-    rescored = FaultModel.load(folder / "model").score(stored_readings(spark, data_dir))
+    rescored = score_faults(stored_readings(spark, data_dir), LogisticModel.load(folder / "model"))
     assert dict(tuples(rescored, "id", "probability")).items() >= {(row[0], row[2]) for row in scored}
 
 
 def test_a_fault_model_from_one_class_still_scores_any_reading(spark):
-    model = FaultModel.train(stored(spark, [reading()] * 30))
+    model = train_fault_model(stored(spark, [reading()] * 30))
     odd = stored(spark, [reading(**dict.fromkeys(SENSORS)), reading(speed=3e38, front_left=-(2**31)), reading()])
-    scores = [score for _, score in tuples(model.score(odd), "id", "probability")]
+    scores = [score for _, score in tuples(score_faults(odd, model), "id", "probability")]
     assert all(0 <= score <= 1 for score in scores) and scores[2] < 0.5
 
 
