@@ -1,6 +1,7 @@
 """The command line: ``python -m axlewise <command> ...``."""
 
 import argparse
+import inspect
 import json
 import os
 from collections.abc import Callable, Sequence
@@ -149,6 +150,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command is consume and args.output and not args.checkpoint:
         parser.error("consume needs --checkpoint to write each window to --output exactly once")
+    if args.command is job and args.folder and "folder" not in inspect.signature(jobs()[args.name]).parameters:
+        parser.error(f"{args.name} keeps no tables, so it takes no --folder")
     args.command(build_session(f"axlewise-{args.command.__name__}"), args)
 
 

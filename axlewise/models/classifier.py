@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlewise.sources.files import Location
+from axlewise.sources.files import Location, materialize
 
 _SCORE_BINS = 10_000
 _MODEL_FILE = "coefficients.json"
@@ -36,7 +36,8 @@ class LogisticModel:
         prior = rows.sparkSession.range(0, 2, numPartitions=1).select(neutral, F.col("id").cast("double"), F.lit(1))
         observed = rows.select(array_to_vector(F.array(*features.values())), label.cast("double"), F.lit(cases))
         regression = LogisticRegression(family="binomial", weightCol="cases", regParam=penalty, maxIter=40, tol=1e-4)
-        fitted = regression.fit(observed.union(prior).toDF("features", "label", "cases"))
+        # MLlib evaluates its input several times over.
+        fitted = regression.fit(materialize(observed.union(prior).toDF("features", "label", "cases")))
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     @classmethod

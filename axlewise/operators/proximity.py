@@ -16,9 +16,10 @@ from axlewise.functions.geo import EARTH_RADIUS_KM, coordinates, earth_centered,
 from axlewise.functions.numbers import hash_bucket
 from axlewise.operators.faults import fault_onsets
 from axlewise.operators.keyed import look_up
+from axlewise.session import shuffle_partitions
 from axlewise.sources.files import materialize
 
-BLOCK_SITES = 50_000
+BLOCK_SITES = 25_000
 _EARTH_DIAMETER_M = 2000 * EARTH_RADIUS_KM
 _AXES = ("x", "y", "z")
 _SITE = ("vehicle_id", *_AXES)
@@ -40,14 +41,15 @@ def count_neighbors(events: DataFrame, radius_m: float, block_sites: int = BLOCK
     located = materialize(located.select("id", *_SITE))
     sites = located.groupBy(*_SITE).agg(F.count("*").alias("events"))
     dealt = materialize(_deal_into_blocks(_copy_to_cubes(sites, reach), block_sites))
-    matches = _block_matches(dealt)
+    matches, partitions = _block_matches(dealt), shuffle_partitions(events.sparkSession)
 
     def side(rows: DataFrame, role: str) -> GroupedData:
         joined = rows.join(matches.withColumn("block", F.col(role)), ["cube", "block"])
         meeting = F.to_json(F.array("cube", "asking", "answering")).alias("meeting")
         # Fresh aliases tell the two sides of the cogroup apart, which stem from the same rows.
         fields = [F.col(name).alias(name) for name in (*_SITE, "events", "group")]
-        return joined.select(meeting, *fields).groupBy("meeting")
+        # Comparing is costly for its size, so the partitions are fixed and not left to be merged by their bytes.
+        return joined.select(meeting, *fields).repartition(partitions, "meeting").groupBy("meeting")
 
     partial = side(dealt.where("is_home"), "asking").cogroup(side(dealt, "answering"))
     totals = (
@@ -110,7 +112,7 @@ def _block_matches(dealt: DataFrame) -> DataFrame:
 def _compare_blocks(asking: pa.Table, answering: pa.Table, reach: float) -> pa.Table:
     """For each asking site that has any, the totals over other vehicles' answering sites within ``reach``."""
     sites = pa.concat_tables([asking, answering.sort_by("vehicle_id")], promote_options="default")
-    position = np.column_stack([sites[axis].to_numpy() for axis in _AXES])
+    position = np.stack([sites[axis].to_numpy() for axis in _AXES])
     vehicle = sites["vehicle_id"].combine_chunks().dictionary_encode().indices.to_numpy()
     events, vehicles, chord = _search(position, vehicle, sites["events"].to_numpy(), len(asking), reach)
     group = pa.repeat(answering["group"][0], len(asking))
@@ -126,11 +128,14 @@ def _search(position: np.ndarray, vehicle: np.ndarray, weight: np.ndarray, askin
     """
     events, vehicles, chord = np.zeros(asking, np.int64), np.zeros(asking, np.int64), np.full(asking, np.inf)
 
+    def chords_from(origin: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return np.sqrt(sum((axis[others] - start) ** 2 for axis, start in zip(position, origin)))
+
     def foreign_chords(askers: np.ndarray, others: np.ndarray) -> np.ndarray:
-        chords = np.linalg.norm(position[askers, None] - position[others], axis=2)
-        return np.where(vehicle[askers, None] != vehicle[others], chords, np.inf)
+        is_foreign = vehicle[askers, None] != vehicle[others]
+        return np.where(is_foreign, chords_from(position[:, askers, None], others), np.inf)
 
-    answering = np.arange(asking, len(position))
+    answering = np.arange(asking, len(vehicle))
     pending = [(np.arange(asking), answering, np.ones(len(answering), bool), answering)]
     while pending:
         askers, undecided, is_new_vehicle, closest = pending.pop()
@@ -142,10 +147,9 @@ def _search(position: np.ndarray, vehicle: np.ndarray, weight: np.ndarray, askin
             chord[askers] = foreign_chords(askers, closest).min(axis=1, initial=np.inf)
             continue
 
-        low, high = position[askers].min(axis=0), position[askers].max(axis=0)
+        low, high = position[:, askers].min(axis=1), position[:, askers].max(axis=1)
         center = (low + high) / 2
-        spread = np.linalg.norm(position[askers] - center, axis=1).max()
-        away = np.linalg.norm(position[undecided] - center, axis=1)
+        spread, away = chords_from(center, askers).max(), chords_from(center, undecided)
         is_sure = away + spread <= reach
         per_vehicle = np.bincount(vehicle[undecided[is_sure]], weight[undecided[is_sure]], len(vehicle))
         events[askers] += weight[undecided[is_sure]].sum() - per_vehicle[vehicle[askers]].astype(np.int64)
@@ -155,8 +159,8 @@ def _search(position: np.ndarray, vehicle: np.ndarray, weight: np.ndarray, askin
         is_open = ~is_sure & (away - spread <= reach)
         undecided = undecided[is_open]
         is_new_vehicle = is_new_vehicle[is_open] & ~np.isin(vehicle[undecided], credited)
-        closest = closest[_may_be_closest(np.linalg.norm(position[closest] - center, axis=1), vehicle[closest], spread)]
-        by_widest_axis = askers[np.argsort(position[askers, np.argmax(high - low)])]
+        closest = closest[_may_be_closest(chords_from(center, closest), vehicle[closest], spread)]
+        by_widest_axis = askers[np.argsort(position[np.argmax(high - low), askers])]
         pending += [(half, undecided, is_new_vehicle, closest) for half in np.array_split(by_widest_axis, 2)]
     return events, vehicles, chord
 

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from axlewise.functions.numbers import floor_div
 from axlewise.operators.keyed import look_up
+from axlewise.operators.numbering import running_total
 from axlewise.operators.sequences import Sequences, running_sum
 from axlewise.sources.files import materialize
 
-_HISTOGRAM_BINS = 4096
-
 
 def cumulative_counts(counts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """To the ``count`` per key and value, add the key's ``total`` and its rows ``below`` and ``upto`` the value."""
@@ -31,20 +30,7 @@ def quantile_per_key(rows: DataFrame, keys: Sequence[str], column: str, share: F
 
 
 def whole_number_quantile(rows: DataFrame, number: Column, share: Fraction) -> int | None:
-    """The k-th smallest non-null ``number`` of all rows, k being their ``share`` rounded up.
-
-    The rows are scanned once, into counts per value. Histograms of those narrow the search bin by bin.
-    """
-    value = F.col("value")
+    """The k-th smallest non-null ``number`` of all rows, k being their ``share`` rounded up."""
     counts = materialize(rows.where(number.isNotNull()).groupBy(number.alias("value")).count())
-    low, high, total = counts.agg(F.min(value), F.max(value), F.sum("count")).first()
-    place = math.ceil(share * (total or 0))
-    while low != high:
-        width = (high - low) // _HISTOGRAM_BINS + 1
-        bins = counts.where(value.between(low, high)).groupBy(floor_div(value - low, width)).sum("count")
-        for index, size in sorted(bins.collect()):
-            if place <= size:
-                low, high = low + index * width, low + (index + 1) * width - 1
-                break
-            place -= size
-    return low
+    ranked, total = running_total(counts, ["value"], F.col("count"), "upto")
+    return ranked.where(F.col("upto") >= math.ceil(share * total)).agg(F.min("value")).first()[0]

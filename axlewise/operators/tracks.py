@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from axlewise.functions.geo import coordinates, has_valid_position
 from axlewise.functions.numbers import floor_div, hash_bucket
-from axlewise.operators.sequences import running_sum, vehicle_timelines
-from axlewise.operators.trips import with_trip_start
+from axlewise.operators.sequences import following, latest, previous, running_sum, vehicle_timelines
+from axlewise.operators.trips import in_one_trip
 from axlewise.session import shuffle_partitions
 from axlewise.sources.files import materialize
 
-MAX_TASK_POINTS = 250_000
+MAX_TASK_POINTS = 100_000
 _TRACK = ("vehicle_id", "track_start")
 _TIMES = ("track_start", "timestamp")
 _POINT = ("place", "latitude", "longitude")
@@ -30,11 +30,7 @@ def simplify_tracks(
     readings: DataFrame, tolerance: float = 0.0005, max_task_points: int = MAX_TASK_POINTS
 ) -> DataFrame:
     """The readings that keep each track within ``tolerance`` degrees of its full shape."""
-    timelines = vehicle_timelines(readings.where(has_valid_position()))
-    tracks = with_trip_start(timelines, place=running_sum(F.lit(1))).withColumnRenamed("started_at", "track_start")
-    # Times pass through Arrow as plain numbers, which keeps the session's time zone out of it.
-    tracks = tracks.withColumns({name: F.unix_micros(name) for name in _TIMES})
-    points = materialize(tracks.select("id", *_TRACK, "timestamp", "place", *coordinates()))
+    points = materialize(_track_points(readings))
     total, longest = points.groupBy(*_TRACK).count().agg(F.sum("count"), F.max("count")).na.fill(0).first()
     if longest > max_task_points:
         in_spans = _cut_long_tracks(points, tolerance, max_task_points)
@@ -50,6 +46,24 @@ def simplify_tracks(
     )
 
 
+def _track_points(readings: DataFrame) -> DataFrame:
+    """The valid positions, with their track and their ``place`` in the vehicle's order.
+
+    Of identical positions the earliest is the one to keep, so a standing vehicle's repeats are left out at once,
+    unless they end the track.
+    """
+    position = F.struct("latitude", "longitude")
+    is_first, is_last = ~in_one_trip("previous_at", "timestamp"), ~in_one_trip("timestamp", "next_at")
+    points = (
+        vehicle_timelines(readings.where(has_valid_position()).select("id", "vehicle_id", "timestamp", *coordinates()))
+        .scan(previous_at=previous("timestamp"), next_at=following("timestamp"), came_from=previous(position))
+        .where(is_first | is_last | (position != F.col("came_from")))
+        .scan(track_start=latest(F.when(is_first, F.col("timestamp"))), place=running_sum(F.lit(1)))
+    )
+    # Times pass through Arrow as plain numbers, which keeps the session's time zone out of it.
+    return points.rows.select(*_RESULT, "place").withColumns({name: F.unix_micros(name) for name in _TIMES})
+
+
 def _as_whole_tracks(points: DataFrame) -> DataFrame:
     span = F.concat_ws("/", F.lit("track"), "track_start", "vehicle_id")
     return points.withColumns({"span": span, "is_borrowed": F.lit(False)})

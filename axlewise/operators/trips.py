@@ -21,10 +21,14 @@ TRIP_GAP_SECONDS = 300
 _RESAMPLED = ("speed", "fuel_level", "engine_temperature", "battery_voltage")
 
 
+def in_one_trip(earlier: str, later: str, gap_seconds: int = TRIP_GAP_SECONDS) -> Column:
+    """Two successive timestamps both exist, and are at most ``gap_seconds`` apart."""
+    return F.coalesce(seconds_between(earlier, later) <= gap_seconds, F.lit(False))
+
+
 def with_trip_start(timelines: Sequences, gap_seconds: int = TRIP_GAP_SECONDS, **scans: Scan) -> DataFrame:
-    """Add ``scans``, and ``started_at``: the first timestamp of the row's trip. A longer silence ends a trip."""
-    continues = seconds_between("previous_at", "timestamp") <= gap_seconds
-    start = F.when(continues, None).otherwise(F.col("timestamp"))
+    """Add ``scans``, and ``started_at``: the first timestamp of the row's trip."""
+    start = F.when(~in_one_trip("previous_at", "timestamp", gap_seconds), F.col("timestamp"))
     return timelines.scan(previous_at=previous("timestamp"), **scans).scan(started_at=latest(start)).rows
 
 
@@ -56,12 +60,12 @@ def speeding_episodes(readings: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS)
 
     Readings that cannot tell, for lack of a speed or a fuel level, are stepped over.
     """
-    continues = F.col("was_speeding") & (seconds_between("previous_at", "timestamp") <= gap_seconds)
+    continues = F.col("was_speeding") & in_one_trip("previous_at", "timestamp", gap_seconds)
     episodes = (
         vehicle_timelines(readings.where(is_speeding().isNotNull()))
         .scan(was_speeding=previous(is_speeding()), previous_at=previous("timestamp"))
         .where(is_speeding())
-        .scan(first_id=latest(F.when(continues, None).otherwise(F.col("id"))))
+        .scan(first_id=latest(F.when(~continues, F.col("id"))))
     )
     return episodes.rows.groupBy("first_id", "vehicle_id").agg(
         F.min("timestamp").alias("started_at"),

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from axlewise.functions.numbers import floor_div
 from axlewise.schemas import MESSAGE
 from axlewise.sources.datasets import no_rows, stream_parquet, table_path
 from axlewise.sources.files import Location, work_folder
 from axlewise.sources.tables import COMMITS, Table
 
 Start = Literal["earliest", "latest"] | datetime
+# The range that monotonically_increasing_id sets aside for each task.
+_ROWS_PER_TASK = 2**33
 
 
 class Topics(ABC):
@@ -123,24 +126,24 @@ class FolderTopics(FileTopics):
 
     location: Location
     options: dict[str, str] = field(default_factory=dict)
+    partitions: int = 16
 
     def publish(self, messages: DataFrame, **progress: object) -> None:
         """Add ``(topic, payload)`` rows to all their topics at once, and note the publisher's ``progress``.
 
-        Each writing task is a partition. Offsets rise within it and have holes, so no shuffle is needed.
+        Each writing task fills its own range of offsets in one partition. That leaves holes, but needs no shuffle.
         """
-        publication = self.progress().get("publications", 0)
-        task_rows = 2**33
-        place_in_task = F.monotonically_increasing_id() % task_rows
+        first_offset, task = self._first_free_offset(), F.spark_partition_id().cast("long")
+        place_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
         records = messages.withColumns(
             {
-                "partition_no": F.spark_partition_id().cast("long"),
-                "offset_no": place_in_task + publication * task_rows,
+                "partition_no": task % self.partitions,
+                "offset_no": first_offset + floor_div(task, self.partitions) * _ROWS_PER_TASK + place_in_task,
                 "arrived_at": F.current_timestamp(),
             }
         )
         Table(self.location).append(
-            records.select(*MESSAGE.names), partition_by=["topic"], publications=publication + 1, **progress
+            records.select(*MESSAGE.names), partition_by=["topic"], first_offset=first_offset, **progress
         )
 
     def progress(self) -> dict:
@@ -159,6 +162,13 @@ class FolderTopics(FileTopics):
         records = self.location.spark.readStream.schema(stored).options(**self.options).parquet(folders.path)
         return records.select(F.lit(topic).alias("topic"), "*")
 
+    def _first_free_offset(self) -> int:
+        """An offset above all so far. The latest publication holds the highest, unless it was empty."""
+        latest = self.location.last_match(COMMITS)
+        if latest and latest.last_match("topic=*"):
+            return self.location.spark.read.parquet(latest.path).agg(F.max("offset_no")).first()[0] + 1
+        return self.progress().get("first_offset", 0)
+
 
 Broker = KafkaTopics | FolderTopics
 

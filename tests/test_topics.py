@@ -46,6 +46,17 @@ def test_readings_without_a_clock_get_the_current_second(spark):
     assert stamped.select(F.col("timestamp") == F.date_trunc("second", F.current_timestamp())).first()[0]
 
 
+def test_offsets_stay_unique_and_rising_with_more_tasks_than_partitions(spark, folder):
+    broker = FolderTopics(folder, partitions=2)
+    for label, count in [(b"first", 20), (b"empty", 0), (b"last", 20)]:
+        rows = spark.range(0, count, numPartitions=5)
+        broker.publish(rows.select(F.lit("t").alias("topic"), F.lit(label).alias("payload")))
+    places = tuples(broker.read("t"), "offset_no", "partition_no", "payload")
+    assert len({place[:2] for place in places}) == 40
+    assert {place[1] for place in places} == {0, 1}
+    assert [place[2] for place in places] == [b"first"] * 20 + [b"last"] * 20
+
+
 def test_a_subscriber_may_start_before_anything_is_published(spark, folder):
     broker = FolderTopics(folder / "topics")
     assert subscribed(spark, folder, broker, "diagnostics", "latest").count() == 0
