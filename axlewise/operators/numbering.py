@@ -24,7 +24,9 @@ class Accumulated(NamedTuple):
 def running_total(rows: DataFrame, order: Sequence[str], value: Column, name: str, start: int = 0) -> Accumulated:
     """Sort ``rows`` by the unique ``order``, and add ``name``: ``start`` plus ``value`` up to each row."""
     sliced, cuts, _ = cut_into_slices(rows, [], order)
-    return running_total_in_parts(sliced, SLICE, cuts + 1, order, value, name, start)
+    so_far, total = total_across_parts(sliced, SLICE, cuts + 1, order, value, start)
+    in_order = sliced.repartitionById(cuts + 1, SLICE).withColumn(name, so_far).sortWithinPartitions(SLICE, *order)
+    return Accumulated(in_order.drop(SLICE), total)
 
 
 def sort_and_number(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
@@ -32,14 +34,15 @@ def sort_and_number(rows: DataFrame, order: Sequence[str], name: str, after: int
     return running_total(rows, order, F.lit(1), name, after).rows.select(name, *rows.columns)
 
 
-def running_total_in_parts(
-    rows: DataFrame, part: str, parts: int, order: Sequence[str], value: Column, name: str, start: int = 0
-) -> Accumulated:
-    """Like `running_total`, in the order of ``part`` first. That column lies below ``parts``, and is dropped."""
+def total_across_parts(
+    rows: DataFrame, part: str, parts: int, order: Sequence[str], value: Column, start: int = 0
+) -> tuple[Column, int | float]:
+    """An expression for the running total of ``rows`` by ``part`` and then ``order``, and where it ends.
+
+    The column ``part`` holds numbers below ``parts``.
+    """
     sums = rows.groupBy(part).agg(F.sum(value).alias("sum"))
     sum_of = dict(sums.collect())
     before = list(accumulate((sum_of.get(number, 0) for number in range(parts)), initial=start))
-    so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.get(constant_array(before, sums.schema["sum"].dataType), part) + F.sum(value).over(so_far)
-    totalled = rows.repartitionById(parts, part).withColumn(name, total).sortWithinPartitions(part, *order)
-    return Accumulated(totalled.drop(part), before[-1])
+    in_part = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.get(constant_array(before, sums.schema["sum"].dataType), part) + F.sum(value).over(in_part), before[-1]

@@ -99,9 +99,26 @@ def _parse_flat(marked: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _parse_nested(marked: DataFrame, schema: StructType) -> DataFrame:
-    loose = F.col("_loose")
-    parsed = marked.withColumn("_loose", _parse_marked(_loosened(schema).fields))
-    return parsed.withColumns({"_clean": _is_clean(loose), "_fields": _typed(loose, schema)})
+    """Parse by `_loosened` types, and look at objects and lists again only where that met an error."""
+    loose, clean = F.col("_loose"), F.col("_clean")
+    return (
+        marked.withColumn("_loose", _parse_marked(_loosened(schema).fields))
+        .withColumn("_clean", _is_clean(loose))
+        .withColumn("_loose", F.when(clean, loose).otherwise(_without_overruled(loose, F.col("_text"), schema)))
+        .withColumn("_fields", _typed(loose, schema))
+    )
+
+
+def _without_overruled(parsed: Column, text: Column, schema: StructType) -> Column:
+    """Null the objects and lists whose name comes again in ``text``, with a value of another type."""
+    for field in schema:
+        if isinstance(field.dataType, StructType | ArrayType):
+            last_sent = F.from_json(text, StructType().add(field.name, StringType()), _OPTIONS)[field.name]
+            value, opening = parsed[field.name], "["
+            if isinstance(field.dataType, StructType):
+                value, opening = _without_overruled(value, last_sent, field.dataType), "{"
+            parsed = parsed.withField(field.name, F.when(last_sent.startswith(opening), value))
+    return parsed
 
 
 def _loosened(kind: DataType) -> DataType:

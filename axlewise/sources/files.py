@@ -23,6 +23,7 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         system, path = self._open()
         return system.exists(path)
 
@@ -36,6 +37,7 @@ class Location:
         return Location(self.spark, found[len(found) - 1].getPath().toString()) if found else None
 
     def read_json(self) -> dict:
+        """The content of this small JSON file."""
         system, path = self._open()
         stream = system.open(path)
         try:

@@ -37,6 +37,7 @@ class Table:
         self.location = location
 
     def exists(self) -> bool:
+        """Whether the table has been declared or written to."""
         return self._head().schema is not None
 
     def progress(self) -> dict:
@@ -109,6 +110,7 @@ class KeyedTable(Table):
         self.keys, self.precedence, self.compact_after = keys, precedence, compact_after
 
     def read(self) -> DataFrame:
+        """The winning row of every key."""
         rows = super().read()
         return self._winners(rows) if self._unmerged_commits() > 1 else rows
 

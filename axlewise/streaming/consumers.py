@@ -41,6 +41,7 @@ class Windows:
     delay: str = "5 seconds"
 
     def aggregate(self, events: DataFrame, measures: Sequence[Column]) -> DataFrame:
+        """One row of ``measures`` per window."""
         return tumbling_window(event_watermark(events, self.delay), self.size, measures)
 
 

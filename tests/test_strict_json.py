@@ -1,14 +1,20 @@
 """Decoding untrusted JSON. Every payload here is made up, and most are corrupted on purpose."""
 
+import json
+import random
+import re
+from contextlib import suppress
 from datetime import UTC, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
 import pytest
 
 from axlewise.operators.messages import decode_messages
 from axlewise.operators.refund_documents import parse_refunds
+from axlewise.operators.strict_json import decode_json, flatten_payload
 from axlewise.operators.topic_health import message_schema_audit
-from axlewise.schemas import MESSAGE, READING_FIELDS
+from axlewise.schemas import MESSAGE, READING, READING_FIELDS, REFUND_DOCUMENT
 from tests.helpers import DOCUMENT, at, dicts, frame, message, tuples
 
 MALFORMED = [
@@ -132,3 +138,68 @@ def test_nested_values_survive_their_mistyped_neighbors(spark):
         (3, 0): {"payment_method": "cash"},
         (4, 0): {"malformed": True},
     }
+
+
+ODD_VALUES = ["null", "true", '""', '"31"', '"\\"}"', "7", "-30.5", "1e2", "4e60", "3000000000", "[]", "[1]", '{"a":{}}']
+USUAL_VALUES = {"string": '"text"', "timestamp": '"2024-02-29 10:20:30"', "integer": "30"}
+
+
+def random_json(chance, kind, is_root=True):
+    """JSON that mostly follows ``kind``, with some names missing or repeated and some values of any type."""
+    if not is_root and chance.random() < 0.15:
+        return chance.choice(ODD_VALUES)
+    if kind.typeName() == "struct":
+        fields = chance.choices(kind.fields, k=len(kind))
+        return "{" + ", ".join(f'"{f.name}": {random_json(chance, f.dataType, False)}' for f in fields) + "}"
+    if kind.typeName() == "array":
+        return "[" + ",".join(random_json(chance, kind.elementType, False) for _ in range(3)) + "]"
+    return USUAL_VALUES.get(kind.typeName(), "12.345")
+
+
+def damaged(chance, text):
+    place, inserted = chance.randrange(len(text) + 1), chance.choice(["", *'{}[]",:\\ 0e-.'])
+    return text[:place] + inserted + text[place + chance.choice([0, 1, 1, 5, 30, 10**6]) :]
+
+
+def by_the_rules(value, kind):
+    """What ``value``, as parsed by Python, has to decode to."""
+    is_number = type(value) in (int, Decimal)
+    match kind.typeName():
+        case "struct":
+            members = value if isinstance(value, dict) else {}
+            return {field.name: by_the_rules(members.get(field.name), field.dataType) for field in kind}
+        case "array" if isinstance(value, list):
+            return [by_the_rules(element, kind.elementType) for element in value]
+        case "string" if value is not None:
+            return value if isinstance(value, str) else AnyText()
+        case "timestamp" if re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", str(value)):
+            with suppress(ValueError):
+                return datetime.fromisoformat(f"{value}Z")
+        case "integer" if type(value) is int and -(2**31) <= value < 2**31:
+            return value
+        case "float" if is_number and abs(float(value)) < 3.4e38:
+            return float(np.float32(value))
+        case "decimal" if is_number and abs(float(value)) < 99999999.995:
+            return Decimal(value).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    return None
+
+
+class AnyText:
+    def __eq__(self, other):
+        return isinstance(other, str)
+
+
+@pytest.mark.parametrize("schema", [READING, REFUND_DOCUMENT], ids=["flat", "nested"])
+def test_randomly_damaged_json_decodes_as_pythons_parser_reads_it(spark, schema):
+    chance = random.Random(9)
+    texts = [random_json(chance, schema) for _ in range(1000)]
+    texts += [damaged(chance, text) for text in texts * 8]
+    messages = frame(spark, [message(offset, text.encode()) for offset, text in enumerate(texts)], MESSAGE)
+    for row in dicts(flatten_payload(decode_json(messages, schema), "payload", "malformed")):
+        body, parsed = row.pop("payload"), None
+        with suppress(ValueError):
+            parsed = json.loads(body, parse_float=Decimal)
+        if isinstance(parsed, dict):
+            assert row == by_the_rules(parsed, schema) | {"malformed": False}, body
+        else:
+            assert row == dict.fromkeys(schema.names) | {"malformed": True}, body
