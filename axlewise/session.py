@@ -44,9 +44,12 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions to spread work over: as configured, or else one per core of a single machine."""
+    for key in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"):
+        if configured := spark.conf.get(key, None):
+            return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

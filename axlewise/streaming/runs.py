@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from axlewise.session import using_settings
+from axlewise.session import shuffle_partitions, using_settings
 from axlewise.sources.files import Location
 
 _STARTING = threading.Lock()
@@ -40,7 +40,10 @@ class StreamRun:
         """Start ``writer``. The query keeps a copy of the session, which itself is left as it was."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.outputMode(mode).trigger(**trigger).option("checkpointLocation", self.checkpoint.path)
-        with _STARTING, using_settings(self.checkpoint.spark, self.settings):
+        # Nothing merges a stream's state partitions later, so their number has to fit from the start.
+        spark = self.checkpoint.spark
+        settings = {"spark.sql.shuffle.partitions": shuffle_partitions(spark), **self.settings}
+        with _STARTING, using_settings(spark, settings):
             return writer.start()
 
     def for_each(

@@ -140,7 +140,7 @@ def test_nested_values_survive_their_mistyped_neighbors(spark):
     }
 
 
-ODD_VALUES = ["null", "true", '""', '"31"', '"\\"}"', "7", "-30.5", "1e2", "4e60", "3000000000", "[]", "[1]", '{"a":{}}']
+ODD_VALUES = r'null true "" "31" "\"}" 7 -30.5 1e2 4e60 3000000000 [] [1] {"a":{}}'.split()
 USUAL_VALUES = {"string": '"text"', "timestamp": '"2024-02-29 10:20:30"', "integer": "30"}
 
 
