@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType
 
 from axlewise.operators.messages import decode_readings
 from axlewise.schemas import struct_of
-from axlewise.sources.files import Location, cached
+from axlewise.sources.files import Location, materialize
 from axlewise.sources.tables import Table
 from axlewise.streaming.runs import StreamRun
 
@@ -35,23 +35,26 @@ class ChattyVehicles:
         return suspects.withColumn("total_messages", F.lit(total).cast("long"))
 
     def _merge(self, senders: DataFrame, delivery: str) -> None:
-        """Add a delivery's counts, then lower all counters by the first count that does not fit."""
+        """Add a delivery's counts, then lower all counters by the first count that does not fit.
+
+        The counts only stream through a top-k. The rollup's grand total is the greatest, so it comes along.
+        """
         one = F.lit(1).cast("long")
-        merged = (
+        highest = materialize(
             senders.withColumns({"messages": one, "new": one})
             .unionByName(self.summary.read(), allowMissingColumns=True)
-            .groupBy("vehicle_id")
+            .rollup("vehicle_id")
             .agg(F.sum("messages").alias("messages"), F.count("new").alias("new"))
+            .orderBy(F.desc("messages"))
+            .limit(self._counters + 2)
+        )
+        is_full = F.count("vehicle_id") > self._counters
+        added, excess = highest.agg(F.max("new"), F.when(is_full, F.min("messages"))).na.fill(0).first()
+        lowered = highest.dropna().select("vehicle_id", (F.col("messages") - excess).alias("messages"))
+        progress = self.summary.progress()
+        self.summary.replace(
+            lowered.where(F.col("messages") > 0),
+            delivery=delivery,
+            total=progress.get("total", 0) + added,
+            undercount=progress.get("undercount", 0) + excess,
         )
-        with cached(merged):
-            added = merged.agg(F.sum("new")).first()[0] or 0
-            highest = merged.select("messages").orderBy(F.desc("messages")).take(self._counters + 1)
-            excess = highest[-1].messages if len(highest) > self._counters else 0
-            lowered = merged.select("vehicle_id", (F.col("messages") - excess).alias("messages"))
-            progress = self.summary.progress()
-            self.summary.replace(
-                lowered.where(F.col("messages") > 0),
-                delivery=delivery,
-                total=progress.get("total", 0) + added,
-                undercount=progress.get("undercount", 0) + excess,
-            )

@@ -18,11 +18,13 @@ def spark(tmp_path_factory):
     session = build_session(
         "axlewise-tests",
         {
-            "spark.master": "local[*]",
+            # Failed tasks are run again, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": 8,
             "spark.checkpoint.dir": str(scratch / "shared"),
+            "spark.local.dir": str(scratch / "executor"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
