@@ -5,9 +5,11 @@ analysis", 2020): every node merges into the neighbor with the lowest hash. Each
 of the nodes in expectation, so the number of passes is logarithmic however long the chains are.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlewise.operators.keyed import look_up
@@ -32,12 +34,16 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     for merge in reversed(merges):
         labelled = look_up(merge, labels.withColumnRenamed("node", "into"), ["into"], "left")
         labels = labelled.select("node", F.coalesce("component", "into").alias("component"))
+        if merge is not merges[0]:
+            labels = materialize(labels)
     return labels
 
 
-def with_component_totals(nodes: DataFrame, edges: DataFrame, *totals, **limits: int) -> DataFrame:
+def with_component_totals(
+    nodes: DataFrame, edges: DataFrame, *totals: Column, max_task_edges: int = MAX_TASK_EDGES
+) -> DataFrame:
     """Add aggregates over its whole component to every row of ``nodes``. A node without edges stands alone."""
-    labelled = nodes.join(connected_components(edges, **limits), "node", "left")
+    labelled = nodes.join(connected_components(edges, max_task_edges), "node", "left")
     members = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     return look_up(members, members.groupBy("component").agg(*totals), ["component"]).drop("node", "component")
 
@@ -69,7 +75,7 @@ def driver_vehicle_groups(readings: DataFrame, max_task_edges: int = MAX_TASK_ED
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one among itself and its neighbors that it merges ``into``."""
 
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     lower_end = F.when(rank("source") <= rank("target"), F.col("source")).otherwise(F.col("target"))
@@ -85,7 +91,7 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     return edges.where(F.col("source") != F.col("target")).select(*ends).distinct()
 
 
-def _label_remainder(batches):
+def _label_remainder(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Label a small graph by hooking each root to its lowest neighboring root and flattening the trees."""
     batches = list(batches)
     if not batches:

@@ -11,7 +11,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has min/max statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression doubles the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Each stream runs in a session of its own. With isolation, it would compile all generated code anew.

@@ -79,14 +79,12 @@ class Location:
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
-        if not is_single_machine(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        path = tempfile.mkdtemp(prefix="axlewise-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(path)
-    return Location(spark, path)
+    if path := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return Location(spark, path)
+    if not is_single_machine(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="axlewise-"))
+    return Location(spark, context.getCheckpointDir())
 
 
 def work_folder(spark: SparkSession, path: str | None = None) -> Location:
@@ -95,9 +93,14 @@ def work_folder(spark: SparkSession, path: str | None = None) -> Location:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor.
+
+    They are written as Parquet, so the optimizer sees their true size. A ``checkpoint`` would pass on its plan's
+    estimate, which the joins of an iterative job multiply until planning takes longer than the work.
+    """
+    folder = work_folder(rows.sparkSession)
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

@@ -25,7 +25,13 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     kept = materialize(spark.range(3))
     assert work_folder(spark).path.startswith(shared)
-    assert list(Path(shared).glob("*/rdd-*")) and kept.count() == 3
+    assert kept.count() == 3 and {shared in file for file in kept.inputFiles()} == {True}
+
+
+def test_an_intermediate_result_does_not_inherit_an_inflated_size_estimate(spark):
+    numbers = spark.range(10_000)
+    kept = materialize(numbers.join(numbers, "id").join(numbers, "id"))
+    assert kept._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000
 
 
 def test_a_failed_write_changes_neither_rows_nor_progress(spark, folder):
