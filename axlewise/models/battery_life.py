@@ -16,7 +16,7 @@ _NOISE_VOLTS = 0.25
 
 
 def normal_voltages(readings: DataFrame, min_readings: int = 10, history_days: int = 90) -> DataFrame:
-    """Each vehicle's ``voltage`` on its recent days, and the mean time of day's readings as a ``day`` number.
+    """Each vehicle's ``voltage`` on its recent days, and the mean time of each day's readings as a ``day`` number.
 
     A day's voltage is its ninth decile while the engine was healthy. Days well below a later one are left out:
     they were a sag, or the battery has been replaced since.

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlewise.sources.files import Location, materialize
+from axlewise.sources.files import Location
 
 _SCORE_BINS = 10_000
 _MODEL_FILE = "coefficients.json"
@@ -27,7 +27,7 @@ class LogisticModel:
     def fit(
         cls, rows: DataFrame, features: Features, label: Column, penalty: float, cases: Column | int = 1
     ) -> "LogisticModel":
-        """Fit the boolean ``label`` with MLlib. Each row stands for ``cases`` alike.
+        """Fit the boolean ``label`` with MLlib, which reads ``rows`` several times. Each stands for ``cases``.
 
         One neutral case of each class is added, as in Laplace's rule. A history with one class, or none, then
         still gives a model.
@@ -36,8 +36,7 @@ class LogisticModel:
         prior = rows.sparkSession.range(0, 2, numPartitions=1).select(neutral, F.col("id").cast("double"), F.lit(1))
         observed = rows.select(array_to_vector(F.array(*features.values())), label.cast("double"), F.lit(cases))
         regression = LogisticRegression(family="binomial", weightCol="cases", regParam=penalty, maxIter=40, tol=1e-4)
-        # MLlib evaluates its input several times over.
-        fitted = regression.fit(materialize(observed.union(prior).toDF("features", "label", "cases")))
+        fitted = regression.fit(observed.union(prior).toDF("features", "label", "cases"))
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     @classmethod

@@ -12,6 +12,7 @@ from axlewise.functions.measures import has_known_status, is_fault, place_in_ran
 from axlewise.models.classifier import Features, LogisticModel
 from axlewise.operators.quantiles import whole_number_quantile
 from axlewise.schemas import SENSORS
+from axlewise.sources.files import materialize
 
 
 def train_fault_model(readings: DataFrame, steps: int = 10) -> LogisticModel:
@@ -21,7 +22,7 @@ def train_fault_model(readings: DataFrame, steps: int = 10) -> LogisticModel:
     run over the occupied grid points, however many readings there are.
     """
     grid = [(F.rint(place_in_range(sensor) * steps) / steps).alias(sensor) for sensor in SENSORS]
-    counts = readings.where(has_known_status()).groupBy(*grid, "engine_status").count()
+    counts = materialize(readings.where(has_known_status()).groupBy(*grid, "engine_status").count())
     features = _features({sensor: F.col(sensor) for sensor in SENSORS})
     return LogisticModel.fit(counts, features, is_fault(), penalty=1e-4, cases=F.col("count"))
 
