@@ -72,6 +72,16 @@ def driver_vehicle_groups(readings: DataFrame, max_task_edges: int = MAX_TASK_ED
     return groups.where(F.col("vehicle_id").isNotNull())
 
 
+def least_reachable(nodes: int, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Label a small graph by hooking each root to its lowest neighboring root and flattening the trees."""
+    root = np.arange(nodes)
+    while (root[source] != root[target]).any():
+        np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one among itself and its neighbors that it merges ``into``."""
 
@@ -92,16 +102,10 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 def _label_remainder(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a small graph by hooking each root to its lowest neighboring root and flattening the trees."""
     batches = list(batches)
     if not batches:
         return
     edges = pa.Table.from_batches(batches)
     ends = pa.concat_arrays(edges["source"].chunks + edges["target"].chunks).dictionary_encode()
-    source, target = np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(ends.dictionary))
-    while (root[source] != root[target]).any():
-        np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = least_reachable(len(ends.dictionary), *np.split(ends.indices.to_numpy(), 2))
     yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})

@@ -22,6 +22,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def qualified(self) -> str:
+        """The path with its scheme and from the root, which means the same place in every process."""
+        system, path = self._open()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         system, path = self._open()
