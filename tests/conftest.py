@@ -15,6 +15,8 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    # This variable would overrule spark.local.dir, and some tests need the shuffle files in a folder of their own.
+    os.environ["SPARK_LOCAL_DIRS"] = str(scratch / "executor")
     session = build_session(
         "axlewise-tests",
         {

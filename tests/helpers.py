@@ -8,7 +8,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -86,6 +88,18 @@ class Inbox:
         self.offset += len(payloads)
 
 
+def dying_once(rows):
+    """``rows``, from tasks that fail on their first attempt after handing their rows on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    packed = rows.select(F.struct("*").alias("row"))
+    return packed.mapInArrow(pass_on, packed.schema).select("row.*")
+
+
 def forget_last_commit(run):
     """Leave a checkpoint as a crash would that came after a batch's output but before Spark had noted it."""
     commits = Path(run.checkpoint.path) / "commits"

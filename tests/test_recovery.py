@@ -2,7 +2,6 @@
 
 from pathlib import Path
 
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from axlewise.operators.components import connected_components
@@ -10,18 +9,7 @@ from axlewise.operators.numbering import sort_and_number
 from axlewise.sources.tables import Table
 from axlewise.sources.topics import FolderTopics
 from axlewise.streaming.publisher import publish_readings
-from tests.helpers import reading, stored, tuples
-
-
-def dying_once(rows):
-    """``rows``, from tasks that fail on their first attempt after handing their rows on."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("executor lost")
-
-    return rows.mapInArrow(pass_on, rows.schema)
+from tests.helpers import dying_once, reading, stored, tuples
 
 
 def test_retried_tasks_leave_no_gap_or_repeat_in_row_numbers(spark, folder):
