@@ -3,12 +3,8 @@
 A block of texts is handled as one array of bytes, with the ``offsets`` at which the texts begin and the last ends.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 # Odd, so that it has an inverse modulo 2**64.
 HASH_BASE = 0x9E3779B97F4A7C15
@@ -51,22 +47,6 @@ def structs(**fields: pa.Array | np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """The offsets of consecutive values with these lengths."""
-    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
-
-
-def owners(lengths: np.ndarray) -> np.ndarray:
-    """For every element of consecutive values with these lengths, the number of its value."""
-    return np.repeat(np.arange(len(lengths)), lengths)
-
-
-def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
-    """Every ``range(start, start + length)``, one after the other."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
 def runs(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and stops of the longest stretches of true values that cross none of the ``offsets``."""
     before, after = np.concatenate(([False], mask)), np.concatenate((mask, [False]))
@@ -86,28 +66,3 @@ def covered(size: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
 def byte_set(members: bytes) -> np.ndarray:
     """A table that tells for each byte value whether it is one of ``members``."""
     return np.isin(np.arange(256), list(members))
-
-
-def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive slices whose ``sizes`` add up to less than ``limit`` plus that of their last element."""
-    block = offsets_of(sizes)[:-1] // limit
-    for start, stop in pairwise([*np.flatnonzero(np.diff(block, prepend=-1)), len(sizes)]):
-        yield slice(int(start), int(stop))
-
-
-def group_offsets(rows: pa.RecordBatch, *keys: str) -> np.ndarray:
-    """The offsets of the runs of rows that agree in the non-null ``keys``."""
-    changes = [pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
-    return np.concatenate(([0], np.flatnonzero(np.any(changes, axis=0)) + 1, [len(rows)]))
-
-
-def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
-    """Batches that are sorted by ``keys``, cut anew so that no key lies in two. Groups must be of bounded size."""
-    rest = []
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*rest, batch])
-        last = int(group_offsets(rows, *keys)[-2])
-        if last:
-            yield rows[:last]
-        rest = [rows[last:]]
-    yield from rest

@@ -17,12 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlewise.llm import arrays
+from axlewise.functions import arrays
+from axlewise.llm import blocks
 from axlewise.llm.frames import Broadcasted, carry, in_blocks, restore, store, utf8
 from axlewise.llm.spans import SPANS, cut_out, spans_in_block, spans_per_text, with_text
 from axlewise.operators.numbering import running_total
 
-_IS_WORD = arrays.byte_set((string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100)))
+_IS_WORD = blocks.byte_set((string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100)))
 _NORMAL_BYTE = bytes(byte if _IS_WORD[byte] else ord(" ") for byte in range(256)).lower()
 _FILTER_SLOTS_PER_WINDOW = 16
 
@@ -96,10 +97,10 @@ class _Words:
     """A block of texts as normalised words. Each is followed by one space, so a window is a stretch of bytes."""
 
     def __init__(self, texts: pa.Array):
-        data, self.text_offsets = arrays.flatten(texts)
+        data, self.text_offsets = blocks.flatten(texts)
         normal = np.frombuffer(data.tobytes().translate(_NORMAL_BYTE), np.uint8)
         in_word = normal != ord(" ")
-        self.starts, self.stops = arrays.runs(in_word, self.text_offsets)
+        self.starts, self.stops = blocks.runs(in_word, self.text_offsets)
         self.first_words = np.searchsorted(self.starts, self.text_offsets)
         self.text_of = arrays.owners(np.diff(self.first_words))
         self.offsets = arrays.offsets_of(self.stops - self.starts + 1)
@@ -121,7 +122,7 @@ class _WindowIndex:
         widths = np.minimum(np.diff(words.first_words), window_words)[words.text_of]
         firsts = np.flatnonzero(words.remaining() >= widths)
         starts, stops = words.offsets[firsts], words.offsets[firsts + widths[firsts]]
-        hashes = arrays.PrefixHashes(words.data).of(starts, stops)
+        hashes = blocks.PrefixHashes(words.data).of(starts, stops)
         order = np.argsort(hashes, kind="stable")
         hashes, starts, stops = hashes[order], starts[order], stops[order]
 
@@ -144,7 +145,7 @@ class _WindowIndex:
 
     def occurrences(self, words: _Words) -> np.ndarray:
         """Three rows: the first word of each verified occurrence, the word after it, and its window."""
-        prefixes, remaining = arrays.PrefixHashes(words.data), words.remaining()
+        prefixes, remaining = blocks.PrefixHashes(words.data), words.remaining()
         found = [np.empty((3, 0), np.int64)]
         for width in self.widths:
             hashes = prefixes.of(words.offsets[:-width], words.offsets[width:])
@@ -170,7 +171,7 @@ def _are_equal(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -> n
 
     def stretches(part: slice, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
         lengths = stops[part] - starts[part]
-        return arrays.unflatten(data[arrays.ranges(starts[part], lengths)], arrays.offsets_of(lengths))
+        return blocks.unflatten(data[arrays.ranges(starts[part], lengths)], arrays.offsets_of(lengths))
 
     equal = np.zeros(len(left[1]), bool)
     for part in arrays.slices_by_size(left[2] - left[1], 1 << 20):
@@ -183,13 +184,13 @@ def _scan_block(index: _WindowIndex, texts: pa.Array, earlier_spans: pa.Array) -
     found = index.occurrences(words)
     firsts, ends, windows = found[:, np.argsort(found[0])]
     earlier = np.searchsorted(words.starts, spans_in_block(earlier_spans, words.text_offsets))
-    is_hit = arrays.covered(len(words.starts), *np.concatenate((earlier, (firsts, ends)), axis=1))
-    run_starts, run_stops = arrays.runs(is_hit, words.first_words)
+    is_hit = blocks.covered(len(words.starts), *np.concatenate((earlier, (firsts, ends)), axis=1))
+    run_starts, run_stops = blocks.runs(is_hit, words.first_words)
     per_text = np.split(windows, np.searchsorted(firsts, words.first_words[1:-1]))
     items = [index.items_holding(own) if len(own) else own for own in per_text]
-    return arrays.structs(
+    return blocks.structs(
         n_words=np.diff(words.first_words),
         n_hit=np.bincount(words.text_of[is_hit], minlength=len(texts)),
         hit_spans=spans_per_text(words.starts[run_starts], words.stops[run_stops - 1], words.text_offsets),
-        new_ids=arrays.lists(index.item_ids.take(np.concatenate(items)), arrays.offsets_of([*map(len, items)])),
+        new_ids=blocks.lists(index.item_ids.take(np.concatenate(items)), arrays.offsets_of([*map(len, items)])),
     )

@@ -13,13 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlewise.llm import arrays
+from axlewise.functions import arrays
+from axlewise.llm import blocks
 from axlewise.llm.components import star_components, with_component
 from axlewise.llm.cross_polytope import CrossPolytope, probes_home, unit_rows
 from axlewise.llm.frames import store
-from axlewise.llm.tiles import compare_in_tiles
 from axlewise.operators.components import least_reachable
 from axlewise.operators.keyed import look_up
+from axlewise.operators.tiles import compare_in_tiles
 
 # Sign flips and Hadamard transforms act like a random rotation only in enough dimensions.
 _MIN_DIMENSION = 32
@@ -116,8 +117,8 @@ def _hash_vectors(hashes: dict[int, CrossPolytope], vectors: pa.Array, dimension
         for step in arrays.slices_by_size(lengths[alike], _VALUES_PER_STEP):
             buckets = hashes[dimensions[alike[0]]].buckets(unit_rows(_matrix(vectors.take(alike[step]))))
             count, tables, probes = buckets.shape
-            per_table = arrays.lists(buckets.ravel(), np.arange(count * tables + 1) * probes)
-            parts.append(arrays.lists(per_table, np.arange(count + 1) * tables))
+            per_table = blocks.lists(buckets.ravel(), np.arange(count * tables + 1) * probes)
+            parts.append(blocks.lists(per_table, np.arange(count + 1) * tables))
     return pa.concat_arrays(parts).take(np.argsort(np.argsort(lengths, kind="stable")))
 
 

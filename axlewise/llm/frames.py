@@ -9,7 +9,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewise.llm.arrays import slices_by_size
+from axlewise.functions.arrays import slices_by_size
+from axlewise.operators.sampling import hash_sample
 from axlewise.session import using_settings
 from axlewise.sources.files import materialize
 
@@ -85,14 +86,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     ``labels`` has ``doc_id`` and ``label``. Null ids and labels other than 0 and 1 are left out. Of several labels
     or texts under one id, the greatest counts.
     """
-    chosen = (
+    usable = (
         labels.select("doc_id", F.col("label").try_cast("double").alias("label"))
         .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("label").cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    chosen = hash_sample(usable, "doc_id", max_rows)
     joined = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     tasks = documents.sparkSession.sparkContext.defaultParallelism
     return joined.groupBy("doc_id", "label").agg(F.max("text").alias("text")).repartition(tasks).drop("doc_id")

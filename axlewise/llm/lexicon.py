@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from axlewise.llm import arrays
+from axlewise.functions import arrays
+from axlewise.llm import blocks
 
 MAX_EDITS = 2
 MAX_TERM_LETTERS = 31 - MAX_EDITS
@@ -83,7 +84,7 @@ class Lexicon:
 
     def _letter_masks(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
         """For each letter of the terms and each word, the states that reading the letter can lead to at no cost."""
-        points = np.frombuffer(arrays.flatten(words)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+        points = np.frombuffer(blocks.flatten(words)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
         letters = pc.index_in(points, pa.array(self._alphabet, pa.uint32())).fill_null(len(self._alphabet)).to_numpy()
         masks = np.zeros((len(self._alphabet) + 1) * len(words), np.uint32)
         bits = (2 << arrays.ranges(0, lengths)).astype(np.uint32)

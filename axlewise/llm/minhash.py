@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlewise.llm import arrays
+from axlewise.llm import blocks
 from axlewise.llm.components import star_components, with_component
 from axlewise.llm.frames import carry, in_blocks, restore, store, utf8
-from axlewise.llm.tiles import compare_in_tiles
 from axlewise.operators.keyed import look_up
+from axlewise.operators.tiles import compare_in_tiles
 
 _SHINGLES_PER_STEP = 256
 # By how many standard deviations signatures may agree less than those of a pair at the threshold.
@@ -185,11 +185,11 @@ def _links_between_components(members: DataFrame, contents: DataFrame, method: M
 
 def _sketch(method: MinHash, texts: pa.Array) -> pa.Array:
     sizes, signatures = zip(*[(len(own), method.signature(own)) for own in map(method.shingles, texts.to_pylist())])
-    return arrays.structs(n_shingles=pa.array(sizes), signature=pa.array(signatures))
+    return blocks.structs(n_shingles=pa.array(sizes), signature=pa.array(signatures))
 
 
 def _minima(signatures: pa.Array) -> np.ndarray:
-    return arrays.flatten(signatures)[0].view("<u2").reshape(len(signatures), -1)
+    return blocks.flatten(signatures)[0].view("<u2").reshape(len(signatures), -1)
 
 
 def _confirm_pairs(

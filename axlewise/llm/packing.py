@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlewise.llm.arrays import lists, offsets_of, ranges, structs, unflatten
+from axlewise.functions.arrays import offsets_of, ranges
+from axlewise.llm.blocks import lists, structs, unflatten
 from axlewise.llm.frames import Broadcasted, carry, in_blocks, restore, store, utf8
 from axlewise.llm.tokens import Encoder
 

@@ -13,16 +13,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlewise.llm import arrays
+from axlewise.functions import arrays
+from axlewise.llm import blocks
 from axlewise.llm.frames import Broadcasted, carry, in_blocks, labelled_sample, restore, utf8
 
 # The kinds of bytes that make up a word's form. Any other byte but white space is a symbol.
 _KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:", "!?")
 _SYMBOL = 1 << len(_KINDS)
 _FORMS = 2 * _SYMBOL
-_IS_SPACE = arrays.byte_set(string.whitespace.encode())
+_IS_SPACE = blocks.byte_set(string.whitespace.encode())
 _KIND_OF = np.select(
-    [*(arrays.byte_set(kind.encode()) for kind in _KINDS), _IS_SPACE | (np.arange(256) >= 0x80)],
+    [*(blocks.byte_set(kind.encode()) for kind in _KINDS), _IS_SPACE | (np.arange(256) >= 0x80)],
     [*(1 << place for place in range(len(_KINDS))), 0],
     _SYMBOL,
 ).astype(np.uint8)
@@ -74,7 +75,7 @@ def fit_quality(
     weights = in_blocks(_weight_rows, "binary", utf8("text"))
     sample = labelled_sample(documents, labels, max_rows).select("label", weights.alias("weights")).toArrow()
     sample = sample.sort_by([("weights", "ascending"), ("label", "ascending")])
-    matrix = arrays.flatten(sample["weights"].combine_chunks())[0].view(np.float32).reshape(-1, _TERMS)
+    matrix = blocks.flatten(sample["weights"].combine_chunks())[0].view(np.float32).reshape(-1, _TERMS)
     rarity = 1 + np.log((1 + len(matrix)) / (1 + np.count_nonzero(matrix, axis=0)))
     weighted = _unit(matrix * rarity)
     energies, directions = np.linalg.eigh(weighted.T @ weighted)
@@ -104,7 +105,7 @@ def _score(documents: DataFrame, model: QualityModel) -> Column:
 
 def _weight_rows(texts: pa.Array) -> pa.Array:
     weights = _term_weights(texts)
-    return arrays.unflatten(weights, np.arange(len(texts) + 1) * weights.strides[0])
+    return blocks.unflatten(weights, np.arange(len(texts) + 1) * weights.strides[0])
 
 
 def _term_weights(texts: pa.Array) -> np.ndarray:
@@ -113,11 +114,11 @@ def _term_weights(texts: pa.Array) -> np.ndarray:
     Each word gives two terms: its hash, and its form together with its size and whether it repeats the word before.
     Each line gives one: its size and whether the text has had that line before.
     """
-    data, offsets = arrays.flatten(texts)
-    prefixes = arrays.PrefixHashes(data)
+    data, offsets = blocks.flatten(texts)
+    prefixes = blocks.PrefixHashes(data)
 
     def cut(is_inside: np.ndarray, smallest: int) -> tuple[np.ndarray, ...]:
-        starts, stops = arrays.runs(is_inside, offsets)
+        starts, stops = blocks.runs(is_inside, offsets)
         sizes = np.minimum(np.frexp((stops - starts) // smallest)[1], _SIZES - 1)
         return starts, arrays.owners(np.diff(np.searchsorted(starts, offsets))), prefixes.of(starts, stops), sizes
 

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlewise.llm.arrays import covered, flatten, lists, offsets_of, runs, structs, unflatten
+from axlewise.functions.arrays import offsets_of
+from axlewise.llm.blocks import covered, flatten, lists, runs, structs, unflatten
 from axlewise.llm.frames import in_blocks, utf8
 
 SPANS = "array<struct<start: long, stop: long>>"

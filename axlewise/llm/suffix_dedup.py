@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from axlewise.llm import arrays
+from axlewise.functions import arrays
+from axlewise.llm import blocks
 from axlewise.llm.frames import carry, restore, store, utf8
 from axlewise.llm.spans import cut_out, with_text
 from axlewise.llm.suffix_sort import Suffixes
@@ -181,8 +182,10 @@ def _list_anchors(anchor_bytes: int, repeats: Repeats, batches: Iterable[pa.Reco
     for batch in batches:
         sizes = pc.binary_length(batch["data"]).to_numpy()
         for part in arrays.slices_by_size(sizes, min(choices, 4) << 20):
-            blocks = (batch[part][block] for block in arrays.slices_by_size(sizes[part], _BLOCK_BYTES))
-            found = [_choose_anchors(block, anchor_bytes, repeats.min_bytes) for block in blocks]
+            found = [
+                _choose_anchors(batch[part][block], anchor_bytes, repeats.min_bytes)
+                for block in arrays.slices_by_size(sizes[part], _BLOCK_BYTES)
+            ]
             keys, pieces, places = map(np.concatenate, zip(*found))
 
             # One occurrence of a frequent anchor tells the others elsewhere. The rest is spread by keys of its own.
@@ -195,8 +198,8 @@ def _list_anchors(anchor_bytes: int, repeats: Repeats, batches: Iterable[pa.Reco
 
 def _choose_anchors(pieces: pa.RecordBatch, anchor_bytes: int, window: int) -> tuple[np.ndarray, ...]:
     """The anchor's hash, the piece and the packed place of each context."""
-    data, offsets = arrays.flatten(pieces["data"])
-    hashes = arrays.PrefixHashes(data).of(slice(None, -anchor_bytes), slice(anchor_bytes, None))
+    data, offsets = blocks.flatten(pieces["data"])
+    hashes = blocks.PrefixHashes(data).of(slice(None, -anchor_bytes), slice(anchor_bytes, None))
 
     # A sliding minimum by doubling. The low bits hold the position, so the first of equal hashes wins.
     position_mask = np.uint64(2**32 - 1)
@@ -223,7 +226,7 @@ def _sort_contexts(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         contexts = rows.take(arrays.group_offsets(rows, "key", "version", "start")[:-1])
         is_repeated = _repeated_windows(contexts, window)
         count, width = is_repeated.shape
-        firsts, ends = arrays.runs(is_repeated.ravel(), np.arange(count + 1) * width)
+        firsts, ends = blocks.runs(is_repeated.ravel(), np.arange(count + 1) * width)
         owners = contexts.select(["doc_id", "version", "start"]).take(firsts // width)
         starts = owners["start"].to_numpy() + firsts % width
         stops = starts + ends - firsts + window - 1
@@ -232,7 +235,7 @@ def _sort_contexts(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 
 def _repeated_windows(contexts: pa.RecordBatch, window: int) -> np.ndarray:
     """For each context and each offset in it, whether an earlier context holds the window that starts there."""
-    data, offsets = arrays.flatten(contexts["data"])
+    data, offsets = blocks.flatten(contexts["data"])
     groups, before = arrays.group_offsets(contexts, "key"), contexts["anchor"].to_numpy().astype(np.int64)
     anchors = offsets[:-1] + before
     after = offsets[1:] - anchors

@@ -9,7 +9,8 @@ from collections.abc import Callable
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from axlewise.llm.arrays import HASH_BASE, PrefixHashes, ranges
+from axlewise.functions.arrays import ranges
+from axlewise.llm.blocks import HASH_BASE, PrefixHashes
 
 Extension = Callable[[np.ndarray, np.ndarray], np.ndarray]
 

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from axlewise.llm.arrays import byte_set, flatten, lists, offsets_of, slices_by_size, unflatten
+from axlewise.functions.arrays import offsets_of, slices_by_size
+from axlewise.llm.blocks import byte_set, flatten, lists, unflatten
 
 _CACHE_BYTES = 32 << 20
 _BYTES_PER_CALL = 1 << 13

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from axlewise.llm import arrays
+from axlewise.functions import arrays
+from axlewise.llm import blocks
 from axlewise.llm.lexicon import Lexicon
 
 # Words that report speech or talk about a word, and words that address someone: English, German, French and Spanish.
@@ -21,9 +22,9 @@ ADDRESSING_WORDS = ("you", "your", "yourself", "bist", "dich", "dein", "toi", "v
 # Double quotation marks of several languages, and all else beyond ASCII that is no letter, mark or digit.
 _QUOTATION_MARK = "[“”„«»]"
 _OTHER_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
-_IS_LETTER = arrays.byte_set((string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100)))
+_IS_LETTER = blocks.byte_set((string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100)))
 # Between two letters, one of these stands in for a third.
-_IS_DISGUISE = arrays.byte_set(b"*@$!")
+_IS_DISGUISE = blocks.byte_set(b"*@$!")
 
 
 @dataclass(frozen=True)
@@ -58,12 +59,12 @@ class Words:
 
     def __init__(self, texts: pa.Array):
         plain = pc.replace_substring_regex(pc.utf8_lower(texts.cast(pa.string())), _QUOTATION_MARK, '"')
-        self._data, self._offsets = arrays.flatten(pc.replace_substring_regex(plain, _OTHER_SEPARATOR, " "))
+        self._data, self._offsets = blocks.flatten(pc.replace_substring_regex(plain, _OTHER_SEPARATOR, " "))
         in_word = _IS_LETTER[self._data]
         symbols = np.flatnonzero(_IS_DISGUISE[self._data[1:-1]] & in_word[:-2] & in_word[2:]) + 1
         in_word[np.setdiff1d(symbols, np.append(self._offsets, self._offsets - 1))] = True
-        self._starts, stops = arrays.runs(in_word, self._offsets)
-        encoded = arrays.unflatten(self._data[in_word], arrays.offsets_of(stops - self._starts)).dictionary_encode()
+        self._starts, stops = blocks.runs(in_word, self._offsets)
+        encoded = blocks.unflatten(self._data[in_word], arrays.offsets_of(stops - self._starts)).dictionary_encode()
         self.vocabulary, self.numbers = encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy()
         self.first_words = np.searchsorted(self._starts, self._offsets)
         self.counts = np.diff(self.first_words)
@@ -76,7 +77,7 @@ class Words:
 
     def per_text(self, values: pa.Array, texts: np.ndarray) -> pa.Array:
         """For each text, the list of the ``values`` that the ascending numbers ``texts`` assign to it."""
-        return arrays.lists(values, np.searchsorted(texts, np.arange(len(self.first_words))))
+        return blocks.lists(values, np.searchsorted(texts, np.arange(len(self.first_words))))
 
     def hits(self, lexicon: Lexicon, context: Context) -> Hits:
         """The words that are terms or misspellings of terms, in order."""
@@ -104,4 +105,4 @@ class Words:
         opening = np.flatnonzero((place % 2 == 0) & (place + 1 < np.repeat(per_text, per_text)))
         firsts, ends = np.searchsorted(self._starts, (marks[opening], marks[opening + 1]))
         is_short = ends - firsts <= max_words
-        return arrays.covered(len(self._starts), firsts[is_short], ends[is_short])
+        return blocks.covered(len(self._starts), firsts[is_short], ends[is_short])

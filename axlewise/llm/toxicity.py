@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlewise.llm import arrays
+from axlewise.llm import blocks
 from axlewise.llm.frames import Broadcasted, carry, in_blocks, labelled_sample, restore, store, utf8
 from axlewise.llm.lexicon import MAX_EDITS, MAX_TERM_LETTERS, Lexicon
 from axlewise.llm.toxic_terms import Context, Words
@@ -156,8 +156,8 @@ def _fit_curve(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def _list_hits(lexicon: Lexicon, context: Context, texts: pa.Array) -> pa.Array:
     words = Words(texts)
     hits = words.hits(lexicon, context)
-    listed = arrays.structs(word=hits.word, term=hits.term, edits=hits.edits, weight=hits.weight)
-    return arrays.structs(words=words.counts, hits=words.per_text(listed, hits.text))
+    listed = blocks.structs(word=hits.word, term=hits.term, edits=hits.edits, weight=hits.weight)
+    return blocks.structs(words=words.counts, hits=words.per_text(listed, hits.text))
 
 
 def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
@@ -167,4 +167,4 @@ def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     weights = np.where(is_harmless, 0, model.strengths[hits.term, hits.edits] * hits.weight)
     scores = _chance(_features(np.bincount(hits.text, weights, len(texts)), words.counts), model.curve)
     toxic_words = words.per_text(hits.word.filter(weights > 0), hits.text[weights > 0])
-    return arrays.structs(score=scores.round(9), toxic_words=toxic_words)
+    return blocks.structs(score=scores.round(9), toxic_words=toxic_words)

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from axlewise.llm import arrays, zip_members
+from axlewise.functions import arrays
+from axlewise.llm import zip_members
 from axlewise.llm.frames import store, utf8
 from axlewise.llm.warc_records import build_record, header_safe, parse_record, payload_digest
 from axlewise.operators.keyed import look_up
