@@ -32,6 +32,11 @@ class Location:
         system, path = self._open()
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this place."""
+        system, path = self._open()
+        return system.getContentSummary(path).getLength()
+
     def matches(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob, in ascending order."""
         return [status.getPath().toString() for status in self._glob(pattern)]

@@ -8,8 +8,10 @@ checkpoints do.
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from math import inf
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from axlewise.operators.keyed import latest_per_key
@@ -22,19 +24,27 @@ _NOTE = "_commit.json"
 
 @dataclass(frozen=True)
 class _Commit:
-    """The table consists of the commits from ``first`` to ``number``."""
+    """``live`` has the number and the bytes of each commit that the table consists of, oldest first."""
 
     number: int = -1
-    first: int = 0
+    live: list[tuple[int, int]] = field(default_factory=list)
     schema: dict | None = None
     progress: dict = field(default_factory=dict)
 
 
 class Table:
-    """Rows that are appended or replaced in atomic steps."""
+    """Rows that are appended or replaced in atomic steps.
 
-    def __init__(self, location: Location):
-        self.location = location
+    Once ``compact_after`` recent commits of like size have piled up, the next append folds them into its own. A
+    commit that is much larger than all after it is left alone, so small changes never rewrite a large table.
+    """
+
+    # Folding larger commits would not make reading any faster.
+    _max_folded_bytes: float = 2**30
+
+    def __init__(self, location: Location, partition_by: Sequence[str] = (), compact_after: int = 16):
+        self.location, self.partition_by, self.compact_after = location, partition_by, compact_after
+        self._last_seen: _Commit | None = None
 
     def exists(self) -> bool:
         """Whether the table has been declared or written to."""
@@ -46,44 +56,74 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later commits do not change the returned DataFrame."""
-        head, spark = self._head(), self.location.spark
-        if head.schema is None:
-            raise FileNotFoundError(f"There is no table at {self.location.path}.")
-        folders = [self._folder(number).path for number in range(head.first, head.number + 1)]
-        schema = StructType.fromJson(head.schema)
-        return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
+        return self._scan(self._head().live)
 
     def declare(self, schema: StructType) -> None:
         """Create the table without rows unless it exists, so that it can be read before any arrive."""
         if not self.exists():
-            self._publish(self._staging(), _Commit(number=0, first=1, schema=schema.jsonValue()))
+            self._publish(self._staging(), _Commit(number=0, schema=schema.jsonValue()))
 
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), **progress: object) -> None:
+    def append(self, rows: DataFrame, **progress: object) -> None:
         """Add ``rows`` and note ``progress``, both or neither."""
-        self._commit(rows, progress, keep=True, partition_by=partition_by)
+        head = self._head()
+        cut = self._first_to_fold([size for _, size in head.live])
+        if head.live[cut:]:
+            rows = self._folded(self._scan(head.live[cut:]).unionByName(rows))
+        self._commit(head, head.live[:cut], rows, progress)
 
     def replace(self, rows: DataFrame, **progress: object) -> None:
         """Make ``rows`` the whole table. Earlier commits stay on disk, but are no longer read."""
-        self._commit(rows, progress, keep=False)
+        self._commit(self._head(), [], rows, progress)
 
     def compact(self) -> None:
-        """Fold the many small commits of a long-running job into one, while that job is stopped."""
-        self.replace(self.read().hint("rebalance"))
-
-    def _commit(self, rows: DataFrame, progress: dict, keep: bool, partition_by: Sequence[str] = ()) -> None:
-        head, staging = self._head(), self._staging()
-        rows.write.partitionBy(*partition_by).parquet(staging.path)
-        number = head.number + 1
-        first = head.first if keep else number
-        self._publish(staging, _Commit(number, first, rows.schema.jsonValue(), head.progress | progress))
+        """Fold all commits into one, while no job is writing."""
+        self.replace(self._folded(self._scan(self._head().live)))
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.partition_by)
+
+    def _first_to_fold(self, sizes: list[int]) -> int:
+        first, later_bytes = len(sizes), 0
+        for place, size in reversed(list(enumerate(sizes))):
+            if size > self._max_folded_bytes:
+                break
+            if len(sizes) - place >= self.compact_after and size <= 2 * later_bytes:
+                first = place
+            later_bytes += size
+        return first
+
+    def _scan(self, commits: list[tuple[int, int]]) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"There is no table at {self.location.path}.")
+        spark, schema = self.location.spark, StructType.fromJson(self._head().schema)
+        if not commits:
+            return no_rows(spark, schema)
+        reader = spark.read.schema(schema).option("basePath", self.location.path)
+        return reader.parquet(*[self._folder(number).path for number, _ in commits]).drop("commit")
+
+    def _commit(self, head: _Commit, kept: list[tuple[int, int]], rows: DataFrame, progress: dict) -> None:
+        staging, number = self._staging(), head.number + 1
+        rows.write.partitionBy(*self.partition_by).parquet(staging.path)
+        live = [*kept, (number, staging.size())]
+        self._publish(staging, _Commit(number, live, rows.schema.jsonValue(), head.progress | progress))
 
     def _publish(self, staging: Location, commit: _Commit) -> None:
         (staging / _NOTE).write_json(asdict(commit))
         staging.publish_as(self._folder(commit.number))
 
     def _head(self) -> _Commit:
-        latest = self.location.last_match(COMMITS)
-        return _Commit(**(latest / _NOTE).read_json()) if latest else _Commit()
+        """The latest commit. The folder is listed once; after that, only the next numbers are tried."""
+        head = self._last_seen
+        if head is None:
+            latest = self.location.last_match(COMMITS)
+            head = _Commit(**(latest / _NOTE).read_json()) if latest else _Commit()
+        number = head.number
+        while self._folder(number + 1).exists():
+            number += 1
+        if number > head.number:
+            head = _Commit(**(self._folder(number) / _NOTE).read_json())
+        self._last_seen = head
+        return head
 
     def _folder(self, number: int) -> Location:
         return self.location / f"commit={number:010d}"
@@ -95,10 +135,12 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key: of all rows ever upserted, the highest by ``precedence``.
 
-    The outcome depends on neither the order nor the repetition of upserts. An upsert writes only its own
-    rows and readers merge them, until ``compact_after`` commits have piled up and are folded into one.
+    The outcome depends on neither the order nor the repetition of upserts. An upsert writes only its own rows, and
+    readers merge them. Folding commits leaves the outranked rows behind.
     """
 
+    _max_folded_bytes = inf
+
     def __init__(
         self,
         location: Location,
@@ -106,24 +148,21 @@ class KeyedTable(Table):
         precedence: Sequence[Column | str],
         compact_after: int = 16,
     ):
-        super().__init__(location)
-        self.keys, self.precedence, self.compact_after = keys, precedence, compact_after
-
-    def read(self) -> DataFrame:
-        """The winning row of every key."""
-        rows = super().read()
-        return self._winners(rows) if self._unmerged_commits() > 1 else rows
+        super().__init__(location, compact_after=compact_after)
+        self.keys, self.precedence = keys, precedence
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The winning row of every key, or of those that occur in ``among``. No other rows are merged."""
+        live = self._head().live
+        rows = self._scan(live)
+        if among is not None:
+            key = F.struct(*self.keys)
+            rows = rows.join(among.select(key.alias("_wanted")).distinct(), key == F.col("_wanted"), "left_semi")
+        return self._folded(rows) if len(live) > 1 else rows
 
     def upsert(self, rows: DataFrame, **progress: object) -> None:
         """Insert new keys, replace the rows that ``rows`` outrank, and note ``progress``."""
-        if self._unmerged_commits() < self.compact_after:
-            self.append(self._winners(rows), **progress)
-        else:
-            self.replace(self._winners(super().read().unionByName(rows)), **progress)
+        self.append(self._folded(rows), **progress)
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
+    def _folded(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.precedence)
-
-    def _unmerged_commits(self) -> int:
-        head = self._head()
-        return head.number - head.first + 1

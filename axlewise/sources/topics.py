@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,13 +143,11 @@ class FolderTopics(FileTopics):
                 "arrived_at": F.current_timestamp(),
             }
         )
-        Table(self.location).append(
-            records.select(*MESSAGE.names), partition_by=["topic"], first_offset=first_offset, **progress
-        )
+        self._latest.replace(records.select(*MESSAGE.names), first_offset=first_offset, **progress)
 
     def progress(self) -> dict:
         """What the publisher noted with its latest messages."""
-        return Table(self.location).progress()
+        return self._latest.progress()
 
     def read(self, *topics: str) -> DataFrame:
         spark = self.location.spark
@@ -162,12 +161,15 @@ class FolderTopics(FileTopics):
         records = self.location.spark.readStream.schema(stored).options(**self.options).parquet(folders.path)
         return records.select(F.lit(topic).alias("topic"), "*")
 
+    @cached_property
+    def _latest(self) -> Table:
+        """The latest publication. The commits before it stay in the folder, and subscribers read them all."""
+        return Table(self.location, partition_by=["topic"])
+
     def _first_free_offset(self) -> int:
         """An offset above all so far. The latest publication holds the highest, unless it was empty."""
-        latest = self.location.last_match(COMMITS)
-        if latest and latest.last_match("topic=*"):
-            return self.location.spark.read.parquet(latest.path).agg(F.max("offset_no")).first()[0] + 1
-        return self.progress().get("first_offset", 0)
+        highest = self._latest.read().agg(F.max("offset_no")).first()[0] if self._latest.exists() else None
+        return self.progress().get("first_offset", 0) if highest is None else highest + 1
 
 
 Broker = KafkaTopics | FolderTopics

@@ -66,6 +66,6 @@ class FaultAlerts:
         )
         carried = F.lit(0)
         if self._streaks.exists():
-            unbroken = self._streaks.read().where(F.col("streak") > 0).select("vehicle_id", "streak")
+            unbroken = self._streaks.read(among=batch).where(F.col("streak") > 0).select("vehicle_id", "streak")
             events, carried = look_up(events, unbroken, ["vehicle_id"], "left"), F.coalesce("streak", F.lit(0))
         return events.withColumn("streak_before", F.col("faults") - fault - F.coalesce("faults_when_healthy", -carried))
