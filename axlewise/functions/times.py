@@ -10,6 +10,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS = 1_000_000
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 # Times travel as text of the form yyyy-MM-dd HH:mm:ss.
 _WIRE_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -21,8 +22,7 @@ def parse_utc(text: Column) -> Column:
 
 def format_utc(instant: Column | str) -> Column:
     """``instant`` as ``yyyy-MM-dd HH:mm:ss``."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch).cast("string")
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr(_EPOCH)).cast("string")
 
 
 def floor_time(instant: Column | str, seconds: int) -> Column:
@@ -31,6 +31,17 @@ def floor_time(instant: Column | str, seconds: int) -> Column:
     return F.timestamp_seconds(elapsed - F.pmod(elapsed, F.lit(seconds)))
 
 
+def plus_micros(instant: Column | str, micros: Column | int) -> Column:
+    """The instant so many microseconds later."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros)
+
+
+def duration_micros(duration: str) -> Column:
+    """The microseconds in a duration such as ``10 seconds``."""
+    epoch = F.expr(_EPOCH)
+    return F.timestamp_diff("MICROSECOND", epoch, epoch + F.lit(duration).cast("interval"))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC day that holds ``instant``."""
     return F.date_from_unix_date(floor_div(F.unix_seconds(instant), DAY).cast("int"))

@@ -90,7 +90,7 @@ def pre_fault_conditions(readings: DataFrame, lead_up_seconds: int = 300) -> Dat
         .groupBy("vehicle_id", "timestamp")
         .agg(F.bool_or(is_fault()).alias("has_fault"), *[total.alias(name) for name, total in totals.items()])
     )
-    lead_ups = look_back(moments, lead_up_seconds, {name: F.sum(name) for name in totals}).where("has_fault")
+    lead_ups = look_back(moments, lead_up_seconds, {name: F.col(name) for name in totals}).where("has_fault")
     onsets = fault_onsets(readings).select("id", "vehicle_id", "timestamp")
     return look_up(onsets, lead_ups, ["vehicle_id", "timestamp"]).select(
         *onsets.columns,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from axlewise.functions.geo import has_valid_latitude, has_valid_longitude
 from axlewise.functions.measures import has_known_status, is_plausible
-from axlewise.operators.time_windows import during_hours_of
+from axlewise.operators.time_windows import is_within, time_ranges
 from axlewise.schemas import MESSAGE_KEY, PLAUSIBLE_RANGES, READING_FIELDS
 
 
@@ -49,10 +49,10 @@ def remove_replayed_readings(readings: DataFrame) -> DataFrame:
 def missing_readings(stored: DataFrame, received: DataFrame) -> DataFrame:
     """The distinct ``received`` readings that ``stored`` lacks, each with the place of its first message.
 
-    Only stored rows from the hours that ``received`` touches are shuffled, and copies on either side are
-    combined before that. ``received`` is read twice, so it should be materialized.
+    Only stored rows from the times that ``received`` touches are read, and copies on either side are combined
+    before the shuffle. ``received`` is read twice, so it should be materialized.
     """
-    rivals = during_hours_of(stored, received).select(*READING_FIELDS, F.lit(True).alias("is_stored"))
+    rivals = stored.where(is_within(time_ranges(received))).select(*READING_FIELDS, F.lit(True).alias("is_stored"))
     offers = received.select(*READING_FIELDS, F.struct(*MESSAGE_KEY).alias("message"))
     return (
         offers.unionByName(rivals, allowMissingColumns=True)

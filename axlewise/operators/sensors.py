@@ -120,7 +120,7 @@ def temperature_spikes(
     baseline = {"baseline_readings": count, "baseline_mean": mean, "baseline_deviation": F.sqrt(variance)}
     limit = F.col("baseline_mean") + deviations * F.col("baseline_deviation")
     suspects = (
-        look_back(moments, baseline_seconds, {name: F.sum(name) for name in ("count", "sum", "squares")})
+        look_back(moments, baseline_seconds, {name: F.col(name) for name in ("count", "sum", "squares")})
         .withColumns(baseline)
         .where((count >= min_readings) & (F.col("hottest") > limit))
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from axlewise.functions.measures import is_attributed
 from axlewise.operators.slices import SLICE, cut_into_slices
+from axlewise.sources.files import materialize
 
 _last_known = partial(F.last, ignorenulls=True)
 
@@ -115,7 +116,8 @@ class Sequences:
         place, in_key = F.struct(*self.order), Window.partitionBy(*self.keys).orderBy(SLICE)
         carried = {f"_carried_{name}": scan.over_slices(name, in_key) for name, scan in scans.items()}
         # The filter depends on the keys alone, so it sinks below earlier windows and into the scan.
-        summaries = (
+        # Stored, the summaries are not computed again for those of a later scan.
+        summaries = materialize(
             self.sliced.where(self.is_cut)
             .groupBy(*group)
             .agg(*[scan.summary(place).alias(name) for name, scan in scans.items()])

@@ -1,15 +1,23 @@
 """Aggregation over stretches of event time: fixed windows, and the seconds before each reading."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from axlewise.functions.times import HOUR, MICROS, floor_time
+from axlewise.functions.numbers import floor_div
+from axlewise.functions.times import HOUR, MICROS, MINUTE, floor_time
 
 # How much of one vehicle's history a task looks at in one piece.
 STRETCH = 3 * HOUR
-_MAX_LISTED_HOURS = 1000
+_MAX_PERIODS = 10_000
+_MAX_RANGES = 32
+
+TimeRange = tuple[int, int]
 
 
 def sliding_window(readings: DataFrame, size: str, slide: str, measures: Sequence[Column]) -> DataFrame:
@@ -40,31 +48,73 @@ def in_own_stretch(instant: str) -> Column:
     return floor_time(instant, STRETCH) == F.col("stretch")
 
 
-def look_back(moments: DataFrame, seconds: int, measures: Mapping[str, Column]) -> DataFrame:
-    """Add ``measures``, aggregated over the vehicle's ``seconds`` before each row, its own instant excluded.
+def look_back(
+    moments: DataFrame, seconds: int, sums: Mapping[str, Column], maxima: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Add the ``sums`` and ``maxima`` of values over the vehicle's ``seconds`` before each row, or null without any.
+
+    ``moments`` has one row per vehicle and timestamp. A task gets one stretch of one vehicle, so the clock bounds its
+    size however often the vehicle reports.
 
-    ``moments`` has one row per vehicle and timestamp. A window partition is one stretch of one vehicle, so the
-    clock bounds its size however often the vehicle reports.
+    Spark would add up a sliding frame anew for every row. Here time is cut into periods of ``seconds``, so a frame is
+    the end of one period and the beginning of the next, and two running totals give it at constant cost. Nothing is
+    subtracted, so a huge value leaves no rounding error behind.
     """
-    before = (
-        Window.partitionBy("vehicle_id", "stretch")
-        .orderBy("_micros")
-        .rangeBetween(-seconds * MICROS, -1)
-    )
+    micros, width = F.unix_micros("timestamp"), seconds * MICROS
+    in_period = Window.partitionBy("vehicle_id", "stretch", "_period").rowsBetween(Window.unboundedPreceding, -1)
+    beginning = in_period.orderBy("_phase", "_is_echo")
+    end_of_last = in_period.orderBy(F.desc("_phase"), F.desc("_is_echo"))
+
+    def parts(aggregate: Callable[[Column], Column], value: Column) -> tuple[Column, Column]:
+        own, echoed = F.when(~F.col("_is_echo"), value), F.when(F.col("_is_echo"), value)
+        return aggregate(own).over(beginning), aggregate(echoed).over(end_of_last)
+
+    halves = {name: parts(F.sum, value) for name, value in sums.items()}
+    halves |= {name: parts(F.max, value) for name, value in (maxima or {}).items()}
+    columns = {f"_{name}_{side}": half for name, both in halves.items() for side, half in enumerate(both)}
+
+    def joined(name: str) -> Column:
+        one, other = F.col(f"_{name}_0"), F.col(f"_{name}_1")
+        return F.coalesce(one + other, one, other) if name in sums else F.greatest(one, other)
+
     return (
         with_stretches(moments, "timestamp", seconds)
-        .withColumn("_micros", F.unix_micros("timestamp"))
-        .withColumns({name: measure.over(before) for name, measure in measures.items()})
-        .where(in_own_stretch("timestamp"))
-        .drop("stretch", "_micros")
+        .repartition("vehicle_id", "stretch")
+        .withColumn("_is_echo", F.explode(F.lit([False, True])))
+        .withColumn("_period", floor_div(micros, width) + F.col("_is_echo").cast("int"))
+        .withColumn("_phase", F.pmod(micros, F.lit(width)))
+        .withColumns(columns)
+        .where(~F.col("_is_echo") & in_own_stretch("timestamp"))
+        .withColumns({name: joined(name) for name in halves})
+        .drop("stretch", "_is_echo", "_period", "_phase", *columns)
     )
 
 
-def during_hours_of(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """Narrow ``rows`` before matching them by time with ``others``; no row that could match is lost.
+def time_ranges(rows: DataFrame, margin_seconds: int = 0) -> list[TimeRange | None]:
+    """A few ranges of epoch seconds that hold every ``timestamp`` with a margin, and None if a timestamp is null.
 
-    The hours in which ``others`` has a row become a filter. If they are too many to list, all rows pass.
+    However scattered the times are, the ranges stay few enough for a filter: the narrowest gaps are bridged.
     """
-    hour = F.coalesce(F.unix_seconds(floor_time("timestamp", HOUR)), F.lit(-1))
-    hours = [row.hour for row in others.select(hour.alias("hour")).distinct().take(_MAX_LISTED_HOURS + 1)]
-    return rows if len(hours) > _MAX_LISTED_HOURS else rows.where(hour.isin(hours))
+    second, width = F.unix_seconds("timestamp"), HOUR
+    while True:
+        found = rows.groupBy(floor_div(second, width)).agg(F.min(second), F.max(second)).take(_MAX_PERIODS + 1)
+        if len(found) <= _MAX_PERIODS:
+            break
+        width *= _MAX_RANGES
+    spans = sorted((low - margin_seconds, high + margin_seconds + 1) for _, low, high in found if low is not None)
+    gaps = [(stop, start) for (_, stop), (start, _) in pairwise(spans) if start - stop > MINUTE]
+    widest = sorted(nlargest(_MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [spans[0][0], *chain(*widest), spans[-1][1]] if spans else []
+    return [*zip(edges[::2], edges[1::2]), *[None] * (len(found) - len(spans))]
+
+
+def is_within(ranges: Sequence[TimeRange | None], instant: str = "timestamp") -> Column:
+    """The instant lies in one of the `time_ranges`. These are plain comparisons, by which Parquet skips row groups."""
+
+    def holds(span: TimeRange | None) -> Column:
+        if span is None:
+            return F.col(instant).isNull()
+        start, stop = (F.timestamp_seconds(F.lit(edge)) for edge in span)
+        return (F.col(instant) >= start) & (F.col(instant) < stop)
+
+    return reduce(or_, map(holds, ranges), F.lit(False))

@@ -11,6 +11,7 @@ from axlewise.functions.times import MINUTE, floor_time
 from axlewise.operators.messages import carried_by_topic, decode_events
 from axlewise.operators.sequences import Sequences, previous, running_max
 from axlewise.operators.strict_json import decode_json
+from axlewise.operators.time_windows import is_within, time_ranges
 from axlewise.schemas import FULL_TOPIC, NARROW_TOPICS, READING, READING_FIELDS, TOPIC_FIELDS, struct_of
 from axlewise.sources.files import materialize
 
@@ -128,11 +129,12 @@ def stream_table_reconciliation(messages: DataFrame, readings: DataFrame, window
             F.count("*").alias(f"{side}_readings"), F.count_if(is_speeding()).alias(f"{side}_speeding")
         )
 
-    streamed = count_windows(decode_events(messages, ["speed", "fuel_level"]), "stream")
+    streamed = materialize(count_windows(decode_events(messages, ["speed", "fuel_level"]), "stream"))
+    compared = time_ranges(streamed.withColumnRenamed("window_start", "timestamp"), window_seconds)
     same_readings = F.col("stream_readings") == F.col("table_readings")
     same_speeding = F.col("stream_speeding") == F.col("table_speeding")
     return (
-        streamed.join(count_windows(readings, "table"), "window_start", "left")
+        streamed.join(count_windows(readings.where(is_within(compared)), "table"), "window_start", "left")
         .fillna(0, ["table_readings", "table_speeding"])
         .withColumn("agrees", same_readings & same_speeding)
     )

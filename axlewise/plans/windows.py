@@ -10,15 +10,9 @@ from axlewise.sources.files import work_folder
 from axlewise.sources.replay import Replay
 from axlewise.sources.sinks import Output, read_output
 from axlewise.sources.topics import recorded_topics
-from axlewise.streaming.consumers import (
-    CONSUMERS,
-    Consumer,
-    emit_windows,
-    reading_counts,
-    sliding_averages_table,
-    start_sliding_averages,
-)
+from axlewise.streaming.consumers import CONSUMERS, Consumer, emit_windows, reading_counts
 from axlewise.streaming.runs import StreamRun
+from axlewise.streaming.window_totals import SlidingAverages
 
 
 def stream_car_averages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -85,10 +79,10 @@ def event_watermark(spark: SparkSession, data_dir: str, deliveries: int = 6) ->
 def stream_sliding_averages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """One-minute engine and battery figures that slide every 10 seconds and are revised as messages arrive."""
     target = work_folder(spark, folder)
-    table = sliding_averages_table(target / "windows")
+    averages = SlidingAverages(target / "windows")
     messages = recorded_topics(spark, data_dir).subscribe("aggregation_engine")
-    start_sliding_averages(messages, table, StreamRun(target / "checkpoint")).awaitTermination()
-    return table.read()
+    averages.follow(messages, StreamRun(target / "checkpoint")).awaitTermination()
+    return averages.read()
 
 
 def _work_off(consumer: Consumer, spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -11,6 +12,7 @@ from axlewise.sources.tables import Table
 from axlewise.streaming.runs import StreamRun
 
 _SCHEMA = "_schema.json"
+_PART = "emitted_part"
 # These keep text intact in CSV, and null apart from empty text. Other formats ignore them.
 _TEXT_OPTIONS = {
     "header": True,
@@ -18,6 +20,8 @@ _TEXT_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Text that looks like the null marker, or like this escape of it, gets one more backslash in CSV.
+_ESCAPE, _UNESCAPE = (r"\A(?=\\+N\z)", r"\\"), (r"\A\\(?=\\+N\z)", "")
 
 
 @dataclass(frozen=True)
@@ -34,8 +38,18 @@ def emit(result: DataFrame, output: Output) -> None:
     if output.path is None:
         result.show(output.rows, truncate=False)
     else:
-        result.write.save(output.path, output.format, **_TEXT_OPTIONS)
-        _note_schema(result, output)
+        _in_csv_texts(result, output, *_ESCAPE).write.save(output.path, output.format, **_TEXT_OPTIONS)
+        declare_output(result, output)
+
+
+def emit_part(result: DataFrame, output: Output, name: str) -> None:
+    """Print ``result``, or add it to a declared folder in one step, unless a part of that name is already there."""
+    if output.path is None:
+        emit(result, output)
+    elif not (part := Location(result.sparkSession, output.path) / f"{_PART}={name}").exists():
+        staging = part.staging()
+        emit(result, Output(staging.path, output.format))
+        staging.publish_as(part)
 
 
 def emit_stream(result: DataFrame, output: Output, run: StreamRun, mode: str = "append") -> StreamingQuery:
@@ -47,8 +61,9 @@ def emit_stream(result: DataFrame, output: Output, run: StreamRun, mode: str = "
     if output.path is None:
         return run.start(result.writeStream.format("console").options(numRows=output.rows, truncate=False), mode)
     if mode != "complete":
-        _note_schema(result, output)
-        return run.start(result.writeStream.format(output.format).options(path=output.path, **_TEXT_OPTIONS), mode)
+        declare_output(result, output)
+        writer = _in_csv_texts(result, output, *_ESCAPE).writeStream.format(output.format)
+        return run.start(writer.options(path=output.path, **_TEXT_OPTIONS), mode)
     if output.format != "parquet":
         raise ValueError("A complete result can only be stored as Parquet.")
     table = Table(Location(result.sparkSession, output.path))
@@ -62,7 +77,8 @@ def read_output(spark: SparkSession, output: Output) -> DataFrame:
     if not (folder / _SCHEMA).exists():
         return Table(folder).read()
     schema = StructType.fromJson((folder / _SCHEMA).read_json())
-    return spark.read.load(output.path, output.format, schema, multiLine=output.format == "csv", **_TEXT_OPTIONS)
+    rows = spark.read.load(output.path, output.format, schema, multiLine=output.format == "csv", **_TEXT_OPTIONS)
+    return _in_csv_texts(rows.drop(_PART), output, *_UNESCAPE)
 
 
 def store(result: DataFrame, folder: Location, file_format: str = "parquet") -> DataFrame:
@@ -72,8 +88,12 @@ def store(result: DataFrame, folder: Location, file_format: str = "parquet") ->
     return read_output(result.sparkSession, output)
 
 
-def _note_schema(result: DataFrame, output: Output) -> None:
-    """Text formats have no types, and a stream may not have written a file yet."""
-    note = Location(result.sparkSession, output.path) / _SCHEMA
-    if not note.exists():
+def declare_output(result: DataFrame, output: Output) -> None:
+    """Note the columns of a folder. Text formats have no types, and a stream may not have written a file yet."""
+    if output.path is not None and not (note := Location(result.sparkSession, output.path) / _SCHEMA).exists():
         note.write_json(result.schema.jsonValue())
+
+
+def _in_csv_texts(rows: DataFrame, output: Output, pattern: str, replacement: str) -> DataFrame:
+    texts = [name for name, kind in rows.dtypes if kind == "string" and output.format == "csv"]
+    return rows.withColumns({name: F.regexp_replace(f"`{name}`", pattern, replacement) for name in texts})

@@ -6,31 +6,25 @@ consumer keeps advance that clock.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from axlewise.functions.measures import (
-    DEFAULT_THRESHOLDS,
-    ENGINE_SENSORS,
-    FAULT_SENSORS,
-    Thresholds,
-    averaged_values,
-    averages,
-    is_speeding,
-)
+from axlewise.functions.measures import DEFAULT_THRESHOLDS, ENGINE_SENSORS, FAULT_SENSORS, Thresholds, averages
+from axlewise.functions.times import DAY, MICROS, duration_micros, plus_micros
 from axlewise.operators.filters import filter_engine_fault, filter_speeding
 from axlewise.operators.messages import decode_events
-from axlewise.operators.time_windows import sliding_window, tumbling_window
-from axlewise.schemas import NARROW_TOPICS, TIRES, TOPIC_FIELDS
+from axlewise.operators.time_windows import tumbling_window
+from axlewise.schemas import NARROW_TOPICS, TIRES
 from axlewise.session import shuffle_partitions
-from axlewise.sources.files import Location
 from axlewise.sources.sinks import Output, emit_stream
-from axlewise.sources.tables import KeyedTable
 from axlewise.sources.topics import Start, Topics
 from axlewise.streaming.runs import StreamRun
+from axlewise.streaming.window_totals import dashboard_events, dashboard_rows, dashboard_totals, start_dashboard
+
+# Spark's watermark starts in 1970 and turns away what is older. This much later, even the year 1 lies after it.
+HEAD_START_MICROS = 720_000 * DAY * MICROS
 
 
 @dataclass(frozen=True)
@@ -42,17 +36,21 @@ class Windows:
 
     def aggregate(self, events: DataFrame, measures: Sequence[Column]) -> DataFrame:
         """One row of ``measures`` per window."""
-        return tumbling_window(event_watermark(events, self.delay), self.size, measures)
+        whole_windows = HEAD_START_MICROS + F.pmod(F.lit(-HEAD_START_MICROS), duration_micros(self.size))
+        windows = tumbling_window(event_watermark(events, self.delay, whole_windows), self.size, measures)
+        return windows.withColumns({edge: plus_micros(edge, -whole_windows) for edge in ("window_start", "window_end")})
 
 
 SHORT_WINDOWS = Windows()
 LONG_WINDOWS = Windows("10 minutes", "11 minutes")
-SLIDING_WINDOWS = Windows("60 seconds", "11 minutes")
 
 
-def event_watermark(events: DataFrame, delay: str) -> DataFrame:
-    """Let Spark close windows, and forget state, that lie ``delay`` behind the greatest event time."""
-    return events.withWatermark("timestamp", delay)
+def event_watermark(events: DataFrame, delay: str, head_start: Column | int = HEAD_START_MICROS) -> DataFrame:
+    """Let Spark close windows, and forget state, that lie ``delay`` behind the greatest event time.
+
+    ``timestamp`` is moved forward by ``head_start`` microseconds, which have to be taken off the times in the result.
+    """
+    return events.withColumn("timestamp", plus_micros("timestamp", head_start)).withWatermark("timestamp", delay)
 
 
 def car_averages(messages: DataFrame, windows: Windows = SHORT_WINDOWS) -> DataFrame:
@@ -90,23 +88,8 @@ def reading_counts(messages: DataFrame, windows: Windows = SHORT_WINDOWS) -> Dat
 def fleet_dashboard(
     car: DataFrame, general: DataFrame, diagnostics: DataFrame, windows: Windows = SHORT_WINDOWS
 ) -> DataFrame:
-    """All four statistics in one row per window, each taken from the topic that is meant for it.
-
-    The topics are stacked and aggregated once, so no join state is needed. Each keeps its own watermark, and
-    Spark follows the slowest. It saves only that common watermark, so after a restart windows go on closing
-    once every topic has been heard from again.
-    """
-    streams = [
-        event_watermark(decode_events(messages, TOPIC_FIELDS[topic]), windows.delay)
-        for topic, messages in zip(NARROW_TOPICS, (car, general, diagnostics))
-    ]
-    events = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
-    of_faults = {f"avg_{sensor}" for sensor in FAULT_SENSORS}
-    measures = [F.count_if((F.col("topic") == "aggregation_general") & is_speeding()).alias("speed_fuel_count")]
-    for name, value in averaged_values().items():
-        topic = "diagnostics" if name in of_faults else "aggregation_car"
-        measures.append(F.avg(F.when(F.col("topic") == topic, value)).alias(name))
-    return tumbling_window(events, windows.size, measures)
+    """All four statistics in one row per window, open ones included, each from the topic that is meant for it."""
+    return dashboard_rows(dashboard_totals(dashboard_events(car, general, diagnostics), windows.size))
 
 
 @dataclass(frozen=True)
@@ -124,16 +107,28 @@ class Consumer:
     def start(self, source: Topics, output: Output, run: StreamRun, start: Start = "earliest") -> StreamingQuery:
         """Subscribe, and start emitting to ``output``."""
         streams = [source.subscribe(topic, start, run.checkpoint) for topic in self.topics]
+        return self._emit(streams, output, run)
+
+    def _emit(self, streams: Sequence[DataFrame], output: Output, run: StreamRun) -> StreamingQuery:
         return emit_windows(self.statistic(*streams, self.windows), output, run, self.mode)
 
 
+class Dashboard(Consumer):
+    """A consumer of the three narrow topics, in which a window closes once the slowest of them has passed it."""
+
+    def _emit(self, streams: Sequence[DataFrame], output: Output, run: StreamRun) -> StreamingQuery:
+        if self.mode == "complete":
+            return super()._emit(streams, output, run)
+        return start_dashboard(dashboard_events(*streams), self.windows.size, self.windows.delay, output, run)
+
+
 CONSUMERS: Mapping[str, Consumer] = {
     "car": Consumer(car_averages, ("aggregation_car",)),
     "engine": Consumer(engine_averages, ("aggregation_engine",)),
     "general": Consumer(speeding_count, ("aggregation_general",), mode="complete"),
     "diagnostics": Consumer(fault_averages, ("diagnostics",)),
     "long": Consumer(car_averages, ("database",), LONG_WINDOWS),
-    "dashboard": Consumer(fleet_dashboard, NARROW_TOPICS),
+    "dashboard": Dashboard(fleet_dashboard, NARROW_TOPICS),
 }
 
 
@@ -142,32 +137,6 @@ def emit_windows(result: DataFrame, output: Output, run: StreamRun, mode: str =
     return emit_stream(result, output, _for_window_state(run), mode)
 
 
-def sliding_averages_table(location: Location) -> KeyedTable:
-    """The latest revision of each window, which is the one with the most readings."""
-    return KeyedTable(location, ["window_start"], ["readings"])
-
-
-def start_sliding_averages(
-    messages: DataFrame,
-    table: KeyedTable,
-    run: StreamRun,
-    windows: Windows = SLIDING_WINDOWS,
-    slide: str = "10 seconds",
-) -> StreamingQuery:
-    """Keep overlapping windows of engine figures current, upserting only those that a delivery changes."""
-    measures = [
-        F.count("*").alias("readings"),
-        F.avg("engine_temperature").alias("avg_engine_temperature"),
-        F.max("engine_temperature").alias("max_engine_temperature"),
-        F.avg("battery_voltage").alias("avg_battery_voltage"),
-        F.min("battery_voltage").alias("min_battery_voltage"),
-    ]
-    events = event_watermark(decode_events(messages, ENGINE_SENSORS), windows.delay)
-    revisions = sliding_window(events, windows.size, slide, measures)
-    table.declare(revisions.schema)
-    return _for_window_state(run).commit_each(revisions, table, table.upsert, mode="update")
-
-
 def _for_window_state(run: StreamRun) -> StreamRun:
     """Use few state partitions. Tasks hand over only a row per window, and each partition costs file writes."""
     spark = run.checkpoint.spark

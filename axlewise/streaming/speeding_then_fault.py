@@ -1,14 +1,18 @@
 """Engine faults that follow closely on speeding, whichever of the two messages arrives first."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from axlewise.functions.measures import is_attributed, is_fault, is_speeding
-from axlewise.functions.times import HOUR
+from axlewise.functions.numbers import floor_div
+from axlewise.functions.times import DAY
 from axlewise.operators.keyed import look_up
 from axlewise.operators.messages import decode_events
-from axlewise.operators.time_windows import look_back
+from axlewise.operators.time_windows import is_within, look_back, time_ranges
 from axlewise.schemas import MESSAGE_KEY
 from axlewise.sources.files import Location, cached
 from axlewise.sources.tables import KeyedTable, Table
@@ -21,15 +25,15 @@ class SpeedingThenFault:
     """One row per fault whose vehicle was speeding in the ``within_seconds`` before it.
 
     A stream-stream join would list every pair of fault and speeding reading, and withhold the newest faults.
-    Here recent events wait in a table, and each delivery revises the faults that it can affect. Events more
-    than ``lateness_seconds`` behind the newest of earlier deliveries are ignored, and in time forgotten.
+    Here all events wait in a table that is partitioned by day. Each delivery reads only the times around its own
+    events, however late or early they are, and revises the faults that it can affect.
     """
 
-    def __init__(self, location: Location, within_seconds: int = 60, lateness_seconds: int = 6 * HOUR):
-        self._recent = Table(location / "recent")
+    def __init__(self, location: Location, within_seconds: int = 60):
+        self._events = Table(location / "events", partition_by=["day"])
         # A revision can only add forerunners.
         self._matches = KeyedTable(location / "matches", MESSAGE_KEY, ["speeding_readings"])
-        self._within, self._lateness = within_seconds, lateness_seconds
+        self._within = within_seconds
 
     def follow(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start watching the messages of the full topic."""
@@ -49,37 +53,23 @@ class SpeedingThenFault:
     def _take(self, batch: DataFrame, delivery: str) -> None:
         if has_taken(self._matches, delivery):
             return
-        newest = self._matches.progress().get("newest")
-        if newest is not None:
-            batch = batch.where(_since(newest - self._lateness))
         with cached(batch):
-            first, last = batch.agg(F.min(F.unix_seconds("timestamp")), F.max(F.unix_seconds("timestamp"))).first()
-            if first is None:
-                return
-            if not has_taken(self._recent, delivery):
-                self._remember(batch, newest, delivery)
-            context = batch if newest is None else self._recent_around(batch, first)
-            matches = faults_after_speeding(context, self._within)
-            self._matches.upsert(matches, delivery=delivery, newest=last if newest is None else max(last, newest))
-
-    def _remember(self, batch: DataFrame, newest: int | None, delivery: str) -> None:
-        """Add ``batch`` to the recent events, and sweep out the old ones once per lateness period."""
-        swept = self._recent.progress().get("swept")
-        if newest is None or (swept is not None and newest - swept < self._lateness):
-            self._recent.append(batch, delivery=delivery)
-        else:
-            needed = self._recent.read().where(_since(newest - self._lateness - self._within))
-            self._recent.replace(needed.unionByName(batch), delivery=delivery, swept=newest)
+            if not has_taken(self._events, delivery):
+                dated = batch.withColumn("day", floor_div(F.unix_seconds("timestamp"), DAY))
+                self._events.append(dated, delivery=delivery)
+            matches = faults_after_speeding(self._events_around(batch), self._within)
+            self._matches.upsert(matches, delivery=delivery)
 
-    def _recent_around(self, batch: DataFrame, first: int) -> DataFrame:
+    def _events_around(self, batch: DataFrame) -> DataFrame:
         """The faults that ``batch`` can affect, with all their forerunners.
 
         Earlier faults come along without some of theirs, and so never outrank their stored revision.
         """
-        second = F.unix_seconds("timestamp")
+        second, times = F.unix_seconds("timestamp"), time_ranges(batch, self._within)
+        days = reduce(or_, [F.col("day").between(start // DAY, stop // DAY) for start, stop in times], F.lit(False))
         spans = batch.groupBy("vehicle_id").agg(F.min(second).alias("first"), F.max(second).alias("last"))
         return (
-            look_up(self._recent.read().where(_since(first - self._within)), spans, ["vehicle_id"])
+            look_up(self._events.read().where(days & is_within(times)), spans, ["vehicle_id"])
             .where(second.between(F.col("first") - self._within, F.col("last") + self._within))
             .select(*batch.columns)
             .distinct()
@@ -93,15 +83,8 @@ def faults_after_speeding(events: DataFrame, within_seconds: int) -> DataFrame:
         F.max("excess_speed").alias("top_speed"),
         F.bool_or("is_fault").alias("has_fault"),
     )
-    forerunners = {
-        "speeding_readings": F.sum("speeding"),
-        "max_speed": F.max("top_speed"),
-        "last_speeding_at": F.max(F.when(F.col("speeding") > 0, F.col("timestamp"))),
-    }
+    sums = {"speeding_readings": F.col("speeding")}
+    maxima = {"max_speed": F.col("top_speed"), "last_speeding_at": F.when(F.col("speeding") > 0, F.col("timestamp"))}
     is_match = F.col("has_fault") & (F.col("speeding_readings") > 0)
-    preceded = look_back(moments, within_seconds, forerunners).where(is_match)
-    return look_up(events.where("is_fault"), preceded, _MOMENT).select(*MESSAGE_KEY, *_MOMENT, *forerunners)
-
-
-def _since(second: int) -> Column:
-    return F.col("timestamp") >= F.timestamp_seconds(F.lit(second))
+    preceded = look_back(moments, within_seconds, sums, maxima).where(is_match)
+    return look_up(events.where("is_fault"), preceded, _MOMENT).select(*MESSAGE_KEY, *_MOMENT, *sums, *maxima)

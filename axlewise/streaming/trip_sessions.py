@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from axlewise.functions.measures import activity_counts, is_attributed
+from axlewise.functions.times import plus_micros
 from axlewise.operators.messages import decode_events
 from axlewise.operators.trips import TRIP_GAP_SECONDS
 from axlewise.sources.sinks import Output, emit_stream
-from axlewise.streaming.consumers import event_watermark
+from axlewise.streaming.consumers import HEAD_START_MICROS, event_watermark
 from axlewise.streaming.runs import StreamRun
 
 # Each task merges its own readings into partial trips, so a busy vehicle is shuffled as a few rows.
@@ -24,8 +25,8 @@ def start_trip_sessions(
         event_watermark(events, delay)
         .groupBy("vehicle_id", F.session_window("timestamp", f"{gap_seconds} seconds"))
         .agg(
-            F.min("timestamp").alias("started_at"),
-            F.max("timestamp").alias("ended_at"),
+            plus_micros(F.min("timestamp"), -HEAD_START_MICROS).alias("started_at"),
+            plus_micros(F.max("timestamp"), -HEAD_START_MICROS).alias("ended_at"),
             *activity_counts(),
             F.max("speed").alias("max_speed"),
         )

@@ -11,6 +11,7 @@ from axlewise.operators.numbering import sort_and_number
 from axlewise.operators.quantiles import whole_number_quantile
 from axlewise.operators.sequences import Sequences, following, latest, previous, running_max, running_sum
 from axlewise.operators.slices import SLICE, cut_into_slices
+from axlewise.operators.time_windows import look_back
 from tests.helpers import tuples
 
 
@@ -38,6 +39,16 @@ def test_every_scan_equals_the_plain_window(spark, tiny_slices):
     assert tuples(scanned.rows) == tuples(rows.withColumns({name: plain for name, (_, plain) in pairs.items()}))
 
 
+@pytest.mark.parametrize("seconds", [7, 20_000])
+def test_looking_back_equals_a_sliding_frame(spark, seconds):
+    millis = F.col("id") * F.col("id") * 500 - 11_000_000
+    value = F.when(F.col("id") % 5 > 0, F.xxhash64("id") % 100)
+    moments = spark.range(400).select(F.col("id") % 2, F.timestamp_millis(millis), value).toDF("vehicle_id", "timestamp", "v")
+    frame = Window.partitionBy("vehicle_id").orderBy(F.unix_millis("timestamp")).rangeBetween(-seconds * 1000, -1)
+    plain = moments.withColumns({"sum": F.sum("v").over(frame), "max": F.max("v").over(frame)})
+    assert tuples(look_back(moments, seconds, {"sum": F.col("v")}, {"max": F.col("v")})) == tuples(plain)
+
+
 def test_a_key_with_a_third_of_the_rows_is_split_even_within_one_instant(spark):
     rows = spark.range(300_000).select(
         "id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000).alias("key"), F.lit(0).alias("instant")

@@ -1,16 +1,18 @@
 """The window consumers across deliveries and restarts."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
-from axlewise.plans import sql, windows
+from axlewise.plans import live, sql, windows
 from axlewise.sources.sinks import Output, read_output
 from axlewise.sources.tables import Table
 from axlewise.sources.topics import RecordedTopics
-from axlewise.streaming.consumers import CONSUMERS, sliding_averages_table, start_sliding_averages
+from axlewise.streaming.consumers import CONSUMERS, Consumer, Windows, reading_counts
 from axlewise.streaming.runs import StreamRun
+from axlewise.streaming.window_totals import SlidingAverages
 from tests.helpers import Inbox, ask_duck, at, forget_last_commit, payload, tuples
 
 
@@ -60,22 +62,67 @@ def test_the_dashboard_waits_for_its_slowest_topic(folder):
     rig.inbox.deliver(payload(1, speed=120), payload(99), topic="aggregation_general")
     rig.inbox.deliver(payload(2, speed=130, engine_status="NOT OK"), topic="diagnostics")
     assert rig.emitted_after(payload(3), payload(99), topic="aggregation_car").count() == 0
-    # A restarted query learns anew how far each topic has got.
-    for topic in ("aggregation_general", "aggregation_car"):
-        rig.inbox.deliver(payload(100), topic=topic)
     rows = rig.emitted_after(payload(15), topic="diagnostics")
     columns = "window_start", "speed_fuel_count", "avg_speed", "avg_engine_temperature"
     assert tuples(rows, *columns) == [(at(0), 1, 130.0, 80.0)]
+    forget_last_commit(rig.run)
+    rows = rig.emitted_after(payload(4, engine_status="NOT OK"), payload(25), topic="diagnostics")
+    assert tuples(rows, *columns) == [(at(0), 1, 130.0, 80.0), (at(10), 0, None, None)]
 
 
 def test_sliding_windows_are_rewritten_only_where_a_delivery_changes_them(spark, folder):
-    inbox, table = Inbox(spark, (folder / "inbox").path), sliding_averages_table(folder / "windows")
+    inbox, averages = Inbox(spark, (folder / "inbox").path), SlidingAverages(folder / "windows")
     for second, temperature in [(0, 10), (50, 30)]:
         inbox.deliver(payload(second, engine_temperature=temperature))
-        start_sliding_averages(inbox.stream(), table, StreamRun(folder / "checkpoint")).awaitTermination()
-    revised = table.read().where(F.col("readings") > 1)
+        averages.follow(inbox.stream(), StreamRun(folder / "checkpoint")).awaitTermination()
+    revised = averages.read().where(F.col("readings") > 1)
     assert tuples(revised, "window_start", "avg_engine_temperature") == [(at(0), 20.0)]
-    assert (table.read().count(), Table(table.location).read().count()) == (11, 12)
+    assert (averages.read().count(), Table(folder / "windows").read().count()) == (11, 12)
+
+
+def test_sliding_windows_do_not_depend_on_how_messages_are_delivered(spark, folder):
+    batches = [
+        [payload(0, battery_voltage=None), payload(timestamp="2099-01-01 00:00:00")],
+        [payload(7 * 3600 + 5), payload(timestamp="1969-12-31 19:00:00")],
+        [payload(5, engine_temperature=100, battery_voltage=9)],
+    ]
+    results = []
+    for name, deliveries in (("apart", batches), ("together", [sum(batches, [])])):
+        inbox, run = Inbox(spark, (folder / name / "inbox").path), StreamRun(folder / name / "checkpoint")
+        for bodies in deliveries:
+            inbox.deliver(*bodies)
+            SlidingAverages(folder / name).follow(inbox.stream(), run).awaitTermination()
+            forget_last_commit(run)
+        results.append(tuples(SlidingAverages(folder / name).read()))
+    assert results[0] == results[1] and sum(row[2] for row in results[0]) == 6 * 5
+    assert (at(0), at(60), 2, 90.0, 100.0, 9.0, 9.0) in results[0]
+
+
+@pytest.mark.parametrize(
+    ("job", "topic", "column"),
+    [
+        (windows.stream_car_averages, "aggregation_car", "window_start"),
+        (windows.stream_engine_averages, "aggregation_engine", "window_start"),
+        (windows.stream_fault_averages, "diagnostics", "window_start"),
+        (windows.stream_long_averages, "database", "window_start"),
+        (windows.tumbling_window, "database", "window_start"),
+        (windows.event_watermark, "aggregation_car", "window_start"),
+        (live.stream_trip_sessions, "database", "started_at"),
+    ],
+)
+def test_readings_from_before_1970_are_kept(spark, tmp_path, job, topic, column):
+    times = ["0001-01-01 00:00:00", "1969-12-31 19:00:00", "9999-12-31 23:59:59"]
+    inbox = Inbox(spark, tmp_path / "topic_messages.parquet")
+    inbox.deliver(*(payload(timestamp=time, engine_status="NOT OK") for time in times), topic=topic)
+    expected = [(datetime.fromisoformat(time).replace(tzinfo=UTC),) for time in times[:2]]
+    assert tuples(job(spark, str(tmp_path)), column) == expected
+
+
+def test_windows_of_any_length_start_from_the_epoch(folder):
+    rig = Rig(folder, "long")
+    rig.consumer = Consumer(reading_counts, ("database",), Windows("7 minutes", "0 seconds"))
+    counts = rig.emitted_after(payload(timestamp="1969-12-31 23:59:59"), payload(0))
+    assert tuples(counts) == [(datetime(1969, 12, 31, 23, 53, tzinfo=UTC), datetime(1970, 1, 1, tzinfo=UTC), 1)]
 
 
 def test_a_replay_drops_exactly_what_arrives_after_its_window_has_closed(spark, data_dir):
