@@ -17,7 +17,7 @@ from axlewise.schemas import DEFAULT_ROUTES, FULL_TOPIC, TOPIC_FIELDS
 from axlewise.session import build_session
 from axlewise.sources.datasets import stream_parquet
 from axlewise.sources.files import Location, work_folder
-from axlewise.sources.jdbc import Database, SqlTable
+from axlewise.sources.jdbc import Database, SqlFeed, SqlTable
 from axlewise.sources.sinks import Output, emit
 from axlewise.sources.synthetic import synth_telemetry
 from axlewise.sources.tables import Table
@@ -25,6 +25,7 @@ from axlewise.sources.topics import Start, open_broker, open_topics
 from axlewise.streaming.consumers import CONSUMERS, Windows
 from axlewise.streaming.ingest import start_ingest
 from axlewise.streaming.publisher import start_publisher
+from axlewise.streaming.repeats import REPEAT_MEMORY, start_drop_repeats
 from axlewise.streaming.runs import StreamRun
 from axlewise.streaming.system import TelemetrySystem
 
@@ -48,7 +49,14 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the full topic in a Parquet or SQL table."""
     messages = open_topics(spark, args.topics, **dict(args.option)).subscribe(FULL_TOPIC)
     quarantine = Table(Location(spark, args.quarantine))
-    start_ingest(messages, _table(spark, args), quarantine, _run(spark, args)).awaitTermination()
+    table = SqlFeed(_table(spark, args)) if args.database_ids else _table(spark, args)
+    start_ingest(messages, table, quarantine, _run(spark, args)).awaitTermination()
+
+
+def distinct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store each reading of the full topic once, although senders retry."""
+    messages = open_topics(spark, args.topics, **dict(args.option)).subscribe(FULL_TOPIC)
+    start_drop_repeats(messages, Table(Location(spark, args.table)), _run(spark, args), args.memory).awaitTermination()
 
 
 def consume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,6 +119,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(ingest, _stream_options, _table_options)
     options.add_argument("--quarantine", required=True, help="folder for malformed payloads")
+    options.add_argument("--database-ids", action="store_true", help="feed an existing SQL table that numbers its rows")
+    options.add_argument("--checkpoint", required=True)
+
+    options = command(distinct, _stream_options)
+    options.add_argument("--table", required=True, help="folder of the Parquet table")
+    options.add_argument("--memory", default=REPEAT_MEMORY, help="how far behind the newest a reading is accepted")
     options.add_argument("--checkpoint", required=True)
 
     options = command(consume, _stream_options, _output_options)
@@ -150,6 +164,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command is consume and args.output and not args.checkpoint:
         parser.error("consume needs --checkpoint to write each window to --output exactly once")
+    if args.command is ingest and args.database_ids and not args.jdbc_url:
+        parser.error("--database-ids needs --jdbc-url")
     if args.command is job and args.folder and "folder" not in inspect.signature(jobs()[args.name]).parameters:
         parser.error(f"{args.name} keeps no tables, so it takes no --folder")
     args.command(build_session(f"axlewise-{args.command.__name__}"), args)

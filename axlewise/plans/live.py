@@ -6,14 +6,13 @@ from axlewise.operators.batteries import battery_limits, low_voltages
 from axlewise.schemas import FULL_TOPIC
 from axlewise.sources.datasets import stored_readings, stream_parquet, table_path
 from axlewise.sources.files import work_folder
-from axlewise.sources.replay import Replay
 from axlewise.sources.sinks import Output, emit_stream, read_output
 from axlewise.sources.tables import Table
 from axlewise.sources.topics import FolderTopics, recorded_topics
 from axlewise.streaming.chatty_vehicles import ChattyVehicles
 from axlewise.streaming.fault_alerts import FaultAlerts
-from axlewise.streaming.ingest import start_ingest
-from axlewise.streaming.repeats import start_drop_repeats
+from axlewise.streaming.ingest import ingest_in_runs
+from axlewise.streaming.repeats import REPEAT_MEMORY, start_drop_repeats
 from axlewise.streaming.runs import StreamRun
 from axlewise.streaming.speeding_then_fault import SpeedingThenFault
 from axlewise.streaming.system import TelemetrySystem
@@ -31,20 +30,22 @@ def telemetry_end_to_end(spark: SparkSession, data_dir: str, folder: str | None
 
 def stream_ingest(spark: SparkSession, data_dir: str, folder: str | None = None, runs: int = 2) -> DataFrame:
     """Store every well-formed message as a numbered row, stopping and restarting on the way."""
-    target, run = work_folder(spark, folder), StreamRun(work_folder(spark))
-    table, quarantine = Table(target / "car_telemetry"), Table(target / "quarantine")
-    replay = Replay(recorded_topics(spark, data_dir).read(FULL_TOPIC), runs)
-    for _ in range(runs):
-        replay.deliver_next()
-        start_ingest(replay.stream(), table, quarantine, run).awaitTermination()
+    target = work_folder(spark, folder)
+    table = Table(target / "car_telemetry")
+    ingest_in_runs(recorded_topics(spark, data_dir), table, Table(target / "quarantine"), runs)
     return table.read()
 
 
-def stream_drop_repeats(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Pass each distinct reading on once, although senders retry."""
+def stream_drop_repeats(
+    spark: SparkSession, data_dir: str, folder: str | None = None, memory: str = REPEAT_MEMORY
+) -> DataFrame:
+    """Pass each distinct reading on once, although senders retry.
+
+    Readings more than ``memory`` behind the newest of an earlier delivery are refused.
+    """
     target = work_folder(spark, folder)
-    table = Table(target / "readings")
-    start_drop_repeats(_full_topic(spark, data_dir), table, StreamRun(target / "checkpoint")).awaitTermination()
+    table, run = Table(target / "readings"), StreamRun(target / "checkpoint")
+    start_drop_repeats(_full_topic(spark, data_dir), table, run, memory).awaitTermination()
     return table.read()
 
 

@@ -2,13 +2,14 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from axlewise.schemas import MESSAGE_KEY
 from axlewise.session import is_single_machine
 from axlewise.sources.datasets import no_rows
 
@@ -51,33 +52,50 @@ class SqlTable:
         self.spark, self.database, self.name, self.key = spark, database, name, key
         self._notes = f"{name}_progress"
         self._options = _TRANSFER_OPTIONS | database.properties
+        self._jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
 
+    def exists(self) -> bool:
+        """Whether the database has a table of this name."""
+        with self._transaction() as connection:
+            return self._jdbc.JdbcUtils.tableExists(connection, self._settings())
+
+    def columns(self) -> list[str]:
+        """The names of the columns, as the database spells them."""
+        return self.spark.read.jdbc(self.database.url, self.name, properties=self._options).columns
+
+    def key_range(self) -> tuple[int | None, int | None]:
+        """The lowest and the highest key, which an empty table lacks."""
+        key = self._listed([self.key])
+        # Asked for one at a time, each is a single step into the index.
+        low, high = (self._first_row(f"SELECT {end}({key}) FROM {self.name}")[0] for end in ("MIN", "MAX"))
+        return (None, None) if low is None else (int(low), int(high))
+
     def read(self) -> DataFrame:
         """All rows, typed as the database declares them, fetched as one range of keys per connection."""
-        key = self._quoted(self.key)
-        low, high = self._first_row(f"SELECT MIN({key}), MAX({key}) FROM {self.name}")
         # The outermost ranges are open-ended, so the bounds only balance the work and exclude nothing.
-        bounds = int(low or 0), int(high or 0)
+        bounds = [bound or 0 for bound in self.key_range()]
         return self.spark.read.jdbc(
             self.database.url, self.name, self.key, *bounds, self.database.connections, properties=self._options
         )
 
     def create(self, rows: DataFrame) -> None:
-        """Create the table with ``rows`` in it. It appears whole or not at all, and must not exist yet."""
+        """Create the table with ``rows`` and an index on its key. It must be new, and appears whole or not at all."""
         staging = self._stage(rows)
         rename = self._dialect.renameTable(staging, self.name)
         if self.database.url.startswith("jdbc:derby:"):
             rename = f"RENAME TABLE {staging} TO {self.name}"
         try:
-            self._execute(rename)
+            self._index(staging)
+            self.execute(rename)
         except Exception:
-            self._execute(f"DROP TABLE {staging}")
+            self.execute(f"DROP TABLE {staging}")
             raise
 
     def declare(self, schema: StructType) -> None:
         """Create the table, and the one for its progress notes, unless they exist."""
-        self._write(no_rows(self.spark, schema), self.name, "ignore")
+        if not self.exists():
+            self.create(no_rows(self.spark, schema))
         self._write(no_rows(self.spark, StructType().add("note", "string")), self._notes, "ignore")
 
     def progress(self) -> dict:
@@ -87,21 +105,40 @@ class SqlTable:
 
     def append(self, rows: DataFrame, **progress: object) -> None:
         """Add ``rows`` to the declared table and note ``progress``, in one transaction."""
-        columns, noted = ", ".join(map(self._quoted, rows.columns)), self.progress()
+        noted = self.progress()
         set_note = f"UPDATE {self._notes} SET {self._quoted('note')} = ?"
         if not noted:
             set_note = f"INSERT INTO {self._notes} VALUES (?)"
         staging = self._stage(rows)
-        copy_rows = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
         try:
+            inserts = self._inserts(staging, rows.columns)
             with self._transaction() as connection:
-                connection.createStatement().execute(copy_rows)
+                for insert in inserts:
+                    connection.createStatement().execute(insert)
                 if progress:
                     note = connection.prepareStatement(set_note)
                     note.setString(1, json.dumps(noted | progress))
                     note.execute()
         finally:
-            self._execute(f"DROP TABLE {staging}")
+            self.execute(f"DROP TABLE {staging}")
+
+    def execute(self, statement: str) -> None:
+        """Run one SQL statement in the table's database."""
+        with self._transaction() as connection:
+            connection.createStatement().execute(statement)
+
+    def _inserts(self, staging: str, columns: Sequence[str]) -> list[str]:
+        staged = ", ".join(map(self._quoted, columns))
+        return [f"INSERT INTO {self.name} ({self._listed(columns)}) SELECT {staged} FROM {staging}"]
+
+    def _index(self, table: str) -> None:
+        """Without an index, every range of a parallel read would scan the whole table."""
+        self.execute(f"CREATE INDEX key_{uuid.uuid4().hex[:12]} ON {table} ({self._quoted(self.key)})")
+
+    def _listed(self, columns: Sequence[str]) -> str:
+        """``columns`` of this table for a statement, in whichever case the database has them."""
+        spelling = {name.lower(): name for name in self.columns()}
+        return ", ".join(self._quoted(spelling.get(name.lower(), name)) for name in columns)
 
     def _stage(self, rows: DataFrame) -> str:
         """Write ``rows`` to a new table, and start over if a retried task has stored its rows twice."""
@@ -112,7 +149,7 @@ class SqlTable:
             (written,) = self._first_row(f"SELECT COUNT(*) FROM {staging}")
             if int(written) == expected:
                 return staging
-            self._execute(f"DROP TABLE {staging}")
+            self.execute(f"DROP TABLE {staging}")
         raise RuntimeError(f"Retried tasks repeated rows in all {_STAGING_ATTEMPTS} attempts to write {self.name}.")
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
@@ -122,23 +159,20 @@ class SqlTable:
     def _quoted(self, column: str) -> str:
         return self._dialect.quoteIdentifier(column)
 
-    def _execute(self, statement: str) -> None:
-        with self._transaction() as connection:
-            connection.createStatement().execute(statement)
-
     def _first_row(self, query: str) -> list[str | None] | None:
         with self._transaction() as connection:
             result = connection.createStatement().executeQuery(query)
             columns = range(1, result.getMetaData().getColumnCount() + 1)
             return [result.getString(column) for column in columns] if result.next() else None
 
+    def _settings(self):
+        options = self._options | {"url": self.database.url, "dbtable": self.name}
+        return self._jdbc.JdbcOptionsInWrite(self.spark._jvm.PythonUtils.toScalaMap(options))
+
     @contextmanager
     def _transaction(self) -> Iterator:
         """A connection opened the way Spark opens its own, so that it finds the same JDBC jars."""
-        jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap(self._options | {"url": self.database.url, "dbtable": self.name})
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        connection = self._dialect.createConnectionFactory(options).apply(-1)
+        connection = self._dialect.createConnectionFactory(self._settings()).apply(-1)
         try:
             connection.setAutoCommit(False)
             yield connection
@@ -148,3 +182,24 @@ class SqlTable:
             raise
         finally:
             connection.close()
+
+
+class SqlFeed(SqlTable):
+    """The receipts of the messages that were added to ``target``, an existing table that assigns its own ids.
+
+    An append inserts each message's partition and offset here, and its other columns into ``target``, in one
+    transaction. The target's columns and earlier rows never change.
+    """
+
+    def __init__(self, target: SqlTable):
+        super().__init__(target.spark, target.database, f"{target.name}_receipts", key="offset_no")
+        self.target = target
+
+    def declare(self, schema: StructType) -> None:
+        if not self.target.exists():
+            raise LookupError(f"The database has no table {self.target.name} to feed.")
+        super().declare(StructType([schema[name] for name in MESSAGE_KEY]))
+
+    def _inserts(self, staging: str, columns: Sequence[str]) -> list[str]:
+        fields = [name for name in columns if name not in MESSAGE_KEY]
+        return [*super()._inserts(staging, MESSAGE_KEY), *self.target._inserts(staging, fields)]

@@ -9,11 +9,16 @@ from axlewise.schemas import READING, READING_FIELDS
 from axlewise.sources.tables import Table
 from axlewise.streaming.runs import StreamRun
 
+REPEAT_MEMORY = "6 hours"
 
-def start_drop_repeats(messages: DataFrame, table: Table, run: StreamRun, memory: str = "6 hours") -> StreamingQuery:
+
+def start_drop_repeats(
+    messages: DataFrame, table: Table, run: StreamRun, memory: str = REPEAT_MEMORY
+) -> StreamingQuery:
     """Append each distinct reading to ``table`` when it is first seen.
 
-    Readings more than ``memory`` behind the newest are no longer accepted, and are then forgotten.
+    Readings more than ``memory`` behind the newest of earlier deliveries are no longer accepted, and are then
+    forgotten. The query's progress counts them as ``numRowsDroppedByWatermark``.
 
     Streaming ``dropDuplicates`` would send every copy of a reading to one task. An aggregate combines copies
     before the shuffle: it keeps the first and the last micro-batch that saw a reading, which is new exactly

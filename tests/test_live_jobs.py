@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 
 from axlewise.plans import live, sql
-from axlewise.sources.jdbc import SqlTable, default_database
+from axlewise.schemas import READING
+from axlewise.sources.jdbc import SqlFeed, SqlTable, default_database
 from axlewise.sources.sinks import Output, read_output
 from axlewise.sources.tables import KeyedTable, Table
 from axlewise.streaming.chatty_vehicles import ChattyVehicles
@@ -74,6 +75,25 @@ def test_the_ingest_stores_nothing_twice_however_it_is_delivered_again(spark, fo
     assert tuples(quarantine.read(), "offset_no", "payload") == [(6, b"{")]
 
 
+def test_a_table_that_assigns_its_own_ids_gets_each_message_once(spark, folder, inbox, run):
+    table, quarantine = SqlTable(spark, default_database(spark), "readings"), Table(folder / "quarantine")
+    with pytest.raises(LookupError, match="no table readings"):
+        start_ingest(inbox.stream(), SqlFeed(table), quarantine, run)
+    kinds = {"string": "VARCHAR(300)", "timestamp": "TIMESTAMP", "float": "REAL", "integer": "INT"}
+    fields = ", ".join(f"{field.name} {kinds[field.dataType.typeName()]}" for field in READING)
+    table.execute(f"CREATE TABLE readings (id BIGINT GENERATED ALWAYS AS IDENTITY (START WITH 70), {fields})")
+    table.execute("INSERT INTO readings (odometer) VALUES (0)")
+    first = [message(5, payload(odometer=5)), message(6, b"{"), message(8, payload(odometer=8))]
+    for messages, checkpoint in ((first, run), ([*first, message(7, payload(odometer=7))], run.of("new"))):
+        inbox.deliver_rows(messages)
+        start_ingest(inbox.stream(), SqlFeed(table), quarantine, checkpoint).awaitTermination()
+
+    assert [name.lower() for name in table.columns()] == ["id", *READING.names]
+    rows = tuples(table.read().where("id > 70").drop("id"))
+    assert rows == [tuple(reading(odometer=odometer).values()) for odometer in (5, 7, 8)]
+    assert len(set(tuples(table.read(), "id"))) == 4 and quarantine.read().count() == 1
+
+
 def test_running_the_whole_system_again_changes_nothing(spark, data_root, folder):
     data_dir = str(data_root / "sf0.001")
     live.telemetry_end_to_end(spark, data_dir, folder.path)
@@ -159,19 +179,37 @@ def test_fault_streaks_carry_over_deliveries_and_a_crash_between_two_commits(fol
     assert tuples(alerts.read(), "offset_no", "alert") == [(4, "raised"), (8, "cleared")]
 
 
-def test_speeding_and_fault_meet_whichever_comes_first(folder, inbox, run):
-    job = SpeedingThenFault(folder / "job", lateness_seconds=1000)
-    for bodies in (
+@pytest.mark.parametrize("deliveries", [1, 3])
+def test_speeding_and_fault_meet_whichever_comes_first_and_however_late(folder, inbox, run, deliveries):
+    job, later = SpeedingThenFault(folder / "job"), 7 * 3600 + 100
+    batches = [
         [fault(100), payload(40, speed=110), payload(39, speed=139), payload(500, speed=120)],
-        [payload(99, speed=105), payload(100, speed=139), fault(560), fault(561), fault(5000)],
-        [payload(98, speed=139), payload(4990, speed=130)],
-    ):
+        [payload(99, speed=105), payload(100, speed=139), fault(560), fault(561), fault(later)],
+        [payload(98, speed=139), payload(later - 10, speed=130)],
+    ]
+    batches[0].append(fault(0, timestamp="2099-01-01 00:00:00"))
+    for bodies in batches if deliveries == 3 else [sum(batches, [])]:
         inbox.deliver(*bodies)
         job.follow(inbox.stream(), run).awaitTermination()
         forget_last_commit(run)
-    matches = tuples(job.read(), "timestamp", "speeding_readings", "max_speed", "last_speeding_at")
-    assert matches == [(at(100), 2, 110.0, at(99)), (at(560), 1, 120.0, at(500)), (at(5000), 1, 130.0, at(4990))]
-    assert Table(folder / "job" / "recent").read().count() == 2
+    assert tuples(job.read(), "timestamp", "speeding_readings", "max_speed", "last_speeding_at") == [
+        (at(100), 3, 139.0, at(99)),
+        (at(560), 1, 120.0, at(500)),
+        (at(later), 1, 130.0, at(later - 10)),
+    ]
+
+
+def test_low_voltages_are_flagged_once_against_limits_that_a_restart_keeps(spark, tmp_path, folder):
+    # Of 21 voltages the second lowest is the limit. With 19, a vehicle has none.
+    history = [reading(battery_voltage=float(volts)) for volts in range(10, 31)] + [reading(vehicle_id="2")] * 19
+    stored(spark, history).write.parquet(str(tmp_path / "car_telemetry.parquet"))
+    inbox = Inbox(spark, tmp_path / "topic_messages.parquet")
+    for voltages in ([10.5, 11, None], [10.5]):
+        inbox.deliver(*(payload(battery_voltage=volts) for volts in voltages), payload(vehicle_id="2", battery_voltage=1))
+        flagged = live.stream_battery_deviation(spark, str(tmp_path), (folder / "job").path)
+        forget_last_commit(StreamRun(folder / "job" / "checkpoint"))
+    found = tuples(flagged, "offset_no", "battery_voltage", "low_limit", "history_readings")
+    assert found == [(0, 10.5, 11.0, 21), (4, 10.5, 11.0, 21)]
 
 
 def test_a_small_summary_still_finds_the_chatty_vehicles(folder, inbox, run):
