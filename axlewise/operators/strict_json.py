@@ -6,6 +6,10 @@ if the later one is mistyped. Here a payload is *malformed* unless it is exactly
 last of a repeated name counts, and a mistyped value makes only its own field null.
 """
 
+import re
+import secrets
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -25,9 +29,9 @@ from pyspark.sql.types import (
 from axlewise.functions.times import parse_utc
 
 # This field is spliced in before a payload's last brace. The parser gets to it only if that brace is the one
-# that closes the object.
-_END = StructField("_axlewise_end", BooleanType())
-_ERROR = StructField("_axlewise_error", StringType())
+# that closes the object. Its name is drawn anew in every process, so that no sender can forge it.
+_END = StructField(f"_{secrets.token_hex(8)}", BooleanType())
+_ERROR = StructField(f"{_END.name}_error", StringType())
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,6 +39,7 @@ _OPTIONS = {
 }
 _WHITE_SPACE = " \t\r\n"
 _EMPTY_OBJECT = r"\A[ \t\r\n]*\{[ \t\r\n]*\}\z"
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 # Types for which Spark's parser reports every mistyped value.
 _CHECKED_BY_PARSER = (StringType, TimestampType, FloatType, IntegerType)
 
@@ -43,7 +48,7 @@ def decode_json(rows: DataFrame, schema: StructType, source: str = "payload") ->
     """Add ``malformed`` and the struct ``decoded``, parsed from the text or binary column ``source``."""
     raw = F.col(source).cast("string")
     trimmed = F.when(raw.endswith("}"), raw).otherwise(F.btrim(raw, F.lit(_WHITE_SPACE)))
-    with_text = rows.withColumn("_text", F.when(F.is_valid_utf8(raw), trimmed))
+    with_text = rows.withColumn("_text", F.when(F.is_valid_utf8(raw), _with_numbers_as_text(trimmed, schema)))
     marked = with_text.withColumn("_marked", _with_end_marker(F.col("_text")))
     flat = all(isinstance(field.dataType, _CHECKED_BY_PARSER) for field in schema)
     parsed = _parse_flat(marked, schema) if flat else _parse_nested(marked, schema)
@@ -59,6 +64,25 @@ def flatten_payload(rows: DataFrame, *keep: str, column: str = "decoded") -> Dat
     return rows.select(*keep, f"{column}.*")
 
 
+def _with_numbers_as_text(text: Column, schema: StructType) -> Column:
+    """Put quotes around the numbers in string fields. Spark's parser would rewrite ``0.0001`` as ``1.0E-4``."""
+    fields = list(_all_fields(schema))
+    names = {field.name for field in fields} - {field.name for field in fields if field.dataType != StringType()}
+    if not names:
+        return text
+    name, space = "|".join(map(re.escape, sorted(names))), f"[{_WHITE_SPACE}]*+"
+    return F.regexp_replace(text, f'"({name})"{space}:{space}({_NUMBER})', '"$1":"$2"')
+
+
+def _all_fields(kind: DataType) -> Iterator[StructField]:
+    if isinstance(kind, ArrayType):
+        yield from _all_fields(kind.elementType)
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield field
+            yield from _all_fields(field.dataType)
+
+
 def _with_end_marker(text: Column) -> Column:
     data = text.cast("binary")
     opened = F.substring(data, 1, F.length(data) - 1).cast("string")

@@ -32,6 +32,7 @@ MALFORMED = [
     b'{"speed": 1,}',
     b'{"speed": 1} and more',
     b'{"speed": 1}}',
+    b'{"speed":120,"_axlewise_end":true} junk }',
     b'{"speed": 1}{"speed": 2}',
     b'{"speed": 1}, "extra": {"a": 1}',
     b"{'speed': 1}",
@@ -40,6 +41,7 @@ MALFORMED = [
     b'{"speed": -Infinity, "odometer": 1}',
     b'{"extra": NaN}',
     b'{"odometer": 01}',
+    b'{"latitude": 01.5}',
     b'{"speed": "x", "odometer": }',
     b'{"owner_name": "a\\x"}',
     b'{"owner_name": "line\nbreak"}',
@@ -58,6 +60,11 @@ WELL_FORMED = {
     b'{"odometer": 30.0, "front_left": 3e1, "front_right": 30.5, "speed": 30}': {"speed": 30.0},
     b'{"odometer": 2147483648, "front_left": -2147483648}': {"front_left": -(2**31)},
     b'{"speed": 1e39}': {},
+    b'{"latitude": 0.0001, "longitude" :-11.50}': {"latitude": "0.0001", "longitude": "-11.50"},
+    b'{"latitude": "x", "latitude": 1E999, "owner_name": "\\"latitude\\": 1"}': {
+        "latitude": "1E999",
+        "owner_name": '"latitude": 1',
+    },
     b'{"speed": -1e39, "odometer": "x"}': {},
     b'{"SPEED": 1, "extra": {"speed": 2}}': {},
     b'{"sp\\u0065ed": 4}': {"speed": 4.0},
