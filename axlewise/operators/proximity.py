@@ -1,8 +1,9 @@
 """Exact counts of other vehicles' events nearby, without ever listing pairs of events.
 
 Events of one vehicle at one position collapse into a *site*. Space is cut into cubes, and a site is copied to
-the cubes within its reach. The sites of a crowded cube are dealt into *blocks* of bounded size, and a task
-compares one block with one other, returning a few totals per site.
+the cubes within its reach. A crowded cube is cut into smaller ones, down to a side of one radius. Only if those are
+still crowded, so that most of their sites are within reach of each other, are the sites dealt into *blocks* of
+bounded size. A task compares one block with one other, returning a few totals per site.
 """
 
 import math
@@ -40,7 +41,7 @@ def count_neighbors(events: DataFrame, radius_m: float, block_sites: int = BLOCK
     located = events.withColumns(earth_centered(F.col("latitude"), F.col("longitude")))
     located = materialize(located.select("id", *_SITE))
     sites = located.groupBy(*_SITE).agg(F.count("*").alias("events"))
-    dealt = materialize(_deal_into_blocks(_copy_to_cubes(sites, reach), block_sites))
+    dealt = _into_blocks(sites, reach, block_sites)
     matches, partitions = _block_matches(dealt), shuffle_partitions(events.sparkSession)
 
     def side(rows: DataFrame, role: str) -> GroupedData:
@@ -66,17 +67,38 @@ def count_neighbors(events: DataFrame, radius_m: float, block_sites: int = BLOCK
     return look_up(located, totals, _SITE).drop(*_AXES)
 
 
-def _copy_to_cubes(sites: DataFrame, reach: float) -> DataFrame:
-    """Each site once for the cube that ``is_home`` to it, and once for every other cube within ``reach``."""
+def _into_blocks(sites: DataFrame, reach: float, block_sites: int) -> DataFrame:
+    """The stored copies of all sites, each with its ``cube``, ``group`` and ``block``."""
+    copies = materialize(_copy_to_cubes(sites.withColumn("cube", F.lit("")), reach, F.lit(1)))
+    # Sites lie on a surface, so cutting each edge into n parts leaves about 1 / n**2 of them, plus a margin.
+    halvings = F.ceil(F.log2(F.count("*") / block_sites) / 2) + 1
+    parts = F.least(F.pow(2, halvings), F.lit(_CUBE_SIDE_IN_RADII)).cast("int")
+    crowded = copies.groupBy("cube").agg(F.when(F.count("*") > block_sites, parts).alias("parts")).dropna()
+    if crowded.isEmpty():
+        return copies.withColumns({"group": F.lit(""), "block": F.lit("")})
+    finer = _copy_to_cubes(look_up(copies, crowded, ["cube"], "left"), reach, F.coalesce("parts", F.lit(1)))
+    return materialize(_deal_into_blocks(finer.drop("parts"), block_sites))
+
+
+def _copy_to_cubes(sites: DataFrame, reach: float, parts: Column) -> DataFrame:
+    """Each site once for the cube that ``is_home`` to it, and once for every other cube within ``reach``.
+
+    The cubes are the largest ones with every edge cut into ``parts``. A site that already has a cube stays within it.
+    """
 
     def index(position: Column) -> Column:
-        return F.floor(position / (reach * _CUBE_SIDE_IN_RADII))
+        return F.floor(position / (reach * _CUBE_SIDE_IN_RADII) * parts)
 
     indexes = [f"cube_{axis}" for axis in _AXES]
     for axis, name in zip(_AXES, indexes):
         sites = sites.withColumn(name, F.explode(F.sequence(index(F.col(axis) - reach), index(F.col(axis) + reach))))
+    largest = F.concat_ws("/", F.lit(""), *[F.floor(F.col(name) / parts) for name in indexes])
     is_home = F.array(*indexes) == F.array(*[index(F.col(axis)) for axis in _AXES])
-    return sites.withColumns({"cube": F.concat_ws("/", *indexes), "is_home": is_home}).drop(*indexes)
+    return (
+        sites.where(F.col("cube").isin(F.lit(""), largest))
+        .withColumns({"cube": F.concat_ws("/", "cube", *indexes), "is_home": is_home})
+        .drop(*indexes)
+    )
 
 
 def _deal_into_blocks(sites: DataFrame, block_sites: int) -> DataFrame:

@@ -1,15 +1,16 @@
 """Douglas-Peucker simplification of the tracks that vehicles drive.
 
 A *span* is a stretch of track between two kept points. Spans that fit in a task are finished there with NumPy.
-A longer one, such as the track of a vehicle that never stops, is first split at its farthest point by Spark
-aggregates, again and again until its parts fit. The result is the same either way.
+A longer one, such as the track of a vehicle that never stops, is first cut into parts that fit. Its farthest point
+is always a corner of a convex hull, so each inner chunk of it is reduced to its hull, and one task makes all the splits
+that those and the two outer chunks decide. The result is the same either way.
 """
 
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axlewise.functions.geo import coordinates, has_valid_position
@@ -22,7 +23,15 @@ from axlewise.sources.files import materialize
 MAX_TASK_POINTS = 100_000
 _TRACK = ("vehicle_id", "track_start")
 _TIMES = ("track_start", "timestamp")
-_POINT = ("place", "latitude", "longitude")
+_SPAN = ("vehicle_id", "first", "last")
+_OUTLINE = ("vehicle_id", "first", "last", "place", "latitude", "longitude")
+_PARTS = (
+    "vehicle_id string, parent long, first long, last long, is_straight boolean, start array<double>, end array<double>"
+)
+# How much of a chunk an outline holds. The hulls of a span share the room of one more chunk.
+_ALL_POINTS, _HULL, _FARTHEST_ONLY = range(3)
+_MIN_HULL_CORNERS = 64
+_JOIN_CHUNK = 1024
 _RESULT = ("id", "vehicle_id", "track_start", "timestamp", "latitude", "longitude")
 
 
@@ -74,67 +83,111 @@ def _cut_long_tracks(points: DataFrame, tolerance: float, limit: int) -> DataFra
 
     The point at which two spans meet is in both, and ``is_borrowed`` in the later one.
     """
-    point, first, last = F.struct(*_POINT), F.col("first"), F.col("last")
-    is_long = (last.place - first.place >= limit) & ~F.col("is_straight")
-    ends = points.groupBy(*_TRACK).agg(F.min(point).alias("first"), F.max(point).alias("last"))
-    tracks = materialize(ends.withColumns({"track_first": first.place, "is_straight": F.lit(False)}).where(is_long))
-    # Joining on a chunk of places as well keeps every join key small, however long the track is.
-    chunked = points.withColumn("chunk", floor_div(F.col("place"), limit))
-
-    def by_chunk(spans: DataFrame) -> DataFrame:
-        chunks = F.sequence(floor_div(first.place, limit), floor_div(last.place, limit))
-        return spans.withColumn("chunk", F.explode(chunks))
-
-    key = [*_TRACK, "chunk"]
-    of_long_tracks = materialize(chunked.join(by_chunk(tracks), key, "semi"))
-
-    def members(spans: DataFrame) -> DataFrame:
-        return of_long_tracks.join(by_chunk(spans), key).where(F.col("place").between(first.place, last.place))
-
-    settled, long_spans = [], tracks
-    while not long_spans.isEmpty():
-        parts = materialize(_split_at_farthest(members(long_spans), tolerance))
-        settled.append(parts.where(~is_long))
-        long_spans = parts.where(is_long)
-
-    in_parts = members(reduce(DataFrame.unionByName, settled))
-    needed = in_parts.where(~F.col("is_straight") | F.col("place").isin(first.place, last.place)).select(
-        *points.columns,
-        F.concat_ws("/", first.place, "vehicle_id").alias("span"),
-        ((F.col("place") == first.place) & (first.place > F.col("track_first"))).alias("is_borrowed"),
+    first, last, place = F.col("first"), F.col("last"), F.col("place")
+    is_long = (last - first >= limit) & ~F.col("is_straight")
+
+    def within(spans: DataFrame, rows: DataFrame) -> DataFrame:
+        # Joining on a chunk of places as well keeps every join key small, however long the track is.
+        chunks = F.explode(F.sequence(floor_div(first, _JOIN_CHUNK), floor_div(last, _JOIN_CHUNK)))
+        chunked = rows.withColumn("chunk", floor_div(place, _JOIN_CHUNK))
+        joined = chunked.join(spans.withColumn("chunk", chunks), ["vehicle_id", "parent", "chunk"])
+        is_needed = F.when(F.col("is_straight"), place.isin(first, last)).otherwise(place.between(first, last))
+        return joined.where(is_needed).drop("chunk", "parent")
+
+    position = F.array("longitude", "latitude")
+    ends = points.groupBy(*_TRACK).agg(
+        F.min(place).alias("first"),
+        F.max(place).alias("last"),
+        F.min_by(position, place).alias("start"),
+        F.max_by(position, place).alias("end"),
     )
-    return needed.unionByName(_as_whole_tracks(chunked.join(by_chunk(tracks), key, "anti").drop("chunk")))
-
+    tracks = materialize(ends.withColumns({"track_first": first, "is_straight": F.lit(False)}).where(is_long))
+    unsettled, settled = points.join(tracks, list(_TRACK)), []
+    outline = unsettled.select(*_OUTLINE).schema.add("detail", "long")
+    while not settled or not unsettled.isEmpty():
+        parts = (
+            unsettled.select(*_OUTLINE, "start", "end", floor_div(place, limit).alias("chunk"))
+            .groupBy(*_SPAN, "chunk")
+            .applyInArrow(lambda chunk: _outline_chunk(chunk, limit), outline)
+            .groupBy(*_SPAN)
+            .applyInArrow(lambda span: _split_span(span, tolerance, limit), _PARTS)
+        )
+        assigned = materialize(within(parts, unsettled.select(*points.columns, "track_first", first.alias("parent"))))
+        settled.append(assigned.where(~is_long))
+        unsettled = assigned.where(is_long)
 
-def _split_at_farthest(members: DataFrame, tolerance: float) -> DataFrame:
-    """Each span as two that meet at its farthest point, or as itself and ``is_straight`` if that is near."""
-    first, last, farthest = F.col("first"), F.col("last"), F.col("farthest")
+    in_parts = reduce(DataFrame.unionByName, settled).select(
+        *points.columns,
+        F.concat_ws("/", first, "vehicle_id").alias("span"),
+        ((place == first) & (first > F.col("track_first"))).alias("is_borrowed"),
+    )
+    return in_parts.unionByName(_as_whole_tracks(points.join(tracks, list(_TRACK), "anti")))
+
+
+def _outline_chunk(chunk: pa.Table, limit: int) -> pa.Table:
+    """The points that stand for a chunk of a span, with the ``detail`` in which they do."""
+    chunk = chunk.sort_by("place")
+    first, last, number = (chunk[name][0].as_py() for name in ("first", "last", "chunk"))
+    chosen, detail = np.arange(len(chunk)), _ALL_POINTS
+    if first // limit < number < last // limit:
+        position = _positions(chunk)
+        chosen, detail = _hull(position, max(_MIN_HULL_CORNERS, limit * limit // (last - first))), _HULL
+        if chosen is None:
+            start, end = (complex(*chunk[name][0].as_py()) for name in ("start", "end"))
+            chosen, detail = [np.argmax(_distance_to_segment(position - start, end - start))], _FARTHEST_ONLY
+    return chunk.select(_OUTLINE).take(chosen).append_column("detail", pa.repeat(detail, len(chosen)))
+
+
+def _hull(position: np.ndarray, max_corners: int) -> np.ndarray | None:
+    """The corners of the convex hull by quickhull, each the earliest point at its position. None if too many."""
+    west, east = np.argmin(position), np.argmax(position)
+    corners, everything = {west, east}, np.arange(len(position))
+    pending = [(west, east, everything), (east, west, everything)]
+    while pending and len(corners) <= max_corners:
+        start, end, candidates = pending.pop()
+        point, edge = position[candidates] - position[start], position[end] - position[start]
+        height = edge.real * point.imag - edge.imag * point.real
+        if (outside := candidates[height > 0]).size:
+            corners.add(corner := candidates[np.argmax(height)])
+            pending += [(start, corner, outside), (corner, end, outside)]
+    return None if pending else np.array(sorted(corners))
+
+
+def _split_span(outline: pa.Table, tolerance: float, limit: int) -> pa.Table:
+    """Split a span until each part is short or straight, or needs points that its outline lacks."""
+    outline = outline.sort_by("place")
+    position, place, detail = _positions(outline), outline["place"].to_numpy(), outline["detail"].to_numpy()
+    whole = (0, len(outline) - 1)
+    parts, pending = [], [whole]
+    while pending:
+        start, end = pending.pop()
+        has_hulls = (start, end) == whole or _FARTHEST_ONLY not in detail[start:end]
+        is_open = place[end] - place[start] >= limit and detail[start] == detail[end] == _ALL_POINTS and has_hulls
+        if is_open:
+            distance = _distance_to_segment(position[start:end] - position[start], position[end] - position[start])
+            if distance.max() > tolerance:
+                farthest = start + int(np.argmax(distance))
+                pending += [(start, farthest), (farthest, end)]
+                continue
+        parts.append((start, end, bool(is_open)))
+    starts, ends, is_straight = map(list, zip(*parts))
+    corners = {name: [[z.real, z.imag] for z in position[at]] for name, at in (("start", starts), ("end", ends))}
+    return pa.table(
+        {"vehicle_id": outline["vehicle_id"].take(starts), "parent": outline["first"].take(starts)}
+        | {"first": place[starts], "last": place[ends], "is_straight": is_straight}
+        | corners
+    )
 
-    def part(start: Column, end: Column, is_straight: bool) -> Column:
-        return F.struct(start.alias("first"), end.alias("last"), F.lit(is_straight).alias("is_straight"))
 
-    north, east = F.col("latitude") - first.latitude, F.col("longitude") - first.longitude
-    rise, run = last.latitude - first.latitude, last.longitude - first.longitude
-    along = F.try_divide(north * rise + east * run, rise * rise + run * run)
-    along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
-    halves = F.array(part(first, farthest, False), part(farthest, last, False))
-    parts = F.when(F.col("distance") > tolerance, halves).otherwise(F.array(part(first, last, True)))
-    return (
-        members.withColumn("distance", F.hypot(north - along * rise, east - along * run))
-        .groupBy(*_TRACK, "track_first", "first", "last")
-        .agg(
-            F.max("distance").alias("distance"),
-            F.max_by(F.struct(*_POINT), F.struct("distance", -F.col("place"))).alias("farthest"),
-        )
-        .select(*_TRACK, "track_first", F.inline(parts))
-    )
+def _positions(points: pa.Table) -> np.ndarray:
+    return points["longitude"].to_numpy() + 1j * points["latitude"].to_numpy()
 
 
 def _simplify_spans(batch: pa.Table, tolerance: float) -> pa.Table:
     """Simplify all spans of a batch together, one level of splitting per pass over the undecided points."""
     span = batch["span"].combine_chunks().dictionary_encode().indices.to_numpy()
     order = np.lexsort((batch["place"].to_numpy(), span))
-    span, position = span[order], (batch["longitude"].to_numpy() + 1j * batch["latitude"].to_numpy())[order]
+    span, position = span[order], _positions(batch)[order]
     kept = (np.diff(span, prepend=-1) != 0) | (np.diff(span, append=-1) != 0)
 
     ends, undecided = np.flatnonzero(kept), np.flatnonzero(~kept)
@@ -153,7 +206,7 @@ def _simplify_spans(batch: pa.Table, tolerance: float) -> pa.Table:
     return batch.select(_RESULT).take(order[kept & ~batch["is_borrowed"].to_numpy()[order]])
 
 
-def _distance_to_segment(point: np.ndarray, end: np.ndarray) -> np.ndarray:
+def _distance_to_segment(point: np.ndarray, end: np.ndarray | complex) -> np.ndarray:
     """Distances in the complex plane from each ``point`` to the segment between 0 and its ``end``."""
     along = np.divide(point, end, out=np.zeros_like(point), where=end != 0).real
     return np.abs(point - along.clip(0, 1) * end)

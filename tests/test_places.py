@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from axlewise.functions.geo import grid_cell
+from axlewise.operators import proximity, tracks
 from axlewise.operators.components import connected_components
 from axlewise.operators.proximity import count_neighbors
 from axlewise.operators.tracks import simplify_tracks
@@ -50,14 +51,14 @@ def test_the_sample_tracks_keep_the_points_of_the_definition(spark, data_dir):
         f"""SELECT vehicle_id, timestamp, id, latitude::DOUBLE, longitude::DOUBLE
             FROM {sql.statement("attributed")} WHERE {sql.statement("valid_position")} ORDER BY ALL""",
     )
-    tracks = {}
+    by_track = {}
     for vehicle, rows in groupby(fixes, key=lambda fix: fix[0]):
         start = last = None
         for _, time, *point in rows:
             start = time if last is None or (time - last).total_seconds() > 300 else start
-            tracks.setdefault((vehicle, start), []).append(point)
+            by_track.setdefault((vehicle, start), []).append(point)
             last = time
-    expected = sorted((kept, *track) for track, points in tracks.items() for kept in douglas_peucker(points))
+    expected = sorted((kept, *track) for track, points in by_track.items() for kept in douglas_peucker(points))
     assert tuples(places.simplify_tracks(spark, data_dir), "id", "vehicle_id", "track_start") == expected
 
 
@@ -82,6 +83,18 @@ def test_tracks_too_long_for_a_task_keep_the_same_points(spark):
     assert [number for (number,) in tuples(kept, "id")] == sorted(expected)
 
 
+@pytest.mark.parametrize(("lap", "laps", "limit", "most_passes"), [(20, 20, 100, 4), (500, 1, 70, 4)])
+def test_laps_are_split_in_few_passes(spark, monkeypatch, lap, laps, limit, most_passes):
+    chance, stores, materialize = random.Random(7), [], tracks.materialize
+    monkeypatch.setattr(tracks, "materialize", lambda rows: stores.append(1) or materialize(rows))
+    angles = sorted(chance.uniform(0, 2 * math.pi) for _ in range(lap))
+    points = [(n, round(math.sin(angle), 9), round(math.cos(angle), 9)) for n, angle in enumerate(angles * laps)]
+    readings = [reading(n, id=n, latitude=f"{y:.9f}", longitude=f"{x:.9f}") for n, y, x in points]
+    kept = simplify_tracks(stored(spark, readings), max_task_points=limit)
+    assert [number for (number,) in tuples(kept, "id")] == sorted(douglas_peucker(points))
+    assert len(stores) - 2 <= most_passes
+
+
 def meters(first, second):
     north, other_north = math.radians(first["latitude"]), math.radians(second["latitude"])
     across = math.sin(math.radians(first["longitude"] - second["longitude"]) / 2) ** 2
@@ -108,6 +121,15 @@ def test_neighbor_counts_equal_those_from_all_pairs(spark, block_sites):
     assert_same_rows(tuples(count_neighbors(frame(spark, events, EVENT), 500, block_sites)), expected)
 
 
+def test_a_crowded_cube_is_split_by_position_before_any_blocks_meet(spark):
+    # 1,600 sites, 100 meters apart, fill one cube. Dealt by hash, they would make 8 blocks that all meet.
+    x, y = ((F.floor(place) * 100 + 50).cast("double") for place in (F.col("id") / 40, F.col("id") % 40))
+    sites = spark.range(1600).select(F.col("id").cast("string"), x, y, F.lit(2250.0)).toDF("vehicle_id", "x", "y", "z")
+    cubes = proximity._into_blocks(sites, reach=500, block_sites=200).groupBy("cube")
+    comparisons = cubes.agg((F.count_if("is_home") * F.count("*")).alias("pairs")).agg(F.sum("pairs")).first()[0]
+    assert comparisons < 1600**2 / 5
+
+
 @pytest.mark.parametrize("max_task_edges", [10_000, 20])
 def test_components_join_long_chains_and_large_stars(spark, max_task_edges):
     names = random.Random(6).sample(range(10**6), 802)
