@@ -4,6 +4,8 @@ Wear lowers a battery's normal voltage steadily and for good. Engine trouble low
 minutes or hours. The forecast removes those sags and extends a straight line through what is left.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from axlewise.schemas import HEALTHY
 _NOISE_VOLTS = 0.25
 
 
-def normal_voltages(readings: DataFrame, min_readings: int = 10, history_days: int = 90) -> DataFrame:
-    """Each vehicle's ``voltage`` on its recent days, and the mean time of each day's readings as a ``day`` number.
+def normal_voltages(readings: DataFrame) -> DataFrame:
+    """Each vehicle's ``voltage`` on all its days, and the mean time of each day's readings as a ``day`` number.
 
     A day's voltage is its ninth decile while the engine was healthy. Days well below a later one are left out:
     they were a sag, or the battery has been replaced since.
@@ -25,17 +27,11 @@ def normal_voltages(readings: DataFrame, min_readings: int = 10, history_days: i
     days = (
         readings.where(is_attributed() & is_plausible("battery_voltage") & (F.col("engine_status") == HEALTHY))
         .groupBy("vehicle_id", utc_date("timestamp").alias("event_date"))
-        .agg(
-            ninth_decile.alias("voltage"),
-            F.avg(F.unix_seconds("timestamp") / DAY).alias("day"),
-            F.count("*").alias("readings"),
-        )
-        .where(F.col("readings") >= min_readings)
+        .agg(ninth_decile.alias("voltage"), F.avg(F.unix_seconds("timestamp") / DAY).alias("day"))
     )
     from_then_on = Window.partitionBy("vehicle_id").orderBy(F.desc("event_date"))
-    is_recent = F.col("day") > F.max("day").over(from_then_on) - history_days
     is_lasting = F.col("voltage") > F.max("voltage").over(from_then_on) - _NOISE_VOLTS
-    return days.withColumn("counts", is_recent & is_lasting).where("counts").drop("counts", "readings")
+    return days.withColumn("is_lasting", is_lasting).where("is_lasting").drop("is_lasting")
 
 
 def voltage_trends(readings: DataFrame) -> DataFrame:
@@ -64,6 +60,8 @@ def battery_life_forecast(readings: DataFrame, worn_out_at: float = 11.5) -> Dat
     ``steady``    It has not fallen. There is no date.
     ``unknown``   There are fewer than two usable days. There is no date.
     ============= ==============================================================================
+
+    ``days_left`` has no upper limit. A date beyond the calendar is given as its last day.
     """
     voltage, best, slope = F.col("voltage"), F.col("best_voltage"), F.col("volts_per_day")
     has_fallen = (slope < 0) & (voltage < best - _NOISE_VOLTS)
@@ -77,11 +75,12 @@ def battery_life_forecast(readings: DataFrame, worn_out_at: float = 11.5) -> Dat
     )
     days_to_go = F.greatest(F.ceil(F.try_divide(worn_out_at - voltage, slope)), F.lit(0))
     days_left = F.when(F.col("outlook") == "worn_out", 0).when(has_fallen, days_to_go)
+    days_in_calendar = F.when(F.col("days_left").isNotNull(), F.date_diff(F.lit(date.max), "last_date"))
     vehicles = readings.select("vehicle_id").dropna().distinct()
     return (
         vehicles.join(voltage_trends(readings), "vehicle_id", "left")
         .fillna(0, "days_observed")
         .withColumn("outlook", outlook)
-        .withColumn("days_left", days_left.try_cast("smallint").cast("int"))
-        .withColumn("replace_by", F.date_add("last_date", "days_left"))
+        .withColumn("days_left", days_left)
+        .withColumn("replace_by", F.date_add("last_date", F.least("days_left", days_in_calendar).cast("int")))
     )

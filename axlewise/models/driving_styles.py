@@ -2,13 +2,15 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlewise.functions.measures import DEFAULT_THRESHOLDS, is_plausible
 from axlewise.sources.files import materialize
 
 _FEATURES = ("avg_speed", "speed_deviation", "fast_share")
+# Values that differ by no more than this are really equal.
+_ROUNDING_NOISE = 1e-9
 
 
 def speed_profiles(readings: DataFrame, min_readings: int = 20) -> DataFrame:
@@ -34,15 +36,31 @@ def driving_style_clusters(readings: DataFrame, styles: int = 4, attempts: int =
     """
     profiles = materialize(speed_profiles(readings))
     scales = profiles.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in _FEATURES]).first()
-    # A spread this small is rounding noise in a feature that is really constant.
-    scaled = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(_FEATURES, scales) if (spread or 0) > 1e-9]
+    varying = {name: scale for name, scale in zip(_FEATURES, scales) if (scale[1] or 0) > _ROUNDING_NOISE}
+    scaled = [(F.col(name) - mean) / spread for name, (mean, spread) in varying.items()]
     if not scaled:
         return profiles.withColumn("cluster", F.lit(0))
 
-    points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    models = [KMeans(k=styles, seed=seed, maxIter=50, tol=1e-3).fit(points) for seed in range(attempts)]
-    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-    speeds = assigned.groupBy("prediction").agg(F.avg("avg_speed").alias("speed")).take(styles)
-    by_speed = [style.prediction for style in sorted(speeds, key=lambda style: style.speed)]
-    cluster = F.array_position(F.lit(by_speed), F.col("prediction")) - 1
-    return assigned.select(*profiles.columns, cluster.cast("int").alias("cluster"))
+    points = profiles.withColumn("point", F.array(*scaled))
+    vectors = points.select(array_to_vector("point").alias("features"))
+    models = [KMeans(k=styles, seed=seed, maxIter=50, tol=1e-3).fit(vectors) for seed in range(attempts)]
+    centers = [center.tolist() for center in min(models, key=lambda model: model.summary.trainingCost).clusterCenters()]
+    while True:
+        assigned = points.withColumn("nearest", _nearest(centers)).select("*", "nearest.*")
+        farthest = F.max(F.struct("distance", "point")).alias("farthest")
+        clusters = assigned.groupBy("center").agg(F.avg("avg_speed").alias("speed"), farthest).collect()
+        outlier = max(cluster.farthest for cluster in clusters)
+        if len(clusters) >= styles or outlier.distance <= _ROUNDING_NOISE**2:
+            break
+        # MLlib's start can miss a point that lies close to another, and then ends with too few centers.
+        centers = [*(centers[cluster.center] for cluster in clusters), outlier.point]
+    by_speed = [cluster.center for cluster in sorted(clusters, key=lambda cluster: (cluster.speed, cluster.farthest))]
+    number = F.array_position(F.lit(by_speed), F.col("center")) - 1
+    return assigned.select(*profiles.columns, number.cast("int").alias("cluster"))
+
+
+def _nearest(centers: list[list[float]]) -> Column:
+    """The squared ``distance`` from a row's point to the nearest ``center``, and that center's number."""
+    distances = [sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(center)) for center in centers]
+    choices = [F.struct(distance.alias("distance"), F.lit(n).alias("center")) for n, distance in enumerate(distances)]
+    return F.array_min(F.array(*choices))

@@ -5,32 +5,31 @@ A null or implausible value comes from a broken sensor and not from the engine,
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axlewise.functions.measures import has_known_status, is_fault, place_in_range
 from axlewise.models.classifier import Features, LogisticModel
 from axlewise.operators.quantiles import whole_number_quantile
+from axlewise.operators.sampling import hash_sample
 from axlewise.schemas import SENSORS
 from axlewise.sources.files import materialize
 
+MAX_TRAINING_ROWS = 50_000
 
-def train_fault_model(readings: DataFrame, steps: int = 10) -> LogisticModel:
-    """Learn from all readings whose status is known.
 
-    One scan counts them on a grid with ``steps`` across each sensor's range. The optimizer's many passes then
-    run over the occupied grid points, however many readings there are.
+def train_fault_model(readings: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LogisticModel:
+    """Learn from at most ``max_rows`` of the readings whose status is known, drawn by a hash of their id.
+
+    The bound fixes the cost of the optimizer's many passes. The default leaves 2,000 rows per weight.
     """
-    grid = [(F.rint(place_in_range(sensor) * steps) / steps).alias(sensor) for sensor in SENSORS]
-    counts = materialize(readings.where(has_known_status()).groupBy(*grid, "engine_status").count())
-    features = _features({sensor: F.col(sensor) for sensor in SENSORS})
-    return LogisticModel.fit(counts, features, is_fault(), penalty=1e-4, cases=F.col("count"))
+    labelled = readings.where(has_known_status()).select("id", "engine_status", *SENSORS)
+    return LogisticModel.fit(materialize(hash_sample(labelled, "id", max_rows)), _features(), is_fault(), penalty=1e-4)
 
 
 def score_faults(readings: DataFrame, model: LogisticModel) -> DataFrame:
     """Add the ``probability`` of a fault to a table or stream of readings. It is never null."""
-    features = _features({sensor: place_in_range(sensor) for sensor in SENSORS})
-    return readings.withColumn("probability", model.probability(features))
+    return readings.withColumn("probability", model.probability(_features()))
 
 
 def split_by_time(readings: DataFrame, share: Fraction = Fraction(4, 5)) -> tuple[DataFrame, DataFrame]:
@@ -41,10 +40,11 @@ def split_by_time(readings: DataFrame, share: Fraction = Fraction(4, 5)) -> tupl
     return labelled.where(is_earlier), labelled.where(~is_earlier)
 
 
-def _features(places: dict[str, Column]) -> Features:
+def _features() -> Features:
     """Per sensor: how far it is from the middle of its range, the square of that, and whether it is unknown."""
     features = {}
-    for sensor, place in places.items():
+    for sensor in SENSORS:
+        place = place_in_range(sensor)
         offset = F.coalesce(2 * place - 1, F.lit(0.0))
         features[sensor] = offset
         features[f"{sensor}_squared"] = offset * offset

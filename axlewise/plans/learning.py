@@ -6,37 +6,42 @@ from axlewise.functions.measures import is_fault
 from axlewise.models import battery_life, driving_styles, fault_risk, fuel_use
 from axlewise.models.anomalies import HealthyProfile
 from axlewise.models.classifier import LogisticModel, quality
-from axlewise.models.fault_model import score_faults, split_by_time, train_fault_model
+from axlewise.models.fault_model import MAX_TRAINING_ROWS, score_faults, split_by_time, train_fault_model
 from axlewise.operators.messages import decode_readings
 from axlewise.schemas import FULL_TOPIC, MESSAGE_KEY, SENSORS
 from axlewise.sources.datasets import stored_readings
-from axlewise.sources.files import work_folder
+from axlewise.sources.files import materialize, work_folder
 from axlewise.sources.sinks import Output, emit_stream, read_output
 from axlewise.sources.tables import Table
 from axlewise.sources.topics import recorded_topics
 from axlewise.streaming.runs import StreamRun
 
 
-def fault_classifier(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def fault_classifier(
+    spark: SparkSession, data_dir: str, folder: str | None = None, max_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Learn to recognize faults from the oldest four fifths of the readings, and score the rest.
 
     ``folder`` has to be new. It receives the ``model`` and a table of its ``quality`` on the scored readings.
+    The model learns from at most ``max_rows`` readings; every later one is scored.
     """
     target = work_folder(spark, folder)
     earlier, later = split_by_time(stored_readings(spark, data_dir))
-    model = train_fault_model(earlier)
+    model = train_fault_model(earlier, max_rows)
     model.save(target / "model")
-    scored = score_faults(later, model).select("id", is_fault().alias("is_fault"), "probability")
+    scored = materialize(score_faults(later, model).select("id", is_fault().alias("is_fault"), "probability"))
     Table(target / "quality").replace(quality(scored, "is_fault", "probability"))
     return scored
 
 
-def stream_fault_scoring(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_fault_scoring(
+    spark: SparkSession, data_dir: str, folder: str | None = None, max_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Score live readings with a fault model that the first run learns from the stored table and saves."""
     target = work_folder(spark, folder)
     saved, output = target / "model", Output((target / "scores").path)
     if not saved.exists():
-        train_fault_model(stored_readings(spark, data_dir)).save(saved)
+        train_fault_model(stored_readings(spark, data_dir), max_rows).save(saved)
     sent = ("vehicle_id", "engine_status")
     readings = decode_readings(recorded_topics(spark, data_dir).subscribe(FULL_TOPIC), [*sent, *SENSORS])
     scores = score_faults(readings, LogisticModel.load(saved)).select(*MESSAGE_KEY, *sent, "probability")

@@ -17,6 +17,7 @@ from axlewise.models.driving_styles import driving_style_clusters
 from axlewise.models.fault_model import score_faults, train_fault_model
 from axlewise.models.fault_risk import daily_cases
 from axlewise.models.fuel_use import fuel_use_model
+from axlewise.operators.sampling import hash_sample
 from axlewise.plans import learning, sql
 from axlewise.schemas import SENSORS
 from axlewise.sources.datasets import stored_readings
@@ -58,6 +59,12 @@ def test_a_fault_model_from_one_class_still_scores_any_reading(spark):
     assert all(0 <= score <= 1 for score in scores) and scores[2] < 0.5
 
 
+def test_a_bounded_sample_is_the_same_however_the_rows_are_partitioned(spark):
+    samples = [tuples(hash_sample(spark.range(0, 50_000, numPartitions=parts), "id", 100)) for parts in (1, 7)]
+    assert samples[0] == samples[1] and len(set(samples[0])) == 100
+    assert hash_sample(spark.range(5), "id", 100).count() == 5
+
+
 def test_live_scoring_is_accurate_and_scores_nothing_twice(spark, data_dir, folder):
     learning.stream_fault_scoring(spark, data_dir, folder.path)
     scored = learning.stream_fault_scoring(spark, data_dir, folder.path)
@@ -101,6 +108,12 @@ def test_there_are_no_more_driving_styles_than_distinct_vehicles(spark):
     assert tuples(styles, "vehicle_id", "cluster") == [("a", 1), ("b", 0), ("c", 0)]
 
 
+def test_four_distinct_vehicles_make_four_styles_however_close_two_are(spark):
+    readings = [reading(vehicle_id=str(speed), speed=speed) for speed in (120.0, 33.0, 30.1, 30.0)] * 20
+    styles = driving_style_clusters(stored(spark, readings))
+    assert tuples(styles, "cluster", "vehicle_id") == list(enumerate(["30.0", "30.1", "33.0", "120.0"]))
+
+
 def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
     table = pd.read_parquet(f"{data_dir}/car_telemetry.parquet").sort_values("id")
     vectors = table[list(SENSORS)].astype(float)
@@ -148,6 +161,14 @@ def test_the_battery_forecast_finds_the_day_a_fading_battery_gives_out(spark):
     assert forecast["steady"]["replace_by"] is None
 
 
+def test_a_slow_fade_is_forecast_from_all_its_sparse_days(spark):
+    fading = [reading(day * DAY, battery_voltage=14 - day / 200) for day in range(200)] * 5
+    ancient = [reading(-day * 30_000 * DAY, vehicle_id="2", battery_voltage=13.5 + day / 4) for day in range(3)]
+    first, second = sorted(dicts(battery_life_forecast(stored(spark, fading + ancient))), key=lambda row: row["vehicle_id"])
+    assert (first["days_observed"], first["outlook"], first["days_left"]) == (200, "fading", pytest.approx(301, abs=1))
+    assert second["days_left"] == pytest.approx(240_000, abs=1) and second["replace_by"].year == 2681
+
+
 def test_fading_batteries_follow_their_forecast_on_days_it_has_not_seen(spark, large_dir):
     readings = stored_readings(spark, large_dir)
     cut = readings.agg(utc_date(F.max("timestamp")) - 2).first()[0]
