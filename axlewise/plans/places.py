@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from axlewise.operators import maps, proximity, tracks
+from axlewise.operators import maps, proximity, routes, tracks
 from axlewise.sources.datasets import stored_readings
 
 
@@ -16,6 +16,11 @@ def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.trip_flows(stored_readings(spark, data_dir))
 
 
+def similar_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vehicle, the three others that most nearly cover the same map cells."""
+    return routes.similar_routes(stored_readings(spark, data_dir))
+
+
 def fault_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected zones of cells with many engine faults."""
     return maps.fault_zones(stored_readings(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from axlewise.operators import components, faults, trips
+from axlewise.operators import components, faults, trips, utilization
 from axlewise.sources.datasets import stored_readings
 
 
@@ -21,6 +21,11 @@ def driver_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.driver_hours(stored_readings(spark, data_dir))
 
 
+def fleet_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's driving time, and the most vehicles that were on the road at once."""
+    return utilization.fleet_utilization(stored_readings(spark, data_dir))
+
+
 def fuel_economy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's distance, fuel use and refuelling."""
     return trips.fuel_economy(stored_readings(spark, data_dir))

@@ -1,5 +1,6 @@
 """Durable tables, the archive, SQL tables and the loads that write to them."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from axlewise.loads.daily_report import DailyReport
 from axlewise.loads.readings import backfill, split_by_validity
+from axlewise.loads.shop_extracts import ShopTables
 from axlewise.operators.reports import fault_averages
-from axlewise.schemas import MESSAGE
+from axlewise.operators.shop import key_violations
+from axlewise.schemas import MESSAGE, SHOP_KEYS, SHOP_PARENTS
 from axlewise.sources.archive import DayArchive
-from axlewise.sources.files import materialize, work_folder
+from axlewise.sources.files import Location, materialize, work_folder
 from axlewise.sources.jdbc import SqlTable, default_database
 from axlewise.sources.sinks import Output, emit, store
 from axlewise.sources.tables import KeyedTable, Table
@@ -73,9 +76,61 @@ def test_upserts_keep_the_highest_row_across_compaction(spark, folder):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, folder):
+    table = KeyedTable(folder / "table", ["id"], ["version"], compact_after=2)
+    table.upsert(spark.range(100_000).withColumn("version", F.lit(0)))
+    base = set(table.read().inputFiles())
+    for version in range(1, 7):
+        table.upsert(spark.range(version, version + 2).withColumn("version", F.lit(version)))
+    files = set(table.read().inputFiles())
+    assert base <= files and len({Path(file).parent for file in files}) <= 3
+    assert tuples(table.read(among=spark.range(0, 9, 2))) == [(0, 0), (2, 2), (4, 4), (6, 6), (8, 0)]
+
+
+def test_an_open_table_of_5000_commits_is_not_listed_again(spark, folder, monkeypatch):
+    writer, reader = Table(folder / "table", compact_after=2), Table(folder / "table")
+    Table(folder / "table").append(spark.range(1))
+    first = Path(writer.location.path) / "commit=0000000000" / "_commit.json"
+    for number in range(1, 5000):
+        note = first.parent.with_name(f"commit={number:010d}") / first.name
+        note.parent.mkdir()
+        note.write_text(json.dumps(json.loads(first.read_text()) | {"number": number}))
+    assert writer.exists() and reader.exists()
+
+    monkeypatch.delattr(Location, "_glob")
+    for step in range(1, 5):
+        writer.append(spark.range(step, step + 1), step=step)
+    assert (tuples(reader.read()), reader.progress()) == ([(step,) for step in range(5)], {"step": 4})
+    assert len({Path(file).parent for file in reader.read().inputFiles()}) <= 2
+
+
+def test_extracts_load_into_tables_that_keep_their_keys(spark, folder):
+    columns = {name: [key, SHOP_KEYS.get(SHOP_PARENTS.get(name), "phone")] for name, key in SHOP_KEYS.items()}
+    rows = {
+        "shop_customers": [(1, None), (1, None), (2, 5), (2, 6), (None, 7), (None, 8)],
+        "shop_transactions": [(10, 1), (11, 2), (12, 3), (13, None)],
+        "shop_refunds": [(20, 11), (21, 13)],
+        "shop_items": [(30, 12), (30, 12)],
+    }
+    tables = ShopTables(folder / "first")
+    tables.load({name: spark.createDataFrame(own, "a long, b long").toDF(*columns[name]) for name, own in rows.items()})
+    assert {row[1]: row[2:] for row in tuples(tables.inventory())} == {
+        None: ("null_key", 2, 2),
+        1: ("loaded", 1, 2),
+        2: ("key_conflict", 2, 2),
+        **dict.fromkeys((10, 13, 21), ("loaded", 1, 1)),
+        **dict.fromkeys((11, 20), ("parent_rejected", 1, 1)),
+        12: ("orphan", 1, 1),
+        30: ("parent_rejected", 1, 2),
+    }
+    assert tuples(tables.quarantine("shop_items").read()) == [(30, 12, 2, "parent_rejected")]
+    assert key_violations({name: tables.table(name).read() for name in rows}).isEmpty()
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv", "orc"])
 def test_results_survive_every_file_format(spark, folder, file_format):
-    readings = stored(spark, [reading(owner_name=' a,"b"\\\nü ', engine_status=""), reading(None, owner_name=None)])
+    lookalikes = [reading(None, owner_name=name) for name in (None, r"\N", r"\\N", r"\N ")]
+    readings = stored(spark, [reading(owner_name=' a,"b"\\\nü ', engine_status=""), *lookalikes])
     assert tuples(store(readings, folder / "result", file_format)) == tuples(readings)
 
 
@@ -103,6 +158,8 @@ def test_a_sql_table_returns_odd_values_unchanged_over_several_connections(spark
     assert tuples(table.read()) == tuples(readings)
     assert table.read().rdd.getNumPartitions() == table.database.connections
     assert fault_averages(table.read()).first().avg_speed is None
+    indexes = "SYS.SYSCONGLOMERATES JOIN SYS.SYSTABLES USING (TABLEID) WHERE ISINDEX AND TABLENAME = 'READINGS'"
+    assert table._first_row(f"SELECT COUNT(*) FROM {indexes}") == ["1"]
 
 
 def test_rows_that_a_retried_task_wrote_twice_never_reach_the_sql_table(spark, monkeypatch):
