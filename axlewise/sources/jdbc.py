@@ -105,7 +105,7 @@ class SqlTable:
 
     def append(self, rows: DataFrame, **progress: object) -> None:
         """Add ``rows`` to the declared table and note ``progress``, in one transaction."""
-        noted = self.progress()
+        noted = self.progress() if progress else {}
         set_note = f"UPDATE {self._notes} SET {self._quoted('note')} = ?"
         if not noted:
             set_note = f"INSERT INTO {self._notes} VALUES (?)"
