@@ -3,10 +3,12 @@
 A word's automaton is kept as one bit mask per number of edits: bit ``i`` is set if the letters read so far are within
 that many edits of the word's first ``i``. The automata of all words walk the trie together, and each drops out of a
 branch as soon as it has no live state.
+
+A term that ends in ``*`` is a stem, and matches its inflections: the stem with 1 to `MAX_ENDING_LETTERS` more letters.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +19,21 @@ from axlewise.llm import blocks
 
 MAX_EDITS = 2
 MAX_TERM_LETTERS = 31 - MAX_EDITS
+MAX_ENDING_LETTERS = 4
+STEM_MARK = "*"
 _MASKS_PER_STEP = 1 << 22
 
 
 def allowed_edits(term: str) -> int:
     """How many insertions, deletions and substitutions still count as the term. Short terms have too many neighbors."""
-    return (len(term) >= 4) + (len(term) >= 8)
+    return 0 if term.endswith(STEM_MARK) else (len(term) >= 4) + (len(term) >= 8)
 
 
 class _Node:
     def __init__(self):
         self.children: dict[int, _Node] = defaultdict(_Node)
         self.term: int | None = None
+        self.stem: int | None = None
         self.most_edits = 0
 
 
@@ -44,17 +49,20 @@ class Lexicon:
         number_of = {point: number for number, point in enumerate(self._alphabet)}
         for number, term in enumerate(terms):
             node = self._root
-            for letter in term:
+            for letter in term.removesuffix(STEM_MARK):
                 node = node.children[number_of[ord(letter)]]
                 node.most_edits = max(node.most_edits, allowed_edits(term))
-            node.term = number
+            if term.endswith(STEM_MARK):
+                node.stem = number
+            else:
+                node.term = number
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the number of the nearest term in reach, or -1, and the edits. Ties go to the earlier term."""
         count = max(len(self.terms), 1)
         ranks = np.full(len(words), (MAX_EDITS + 1) * count)
         lengths = pc.utf8_length(words).to_numpy()
-        eligible = np.flatnonzero(lengths <= max(map(len, self.terms), default=0) + MAX_EDITS)
+        eligible = np.flatnonzero(lengths <= MAX_TERM_LETTERS + MAX_EDITS)
         for step in arrays.slices_by_size(np.full(len(eligible), len(self._alphabet) + 1), _MASKS_PER_STEP):
             chosen = eligible[step]
             for term, edits, matching in self._walk(words.take(chosen), lengths[chosen]):
@@ -62,7 +70,7 @@ class Lexicon:
         edits, terms = np.divmod(ranks, count)
         return np.where(edits <= MAX_EDITS, terms, -1), edits
 
-    def _walk(self, words: pa.Array, lengths: np.ndarray):
+    def _walk(self, words: pa.Array, lengths: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """Yield each term and number of edits with the words that it is within so many edits of."""
         letter_masks = self._letter_masks(words, lengths)
         final = (1 << lengths.astype(np.int64)).astype(np.uint32)
@@ -73,6 +81,8 @@ class Lexicon:
             if node.term is not None:
                 for edits in range(allowed_edits(self.terms[node.term]) + 1):
                     yield node.term, edits, alive[states[edits] & final > 0]
+            if node.stem is not None:
+                yield node.stem, 0, alive[(states[0] < final) & (states[0] >= final / 2**MAX_ENDING_LETTERS)]
             for letter, child in node.children.items():
                 masks = letter_masks[letter] if len(alive) == len(words) else letter_masks[letter][alive]
                 after = _read_letter(states[: child.most_edits + 1], masks)

@@ -33,7 +33,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     depth, no spaces and no null fields of its own. Nothing is dropped; ``problems`` names what is wrong:
 
     - ``missing_id``, ``unanswered``, ``orphan_result``, and ``duplicate_id`` for all but an id's first call or result
-    - ``unknown_dependency``, which isn't waited for, and ``dependency_cycle`` for calls on or behind one, which stay put
+    - ``unknown_dependency``, which isn't awaited, and ``dependency_cycle`` for calls on or behind one, which stay put
     - ``unknown_tool``, ``malformed_arguments``, and each rule of the schema that is broken
 
     Null turns come last, and a hash orders equal turns. Null conversation ids are one conversation. Repeated rows count

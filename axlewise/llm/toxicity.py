@@ -1,7 +1,8 @@
 """Scoring toxicity with a lexicon that also catches misspellings and tells quotation from abuse.
 
-Training finds the words that mark toxic documents, measures how telling each one and its misspellings are, and fits a
-logistic curve to the evidence. Scoring adds up, over the whole text, each hit's strength times its context weight.
+Training finds the words and stems that mark toxic documents, measures how telling each one and its misspellings are,
+and fits a logistic curve to the evidence. That is the sum, over the whole text, of each hit's strength times its
+context weight.
 """
 
 from collections.abc import Sequence
@@ -18,16 +19,17 @@ from pyspark.sql import functions as F
 
 from axlewise.llm import blocks
 from axlewise.llm.frames import Broadcasted, carry, in_blocks, labelled_sample, restore, store, utf8
-from axlewise.llm.lexicon import MAX_EDITS, MAX_TERM_LETTERS, Lexicon
+from axlewise.llm.lexicon import MAX_EDITS, MAX_ENDING_LETTERS, MAX_TERM_LETTERS, STEM_MARK, Lexicon
 from axlewise.llm.toxic_terms import Context, Words
 
 # Before any labels: the odds that a word is a term, the toxic share of a term's documents, and what an edit leaves.
 _PRIOR_ODDS, _PRIOR_PRECISION, _PRIOR_PER_EDIT = 1 / 300, 0.95, 0.9
 _MIN_STRENGTH = 0.1
+_MIN_STEM_LETTERS, _MIN_STEM_FORMS, _NEARLY_ALL = 3, 3, 0.9
 _CREDIT_ROUNDS, _MIN_CREDIT = 4, 0.1
-# Without labels, one sure hit scores a little over a half. Weights: constant, evidence, evidence by length.
-_PRIOR_CURVE, _CURVE_PENALTY = np.array([-4.0, 6.0, 0.0]), np.diag([0.1, 0.1, 10.0])
-_TYPICAL_WORDS = 300
+# The intercept and slope without labels, by which one sure hit scores a little over a half.
+_PRIOR_CURVE, _CURVE_PENALTY = np.array([-4.0, 6.0]), 0.1 * np.eye(2)
+_TYPICAL_WORDS = 400
 _NEWTON_STEPS = 50
 
 
@@ -52,8 +54,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``text`` of at most ``max_rows`` documents whose ``doc_id`` has a ``label`` of 0 or 1.
 
-    The lexicon holds the single words ``known_terms``, at full strength, and at most ``max_terms`` learned ones. If the
-    labels lack a class, none is learned.
+    The lexicon holds the words or stems ``known_terms``, at full strength, and at most ``max_terms`` learned ones. If
+    the labels lack a class, none is learned.
     """
     sample = store(labelled_sample(documents, labels, max_rows).withColumn("document", F.monotonically_increasing_id()))
     rows, toxic_rows = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -72,8 +74,8 @@ def fit_toxicity(
     shares, harmless = _judge_misspellings(hits, len(terms), base_rate)
     strengths = np.array([terms[term] for term in lexicon.terms])[:, None] * shares
     hits = hits[~hits["word"].isin(harmless)]
-    evidence = np.bincount(hits["text"], strengths[hits["term"], hits["edits"]] * hits["weight"], len(is_toxic))
-    curve = _fit_curve(_features(evidence, examples["words"].to_numpy()), is_toxic)
+    weighed = hits["text"].to_numpy(), strengths[hits["term"], hits["edits"]], hits["weight"].to_numpy()
+    curve = _fit_curve(_features(*weighed, examples["words"].to_numpy()), is_toxic)
     return ToxicityModel(lexicon, strengths, harmless, context, curve)
 
 
@@ -93,29 +95,64 @@ def _valid(text: str) -> Column:
 
 
 def _learn_terms(sample: DataFrame, base_rate: float, max_terms: int) -> dict[str, float]:
-    """The words that best explain the toxic labels, each with the chance that it makes a document toxic."""
+    """The words and stems that best explain the toxic labels, each with the chance that it makes a document toxic."""
     distinct = in_blocks(lambda texts: Words(texts).distinct(), "array<string>", _valid("text"))
     uses = sample.select("document", "label", F.explode(distinct).alias("word"))
-    toxic, clean = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
+    letters = F.length("word")
+    stems = [
+        F.when(letters - ending >= _MIN_STEM_LETTERS, F.concat(F.left("word", letters - ending), F.lit(STEM_MARK)))
+        for ending in range(1, MAX_ENDING_LETTERS + 1)
+    ]
+    term = F.explode(F.array("word", *stems)).alias("term")
+
+    toxic, clean = F.col("toxic"), F.col("clean")
     log_odds = toxic * log(_PRIOR_PRECISION / base_rate) + clean * log((1 - _PRIOR_PRECISION) / (1 - base_rate))
-    is_term = 1 / (1 + F.exp(-log_odds) / _PRIOR_ODDS)
-    excess = (toxic / F.count("*") - base_rate) / (1 - base_rate)
-    candidates = store(
+    excess = (toxic / (toxic + clean) - base_rate) / (1 - base_rate)
+    strength = excess / (1 + F.exp(-log_odds) / _PRIOR_ODDS)
+    is_attested = ~F.col("term").endswith(STEM_MARK) | (F.col("forms") >= _MIN_STEM_FORMS)
+    candidates = (
         uses.groupBy("word")
-        .agg(log_odds.alias("log_odds"), (is_term * excess).alias("strength"))
-        .where((F.col("strength") >= _MIN_STRENGTH) & (F.length("word") <= MAX_TERM_LETTERS))
-        .orderBy(F.desc("log_odds"), "word")
+        .agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
+        .select(term, toxic, clean)
+        .dropna()
+        .groupBy("term")
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"), F.count_if(toxic > 0).alias("forms"))
+        .where((strength >= _MIN_STRENGTH) & is_attested & (F.length("term") <= MAX_TERM_LETTERS))
+        .orderBy(log_odds.desc(), "term")
         .limit(max_terms)
     )
-    table = uses.where(F.col("label") == 1).join(F.broadcast(candidates), "word").toArrow().to_pandas()
+    # A document with several forms of a stem has counted several times so far.
+    table = (
+        uses.where(F.col("label") == 1)
+        .select("document", term)
+        .join(F.broadcast(candidates), "term")
+        .groupBy("term", clean)
+        .agg(F.collect_set("document").alias("documents"))
+        .withColumn("toxic", F.size("documents"))
+        .where(strength >= _MIN_STRENGTH)
+        .select("term", strength.alias("strength"), F.explode("documents").alias("document"))
+        .toArrow()
+        .to_pandas()
+    )
+    table = table[~table["term"].isin(_needlessly_short_stems(table["term"].value_counts().to_dict()))].copy()
 
-    # Each toxic document has one unit of credit, and favors the words that others credit. This explains away words that
+    # Each toxic document has one unit of credit, and favors the terms that others credit. This explains away words that
     # merely accompany a term, such as all the rare words of a toxic text with many copies.
     table["credit"] = table["strength"]
     for _ in range(_CREDIT_ROUNDS):
         share = table["credit"] / table.groupby("document")["credit"].transform("sum")
-        table["credit"] = share.groupby(table["word"]).transform("sum")
-    return table[table["credit"] >= _MIN_CREDIT].groupby("word")["strength"].first().to_dict()
+        table["credit"] = share.groupby(table["term"]).transform("sum")
+    return table[table["credit"] >= _MIN_CREDIT].groupby("term")["strength"].first().to_dict()
+
+
+def _needlessly_short_stems(documents: dict[str, int]) -> list[str]:
+    """The stems that a longer term would replace in nearly all of their ``documents``."""
+
+    def is_replaced(stem: str) -> bool:
+        longer = (term for term in documents if term != stem and term.startswith(stem.removesuffix(STEM_MARK)))
+        return any(documents[term] >= _NEARLY_ALL * documents[stem] for term in longer)
+
+    return [term for term in documents if term.endswith(STEM_MARK) and is_replaced(term)]
 
 
 def _judge_misspellings(hits: pd.DataFrame, terms: int, base_rate: float) -> tuple[np.ndarray, list[str]]:
@@ -133,9 +170,14 @@ def _judge_misspellings(hits: pd.DataFrame, terms: int, base_rate: float) -> tup
     return np.where(precision > floor, precision, 0.0), harmless
 
 
-def _features(evidence: np.ndarray, words: np.ndarray) -> np.ndarray:
-    amount = np.log1p(evidence)
-    return np.column_stack((np.ones(len(amount)), amount, amount * np.log1p(words / _TYPICAL_WORDS)))
+def _features(texts: np.ndarray, strengths: np.ndarray, weights: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A constant and the logarithm of the evidence for each text, given its ``words`` and the hits of all texts.
+
+    A long text has more room for innocent uses, so the odds against a hit grow with it. A sure hit keeps its strength.
+    """
+    room = np.maximum(words / _TYPICAL_WORDS, 1)[texts]
+    evidence = np.bincount(texts, weights * strengths / (strengths + (1 - strengths) * room), len(words))
+    return np.column_stack((np.ones(len(words)), np.log1p(evidence)))
 
 
 def _chance(features: np.ndarray, curve: np.ndarray) -> np.ndarray:
@@ -164,7 +206,7 @@ def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     words = Words(texts)
     hits = words.hits(model.lexicon, model.context)
     is_harmless = pc.is_in(hits.word, pa.array(model.harmless, pa.string())).to_numpy(zero_copy_only=False)
-    weights = np.where(is_harmless, 0, model.strengths[hits.term, hits.edits] * hits.weight)
-    scores = _chance(_features(np.bincount(hits.text, weights, len(texts)), words.counts), model.curve)
-    toxic_words = words.per_text(hits.word.filter(weights > 0), hits.text[weights > 0])
+    strengths = np.where(is_harmless, 0, model.strengths[hits.term, hits.edits])
+    scores = _chance(_features(hits.text, strengths, hits.weight, words.counts), model.curve)
+    toxic_words = words.per_text(hits.word.filter(strengths > 0), hits.text[strengths > 0])
     return blocks.structs(score=scores.round(9), toxic_words=toxic_words)

@@ -11,6 +11,10 @@ def test_chains_stars_and_random_graphs_end_at_their_least_node(spark):
     chance = random.Random(2)
     names = chance.sample(range(400), 400)
     chain, star, rest = names[:40], names[40:200], names[200:]
-    edges = [*zip(chain, chain[1:]), *((max(star), leaf) for leaf in star), *(chance.choices(rest, k=2) for _ in range(90))]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((max(star), leaf) for leaf in star),
+        *(chance.choices(rest, k=2) for _ in range(90)),
+    ]
     found = star_components(spark.createDataFrame([*edges * 2, (None, 1)], "a long, b long"))
     assert tuples(found) == [(node, least) for node, least in enumerate(least_reached(400, edges)) if node != least]

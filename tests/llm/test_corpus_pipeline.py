@@ -24,7 +24,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_root, tmp_path
         "clean": fresh[2],
     }
     ids = {name: 10**6 + place for place, name in enumerate(planted)}
-    tables["documents"] += [model | {"doc_id": ids[name], "text": text, "n_chars": len(text)} for name, text in planted.items()]
+    tables["documents"] += [
+        model | {"doc_id": ids[name], "text": text, "n_chars": len(text)} for name, text in planted.items()
+    ]
     for name, rows in tables.items():
         pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
 

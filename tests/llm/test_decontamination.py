@@ -33,9 +33,26 @@ def by_direct_search(text, items):
 def test_hits_equal_those_of_a_direct_search(spark, rule):
     chance = random.Random(12)
     long, other = prose(chance, 30).split(), prose(chance, 14)
-    items = [(10, " ".join(long)), (9, " ".join(long[10:25])), (2, "Short, ITEM"), (2, "É1"), (3, None), (4, "?!"), (None, other)]
+    items = [
+        (10, " ".join(long)),
+        (9, " ".join(long[10:25])),
+        (2, "Short, ITEM"),
+        (2, "É1"),
+        (3, None),
+        (4, "?!"),
+        (None, other),
+    ]
     window = " ".join(long[:13])
-    texts = [*ODD_TEXTS, other, "short", "item", "SHORT_item É1", "é1 shorts item", " ".join(long[:12]), ",\n".join(long) + " short item"]
+    texts = [
+        *ODD_TEXTS,
+        other,
+        "short",
+        "item",
+        "SHORT_item É1",
+        "é1 shorts item",
+        " ".join(long[:12]),
+        ",\n".join(long) + " short item",
+    ]
     texts += [f"{window} {prose(chance, count)}" for count in (247, 248)] + [f"{prose(chance, 200_000)} {window}"]
     texts += [" ".join(long[chance.randrange(15) : chance.randrange(15, 31)] * 2) for _ in range(30)]
     benchmark = spark.createDataFrame(items * 2, ITEM)

@@ -18,7 +18,9 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table
 
 
 def plain_ids(tokenizer_file, texts):
-    encodings = Tokenizer.from_file(tokenizer_file).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    encodings = Tokenizer.from_file(tokenizer_file).encode_batch(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     return [encoding.ids for encoding in encodings]
 
 

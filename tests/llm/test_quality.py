@@ -34,7 +34,9 @@ def test_tied_neighbors_all_vote_and_opposite_ones_never():
 def test_odd_rows_are_scored_and_whole_texts_count(spark):
     chance = random.Random(10)
     examples = [*(prose(chance, 60) for _ in range(30)), *(spam(chance, 60) for _ in range(9)), None, "unlabelled"]
-    model = fit_quality(documents(spark, examples), labels(spark, [1] * 30 + [0] * 10 + [None, 1, 1], [*range(41), None, 0]))
+    model = fit_quality(
+        documents(spark, examples), labels(spark, [1] * 30 + [0] * 10 + [None, 1, 1], [*range(41), None, 0])
+    )
     good, bad = prose(chance, 200_000), f"{prose(chance, 500)} {spam(chance, 200_000)}"
     texts = documents(spark, [good, good, bad, *ODD_TEXTS], [0, 0, *range(1, len(ODD_TEXTS) + 1), None])
     rows = by_id(score_quality(texts.withColumnRenamed("n_chars", "Score"), model))

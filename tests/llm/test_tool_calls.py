@@ -24,7 +24,11 @@ SCHEMA = {
         "count": {"type": "integer", "minimum": 1, "exclusiveMaximum": 10},
         "size": {"enum": ["s", 1, None]},
         'odd."name': {"type": "boolean"},
-        "parts": {"type": "array", "maxItems": 2, "items": {"required": ["id"], "additionalProperties": {"type": "number"}}},
+        "parts": {
+            "type": "array",
+            "maxItems": 2,
+            "items": {"required": ["id"], "additionalProperties": {"type": "number"}},
+        },
     },
 }
 BROKEN_RULES = {
@@ -40,7 +44,11 @@ BROKEN_RULES = {
     '{"name": "ab", "count": 0.5}': ["$.count: minimum", "$.count: type"],
     '{"name": "abcd", "count": 10}': ["$.name: maxLength", "$.count: exclusiveMaximum"],
     '{"name": "ab", "odd.\\"name": 0}': ['$.odd."name: type'],
-    '{"name": "ab", "parts": [{}, {}, {"id": "x"}]}': ["$.parts: maxItems", "$.parts[*].id: required", "$.parts[*].*: type"],
+    '{"name": "ab", "parts": [{}, {}, {"id": "x"}]}': [
+        "$.parts: maxItems",
+        "$.parts[*].id: required",
+        "$.parts[*].*: type",
+    ],
 }
 NOT_ONE_VALUE = [None, "", "{", "{} junk", "1, 2", '1,"x"]', '{"a": 1, "a": 2}', "{'a': 1}", "NaN"]
 
@@ -84,7 +92,13 @@ def test_a_transcript_is_ordered_and_canonical(spark):
         {"role": "user", "content": 'Grüße "du"\n'},
         {"role": CALL, "tool": "look", "call_id": "a", "arguments": {}},
         {"role": RESULT, "tool": "look", "call_id": "a", "content": "first"},
-        {"role": CALL, "tool": "look", "call_id": "b", "depends_on": ["a"], "arguments": {"z": [{"y": 1.5, "x": None}], "n": 2}},
+        {
+            "role": CALL,
+            "tool": "look",
+            "call_id": "b",
+            "depends_on": ["a"],
+            "arguments": {"z": [{"y": 1.5, "x": None}], "n": 2},
+        },
         {"role": RESULT, "tool": "look", "call_id": "b", "content": "second"},
         {"role": "user"},
     ]
@@ -92,7 +106,10 @@ def test_a_transcript_is_ordered_and_canonical(spark):
         json.dumps({"messages": part}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
         for part in (expected[:4], expected[4:])
     ]
-    assert tuples(transcripts(linked(spark, messages * 2), 4)) == [(1, 0, canonical[0], True), (1, 1, canonical[1], True)]
+    assert tuples(transcripts(linked(spark, messages * 2), 4)) == [
+        (1, 0, canonical[0], True),
+        (1, 1, canonical[1], True),
+    ]
 
 
 def test_every_fault_is_named_and_no_message_is_lost(spark):
@@ -102,7 +119,12 @@ def test_every_fault_is_named_and_no_message_is_lost(spark):
         ("duplicate_id",): [call(4, "a"), result(5, "a")],
         ("orphan_result",): [result(6, "nobody"), result(0, "a", conv=2)],
         ("unanswered", "unknown_dependency"): [call(7, "b", "nobody", None, "a")],
-        ("unanswered", "dependency_cycle"): [call(8, "c", "d"), call(9, "d", "c"), call(10, "e", "a", "d"), call(11, "f", "f")],
+        ("unanswered", "dependency_cycle"): [
+            call(8, "c", "d"),
+            call(9, "d", "c"),
+            call(10, "e", "a", "d"),
+            call(11, "f", "f"),
+        ],
         ("unanswered", "unknown_tool"): [call(12, "g", tool="other"), call(13, "h", tool=None)],
         ("unanswered", "malformed_arguments"): [call(14, "i", arguments="{"), call(15, "j", arguments=None)],
         ("unanswered", "$.n: type"): [call(16, "k", arguments='{"n": "1"}')],
@@ -119,7 +141,9 @@ def test_calls_follow_the_results_they_depend_on_in_few_rounds(spark, tiny_slice
     chance, rounds, jump = random.Random(3), [], tool_calls._jump
     monkeypatch.setattr(tool_calls, "_jump", lambda *frames: rounds.append(1) or jump(*frames))
     graphs = {0: {step: [step - 1] if step else [] for step in range(100)}}
-    graphs |= {conv: {n: chance.sample(range(n), min(n, chance.randint(0, 3))) for n in range(7)} for conv in range(1, 20)}
+    graphs |= {
+        conv: {n: chance.sample(range(n), min(n, chance.randint(0, 3))) for n in range(7)} for conv in range(1, 20)
+    }
     messages = [
         message
         for conv, graph in graphs.items()

@@ -37,7 +37,14 @@ def test_the_automata_find_the_nearest_term_within_reach():
     words = ["".join(chance.choices("abé🚗x", [4, 4, 4, 4, 1], k=chance.randint(0, 12))) for _ in range(1500)]
     words += ["x" + term[1:] for term in terms] + [term + "xx" for term in terms] + ["ab" * 16, "a" * 500]
     expected = [
-        min(((edit_distance(word, term), n) for n, term in enumerate(terms) if edit_distance(word, term) <= allowed_edits(term)), default=None)
+        min(
+            (
+                (edit_distance(word, term), n)
+                for n, term in enumerate(terms)
+                if edit_distance(word, term) <= allowed_edits(term)
+            ),
+            default=None,
+        )
         for word in words
     ]
     found, edits = Lexicon(terms).match(pa.array(words))
@@ -45,6 +52,13 @@ def test_the_automata_find_the_nearest_term_within_reach():
     assert {match[0] for match in expected if match} == {0, 1, 2}
 
 
+def test_a_stem_matches_its_inflections_and_nothing_else():
+    found, _ = Lexicon(["dolt*", "doltish"]).match(
+        pa.array(["dolt", "dolts", "doltings", "doltistry", "bolts", "boltish"])
+    )
+    assert found.tolist() == [-1, 0, 0, -1, -1, 1]
+
+
 def test_a_hit_is_weighed_by_its_own_window_alone():
     weights = {
         "a LOSER.": 1,
@@ -69,7 +83,13 @@ def test_training_keeps_terms_and_drops_their_companions(model):
 
 def test_misspelled_abuse_scores_high_and_quotation_low(spark, model):
     long = prose(random.Random(8), 200_000)
-    abusive = ["you loser", "you l0ser", "what a NUMSKUL you are", "1oser! nmbskull!", f"{long} you loser, you numbskull"]
+    abusive = [
+        "you loser",
+        "you l0ser",
+        "what a NUMSKUL you are",
+        "1oser! nmbskull!",
+        f"{long} you loser, you numbskull",
+    ]
     harmless = ["come closer", 'the word "loser" is rude', "a lot", long, *ODD_TEXTS]
     rows = by_id(score_toxicity(documents(spark, [*abusive, *harmless, "you loser"], [*range(19), None]), model))
     assert [row["score"] >= 0.7 for row in rows] == [True] * len(abusive) + [False] * len(harmless) + [True]

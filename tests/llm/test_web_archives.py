@@ -67,7 +67,10 @@ def test_members_are_located_through_plain_and_zip64_directories(monkeypatch, zi
 def test_records_of_a_foreign_archive_are_read_by_range(spark, tmp_path):
     members = {
         "one.warc": {"a": plain_record("a", b"x\r\n\r\ny"), "cut": plain_record("cut", b"0123456789")[:-9]},
-        "two.warc.gz": {"bad": gzip.compress(plain_record("bad", b"z"))[:-6], "b": gzip.compress(plain_record("b", b""))},
+        "two.warc.gz": {
+            "bad": gzip.compress(plain_record("bad", b"z"))[:-6],
+            "b": gzip.compress(plain_record("b", b"")),
+        },
     }
     (tmp_path / "a folder").mkdir()
     package(tmp_path / "a folder" / "100% crawl.wacz", members)
@@ -78,7 +81,10 @@ def test_records_of_a_foreign_archive_are_read_by_range(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("fault", "message"), [({"index_name": "other"}, "no index"), ({"method": zipfile.ZIP_DEFLATED}, "not a stored member")]
+    ("fault", "message"), [
+        ({"index_name": "other"}, "no index"),
+        ({"method": zipfile.ZIP_DEFLATED}, "not a stored member"),
+    ]
 )
 def test_an_archive_that_cannot_be_read_by_range_is_named(spark, tmp_path, fault, message):
     package(tmp_path / "odd.wacz", {"one.warc": {"a": plain_record("a", b"x")}}, **fault)
@@ -89,9 +95,15 @@ def test_an_archive_that_cannot_be_read_by_range_is_named(spark, tmp_path, fault
 def test_retried_tasks_write_valid_packages_with_each_page_once(spark, tmp_path):
     pages = [(n, f"https://www.example.org/{n}", ["ab", "abc", f"<p>{n}"][n % 3]) for n in range(12)]
     source = spark.createDataFrame(pages, PAGE).coalesce(1)
-    archives = write_archives(dying_once(source), str(tmp_path / "out"), Packaging(min_revisit_bytes=3, max_archive_records=5))
-    found = tuples(read_records(read_index(archives)), F.col("page_id").cast("long"), "url", F.col("payload").cast("string"))
-    assert set(found) == {(n, url, None if html == "abc" and n > 1 else html) for n, url, html in pages} and len(found) == 12
+    archives = write_archives(
+        dying_once(source), str(tmp_path / "out"), Packaging(min_revisit_bytes=3, max_archive_records=5)
+    )
+    found = tuples(
+        read_records(read_index(archives)), F.col("page_id").cast("long"), "url", F.col("payload").cast("string")
+    )
+    assert set(found) == {
+        (n, url, None if html == "abc" and n > 1 else html) for n, url, html in pages
+    } and len(found) == 12
     assert archives.count() == 3
     for (path,) in tuples(archives):
         with zipfile.ZipFile(path.removeprefix("file:")) as archive:
@@ -104,7 +116,14 @@ def test_retried_tasks_write_valid_packages_with_each_page_once(spark, tmp_path)
 
 def test_odd_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     long, tricky = random.Random(11).randbytes(2_000_000).hex(), "é\r\n\r\nWARC/1.1\r\n\x00"
-    pages = [(5, "u", None), (3, None, ""), (None, "u", tricky), (-1, "a b\r\nWARC-Type: x", tricky), (7, "ü", long), (8, "", long)]
+    pages = [
+        (5, "u", None),
+        (3, None, ""),
+        (None, "u", tricky),
+        (-1, "a b\r\nWARC-Type: x", tricky),
+        (7, "ü", long),
+        (8, "", long),
+    ]
     pages += [(9, "u", "twice")] * 2 + [(10, "u", "twice")] * 2
     ids, urls, htmls = zip(*pages)
     extras = dict.fromkeys(("payload", "content", "original", "copies"), ids)
