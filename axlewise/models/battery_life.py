@@ -13,6 +13,7 @@ from axlewise.functions.measures import is_attributed, is_plausible
 from axlewise.functions.times import DAY, utc_date
 from axlewise.schemas import HEALTHY
 
+WORN_OUT_VOLTS = 11.5
 # Two days' normal voltages can differ by this much without meaning anything.
 _NOISE_VOLTS = 0.25
 
@@ -50,7 +51,7 @@ def voltage_trends(readings: DataFrame) -> DataFrame:
     )
 
 
-def battery_life_forecast(readings: DataFrame, worn_out_at: float = 11.5) -> DataFrame:
+def battery_life_forecast(readings: DataFrame, worn_out_at: float = WORN_OUT_VOLTS) -> DataFrame:
     """Every vehicle's `voltage_trends`, its ``outlook``, and the date by which to replace its battery.
 
     ============= ==============================================================================

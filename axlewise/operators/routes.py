@@ -95,4 +95,9 @@ def _best_matches(count: int, tile: pa.RecordBatch) -> dict:
         matches.append((np.full(len(best), left), rights[met[best]], shared[best], similarity[best]))
     ones, others, shared, similarity = map(np.concatenate, zip(*matches))
     ids = tile["node"]
-    return {"node": ids.take(ones), "other_vehicle_id": ids.take(others), "shared_cells": shared, "similarity": similarity}
+    return {
+        "node": ids.take(ones),
+        "other_vehicle_id": ids.take(others),
+        "shared_cells": shared,
+        "similarity": similarity,
+    }

@@ -10,7 +10,7 @@ from axlewise.operators.trips import TRIP_GAP_SECONDS
 
 
 def fleet_utilization(readings: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
-    """Per UTC hour with traffic: the ``vehicle_seconds`` driven, and the most vehicles at once with when that first was.
+    """Per UTC hour with traffic: the ``vehicle_seconds`` driven, and the most vehicles at once and when.
 
     A vehicle is on the road in every second from a trip's first reading to its last. Each hour is swept on its own,
     over at most one change per second, so the clock bounds every group however busy a vehicle or an hour is.

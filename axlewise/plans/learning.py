@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from axlewise.functions.measures import is_fault
-from axlewise.models import battery_life, driving_styles, fault_risk, fuel_use
+from axlewise.models import battery_life, battery_plan, driving_styles, fault_risk, fuel_use
 from axlewise.models.anomalies import HealthyProfile
 from axlewise.models.classifier import LogisticModel, quality
 from axlewise.models.fault_model import MAX_TRAINING_ROWS, score_faults, split_by_time, train_fault_model
 from axlewise.operators.messages import decode_readings
 from axlewise.schemas import FULL_TOPIC, MESSAGE_KEY, SENSORS
-from axlewise.sources.datasets import stored_readings
+from axlewise.sources.datasets import load, stored_readings
 from axlewise.sources.files import materialize, work_folder
 from axlewise.sources.sinks import Output, emit_stream, read_output
 from axlewise.sources.tables import Table
@@ -73,3 +73,9 @@ def fuel_use_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def battery_life_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vehicle, whether its battery is fading and by when it will need replacing."""
     return battery_life.battery_life_forecast(stored_readings(spark, data_dir))
+
+
+def battery_replacement_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each vehicle's battery will be due, from the workshop's checks and its record of replacements."""
+    tables = (load(spark, data_dir, name) for name in ("battery_checks", "battery_replacements"))
+    return battery_plan.battery_replacement_plan(*tables)

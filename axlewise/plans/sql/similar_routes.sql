@@ -7,7 +7,8 @@ pairs AS (
   FROM cells AS own JOIN cells AS other USING (cell_lat, cell_lon)
   WHERE own.vehicle_id <> other.vehicle_id
   GROUP BY own.vehicle_id, other.vehicle_id, own.size, other.size)
-SELECT vehicle_id, (row_number() OVER (PARTITION BY vehicle_id ORDER BY similarity DESC, other_vehicle_id))::INT AS place,
+SELECT vehicle_id,
+  (row_number() OVER (PARTITION BY vehicle_id ORDER BY similarity DESC, other_vehicle_id))::INT AS place,
   other_vehicle_id, shared_cells, similarity
 FROM pairs
 QUALIFY place <= 3

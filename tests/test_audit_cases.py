@@ -26,7 +26,9 @@ def log(spark, *lines):
 def test_a_repeated_parent_multiplies_nothing_and_a_null_reference_is_allowed(spark):
     tables = {
         "shop_customers": spark.createDataFrame([(1,), (1,), (None,)], "customer_id long"),
-        "shop_transactions": spark.createDataFrame([(5, 1), (6, None), (7, 2), (7, 2)], "transaction_id long, customer_id long"),
+        "shop_transactions": spark.createDataFrame(
+            [(5, 1), (6, None), (7, 2), (7, 2)], "transaction_id long, customer_id long"
+        ),
         "shop_refunds": spark.createDataFrame([(None, 9), (None, 7)], "refund_id long, transaction_id long"),
         "shop_items": spark.createDataFrame([(1, 5)], "item_id long, transaction_id long"),
     }
@@ -41,7 +43,9 @@ def test_a_repeated_parent_multiplies_nothing_and_a_null_reference_is_allowed(sp
 
 
 def test_one_cent_fails_the_audit_and_a_full_refund_does_not(spark):
-    transactions = trusted(spark, [(key, "card", at(0), total) for key, total in enumerate([9.0, 9.0, 0.01, None])], TRANSACTION)
+    transactions = trusted(
+        spark, [(key, "card", at(0), total) for key, total in enumerate([9.0, 9.0, 0.01, None])], TRANSACTION
+    )
     items = trusted(spark, [(1, 0, 2, 5.0), (1, 0, 2, 5.0), (2, 0, -1, 1.0), (3, 1, 1, 9.0), (4, 1, None, 1.0)], ITEM)
     refunds = trusted(spark, [(1, 0, 9.0), (2, 1, 4.0), (3, 1, 5.01), (4, 0, 1.0), (4, 0, 2.0), (5, 3, 1.0)], REFUND)
     assert tuples(shop.transaction_amount_audit(transactions, refunds, items)) == [
@@ -51,7 +55,12 @@ def test_one_cent_fails_the_audit_and_a_full_refund_does_not(spark):
 
 
 def test_a_sale_counts_once_in_its_utc_month_however_often_it_is_refunded(spark):
-    sales = [(1, "card", at(-3 * DAY), 30.0), (2, "card", at(0), 10.0), (3, "card", at(-3 * DAY - 1), 0.0), (4, None, None, 5.0)]
+    sales = [
+        (1, "card", at(-3 * DAY), 30.0),
+        (2, "card", at(0), 10.0),
+        (3, "card", at(-3 * DAY - 1), 0.0),
+        (4, None, None, 5.0),
+    ]
     refunds = trusted(spark, [(1, 1, 4.0), (2, 1, 6.0), (3, 3, None), (4, 99, 1.0)], REFUND)
     assert set(tuples(shop.monthly_refund_rates(trusted(spark, sales, TRANSACTION), refunds))) == {
         (date(2024, 3, 1), "card", 2, 1, 40, 10, 0.25),
@@ -108,7 +117,11 @@ def test_repeats_are_paired_off_between_topics(spark):
 
 
 def test_gaps_lie_only_between_offsets_of_one_partition(spark):
-    messages = [*(message(offset, None) for offset in (5, 6, 8, 12)), message(7, b"", partition=1), message(9, b"", "other")]
+    messages = [
+        *(message(offset, None) for offset in (5, 6, 8, 12)),
+        message(7, b"", partition=1),
+        message(9, b"", "other"),
+    ]
     assert tuples(topic_health.offset_gaps(frame(spark, messages, MESSAGE))) == [
         ("database", 0, 7, 7, 1, at(6), at(8)),
         ("database", 0, 9, 11, 3, at(8), at(12)),

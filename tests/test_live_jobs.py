@@ -205,7 +205,9 @@ def test_low_voltages_are_flagged_once_against_limits_that_a_restart_keeps(spark
     stored(spark, history).write.parquet(str(tmp_path / "car_telemetry.parquet"))
     inbox = Inbox(spark, tmp_path / "topic_messages.parquet")
     for voltages in ([10.5, 11, None], [10.5]):
-        inbox.deliver(*(payload(battery_voltage=volts) for volts in voltages), payload(vehicle_id="2", battery_voltage=1))
+        inbox.deliver(
+            *(payload(battery_voltage=volts) for volts in voltages), payload(vehicle_id="2", battery_voltage=1)
+        )
         flagged = live.stream_battery_deviation(spark, str(tmp_path), (folder / "job").path)
         forget_last_commit(StreamRun(folder / "job" / "checkpoint"))
     found = tuples(flagged, "offset_no", "battery_voltage", "low_limit", "history_readings")

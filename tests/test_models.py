@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from axlewise.functions.times import utc_date
 from axlewise.models.anomalies import HealthyProfile
 from axlewise.models.battery_life import battery_life_forecast, normal_voltages
+from axlewise.models.battery_plan import battery_replacement_plan
 from axlewise.models.classifier import LogisticModel
 from axlewise.models.driving_styles import driving_style_clusters
 from axlewise.models.fault_model import score_faults, train_fault_model
@@ -20,7 +21,7 @@ from axlewise.models.fuel_use import fuel_use_model
 from axlewise.operators.sampling import hash_sample
 from axlewise.plans import learning, sql
 from axlewise.schemas import SENSORS
-from axlewise.sources.datasets import stored_readings
+from axlewise.sources.datasets import load, stored_readings
 from axlewise.sources.tables import Table
 from tests.helpers import ask_duck, dicts, reading, stored, tuples
 
@@ -164,7 +165,9 @@ def test_the_battery_forecast_finds_the_day_a_fading_battery_gives_out(spark):
 def test_a_slow_fade_is_forecast_from_all_its_sparse_days(spark):
     fading = [reading(day * DAY, battery_voltage=14 - day / 200) for day in range(200)] * 5
     ancient = [reading(-day * 30_000 * DAY, vehicle_id="2", battery_voltage=13.5 + day / 4) for day in range(3)]
-    first, second = sorted(dicts(battery_life_forecast(stored(spark, fading + ancient))), key=lambda row: row["vehicle_id"])
+    first, second = sorted(
+        dicts(battery_life_forecast(stored(spark, fading + ancient))), key=lambda row: row["vehicle_id"]
+    )
     assert (first["days_observed"], first["outlook"], first["days_left"]) == (200, "fading", pytest.approx(301, abs=1))
     assert second["days_left"] == pytest.approx(240_000, abs=1) and second["replace_by"].year == 2681
 
@@ -179,3 +182,16 @@ def test_fading_batteries_follow_their_forecast_on_days_it_has_not_seen(spark, l
     cases, with_trend, without_trend = fading.join(later, "vehicle_id").agg(*errors).first()
     assert cases >= 10
     assert with_trend < without_trend / 3
+
+
+def test_the_replacement_plan_foresees_replacements_that_it_has_not_seen(spark, large_dir):
+    checks, replacements = (load(spark, large_dir, name) for name in ("battery_checks", "battery_replacements"))
+    today = replacements.agg(F.max("replaced_on") - 365).first()[0]
+    is_past = F.col("replaced_on") <= today
+    plan = battery_replacement_plan(checks.where(utc_date("checked_at") <= today), replacements.where(is_past))
+    actual = replacements.where(~is_past).groupBy("vehicle_id").agg(F.min("replaced_on").alias("actual"))
+    days = [F.date_diff(name, F.lit(today)).alias(name) for name in ("replace_by", "actual")]
+    cases = plan.join(actual, "vehicle_id").select(*days).toPandas()
+    assert cases.replace_by.notna().mean() > 0.8
+    errors, without_plan = (cases.replace_by - cases.actual).abs(), (cases.actual - cases.actual.median()).abs()
+    assert errors.median() < without_plan.median() / 2, (errors.median(), without_plan.median())

@@ -26,7 +26,9 @@ def table_scans(result):
 
 
 def test_the_backfill_reads_only_the_times_of_its_messages(spark, readings):
-    received = stored(spark, [reading(0), reading(None)]).withColumns({"partition_no": F.lit(0), "offset_no": F.col("id")})
+    received = stored(spark, [reading(0), reading(None)]).withColumns(
+        {"partition_no": F.lit(0), "offset_no": F.col("id")}
+    )
     (pushed,) = table_scans(maintenance.missing_readings(readings, received))
     assert all(f"{test}(timestamp" in pushed for test in ("GreaterThanOrEqual", "LessThan", "IsNull"))
 

@@ -38,7 +38,13 @@ def test_a_flow_runs_from_a_trips_first_district_to_its_last(spark):
 
 def test_zones_join_at_corners_but_not_through_a_cool_cell_or_longitude_180(spark):
     # Each position with its faulty and its healthy readings.
-    cells = {("0", "0"): (3, 9), ("0.01", "-0.01"): (4, 0), ("0", "0.01"): (3, 10), ("0", "0.02"): (3, 0), ("0", "0.03"): (2, 0)}
+    cells = {
+        ("0", "0"): (3, 9),
+        ("0.01", "-0.01"): (4, 0),
+        ("0", "0.01"): (3, 10),
+        ("0", "0.02"): (3, 0),
+        ("0", "0.03"): (2, 0),
+    }
     cells |= {("1", "180"): (3, 0), ("1.01", "-180"): (3, 0)}
     readings = [
         at_place(*position, engine_status=status)
@@ -62,7 +68,9 @@ def test_similar_routes_equal_those_from_all_pairs(spark, block_cells):
     readings = [at_place(f"{cell / 100:.2f}", "3", vehicle_id=name) for name, cells in routes.items() for cell in cells]
     expected = []
     for name, own in routes.items():
-        ranked = sorted((-len(own & cells) / len(own | cells), other, len(own & cells)) for other, cells in routes.items())
+        ranked = sorted(
+            (-len(own & cells) / len(own | cells), other, len(own & cells)) for other, cells in routes.items()
+        )
         matches = [(other, shared, -score) for score, other, shared in ranked if shared and other != name]
         expected += [(name, place, *match) for place, match in enumerate(matches[:3], 1)]
     assert tuples(similar_routes(stored(spark, readings * 2), block_cells=block_cells)) == sorted(expected)
@@ -80,7 +88,9 @@ def test_a_correlation_uses_the_rows_that_have_both_values(spark):
 
 def test_drift_is_the_widest_gap_between_a_day_and_the_rest(spark):
     speeds = {0: [1.0, 2.0, 2.0, 9.0], DAY: [2.0, 3.0], None: [1.0]}
-    readings = [reading(second, speed=v, fuel_level=None if second else 5.0) for second, own in speeds.items() for v in own]
+    readings = [
+        reading(second, speed=v, fuel_level=None if second else 5.0) for second, own in speeds.items() for v in own
+    ]
     drift = [row for row in tuples(sensors.sensor_drift(stored(spark, readings))) if row[0] in ("speed", "fuel_level")]
     monday, tuesday = date(2024, 3, 4), date(2024, 3, 5)
     assert drift == [("speed", monday, 4, 2, 0.25), ("speed", tuesday, 2, 4, 0.25), ("fuel_level", monday, 4, 0, None)]
@@ -88,7 +98,9 @@ def test_drift_is_the_widest_gap_between_a_day_and_the_rest(spark):
 
 def test_a_trend_stays_within_its_week_and_skips_implausible_pressures(spark):
     pressures = {-1: 30, 0: 35, DAY: 36, 2 * DAY: None, 5 * DAY: 25}
-    trends = sensors.tire_pressure_trends(stored(spark, [reading(second, front_left=p) for second, p in pressures.items()]))
+    trends = sensors.tire_pressure_trends(
+        stored(spark, [reading(second, front_left=p) for second, p in pressures.items()])
+    )
     assert_same_rows(
         tuples(trends.where("tire = 'front_left'"), "week_start", "readings", "avg_pressure", "slope_per_day"),
         [(date(2024, 2, 26), 1, 30.0, None), (date(2024, 3, 4), 2, 30.0, -2.0)],

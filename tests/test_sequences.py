@@ -43,7 +43,9 @@ def test_every_scan_equals_the_plain_window(spark, tiny_slices):
 def test_looking_back_equals_a_sliding_frame(spark, seconds):
     millis = F.col("id") * F.col("id") * 500 - 11_000_000
     value = F.when(F.col("id") % 5 > 0, F.xxhash64("id") % 100)
-    moments = spark.range(400).select(F.col("id") % 2, F.timestamp_millis(millis), value).toDF("vehicle_id", "timestamp", "v")
+    moments = spark.range(400).select(
+        F.col("id") % 2, F.timestamp_millis(millis), value
+    ).toDF("vehicle_id", "timestamp", "v")
     frame = Window.partitionBy("vehicle_id").orderBy(F.unix_millis("timestamp")).rangeBetween(-seconds * 1000, -1)
     plain = moments.withColumns({"sum": F.sum("v").over(frame), "max": F.max("v").over(frame)})
     assert tuples(look_back(moments, seconds, {"sum": F.col("v")}, {"max": F.col("v")})) == tuples(plain)

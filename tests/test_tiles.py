@@ -14,7 +14,11 @@ from tests.helpers import tuples
 def test_every_left_row_meets_every_right_row_of_its_bucket_once(spark, block_rows):
     def list_pairs(tile):
         pairs = list(product(*(tile["node"].filter(tile[side]).to_pylist() for side in ("is_left", "is_right"))))
-        return {"one": [one for one, _ in pairs], "other": [other for _, other in pairs], "size": [len(tile)] * len(pairs)}
+        return {
+            "one": [one for one, _ in pairs],
+            "other": [other for _, other in pairs],
+            "size": [len(tile)] * len(pairs),
+        }
 
     rows = [(node // 90, node, node % 3 > 0, node % 2 > 0) for node in range(100)]
     members = spark.createDataFrame(rows, "bucket long, node long, is_left boolean, is_right boolean")

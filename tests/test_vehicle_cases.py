@@ -31,7 +31,9 @@ def test_a_trip_survives_300_seconds_of_silence_but_not_301(spark):
 
 def test_speeding_ends_with_a_slow_reading_or_a_gap_but_not_an_unknown_speed(spark):
     speeds = {0: 101.0, 10: None, 300: 130.0, 601: 102.0, 602: 100.0, 603: 103.0}
-    episodes = trips.speeding_episodes(stored(spark, [reading(second, speed=speed) for second, speed in speeds.items()]))
+    episodes = trips.speeding_episodes(
+        stored(spark, [reading(second, speed=speed) for second, speed in speeds.items()])
+    )
     assert tuples(episodes) == [
         (1, "0001", at(0), at(300), 2, 130.0),
         (4, "0001", at(601), at(601), 1, 102.0),
@@ -131,14 +133,22 @@ def test_censored_spells_are_at_risk_but_lower_no_survival(spark):
 
 def test_the_lead_up_includes_its_first_second_and_excludes_the_onsets_own(spark):
     speeds = {-201: 139.0, -200: 110.0, 99: 30.0, 50: None, 100: 139.0}
-    readings = [*(reading(second, speed=speed) for second, speed in speeds.items()), fault(100), reading(900), fault(1201)]
+    readings = [
+        *(reading(second, speed=speed) for second, speed in speeds.items()),
+        fault(100),
+        reading(900),
+        fault(1201),
+    ]
     conditions = faults.pre_fault_conditions(stored(spark, readings))
     assert tuples(conditions, "id", "readings", "speeding_readings", "avg_speed") == [(6, 3, 1, 70.0), (8, 0, 0, None)]
 
 
 def test_the_tenth_place_goes_to_the_lower_license(spark):
     readings = [reading(speed=101.0, driving_license_number=str(number)) for number in range(1, 12)]
-    readings += [reading(speed=120.0, driving_license_number="9", vehicle_id=None), reading(speed=120.0, fuel_level=15.0)]
+    readings += [
+        reading(speed=120.0, driving_license_number="9", vehicle_id=None),
+        reading(speed=120.0, fuel_level=15.0),
+    ]
     ranking = tuples(reports.top_speeding_drivers(stored(spark, readings)))
     assert [row[2] for row in ranking] == ["9", "1", "10", "11", "2", "3", "4", "5", "6", "7"]
     assert ranking[0] == (date(2024, 3, 4), 1, "9", 2, 120.0, 1)
