@@ -1,37 +1,81 @@
-"""Planning battery changes from the workshop's years of occasional checks and its record of replacements."""
+"""Planning battery changes from the workshop's years of occasional checks and its record of replacements.
 
-from pyspark.sql import DataFrame
+Voltage fades ever faster with age, so a straight line through it promises too much. The batteries that have already
+served out show what share of a life is over at each voltage. That *wear* does grow evenly, and a battery is due when
+its wear reaches 1.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from axlewise.functions.measures import is_plausible
+from axlewise.functions.measures import is_attributed, is_plausible
 from axlewise.functions.times import utc_date
-from axlewise.models.battery_life import WORN_OUT_VOLTS, battery_life_forecast
 from axlewise.operators.devices import clock_errors
 from axlewise.operators.keyed import look_up
-from axlewise.schemas import HEALTHY
+from axlewise.operators.slices import constant_array
+from axlewise.schemas import HEALTHY, PLAUSIBLE_RANGES
 from axlewise.sources.files import materialize
 
-
-def replacement_voltage(checks: DataFrame, replacements: DataFrame, lead_days: int = 3) -> float:
-    """The median healthy voltage in the ``lead_days`` before a replacement, or the usual limit if none is known."""
-    last_days = F.explode(F.sequence(F.date_sub("replaced_on", lead_days), F.date_sub("replaced_on", 1)))
-    healthy = checks.where(is_plausible("battery_voltage") & (F.col("engine_status") == HEALTHY))
-    before = healthy.withColumn("day", utc_date("checked_at")).join(
-        replacements.select("vehicle_id", last_days.alias("day")), ["vehicle_id", "day"], "left_semi"
-    )
-    return before.agg(F.percentile_approx("battery_voltage", 0.5)).first()[0] or WORN_OUT_VOLTS
+# The fleet's usual pace of wear weighs as much as checks that lie this far from their battery's mean day.
+_PRIOR_DAYS = 100
+# No battery is taken to wear more slowly than this share of the usual pace.
+_SLOWEST_SHARE = 0.1
 
 
 def battery_replacement_plan(checks: DataFrame, replacements: DataFrame) -> DataFrame:
-    """For each checked vehicle, the `battery_life_forecast` of its present battery and when that was ``fitted_on``.
+    """For each vehicle's present battery: when it was ``fitted_on``, its ``wear``, and the day to ``replace_by``.
 
-    A battery is due when it reaches the `replacement_voltage`. Checks from before it was fitted are of another
-    battery, and those stamped over a year away from the checks stored around them have no usable time.
+    A battery needs one healthy check to get a row. Without any that has served out, there is no wear and no date.
     """
+    days = materialize(_days_of_batteries(checks, replacements))
+    wear, usual_pace = _wear_curve(days.where(F.col("removed") > F.col("fitted")))
+    count, prior = F.count("*"), _PRIOR_DAYS**2
+    pace = (count * F.covar_pop("wear", "day") + prior * usual_pace) / (count * F.var_pop("day") + prior)
+    pace = F.greatest(pace, usual_pace * _SLOWEST_SHARE)
+    worn = F.avg("wear") + pace * (F.max("day") - F.avg("day"))
+    due = F.max("day") + F.when(worn >= 1, 0).otherwise(F.ceil((1 - worn) / pace))
+    return (
+        days.where(F.col("removed").isNull())
+        .withColumn("wear", wear)
+        .groupBy("vehicle_id", F.date_from_unix_date("fitted").alias("fitted_on"))
+        .agg(
+            count.alias("days_checked"),
+            F.date_from_unix_date(F.max("day")).alias("last_checked_on"),
+            worn.alias("wear"),
+            F.date_from_unix_date(due.cast("int")).alias("replace_by"),
+        )
+    )
+
+
+def _days_of_batteries(checks: DataFrame, replacements: DataFrame) -> DataFrame:
+    """Each vehicle's healthy ``decivolts`` per ``day``, and the days on which that battery was fitted and removed."""
     readings = checks.withColumnsRenamed({"check_id": "id", "checked_at": "timestamp"})
-    fitted = materialize(replacements.groupBy("vehicle_id").agg(F.max("replaced_on").alias("fitted_on")))
-    misdated = clock_errors(readings, tolerance_days=365).select("id", "days_off")
-    is_usable = F.col("days_off").isNull() & F.coalesce(utc_date("timestamp") >= F.col("fitted_on"), F.lit(True))
-    dated = look_up(readings.join(misdated, "id", "left"), fitted, ["vehicle_id"], "left")
-    current = dated.withColumn("timestamp", F.when(is_usable, F.col("timestamp")))
-    return battery_life_forecast(current, replacement_voltage(checks, replacements)).join(fitted, "vehicle_id", "left")
+    days = (
+        readings.where(is_attributed() & is_plausible("battery_voltage") & (F.col("engine_status") == HEALTHY))
+        .join(clock_errors(readings, tolerance_days=365), "id", "left_anti")
+        .groupBy("vehicle_id", F.unix_date(utc_date("timestamp")).alias("day"))
+        .agg(F.round(10 * F.avg("battery_voltage")).cast("int").alias("decivolts"))
+    )
+    changes = replacements.groupBy("vehicle_id").agg(F.collect_set(F.unix_date("replaced_on")).alias("changes"))
+    return look_up(days, changes, ["vehicle_id"], "left").select(
+        *days.columns,
+        F.array_max(F.filter("changes", lambda change: change <= F.col("day"))).alias("fitted"),
+        F.array_min(F.filter("changes", lambda change: change > F.col("day"))).alias("removed"),
+    )
+
+
+def _wear_curve(served_out: DataFrame) -> tuple[Column, Column]:
+    """The usual wear at a row's ``decivolts``, and the usual wear per day."""
+    life = F.col("removed") - F.col("fitted")
+    levels = served_out.groupBy("decivolts").agg(
+        F.percentile_approx((F.col("day") - F.col("fitted")) / life, 0.5), F.avg(1 / life), F.count("*")
+    )
+    if not (known := sorted(levels.collect())):
+        return F.lit(None).cast("double"), F.lit(None).cast("double")
+    decivolts, wear, pace, days = zip(*known)
+    curve = np.interp(range(round(10 * PLAUSIBLE_RANGES["battery_voltage"][1]) + 1), decivolts, wear)
+    return F.get(
+        constant_array(curve.tolist(), DoubleType()), "decivolts"
+    ), F.lit(float(np.average(pace, weights=days)))

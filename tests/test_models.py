@@ -194,4 +194,5 @@ def test_the_replacement_plan_foresees_replacements_that_it_has_not_seen(spark,
     cases = plan.join(actual, "vehicle_id").select(*days).toPandas()
     assert cases.replace_by.notna().mean() > 0.8
     errors, without_plan = (cases.replace_by - cases.actual).abs(), (cases.actual - cases.actual.median()).abs()
-    assert errors.median() < without_plan.median() / 2, (errors.median(), without_plan.median())
+    assert errors.median() < without_plan.median() / 2
+    assert set(tuples(battery_replacement_plan(checks, replacements.limit(0)), "wear", "replace_by")) == {(None, None)}
