@@ -41,7 +41,7 @@ def stream_drop_repeats(
 ) -> DataFrame:
     """Pass each distinct reading on once, although senders retry.
 
-    Readings more than ``memory`` behind the newest of an earlier delivery are refused.
+    Readings more than ``memory`` behind both the newest of an earlier delivery and the broker's clock are refused.
     """
     target = work_folder(spark, folder)
     table, run = Table(target / "readings"), StreamRun(target / "checkpoint")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from axlewise.functions.times import MINUTE, floor_time
 from axlewise.operators.messages import decode_events
 from axlewise.schemas import READING, READING_FIELDS
 from axlewise.sources.tables import Table
@@ -17,8 +18,9 @@ def start_drop_repeats(
 ) -> StreamingQuery:
     """Append each distinct reading to ``table`` when it is first seen.
 
-    Readings more than ``memory`` behind the newest of earlier deliveries are no longer accepted, and are then
-    forgotten. The query's progress counts them as ``numRowsDroppedByWatermark``.
+    Readings more than ``memory`` behind the stream's clock are no longer accepted, and are then forgotten. The query's
+    progress counts them as ``numRowsDroppedByWatermark``. That clock is the newest event time of earlier deliveries,
+    but never runs ahead of the broker's, so a reading from the future shuts no other out.
 
     Streaming ``dropDuplicates`` would send every copy of a reading to one task. An aggregate combines copies
     before the shuffle: it keeps the first and the last micro-batch that saw a reading, which is new exactly
@@ -26,12 +28,14 @@ def start_drop_repeats(
     """
     # Spark's watermark starts at the epoch, and would turn away a sender whose clock was never set.
     age = F.greatest("timestamp", F.timestamp_seconds(F.lit(1)))
+    readings = decode_events(messages).select(*READING_FIELDS, age.alias("age"), F.current_timestamp().alias("seen"))
+    # Spark follows the slower of two watermarks. These rows are never seen, and so never passed on.
+    ticks = messages.select(floor_time("arrived_at", MINUTE).alias("age"))
     first_sightings = (
-        decode_events(messages)
-        .withColumns({"age": age, "batch_time": F.current_timestamp()})
-        .withWatermark("age", memory)
+        readings.withWatermark("age", memory)
+        .unionByName(ticks.withWatermark("age", memory), allowMissingColumns=True)
         .groupBy("age", *READING_FIELDS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .agg((F.min("seen") == F.max("seen")).alias("is_new"))
         .where("is_new")
         .select(*READING_FIELDS)
     )

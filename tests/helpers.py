@@ -83,8 +83,10 @@ class Inbox:
     def deliver_rows(self, rows):
         pq.write_table(arrow(rows, self.schema), self.path / f"{len(list(self.path.iterdir()))}.parquet")
 
-    def deliver(self, *payloads, topic="database"):
-        self.deliver_rows(message(self.offset + place, body, topic) for place, body in enumerate(payloads))
+    def deliver(self, *payloads, topic="database", arrival=None):
+        self.deliver_rows(
+            message(self.offset + place, body, topic, arrival=arrival) for place, body in enumerate(payloads)
+        )
         self.offset += len(payloads)
 
 

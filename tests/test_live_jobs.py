@@ -3,6 +3,7 @@
 import json
 import random
 from collections import Counter
+from datetime import UTC, datetime
 from decimal import Decimal
 
 import pytest
@@ -103,15 +104,32 @@ def test_running_the_whole_system_again_changes_nothing(spark, data_root, folder
     assert_matches_sql(summary, data_dir, sql.statement("telemetry_end_to_end"))
 
 
+def test_the_whole_system_keeps_a_reading_from_1969(spark, tmp_path):
+    unset = datetime(1969, 12, 31, 19, tzinfo=UTC)
+    raw = stored(spark, [reading(timestamp=time, speed=120.0, engine_status="NOT OK") for time in (unset, at(0))])
+    raw.write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    windows = tuples(live.telemetry_end_to_end(spark, str(tmp_path)), "job", "window_start")
+    assert [job for job, start in windows if start == unset] == ["car", "diagnostics", "general"]
+
+
 def test_repeats_are_dropped_across_restarts_until_they_are_too_old_to_matter(folder, inbox, run):
     table = Table(folder / "table")
     reordered = json.dumps(dict(reversed(json.loads(payload(1, speed=None)).items())) | {"extra": 1}).encode()
     for bodies in ([payload(1, speed=None)] * 2, [reordered, payload(1), payload(500)], [payload(1), payload(500)]):
-        inbox.deliver(*bodies)
+        inbox.deliver(*bodies, arrival=500)
         query = start_drop_repeats(inbox.stream(), table, run, memory="1 minute")
         query.awaitTermination()
     assert tuples(table.read(), "timestamp", "speed") == [(at(1), 50.0), (at(500), 50.0), (at(1), None)]
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    # What is left is the newest reading and the broker's latest minute.
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+
+
+def test_a_reading_from_the_future_shuts_no_other_out(folder, inbox, run):
+    table, future = Table(folder / "table"), payload(timestamp="2099-01-01 00:00:00")
+    for second in range(3):
+        inbox.deliver(future, payload(second))
+        start_drop_repeats(inbox.stream(), table, run).awaitTermination()
+    assert table.read().count() == 4
 
 
 def test_a_reading_from_an_unset_clock_is_passed_on_like_any_other(folder, inbox, run):

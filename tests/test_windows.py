@@ -99,7 +99,7 @@ def test_sliding_windows_do_not_depend_on_how_messages_are_delivered(spark, fold
 
 
 @pytest.mark.parametrize(
-    ("job", "topic", "column"),
+    ("job", "topics", "column"),
     [
         (windows.stream_car_averages, "aggregation_car", "window_start"),
         (windows.stream_engine_averages, "aggregation_engine", "window_start"),
@@ -107,13 +107,15 @@ def test_sliding_windows_do_not_depend_on_how_messages_are_delivered(spark, fold
         (windows.stream_long_averages, "database", "window_start"),
         (windows.tumbling_window, "database", "window_start"),
         (windows.event_watermark, "aggregation_car", "window_start"),
+        (windows.stream_fleet_dashboard, "aggregation_car aggregation_general diagnostics", "window_start"),
         (live.stream_trip_sessions, "database", "started_at"),
     ],
 )
-def test_readings_from_before_1970_are_kept(spark, tmp_path, job, topic, column):
+def test_readings_from_before_1970_are_kept(spark, tmp_path, job, topics, column):
     times = ["0001-01-01 00:00:00", "1969-12-31 19:00:00", "9999-12-31 23:59:59"]
     inbox = Inbox(spark, tmp_path / "topic_messages.parquet")
-    inbox.deliver(*(payload(timestamp=time, engine_status="NOT OK") for time in times), topic=topic)
+    for topic in topics.split():
+        inbox.deliver(*(payload(timestamp=time, engine_status="NOT OK") for time in times), topic=topic)
     expected = [(datetime.fromisoformat(time).replace(tzinfo=UTC),) for time in times[:2]]
     assert tuples(job(spark, str(tmp_path)), column) == expected
 
