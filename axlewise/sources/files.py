@@ -5,12 +5,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from axlewise.session import is_single_machine
 
+_temporary_folders: ContextVar[list["Location"]] = ContextVar("temporary_folders")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -110,9 +113,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = work_folder(rows.sparkSession)
     rows.write.parquet(folder.path)
+    _temporary_folders.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def temporary_results() -> Iterator[list[Location]]:
+    """List the folders that `materialize` makes within a ``with`` block, and remove those still listed at its end."""
+    made: list[Location] = []
+    outer = _temporary_folders.set(made)
+    try:
+        yield made
+    finally:
+        _temporary_folders.reset(outer)
+        for system, path in map(Location._open, made):
+            system.delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a ``with`` block. Lost blocks are recomputed from their lineage."""

@@ -15,7 +15,7 @@ from axlewise.operators.reports import fault_averages
 from axlewise.operators.shop import key_violations
 from axlewise.schemas import MESSAGE, SHOP_KEYS, SHOP_PARENTS
 from axlewise.sources.archive import DayArchive
-from axlewise.sources.files import Location, materialize, work_folder
+from axlewise.sources.files import Location, materialize, temporary_results, work_folder
 from axlewise.sources.jdbc import SqlTable, default_database
 from axlewise.sources.sinks import Output, emit, store
 from axlewise.sources.tables import KeyedTable, Table
@@ -37,6 +37,16 @@ def test_an_intermediate_result_does_not_inherit_an_inflated_size_estimate(spark
     assert kept._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000
 
 
+def test_a_block_removes_only_the_temporary_results_that_it_made(spark):
+    earlier = materialize(spark.range(1))
+    with temporary_results() as made:
+        step = materialize(earlier)
+        result = materialize(step)
+        made.pop()
+    still_there = [Path(rows.inputFiles()[0].removeprefix("file://")).exists() for rows in (earlier, step, result)]
+    assert still_there == [True, False, True]
+
+
 def test_a_failed_write_changes_neither_rows_nor_progress(spark, folder):
     table = Table(folder / "table")
     table.append(spark.range(2), step=1)
