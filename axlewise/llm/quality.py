@@ -41,13 +41,14 @@ class QualityModel:
     vectors: np.ndarray
     labels: np.ndarray
     neighbors: int
+    sharpness: float = 1
 
     def embed(self, texts: pa.Array) -> np.ndarray:
         """The unit vector of each text, or zeros if it shares nothing with the labelled documents."""
         return _unit(_term_weights(texts) @ self.projection)
 
     def vote(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, the mean label of its nearest neighbors, weighted by their cosines."""
+        """For each vector, the mean label of its nearest neighbors, weighted by cosine to the power ``sharpness``."""
         prior = self.labels.mean() if len(self.labels) else 0.5
         scores = np.full(len(vectors), prior)
         count = min(self.neighbors, len(self.labels))
@@ -57,7 +58,7 @@ class QualityModel:
             cosines = vectors[block] @ self.vectors.T
             least = np.partition(cosines, -count, axis=1)[:, -count, None]
             rows, neighbors = np.nonzero(cosines >= np.maximum(least - 10.0**-_DIGITS, 10.0**-_DIGITS))
-            weights = cosines[rows, neighbors]
+            weights = cosines[rows, neighbors] ** self.sharpness
             total = np.bincount(rows, weights, len(cosines))
             in_favor = np.bincount(rows, weights * self.labels[neighbors], len(cosines))
             np.divide(in_favor, total, out=scores[block], where=total > 0)
@@ -65,11 +66,17 @@ class QualityModel:
 
 
 def fit_quality(
-    documents: DataFrame, labels: DataFrame, max_rows: int = 8192, rank: int = 32, neighbors: int = 7
+    documents: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 8192,
+    rank: int = 32,
+    neighbors: int = 7,
+    sharpness: float = 8,
 ) -> QualityModel:
     """Learn from the ``text`` of at most ``max_rows`` documents whose ``doc_id`` has a ``label`` of 0 or 1.
 
-    The bound fixes the size of the model, which is about 8 bytes times ``max_rows`` times ``rank``.
+    The bound fixes the size of the model, which is about 8 bytes times ``max_rows`` times ``rank``. A high
+    ``sharpness`` keeps the few close examples of a rare kind of text from being outvoted by distant ones.
     """
     weights = in_blocks(_weight_rows, "binary", utf8("text"))
     sample = labelled_sample(documents, labels, max_rows).select("label", weights.alias("weights")).toArrow()
@@ -79,7 +86,8 @@ def fit_quality(
     weighted = _unit(matrix * rarity)
     energies, directions = np.linalg.eigh(weighted.T @ weighted)
     basis = directions[:, energies > 10.0**-_DIGITS][:, -rank:]
-    return QualityModel(rarity[:, None] * basis, _unit(weighted @ basis), sample["label"].to_numpy(), neighbors)
+    vectors = _unit(weighted @ basis)
+    return QualityModel(rarity[:, None] * basis, vectors, sample["label"].to_numpy(), neighbors, sharpness)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
