@@ -6,7 +6,8 @@ and its full shingle sets then confirm it.
 
 The pairs of a bucket are never listed. Each node is first compared with one hub, which connects a group of near
 copies of any size with linear work. Buckets that still span several components are then compared in tiles, leaving
-out the pairs that are already connected. The components are those that comparing every pair of every bucket gives.
+out the pairs that are already connected. Those with the same hub share their tiles, so a text isn't sent once per
+band. The components are those that comparing every pair of every bucket gives.
 """
 
 import zlib
@@ -26,7 +27,9 @@ from axlewise.llm.frames import carry, in_blocks, restore, store, utf8
 from axlewise.operators.keyed import look_up
 from axlewise.operators.tiles import compare_in_tiles
 
-_SHINGLES_PER_STEP = 256
+_SHINGLES_PER_STEP = 512
+# The time of a tile grows with the square of its rows, however short their texts are.
+_MAX_BLOCK_ROWS = 256
 # By how many standard deviations signatures may agree less than those of a pair at the threshold.
 _SIGNATURE_TOLERANCE = 5.5
 
@@ -37,7 +40,7 @@ class MinHash:
 
     Words are separated by ASCII white space, and A to Z count as lower case. A text with fewer words is one shingle.
     The default bands miss a pair with a chance of 6 in 100,000 at 80 percent, and 3 in 10,000,000 at 85. A task
-    compares two blocks of about ``block_bytes`` of text at a time.
+    compares two blocks of up to about ``block_bytes`` of text at a time.
     """
 
     shingle_words: int = 5
@@ -54,15 +57,15 @@ class MinHash:
         return set(map(b" ".join, zip(*shifted)))
 
     def signature(self, shingles: set[bytes]) -> bytes:
-        """Sixteen bits of the least value that each multiply-add-shift hash takes on ``shingles``."""
+        """The low half of the least value that each multiply-add hash of 32 bits takes on ``shingles``."""
         factors, addends = self._coefficients
-        keys = np.fromiter(map(zlib.crc32, shingles), np.uint64, len(shingles))
-        least = np.full(len(factors), np.iinfo(np.uint64).max)
+        keys = np.fromiter(map(zlib.crc32, shingles), np.uint32, len(shingles))
+        least = np.full(len(factors), 2**32 - 1, np.uint32)
         for start in range(0, len(keys), _SHINGLES_PER_STEP):
             hashes = keys[start : start + _SHINGLES_PER_STEP, None] * factors
             hashes += addends
             np.minimum(least, hashes.min(axis=0), out=least)
-        return (least >> np.uint64(32)).astype("<u2").tobytes()
+        return least.astype("<u2").tobytes()
 
     def may_be_similar(self, agreements: np.ndarray) -> np.ndarray:
         """For each row that tells in which places two signatures agree, whether they do so in enough."""
@@ -74,8 +77,11 @@ class MinHash:
         return 100 * (sizes - differing) >= self.percent * (sizes + differing)
 
     @cached_property
-    def _coefficients(self) -> np.ndarray:
-        return np.random.default_rng(self.seed).integers(2**64, size=(2, self.bands * self.band_rows), dtype=np.uint64)
+    def _coefficients(self) -> tuple[np.ndarray, np.ndarray]:
+        factors, addends = np.random.default_rng(self.seed).integers(
+            0, 2**32, (2, self.bands * self.band_rows), np.uint32
+        )
+        return factors | 1, addends
 
 
 def near_duplicate_groups(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -136,7 +142,10 @@ def _link(nodes: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
         .join(wanted, "digest")
         .select("node", "signature", "text", (F.length("text") + F.length("signature")).alias("bytes"))
     )
-    first = star_components(_links_to_hubs(members.join(reach, "node"), contents, method))
+    # A bucket's hub is the member whose buckets are fullest, as that is likely the original of the rest.
+    hubs = members.join(reach, "node").groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("hub"))
+    members = store(look_up(members, hubs, ["bucket"]))
+    first = star_components(_links_to_hubs(members, contents, method))
     rest = store(_links_between_components(store(with_component(members, first)), contents, method))
     return first if rest.isEmpty() else star_components(first.union(rest))
 
@@ -152,11 +161,9 @@ def _shared_buckets(nodes: DataFrame, method: MinHash) -> DataFrame:
 
 
 def _links_to_hubs(members: DataFrame, contents: DataFrame, method: MinHash) -> DataFrame:
-    """Compare each node with the bucket mate whose buckets are fullest, as that is likely the original of the rest."""
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("hub"))
+    """Compare each node with the greatest hub of its buckets."""
     pairs = (
-        look_up(members, hubs, ["bucket"])
-        .groupBy("node")
+        members.groupBy("node")
         .agg(F.max("hub")["node"].alias("hub"))
         .where(F.col("node") != F.col("hub"))
         .join(contents.select("node", "text", "signature").toDF("hub", "hub_text", "hub_signature"), "hub")
@@ -175,12 +182,15 @@ def _links_between_components(members: DataFrame, contents: DataFrame, method: M
         .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components"))
         .where(F.col("components") > 1)
     )
-    unsettled = look_up(members, mixed, ["bucket"]).select(
-        "bucket", "band", "node", "component", (F.col("component") != F.col("largest")).alias("is_left")
+    unsettled = (
+        look_up(members, mixed, ["bucket"])
+        .groupBy(F.col("hub.node").alias("bucket"), "node", "component")
+        .agg(F.collect_list("band").alias("bands"), F.bool_or(F.col("component") != F.col("largest")).alias("is_left"))
     )
     sides = store(unsettled).join(contents, "node").withColumn("is_right", F.lit(True))
     compare = partial(_confirm_tile, method)
-    return compare_in_tiles(sides, F.col("bytes"), method.block_bytes, compare, "node long, component long")
+    weight = F.greatest("bytes", F.lit(method.block_bytes // _MAX_BLOCK_ROWS))
+    return compare_in_tiles(sides, weight, method.block_bytes, compare, "node long, component long")
 
 
 def _sketch(method: MinHash, texts: pa.Array) -> pa.Array:
@@ -204,7 +214,7 @@ def _confirm_pairs(
 
 def _confirm_tile(method: MinHash, tile: pa.RecordBatch) -> dict:
     """Edges that join the components between which the tile holds a link."""
-    minima, band, before = _minima(tile["signature"]), tile["band"][0].as_py(), tile["component"].to_numpy()
+    minima, bands, before = _minima(tile["signature"]), tile["bands"].to_pylist(), tile["component"].to_numpy()
     nodes, is_left = tile["node"].to_numpy(), tile["is_left"].to_numpy(zero_copy_only=False)
 
     @cache
@@ -228,8 +238,9 @@ def _confirm_tile(method: MinHash, tile: pa.RecordBatch) -> dict:
         others = np.flatnonzero(is_right & ~is_done & (after != after[row]))
         agreements = minima[others] == minima[row]
         # A pair that shares several buckets is compared in the first of them.
-        met_earlier = agreements.reshape(-1, method.bands, method.band_rows)[:, :band].all(axis=2).any(axis=1)
-        for other in others[method.may_be_similar(agreements) & ~met_earlier].tolist():
+        shared = agreements.reshape(-1, method.bands, method.band_rows).all(axis=2)
+        meets_here = (shared & (shared.cumsum(axis=1) == 1))[:, bands[row]].any(axis=1)
+        for other in others[meets_here & method.may_be_similar(agreements)].tolist():
             if after[other] != after[row] and is_linked(row, other):
                 after[after == max(after[row], after[other])] = min(after[row], after[other])
     return {"node": before[before != after], "component": after[before != after]}

@@ -39,7 +39,9 @@ def test_signatures_agree_as_often_as_sets_overlap():
     assert np.mean(shares) == pytest.approx(0.8, abs=0.01) and np.std(shares) < 0.04
 
 
-@pytest.mark.parametrize("method", [MinHash(shingle_words=2), MinHash(block_bytes=20_000)], ids=["pairs", "small-tiles"])
+@pytest.mark.parametrize(
+    "method", [MinHash(shingle_words=2), MinHash(block_bytes=20_000)], ids=["pairs", "small-tiles"]
+)
 def test_groups_equal_those_of_all_pairs(spark, method):
     chance, step = random.Random(13), 10 // method.shingle_words
     original, chain, exact = prose(chance, 100), [prose(chance, 100)], prose(chance, 99 + method.shingle_words).split()
@@ -58,7 +60,14 @@ def test_one_row_of_each_group_stays_whatever_the_ids_and_although_tasks_die(spa
     chance = random.Random(14)
     short, long, alone = prose(chance, 80), prose(chance, 100_000), prose(chance, 9)
     kept = [(1, short), (2, long), (3, None), (4, None), (5, ""), (6, "same id"), (6, "other text"), (None, alone)]
-    dropped = [(1, short), (None, short), (9, f"{short} more"), (7, edited(chance, long, 500)), (3, None), (None, alone)]
+    dropped = [
+        (1, short),
+        (None, short),
+        (9, f"{short} more"),
+        (7, edited(chance, long, 500)),
+        (3, None),
+        (None, alone),
+    ]
     ids, texts = zip(*dropped, *kept)
     rows = by_id(drop_near_duplicates(dying_once(documents(spark, texts, ids, 1))))
     assert sorted(((row["doc_id"], row["text"]) for row in rows), key=repr) == sorted(kept, key=repr)
