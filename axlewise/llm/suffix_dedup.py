@@ -5,7 +5,8 @@ corpus. Each window has an *anchor*: the short substring in it that hashes lowes
 neighboring windows mostly have the same one, so few suffixes need sorting. The windows with one anchor make up a
 *context*.
 
-1. Only the hashes of the anchors are shuffled. Contexts whose anchor occurs once are done.
+1. Only the hashes of the anchors are shuffled. Contexts whose anchor occurs once are done. So are those that repeat
+   their predecessor byte for byte, of which a text like ``aaaa`` has one per byte.
 2. The other contexts meet by anchor. Their suffixes from the anchor on are sorted, and so are the reversed bytes before
    it. Two windows are equal if both suffix arrays say that they extend far enough.
 3. A crowded anchor, such as one within a common line, never meets in a task. Its equal contexts are reduced by an
@@ -36,6 +37,8 @@ _BLOCK_BYTES = 1 << 16
 _FIELD_BITS = 20
 # Locally frequent anchors are crowded for sure, which is known before the shuffle.
 _MAX_ANCHORS_PER_BATCH = 64
+# In place of an anchor's offset, this marks a stretch that is already known to be repeated.
+_PERIODIC = 2**_FIELD_BITS - 1
 
 
 @dataclass(frozen=True)
@@ -110,7 +113,8 @@ def _repeated_spans(documents: DataFrame, repeats: Repeats) -> DataFrame:
     for anchor_bytes in (min(repeats.anchor_bytes, (window + 1) // 2), window):
         contexts = store(_shared_contexts(pieces, anchor_bytes, repeats))
         found.append(_spans_by_sorting(contexts.where(~F.col("crowded")), anchor_bytes, window))
-        crowded = contexts.where("crowded")
+        found.append(_as_spans(contexts.where(F.col("anchor") == _PERIODIC)))
+        crowded = contexts.where(F.col("crowded") & (F.col("anchor") != _PERIODIC))
         if crowded.isEmpty():
             break
         pieces, copies = _first_and_later_copies(crowded)
@@ -160,9 +164,11 @@ def _first_and_later_copies(contexts: DataFrame) -> tuple[DataFrame, DataFrame]:
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version", "start")
     firsts = store(contexts.groupBy("data").agg(F.min(rank).alias("first")))
     later = look_up(contexts, firsts, ["data"]).where(rank > F.col("first"))
-    stop = F.col("start") + F.length("data")
-    pieces = firsts.select("first.doc_id", "first.version", "first.start", "data")
-    return pieces, later.select("doc_id", "version", "start", stop.alias("stop"))
+    return firsts.select("first.doc_id", "first.version", "first.start", "data"), store(_as_spans(later))
+
+
+def _as_spans(contexts: DataFrame) -> DataFrame:
+    return contexts.select("doc_id", "version", "start", (F.col("start") + F.length("data")).alias("stop"))
 
 
 def _spans_by_sorting(contexts: DataFrame, anchor_bytes: int, window: int) -> DataFrame:
@@ -193,7 +199,8 @@ def _list_anchors(anchor_bytes: int, repeats: Repeats, batches: Iterable[pa.Reco
             is_frequent = counts[which] > min(_MAX_ANCHORS_PER_BATCH, repeats.max_group)
             spread = np.where(is_frequent, pieces + places, keys)
             spread[firsts] = keys[firsts]
-            yield pa.record_batch({"key": spread, "piece": pieces, "place": np.where(is_frequent, -places, places)})
+            is_decided = is_frequent | (places % 2**_FIELD_BITS == _PERIODIC)
+            yield pa.record_batch({"key": spread, "piece": pieces, "place": np.where(is_decided, -places, places)})
 
 
 def _choose_anchors(pieces: pa.RecordBatch, anchor_bytes: int, window: int) -> tuple[np.ndarray, ...]:
@@ -215,10 +222,28 @@ def _choose_anchors(pieces: pa.RecordBatch, anchor_bytes: int, window: int) -> t
     edges = np.flatnonzero(is_edge)
     owners = np.searchsorted(offsets, edges[:-1], "right") - 1
     is_inside = edges[:-1] < window_stops[owners]
-    firsts, windows, owners = edges[:-1][is_inside], np.diff(edges)[is_inside], owners[is_inside]
-    anchors = (lowest[firsts] & position_mask).astype(np.int64)
-    places = ((firsts - offsets[owners]) << _FIELD_BITS | (windows + window - 1)) << _FIELD_BITS | (anchors - firsts)
-    return hashes[anchors].view(np.int64), pieces["piece"].to_numpy()[owners], places
+    starts, stops, owners = edges[:-1][is_inside], edges[1:][is_inside] + window - 1, owners[is_inside]
+    anchors = (lowest[starts] & position_mask).astype(np.int64)
+    keys, piece_ids, leads = hashes[anchors].view(np.int64), pieces["piece"].to_numpy()[owners], anchors - starts
+
+    periods = np.where(np.diff(keys, prepend=0) == 0, np.diff(anchors, prepend=anchors[0]), 0)
+    is_echo = _repeat_earlier_bytes(data, starts, stops, np.where(starts - periods >= offsets[owners], periods, 0))
+    firsts, ends = blocks.runs(is_echo, [])
+    is_listed = ~is_echo
+    is_listed[firsts], stops[firsts], leads[firsts] = True, stops[ends - 1], _PERIODIC
+    keys[firsts] = piece_ids[firsts] + starts[firsts] - offsets[owners[firsts]]
+    places = ((starts - offsets[owners]) << _FIELD_BITS | (stops - starts)) << _FIELD_BITS | leads
+    return keys[is_listed], piece_ids[is_listed], places[is_listed]
+
+
+def _repeat_earlier_bytes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, periods: np.ndarray) -> np.ndarray:
+    """Whether each stretch has a period, and equals the bytes that lie so far before it."""
+    repeats = periods > 0
+    lengths = (stops - starts)[repeats]
+    places = arrays.ranges(starts[repeats], lengths)
+    is_equal = data[places] == data[places - np.repeat(periods[repeats], lengths)]
+    repeats[repeats] = np.logical_and.reduceat(is_equal, arrays.offsets_of(lengths)[:-1])
+    return repeats
 
 
 def _sort_contexts(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,7 +255,9 @@ def _sort_contexts(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         owners = contexts.select(["doc_id", "version", "start"]).take(firsts // width)
         starts = owners["start"].to_numpy() + firsts % width
         stops = starts + ends - firsts + window - 1
-        yield pa.record_batch({"doc_id": owners["doc_id"], "version": owners["version"], "start": starts, "stop": stops})
+        yield pa.record_batch(
+            {"doc_id": owners["doc_id"], "version": owners["version"], "start": starts, "stop": stops}
+        )
 
 
 def _repeated_windows(contexts: pa.RecordBatch, window: int) -> np.ndarray:

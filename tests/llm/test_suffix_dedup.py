@@ -7,9 +7,10 @@ import re
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from axlewise.llm import jobs
+from axlewise.llm import jobs, suffix_dedup
 from axlewise.llm.blocks import HASH_BASE
 from axlewise.llm.suffix_dedup import Repeats, cut_repeats, find_repeats
 from axlewise.llm.suffix_sort import Suffixes
@@ -34,14 +35,19 @@ def by_definition(texts, window):
 @pytest.mark.parametrize("base", [HASH_BASE, 1])
 def test_suffixes_are_sorted_even_if_hashes_collide(base):
     chance = np.random.default_rng(0)
-    data, starts, lengths = chance.integers(0, 2, 600, np.uint8), chance.integers(0, 560, 500), chance.integers(0, 40, 500)
+    data, starts, lengths = chance.integers(
+        0, 2, 600, np.uint8
+    ), chance.integers(0, 560, 500), chance.integers(0, 40, 500)
     groups = np.array([0, 1, 3, 10, 43, 500])
     texts = [data[start : start + length].tobytes() for start, length in zip(starts, lengths)]
     order, shared = Suffixes(data, starts, lengths, base).sort(groups)
     for first, end in pairwise(groups):
         expected = sorted(range(first, end), key=texts.__getitem__)
         assert order[first:end].tolist() == expected
-        assert shared[first:end].tolist() == [0, *(len(os.path.commonprefix([texts[a], texts[b]])) for a, b in pairwise(expected))]
+        assert shared[first:end].tolist() == [
+            0,
+            *(len(os.path.commonprefix([texts[a], texts[b]])) for a, b in pairwise(expected)),
+        ]
 
 
 def test_hashes_alone_find_common_extensions():
@@ -62,10 +68,16 @@ def test_exactly_the_repeated_bytes_are_removed(spark, repeats):
     plain = re.sub("[äé]", "a", prose(chance, 40))
     texts = [*ODD_TEXTS, source, source, "a" * 99, "b" * 100, "c" * 101, "la " * 400, plain[:60], plain[60:120]]
     texts += [f"<{plain[:120]}>", f"[{plain[:99]}]", f"({plain[:100]})", "".join(chance.choices("01", k=3000))]
+    texts += ["".join(chance.choice(["to ", "é", "tor "]) * chance.randint(20, 90) for _ in range(9)) for _ in range(9)]
     for _ in range(60):
         cuts = [(chance.randrange(len(source)), chance.randint(20, 160)) for _ in range(chance.randint(1, 5))]
-        texts.append("".join(source[start : start + size] + prose(chance, chance.randint(0, 3)) for start, size in cuts))
-    texts += [f"{''.join(chance.choices('xy', k=30))}{plain[130:215]}{''.join(chance.choices('xy', k=30))}" for _ in range(200)]
+        texts.append(
+            "".join(source[start : start + size] + prose(chance, chance.randint(0, 3)) for start, size in cuts)
+        )
+    texts += [
+        f"{''.join(chance.choices('xy', k=30))}{plain[130:215]}{''.join(chance.choices('xy', k=30))}"
+        for _ in range(200)
+    ]
     shuffled = chance.sample(list(enumerate(texts)), len(texts))
     rows = by_id(find_repeats(documents(spark, [text for _, text in shuffled], [n - 50 for n, _ in shuffled]), repeats))
     assert [(row["removed"], row["kept"]) for row in rows] == list(by_definition(texts, repeats.min_bytes))
@@ -75,13 +87,26 @@ def test_exactly_the_repeated_bytes_are_removed(spark, repeats):
 def test_odd_ids_very_long_texts_and_split_characters(spark):
     chance = random.Random(5)
     passage, long = prose(chance, 40), prose(chance, 150_000)
-    rows = [(None, passage), (1, f"ä{passage}ä"), (1, f"ä{passage}ä"), (2, f"<Ĥ{passage}é>"), (3, f"{long}|{long}"), (4, None), (5, "")]
+    rows = [
+        (None, passage),
+        (1, f"ä{passage}ä"),
+        (1, f"ä{passage}ä"),
+        (2, f"<Ĥ{passage}é>"),
+        (3, f"{long}|{long}"),
+        (4, None),
+        (5, ""),
+    ]
     left = by_id(cut_repeats(documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows])))
     assert [(row["doc_id"], row["text"]) for row in left] == [*rows[1:3], (2, "<>"), (3, f"{long}|"), *rows[5:]]
     assert all(row["n_chars"] == len(row["text"]) for row in left if row["text"] is not None)
     assert_extras_untouched(left)
 
 
+def test_a_periodic_text_is_settled_without_a_context_per_byte():
+    piece = pa.record_batch({"piece": [1, 2], "data": [b"a" * 50_000, b"spam " * 10_000]})
+    assert len(suffix_dedup._choose_anchors(piece, 32, 100)[0]) <= 6
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_repeats(documents(spark, [])).count() == 0
 
@@ -90,7 +115,13 @@ def test_the_sample_matches_the_definition(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     rows = sorted(sample_table(data_dir, "documents"), key=lambda row: row["doc_id"])
     expected = [
-        (row["doc_id"], len(row["text"].encode()), len(row["text"].encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            row["doc_id"],
+            len(row["text"].encode()),
+            len(row["text"].encode()) - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for row, (spans, kept) in zip(rows, by_definition([row["text"] for row in rows], 100))
     ]
     assert tuples(jobs.deduplicate_passages(spark, data_dir)) == expected
