@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from axlewise.functions.arrays import slices_by_size
 from axlewise.operators.sampling import hash_sample
 from axlewise.session import using_settings
-from axlewise.sources.files import materialize
+from axlewise.sources.files import materialize, temporary_results
 
 # Rows have a cost of their own, so a block holds only so many even if they are empty.
 _ROW_BYTES = 256
@@ -43,6 +43,14 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_only(build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Store what ``build`` returns, and remove all that it has stored on the way."""
+    with temporary_results() as made:
+        result = store(build(*arguments))
+        made.pop()
+    return result
+
+
 def using_all_cores(documents: DataFrame) -> DataFrame:
     """A stored table of documents, dealt out by ``doc_id`` if it is too small to keep half of the cores busy."""
     cores = documents.sparkSession.sparkContext.defaultParallelism

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from axlewise.llm import blocks
 from axlewise.llm.components import star_components, with_component
-from axlewise.llm.frames import carry, in_blocks, restore, store, utf8
+from axlewise.llm.frames import carry, in_blocks, restore, store, store_only, utf8
 from axlewise.operators.keyed import look_up
 from axlewise.operators.tiles import compare_in_tiles
 
@@ -78,9 +78,8 @@ class MinHash:
 
     @cached_property
     def _coefficients(self) -> tuple[np.ndarray, np.ndarray]:
-        factors, addends = np.random.default_rng(self.seed).integers(
-            0, 2**32, (2, self.bands * self.band_rows), np.uint32
-        )
+        shape = (2, self.bands * self.band_rows)
+        factors, addends = np.random.default_rng(self.seed).integers(0, 2**32, shape, np.uint32)
         return factors | 1, addends
 
 
@@ -92,7 +91,7 @@ def near_duplicate_groups(documents: DataFrame, method: MinHash = MinHash()) ->
     Other columns are ignored, and no rows give no rows.
     """
     is_kept = F.col("doc_id").eqNullSafe(F.col("keeper.doc_id"))
-    return _with_keepers(documents, method).select(
+    return store_only(_with_keepers, documents, method).select(
         "doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"), is_kept.alias("kept")
     )
 
@@ -103,7 +102,8 @@ def drop_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> D
     If different texts have that id, their digests decide. Of rows that agree in id and text, any one stays.
     """
     is_keeper = F.col("doc_id").eqNullSafe(F.col("keeper.doc_id")) & (F.col("digest") == F.col("keeper.digest"))
-    keepers = _with_keepers(documents, method).where(is_keeper).select(F.struct("doc_id", "digest").alias("identity"))
+    groups = store_only(_with_keepers, documents, method)
+    keepers = groups.where(is_keeper).select(F.struct("doc_id", "digest").alias("identity"))
     rows = carry(documents, identity=F.struct("doc_id", _digest().alias("digest")))
     return restore(rows.dropDuplicates(["identity"]).join(keepers.distinct(), "identity", "left_semi"))
 

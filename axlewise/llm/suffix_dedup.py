@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from axlewise.functions import arrays
 from axlewise.llm import blocks
-from axlewise.llm.frames import carry, restore, store, utf8
+from axlewise.llm.frames import carry, restore, store, store_only, utf8
 from axlewise.llm.spans import cut_out, with_text
 from axlewise.llm.suffix_sort import Suffixes
 from axlewise.operators.keyed import look_up
@@ -90,12 +90,7 @@ def _identity() -> dict[str, Column]:
 
 def _with_repeated_spans(documents: DataFrame, repeats: Repeats) -> DataFrame:
     """The carried documents with the ``spans`` of their repeated windows, which may overlap, or else null."""
-    spans = store(
-        _repeated_spans(documents, repeats)
-        .groupBy("doc_id", "version")
-        .agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-        .toDF("marked_id", "marked_version", "spans")
-    )
+    spans = store_only(_repeated_spans, documents, repeats).toDF("marked_id", "marked_version", "spans")
     is_same = (F.col("version") == F.col("marked_version")) & F.col("doc_id").eqNullSafe(F.col("marked_id"))
     return carry(documents, **_identity()).join(spans, is_same, "left")
 
@@ -119,7 +114,8 @@ def _repeated_spans(documents: DataFrame, repeats: Repeats) -> DataFrame:
             break
         pieces, copies = _first_and_later_copies(crowded)
         found.append(copies)
-    return reduce(DataFrame.unionByName, found)
+    per_document = reduce(DataFrame.unionByName, found).groupBy("doc_id", "version")
+    return per_document.agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
 def _shared_contexts(pieces: DataFrame, anchor_bytes: int, repeats: Repeats) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlewise.llm.frames import store
+from axlewise.llm.frames import store, store_only
 from axlewise.llm.json_schema import parse_strictly, violations
 from axlewise.operators.keyed import look_up
 from axlewise.operators.sequences import Sequences, running_sum
@@ -40,8 +40,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     once. Missing tool columns are null, and other columns are ignored. No rows give no rows.
     """
     rows = _normalise(messages)
-    heads = store(rows.select(*_MESSAGE_KEY, "role", *_OPTIONAL_COLUMNS).distinct())
-    placed = _place(heads, _order_calls(_join_calls_and_results(heads)))
+    placed = store_only(_place, rows)
     distinct = rows.dropDuplicates(_MESSAGE_KEY).join(placed, _MESSAGE_KEY)
     is_call = F.col("role") == CALL
     parsed = distinct.withColumn("arguments", F.when(is_call, parse_strictly(F.col("text"))))
@@ -156,8 +155,10 @@ def _jump(edges: DataFrame, calls: DataFrame) -> DataFrame:
     return moved.withColumns(changes).drop("via").unionByName(edges.where(~is_open))
 
 
-def _place(heads: DataFrame, calls: DataFrame) -> DataFrame:
+def _place(messages: DataFrame) -> DataFrame:
     """Each message's ``position``, its ``problems`` of linking, and for a result the ``called_tool``."""
+    heads = store(messages.select(*_MESSAGE_KEY, "role", *_OPTIONAL_COLUMNS).distinct())
+    calls = _order_calls(_join_calls_and_results(heads))
     is_tool_use = F.coalesce(F.col("role").isin(CALL, RESULT), F.lit(False))
     has_id = is_tool_use & F.col("call_id").isNotNull()
     rows = look_up(heads.where(has_id), calls, _CALL_KEY, "left").unionByName(heads.where(~has_id), True)
