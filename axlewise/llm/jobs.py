@@ -27,7 +27,7 @@ MIN_QUALITY, MIN_TOXICITY = 0.3, 0.7
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packed_pieces(_documents(spark, data_dir), tokenizer_file)
+    return packing.pack_pieces(checksummed_pieces(_documents(spark, data_dir), tokenizer_file).drop("token_ids"))
 
 
 def deduplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,15 +118,15 @@ def deduplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, data_dir), MinHash(shingle_words=2))
 
 
-def packed_pieces(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Pack ``documents``, with a checksum in place of each piece's ids.
+def checksummed_pieces(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """The pieces of ``documents``, each with a checksum of its ids.
 
     The tokenizer defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.cut_documents(documents, tokenizer_file)
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "token_ids")
 
 
 def quality_model(documents: DataFrame, data_dir: str) -> QualityModel:

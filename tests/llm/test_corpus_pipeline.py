@@ -1,5 +1,8 @@
 """The whole pipeline over the sample, with a made-up case planted for every stage."""
 
+from collections import defaultdict
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from tokenizers import Tokenizer
@@ -42,8 +45,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_root, tmp_path
         ["passage", "leak", "clean"],
         ["passage", "clean"],
     ]
-    assert (texts[-1][ids["passage"]], texts[-1][ids["clean"]]) == (fresh[0], fresh[2])
+    assert (texts[-1][ids["passage"]], texts[-1][ids["clean"]]) == (f"{fresh[0]}~", fresh[2])
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokens = {doc_id: len(tokenizer.encode(text).ids) + 1 for doc_id, text in texts[-1].items()}
-    assert {piece["doc_id"]: piece["doc_tokens"] for piece in pieces} == tokens
-    assert sum(piece["length"] for piece in pieces) == sum(tokens.values())
+    packed = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece["start"]):
+        packed[piece["doc_id"]] += np.frombuffer(piece["token_ids"], "<u4").tolist()
+    assert packed == {doc_id: [*tokenizer.encode(text).ids, 0] for doc_id, text in texts[-1].items()}

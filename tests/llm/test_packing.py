@@ -77,7 +77,7 @@ def test_sequences_hold_every_id_of_odd_rows_once(spark, tokenizer_file):
 
 
 def test_no_documents_give_no_pieces_and_broken_bytes_are_replaced(spark, tokenizer_file):
-    assert jobs.packed_pieces(documents(spark, [])).count() == 0
+    assert pack_pieces(cut_documents(documents(spark, []), tokenizer_file)).count() == 0
     # This text is corrupted on purpose.
     broken = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text"))
     assert cut_documents(broken, tokenizer_file).first().doc_tokens == len(plain_ids(tokenizer_file, ["a�b"])[0]) + 1
