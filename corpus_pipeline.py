@@ -14,6 +14,7 @@ from axlewise.llm import jobs
 from axlewise.llm.decontamination import drop_contaminated
 from axlewise.llm.frames import store, using_all_cores
 from axlewise.llm.minhash import drop_near_duplicates
+from axlewise.llm.packing import pack_pieces
 from axlewise.llm.quality import drop_low_quality
 from axlewise.llm.suffix_dedup import cut_repeats
 from axlewise.session import build_session
@@ -41,8 +42,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in sequences of 1,024 tokens, and return one row per piece."""
-    return jobs.packed_pieces(using_all_cores(docs))
+    """Lay the documents out in sequences of 1,024 tokens, and return each piece with its place and its ids."""
+    packed = pack_pieces(jobs.checksummed_pieces(using_all_cores(docs)))
+    return packed.select(*packed.drop("token_ids").columns, "token_ids")
 
 
 STAGES = [
