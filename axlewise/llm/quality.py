@@ -27,7 +27,7 @@ _KIND_OF = np.select(
     _SYMBOL,
 ).astype(np.uint8)
 _SIZES = 4
-_WORD_BITS = 8
+_WORD_BITS = 10
 _TERMS = 2**_WORD_BITS + _FORMS * _SIZES * 2 + _SIZES * 2
 _PRODUCTS_PER_STEP = 1 << 20
 _DIGITS = 9
@@ -80,14 +80,15 @@ def fit_quality(
     """
     weights = in_blocks(_weight_rows, "binary", utf8("text"))
     sample = labelled_sample(documents, labels, max_rows).select("label", weights.alias("weights")).toArrow()
+    # A fixed order makes the model the same to the last digit, however the rows arrive.
     sample = sample.sort_by([("weights", "ascending"), ("label", "ascending")])
     matrix = blocks.flatten(sample["weights"].combine_chunks())[0].view(np.float32).reshape(-1, _TERMS)
     rarity = 1 + np.log((1 + len(matrix)) / (1 + np.count_nonzero(matrix, axis=0)))
-    weighted = _unit(matrix * rarity)
-    energies, directions = np.linalg.eigh(weighted.T @ weighted)
-    basis = directions[:, energies > 10.0**-_DIGITS][:, -rank:]
-    vectors = _unit(weighted @ basis)
-    return QualityModel(rarity[:, None] * basis, vectors, sample["label"].to_numpy(), neighbors, sharpness)
+    parts = np.array_split(matrix, matrix.size // _PRODUCTS_PER_STEP + 1)
+    energies, directions = np.linalg.eigh(sum(rows.T @ rows for rows in (_unit(part * rarity) for part in parts)))
+    projection = rarity[:, None] * directions[:, energies > 10.0**-_DIGITS][:, -rank:]
+    vectors = np.vstack([_unit(part @ projection) for part in parts])
+    return QualityModel(projection, vectors, sample["label"].to_numpy(), neighbors, sharpness)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

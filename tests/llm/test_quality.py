@@ -54,6 +54,14 @@ def test_a_model_from_next_to_nothing_still_scores(spark, examples, score):
     assert score_quality(documents(spark, []), model).collect() == []
 
 
+def test_labels_that_follow_the_vocabulary_are_learned_as_well(spark):
+    chance = random.Random(11)
+    topics = [prose(chance, 300).split() for _ in range(2)]
+    texts = documents(spark, [" ".join(chance.choices(topics[n % 2], k=80)) for n in range(200)])
+    scored = by_id(score_quality(texts, fit_quality(texts, labels(spark, [0, 1] * 50))))
+    assert sum(round(row["score"]) == row["doc_id"] % 2 for row in scored[100:]) >= 98
+
+
 def test_the_model_holds_no_more_than_its_bound(spark):
     model = fit_quality(documents(spark, [f"text {n}" for n in range(50)]), labels(spark, [1, 0] * 25), max_rows=12)
     assert len(model.vectors) == 12
