@@ -27,10 +27,15 @@ def test_readings_travel_from_the_generator_through_topics_to_the_reports(spark,
         "consume engine --topic aggregation_car --topics @topics --start earliest --once"
         " --option maxBytesPerTrigger=100000000 --output @windows --checkpoint @consuming"
     )
+    command("consume dashboard --topics @topics --start earliest --once --output @board --format csv --checkpoint @c")
+    command("distinct --topics @topics --table @distinct --checkpoint @sifting --once")
 
     expected = chunked_report(spark.read.parquet(str(tmp_path / "raw")), 1000)
     assert_same_rows(tuples(read_output(spark, Output(str(tmp_path / "report"), "json"))), tuples(expected))
     assert read_output(spark, Output(str(tmp_path / "windows"))).count() == 3
+    board = read_output(spark, Output(str(tmp_path / "board"), "csv"))
+    assert (board.count(), len(board.columns)) == (3, 15)
+    assert read_output(spark, Output(str(tmp_path / "distinct"))).count() == 90
 
 
 def test_the_system_runs_until_one_job_is_stopped_and_then_stops_all(spark, command, folder, capsys):
@@ -66,6 +71,11 @@ def test_any_job_can_be_run_by_name(command, data_dir, capsys):
     assert "total_batches" in capsys.readouterr().out
 
 
+def test_database_ids_need_a_database(command):
+    with pytest.raises(SystemExit):
+        command("ingest --topics @topics --table @table --quarantine @bad --checkpoint @ingesting --database-ids")
+
+
 def test_a_durable_consumer_insists_on_a_checkpoint(command):
     with pytest.raises(SystemExit):
         command("consume car --topics @topics --output @windows")
