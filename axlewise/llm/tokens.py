@@ -2,11 +2,13 @@
 
 import json
 import string
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from axlewise.functions.arrays import offsets_of, slices_by_size
 from axlewise.llm.blocks import byte_set, flatten, lists, unflatten
@@ -32,12 +34,16 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._cuts_words = _splits_at_word_ends(json.loads(definition))
+        # A byte-level vocabulary spells each byte as one character.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = [*map(len, vocabulary)]
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, which are valid UTF-8, and the offsets of each text's ids."""
         data, offsets = flatten(texts)
-        is_cut = _word_ends(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
+        is_cut = self._sure_splits(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = unflatten(data, cuts).dictionary_encode()
@@ -59,10 +65,18 @@ class Encoder:
         return self._ids.take(places)
 
     def _encode_each(self, words: pa.Array) -> pa.Array:
-        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return lists(np.array(encoding.ids, np.uint32), offsets_of(counts))
+        """The ids of each word. Calls are costly, so words are joined wherever the tokenizer is sure to part them."""
+        data, offsets = flatten(words)
+        is_joined = self._sure_splits(data)[offsets]
+        texts = unflatten(data, offsets[~is_joined]).cast(pa.string()).to_pylist()
+        per_text = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        ids = np.fromiter(chain.from_iterable(per_text), np.uint32)
+        if is_joined.any():
+            return lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+        return lists(ids, offsets_of([*map(len, per_text)]))
+
+    def _sure_splits(self, data: np.ndarray) -> np.ndarray:
+        return _word_ends(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
@@ -75,14 +89,13 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
 
 
 def _splits_at_word_ends(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    is_plain = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
-    has_spanning_token = any(
-        token["lstrip"]
-        or token["rstrip"]
-        or token["single_word"]
-        or (_SPACE | _STOP)[list(token["content"].encode())].any()
-        for token in definition.get("added_tokens", [])
-    )
-    is_byte_level = splitter.get("type") == "ByteLevel" and not definition.get("normalizer")
-    return is_byte_level and is_plain and not has_spanning_token
+    """Whether this is a plain byte-level tokenizer, whose tokens spell out a text and never span a word's end."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or model.get("type") != "BPE":
+        return False
+    extras = [definition.get("normalizer"), splitter.get("add_prefix_space")]
+    extras += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    for token in definition.get("added_tokens", []):
+        may_span = not token["content"].isascii() or (_SPACE | _STOP)[list(token["content"].encode())].any()
+        extras += [may_span, token["lstrip"], token["rstrip"], token["single_word"]]
+    return not any(extras) and model["vocab"].keys() >= set(ByteLevel.alphabet())
