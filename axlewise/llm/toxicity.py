@@ -22,8 +22,8 @@ from axlewise.llm.frames import Broadcasted, carry, in_blocks, labelled_sample,
 from axlewise.llm.lexicon import MAX_EDITS, MAX_ENDING_LETTERS, MAX_TERM_LETTERS, STEM_MARK, Lexicon
 from axlewise.llm.toxic_terms import Context, Words
 
-# Before any labels: the odds that a word is a term, the toxic share of a term's documents, and what an edit leaves.
-_PRIOR_ODDS, _PRIOR_PRECISION, _PRIOR_PER_EDIT = 1 / 300, 0.95, 0.9
+# Priors: the odds that a word is a term, the chance that a term makes a text toxic, and what an edit leaves.
+_PRIOR_ODDS, _PRIOR_STRENGTH, _PRIOR_PER_EDIT = 1 / 300, 0.95, 0.9
 _MIN_STRENGTH = 0.1
 _MIN_STEM_LETTERS, _MIN_STEM_FORMS, _NEARLY_ALL = 3, 3, 0.9
 _CREDIT_ROUNDS, _MIN_CREDIT = 4, 0.1
@@ -106,7 +106,7 @@ def _learn_terms(sample: DataFrame, base_rate: float, max_terms: int) -> dict[st
     term = F.explode(F.array("word", *stems)).alias("term")
 
     toxic, clean = F.col("toxic"), F.col("clean")
-    log_odds = toxic * log(_PRIOR_PRECISION / base_rate) + clean * log((1 - _PRIOR_PRECISION) / (1 - base_rate))
+    log_odds = toxic * log(1 - _PRIOR_STRENGTH + _PRIOR_STRENGTH / base_rate) + clean * log(1 - _PRIOR_STRENGTH)
     excess = (toxic / (toxic + clean) - base_rate) / (1 - base_rate)
     strength = excess / (1 + F.exp(-log_odds) / _PRIOR_ODDS)
     is_attested = ~F.col("term").endswith(STEM_MARK) | (F.col("forms") >= _MIN_STEM_FORMS)
