@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlewise.functions.arrays import group_offsets, whole_groups
+from axlewise.functions.numbers import hash_bucket
+from axlewise.operators.numbering import total_across_parts
 from axlewise.session import shuffle_partitions
 from axlewise.sources.files import materialize
 
@@ -25,13 +27,6 @@ def compare_in_tiles(
     ``members`` has a ``bucket``, a ``node`` that is unique within it, and the two flags. In a tile, the flags tell to
     which of its blocks a row belongs. Tiles that lack a side are skipped.
     """
-
-    def blocks(side: str) -> Column:
-        return F.greatest(F.ceil(F.sum(F.when(F.col(side), weight)) / block_weight), F.lit(1))
-
-    grids = members.groupBy("bucket").agg(blocks("is_left").alias("lefts"), blocks("is_right").alias("rights"))
-    crowded = materialize(grids.where(F.col("lefts") * F.col("rights") > 1))
-
     lefts, rights = F.coalesce("lefts", F.lit(1)), F.coalesce("rights", F.lit(1))
     left, right = F.pmod(F.xxhash64("node"), lefts), F.pmod(F.xxhash64("node"), rights)
     across = F.when(F.col("is_left"), F.sequence(left * rights, (left + 1) * rights - 1)).otherwise(F.array())
@@ -52,12 +47,28 @@ def compare_in_tiles(
             if results:
                 yield pa.concat_batches(results)
 
+    # The tiles of crowded buckets are the heaviest, so they are dealt in turn. The others go by hash.
+    partitions = shuffle_partitions(members.sparkSession)
+    number = F.coalesce(F.col("first_tile") + F.col("tile"), F.xxhash64("bucket"))
     return (
-        members.join(crowded, "bucket", "left")
+        members.join(_crowded_buckets(members, weight, block_weight), "bucket", "left")
         .withColumn("tile", F.explode(F.array_union(across, down)))
         .withColumns(sides)
-        .drop("lefts", "rights")
-        .repartition(shuffle_partitions(members.sparkSession), "bucket", "tile")
+        .repartitionById(partitions, F.pmod(number, F.lit(partitions)).cast("int"))
+        .drop("lefts", "rights", "first_tile")
         .sortWithinPartitions("bucket", "tile")
         .mapInArrow(compare_all, schema)
     )
+
+
+def _crowded_buckets(members: DataFrame, weight: Column, block_weight: int) -> DataFrame:
+    """The buckets with several tiles: their blocks on each side, and a running number for their ``first_tile``."""
+
+    def blocks(side: str) -> Column:
+        return F.greatest(F.ceil(F.sum(F.when(F.col(side), weight)) / block_weight), F.lit(1))
+
+    tiles, parts = F.col("lefts") * F.col("rights"), shuffle_partitions(members.sparkSession)
+    grids = members.groupBy("bucket").agg(blocks("is_left").alias("lefts"), blocks("is_right").alias("rights"))
+    crowded = materialize(grids.where(tiles > 1).withColumn("part", hash_bucket(parts, "bucket").cast("int")))
+    so_far, _ = total_across_parts(crowded, "part", parts, ["bucket"], tiles)
+    return crowded.withColumn("first_tile", so_far - tiles).drop("part")
