@@ -6,6 +6,7 @@ the neighbors are exact and no document is shuffled.
 """
 
 import string
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +32,7 @@ _WORD_BITS = 10
 _TERMS = 2**_WORD_BITS + _FORMS * _SIZES * 2 + _SIZES * 2
 _PRODUCTS_PER_STEP = 1 << 20
 _DIGITS = 9
+_WEIGHT_TYPE = np.float16
 
 
 @dataclass(frozen=True)
@@ -79,16 +81,23 @@ def fit_quality(
     ``sharpness`` keeps the few close examples of a rare kind of text from being outvoted by distant ones.
     """
     weights = in_blocks(_weight_rows, "binary", utf8("text"))
-    sample = labelled_sample(documents, labels, max_rows).select("label", weights.alias("weights")).toArrow()
     # A fixed order makes the model the same to the last digit, however the rows arrive.
-    sample = sample.sort_by([("weights", "ascending"), ("label", "ascending")])
-    matrix = blocks.flatten(sample["weights"].combine_chunks())[0].view(np.float32).reshape(-1, _TERMS)
-    rarity = 1 + np.log((1 + len(matrix)) / (1 + np.count_nonzero(matrix, axis=0)))
+    sample = sorted(labelled_sample(documents, labels, max_rows).select(weights, "label").collect())
+    matrix = np.zeros((len(sample), _TERMS), _WEIGHT_TYPE)
+    for row, (packed, _) in zip(matrix, sample):
+        row[:] = np.frombuffer(zlib.decompress(packed), _WEIGHT_TYPE)
     parts = np.array_split(matrix, matrix.size // _PRODUCTS_PER_STEP + 1)
-    energies, directions = np.linalg.eigh(sum(rows.T @ rows for rows in (_unit(part * rarity) for part in parts)))
-    projection = rarity[:, None] * directions[:, energies > 10.0**-_DIGITS][:, -rank:]
+    uses = sum(np.count_nonzero(part, axis=0) for part in parts)
+    used = np.flatnonzero(uses)
+    rarity = 1 + np.log((1 + len(matrix)) / (1 + uses[used]))
+
+    weighted = (_unit(part[:, used] * rarity) for part in parts)
+    energies, directions = np.linalg.eigh(sum(rows.T @ rows for rows in weighted))
+    leading = np.flatnonzero(energies > 10.0**-_DIGITS)[-rank:]
+    projection = np.zeros((_TERMS, len(leading)))
+    projection[used] = rarity[:, None] * directions[:, leading]
     vectors = np.vstack([_unit(part @ projection) for part in parts])
-    return QualityModel(projection, vectors, sample["label"].to_numpy(), neighbors, sharpness)
+    return QualityModel(projection, vectors, np.array([label for _, label in sample]), neighbors, sharpness)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -112,8 +121,7 @@ def _score(documents: DataFrame, model: QualityModel) -> Column:
 
 
 def _weight_rows(texts: pa.Array) -> pa.Array:
-    weights = _term_weights(texts)
-    return blocks.unflatten(weights, np.arange(len(texts) + 1) * weights.strides[0])
+    return pa.array([zlib.compress(row, 1) for row in _term_weights(texts)])
 
 
 def _term_weights(texts: pa.Array) -> np.ndarray:
@@ -144,7 +152,7 @@ def _term_weights(texts: pa.Array) -> np.ndarray:
     repeats = np.ones(len(owners), bool)
     repeats[np.unique(hashes + owners.astype(np.uint64), return_index=True)[1]] = False
     lines = count(owners, sizes * 2 + repeats, _SIZES * 2)
-    return np.sqrt(np.hstack((words, shapes, lines)), dtype=np.float32)
+    return np.sqrt(np.hstack((words, shapes, lines)), dtype=np.float32).astype(_WEIGHT_TYPE)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
