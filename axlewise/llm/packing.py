@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axlewise.functions.arrays import offsets_of, ranges
+from axlewise.functions.numbers import hash_bucket
 from axlewise.llm.blocks import lists, structs, unflatten
 from axlewise.llm.frames import Broadcasted, carry, in_blocks, restore, store, utf8
 from axlewise.llm.tokens import Encoder
+from axlewise.session import shuffle_partitions
 
 WINDOW = 1024
-POOL_PIECES = 32_768
+POOL_PIECES = 8192
 ID_TYPE = np.dtype("<u4")
 
 
@@ -57,19 +59,19 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, pool_pieces: int = POOL
     """Add to the pieces of `cut_documents` their ``sequence_id``, and their ``offset`` in that sequence.
 
     Pieces are dealt by hash into pools of about ``pool_pieces``, which are packed independently, so even the pieces
-    of one huge document are spread. Spark sorts each pool, and a task holds only its open windows. Pieces of equal
-    length go in the order of ``doc_id`` and ``start``. Sequence ids may have gaps. No pieces give no sequences.
+    of one huge document are spread. Spark sorts each pool, and a task holds only the open windows of one. Pieces of
+    equal length go in the order of ``doc_id`` and ``start``. Sequence ids may have gaps. No pieces give no sequences.
     """
     pieces = store(pieces)
     pools = max(1, ceil(pieces.count() / pool_pieces))
-    pool = F.pmod(F.xxhash64(F.struct("*")), F.lit(pools)).cast("int")
+    pool = hash_bucket(pools, F.struct("*")).cast("int")
     in_order = (
         carry(pieces, pool=pool, length=F.col("length"))
-        .repartitionById(pools, "pool")
-        .sortWithinPartitions(F.desc("length"), "row.doc_id", "row.start")
+        .repartitionById(min(pools, shuffle_partitions(pieces.sparkSession)), "pool")
+        .sortWithinPartitions("pool", F.desc("length"), "row.doc_id", "row.start")
     )
     schema = in_order.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    return restore(in_order.mapInArrow(partial(_pack_pool, window, pools), schema), "sequence_id", "offset")
+    return restore(in_order.mapInArrow(partial(_pack_pools, window, pools), schema), "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -140,9 +142,14 @@ def _encode_and_cut(encoder: Encoder, window: int, end_id: int, texts: pa.Array)
     return structs(tokens=tokens, pieces=lists(pieces, offsets_of(counts)))
 
 
-def _pack_pool(window: int, pools: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    windows = OpenWindows(window)
+def _pack_pools(window: int, pools: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current, windows = None, OpenWindows(window)
     for batch in filter(len, batches):
-        numbers, offsets = np.array([windows.place(length) for length in batch["length"].to_pylist()]).T
+        places = []
+        for pool, length in zip(batch["pool"].to_pylist(), batch["length"].to_pylist()):
+            if pool != current:
+                current, windows = pool, OpenWindows(window)
+            places.append(windows.place(length))
+        numbers, offsets = np.array(places).T
         sequence_ids = numbers * pools + batch["pool"].to_numpy()
         yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_ids, "offset": offsets})
