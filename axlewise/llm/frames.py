@@ -16,6 +16,11 @@ from axlewise.sources.files import materialize, temporary_results
 
 # Rows have a cost of their own, so a block holds only so many even if they are empty.
 _ROW_BYTES = 256
+_STORING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python workers hold several copies of a batch, outside the heap, and keep that memory for later tasks.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class Broadcasted:
@@ -39,7 +44,7 @@ def utf8(text: Column | str) -> Column:
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, and let Spark release the shuffle files that led to them."""
-    with using_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with using_settings(rows.sparkSession, _STORING_SETTINGS):
         return materialize(rows)
 
 
