@@ -6,7 +6,7 @@ and a forest that connects the same nodes, so even a huge group of near copies i
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from axlewise.functions import arrays
 from axlewise.llm import blocks
 from axlewise.llm.components import star_components, with_component
 from axlewise.llm.cross_polytope import CrossPolytope, probes_home, unit_rows
-from axlewise.llm.frames import store
+from axlewise.llm.frames import store, store_only
 from axlewise.operators.components import least_reachable
 from axlewise.operators.keyed import look_up
 from axlewise.operators.tiles import compare_in_tiles
@@ -33,13 +33,15 @@ class CosineSearch:
 
     The number of buckets follows the input, so that each holds about ``bucket_rows``. Tables are added until a pair
     right at the threshold is found with the chance ``recall``; closer pairs are found more surely. Fuller buckets are
-    split into blocks of about ``block_rows``, and no candidate is left out.
+    split into blocks of about ``block_rows``, and no candidate is left out. Tables are searched in passes that
+    shuffle about ``pass_values`` numbers, or one table, so a large input needs disk for only one at a time.
     """
 
     cosine: float = 0.9
     recall: float = 0.999
     bucket_rows: int = 512
     block_rows: int = 2048
+    pass_values: int = 1 << 26
     seed: int = 0
 
 
@@ -51,23 +53,22 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineS
     of different lengths. Repeated rows are copies of each other. A null id names a group only if it has no other.
     Other columns are ignored, and no rows give no rows.
     """
-    rows = embeddings.select("vec_id", "embedding")
-    nodes = store(
-        rows.where(_has_direction(F.col("embedding")))
-        .groupBy("embedding")
-        .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    found = store(_compare(nodes, search))
+    return store_only(_group_vectors, embeddings.select("vec_id", "embedding"), search)
+
+
+def _group_vectors(rows: DataFrame, search: CosineSearch) -> DataFrame:
+    vector = F.col("embedding")
+    nodes, found = _search(rows.where(_has_direction(vector)), search)
     grouped = store(with_component(nodes.select("node", "least_id"), star_components(found.select("node", "root"))))
     least_ids = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
     results = (
         nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(look_up(grouped, least_ids, ["component"]).select("node", "component_id"), "node")
-        .select("embedding", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        .select("fingerprint", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
+    named = rows.select("vec_id", F.when(_has_direction(vector), _fingerprint(vector)).alias("fingerprint"))
     component_id = F.coalesce("component_id", "vec_id")
-    return rows.join(results, "embedding", "left").select(
+    return named.join(results, "fingerprint", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -75,28 +76,51 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineS
     )
 
 
-def _has_direction(vector: Column) -> Column:
-    # NaN ranks above infinity.
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    return (F.size(F.array_compact(vector)) == F.size(vector)) & (largest > 0) & (largest < float("inf"))
-
-
-def _compare(nodes: DataFrame, search: CosineSearch) -> DataFrame:
-    """Per tile, each linked ``node`` with the rows that it ``links`` to there, and the ``root`` of its tree."""
-    padded = F.pow(2, F.length(F.bin(F.greatest(F.size("embedding"), F.lit(_MIN_DIMENSION)) - 1))).cast("int")
-    sized = nodes.select("node", "copies", "embedding", padded.alias("dimension"))
+def _search(rows: DataFrame, search: CosineSearch) -> tuple[DataFrame, DataFrame]:
+    """The distinct vectors as nodes, and what `_compare` finds for them in all tables."""
+    vector = F.col("embedding")
+    usable = rows.withColumns({"fingerprint": _fingerprint(vector), "dimension": _padded_length(vector)})
+    counts = usable.groupBy("dimension").count().collect()
     hashes = {
         dimension: CrossPolytope.tuned(dimension, count / search.bucket_rows, search.cosine, search.recall, search.seed)
-        for dimension, count in sized.groupBy("dimension").count().collect()
+        for dimension, count in counts
     }
 
     @F.arrow_udf("array<array<long>>")
     def probed_buckets(vectors: pa.Array, dimensions: pa.Array) -> pa.Array:
         return _hash_vectors(hashes, vectors, dimensions.to_numpy())
 
+    nodes = store(
+        usable.groupBy("fingerprint", "dimension")
+        .agg(F.first(vector).alias("embedding"), F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
+        .withColumns({"node": F.monotonically_increasing_id(), "buckets": probed_buckets(vector, "dimension")})
+    )
+    values_per_table = sum(dimension * count * hashes[dimension].probes for dimension, count in counts)
+    tables = max((own.tables for own in hashes.values()), default=1)
+    passes = arrays.slices_by_size(np.full(tables, values_per_table), search.pass_values)
+    return nodes, reduce(DataFrame.union, [store(_compare(nodes, chosen, search)) for chosen in passes])
+
+
+def _has_direction(vector: Column) -> Column:
+    # NaN ranks above infinity.
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return (F.size(F.array_compact(vector)) == F.size(vector)) & (largest > 0) & (largest < float("inf"))
+
+
+def _fingerprint(vector: Column) -> Column:
+    """128 bits that stand for a vector, so that results find their rows without the vectors being shuffled again."""
+    return F.concat(*[F.lpad(F.hex(F.xxhash64(F.lit(seed), vector)), 16, "0") for seed in (1, 2)])
+
+
+def _padded_length(vector: Column) -> Column:
+    return F.pow(2, F.length(F.bin(F.greatest(F.size(vector), F.lit(_MIN_DIMENSION)) - 1))).cast("int")
+
+
+def _compare(nodes: DataFrame, tables: slice, search: CosineSearch) -> DataFrame:
+    """Per tile, each linked ``node`` with the rows that it ``links`` to there, and the ``root`` of its tree."""
     members = (
-        store(sized.withColumn("buckets", probed_buckets("embedding", "dimension")).drop("dimension"))
-        .select("*", F.posexplode("buckets").alias("table", "probed"))
+        nodes.select("node", "copies", "embedding", "buckets", F.posexplode("buckets").alias("table", "probed"))
+        .where(F.col("table").between(tables.start, tables.stop - 1))
         .select("*", F.posexplode("probed").alias("probe", "cell"))
         .withColumn("bucket", F.xxhash64(F.size("embedding"), "table", "cell"))
         .withColumns({"is_left": F.lit(True), "is_right": F.col("probe") == 0})

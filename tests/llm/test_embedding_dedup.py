@@ -38,7 +38,9 @@ def test_the_fast_transform_is_the_hadamard_matrix():
     np.testing.assert_allclose(hadamard(np.eye(16)), np.array(signs) / 4)
 
 
-@pytest.mark.parametrize(("length", "dimension", "buckets"), [(64, 64, 1), (64, 64, 10**6), (3, 32, 500), (200, 256, 10**4)])
+@pytest.mark.parametrize(
+    ("length", "dimension", "buckets"), [(64, 64, 1), (64, 64, 10**6), (3, 32, 500), (200, 256, 10**4)]
+)
 def test_tuning_reaches_the_recall_at_any_number_of_buckets(length, dimension, buckets):
     chance, hashes = np.random.default_rng(5), CrossPolytope.tuned(dimension, buckets, 0.9, 0.99, seed=1)
     vectors = unit_rows(chance.standard_normal((3000, length)))
@@ -47,8 +49,8 @@ def test_tuning_reaches_the_recall_at_any_number_of_buckets(length, dimension, b
     assert ones.max() < 2**hashes.bits and (np.diff(np.sort(ones), axis=2) > 0).all()
 
 
-@pytest.mark.parametrize("block_rows", [2048, 40])
-def test_links_and_groups_equal_those_of_all_pairs(spark, block_rows):
+@pytest.mark.parametrize("limits", [{}, {"block_rows": 40, "pass_values": 500_000}], ids=["at-once", "in-pieces"])
+def test_links_and_groups_equal_those_of_all_pairs(spark, limits):
     chance = np.random.default_rng(6)
     bases = unit_rows(chance.standard_normal((400, 48)))
     chain = [bases[:1]]
@@ -57,7 +59,7 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, block_rows):
     crowd = turned(chance, np.repeat(bases[1:2], 300, axis=0), 0.95)
     near, far = turned(chance, bases[2:60], 0.900001), turned(chance, bases[60:120], 0.899999)
     vectors = chance.permutation(np.vstack([bases, *chain, crowd, crowd[:5], near * 1e6, far, bases[[7] * 30]]))
-    found = near_duplicate_vectors(embeddings(spark, vectors), CosineSearch(recall=0.999999, block_rows=block_rows))
+    found = near_duplicate_vectors(embeddings(spark, vectors), CosineSearch(recall=0.999999, **limits))
     assert tuples(found) == from_all_pairs(vectors)
 
 
