@@ -89,6 +89,7 @@ def in_blocks(
             sizes = pc.binary_length(rows.field(0)).to_numpy() + _ROW_BYTES
             for block in slices_by_size(sizes, block_bytes):
                 yield compute(*rows[block].flatten())
+            pa.default_memory_pool().release_unused()
 
     return per_block(F.struct(text, *others))
 

@@ -40,7 +40,7 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, window: int = WINDO
         Broadcasted(documents.sparkSession, partial(_encode_and_cut, encoder, window, end_id)),
         "tokens long, pieces array<binary>",
         utf8(F.make_valid_utf8("text")),
-        block_bytes=4 << 20,
+        block_bytes=2 << 20,
     )
     return (
         documents.select("doc_id", encoded.alias("encoded"))

@@ -40,6 +40,12 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = [*map(len, vocabulary)]
         self._forget()
 
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        if self._cuts_words:
+            # The model's own cache would never be hit, and each task's copy would stay in the worker for good.
+            self._tokenizer.model._resize_cache(0)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, which are valid UTF-8, and the offsets of each text's ids."""
         data, offsets = flatten(texts)
