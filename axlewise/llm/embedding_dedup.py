@@ -3,8 +3,12 @@
 Equal vectors become one node. In every table a node lives in one bucket and probes a few more. The candidates of a
 bucket are verified by one product of two blocks, in double precision. A tile returns only a count of links per node
 and a forest that connects the same nodes, so even a huge group of near copies is never listed pair by pair.
+
+A tight group that crowds a bucket is a clique. Its links are counted by an aggregate, and its members are compared
+only with the nodes outside it, so its cost grows with its size and not with the square.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -15,11 +19,13 @@ from pyspark.sql import functions as F
 
 from axlewise.functions import arrays
 from axlewise.llm import blocks
+from axlewise.llm.cliques import NO_CLIQUE, Cliques
 from axlewise.llm.components import star_components, with_component
 from axlewise.llm.cross_polytope import CrossPolytope, probes_home, unit_rows
-from axlewise.llm.frames import store, store_only
+from axlewise.llm.frames import Broadcasted, store, store_only
 from axlewise.operators.components import least_reachable
 from axlewise.operators.keyed import look_up
+from axlewise.operators.sampling import hash_sample
 from axlewise.operators.tiles import compare_in_tiles
 
 # Sign flips and Hadamard transforms act like a random rotation only in enough dimensions.
@@ -35,6 +41,9 @@ class CosineSearch:
     right at the threshold is found with the chance ``recall``; closer pairs are found more surely. Fuller buckets are
     split into blocks of about ``block_rows``, and no candidate is left out. Tables are searched in passes that
     shuffle about ``pass_values`` numbers, or one table, so a large input needs disk for only one at a time.
+
+    The centers of cliques are chosen from at most ``sample_rows`` vectors of the fuller buckets. Every vector is held
+    against them, and a group that the sample misses is compared block by block like all the rest.
     """
 
     cosine: float = 0.9
@@ -42,6 +51,7 @@ class CosineSearch:
     bucket_rows: int = 512
     block_rows: int = 2048
     pass_values: int = 1 << 26
+    sample_rows: int = 2048
     seed: int = 0
 
 
@@ -77,7 +87,7 @@ def _group_vectors(rows: DataFrame, search: CosineSearch) -> DataFrame:
 
 
 def _search(rows: DataFrame, search: CosineSearch) -> tuple[DataFrame, DataFrame]:
-    """The distinct vectors as nodes, and what `_compare` finds for them in all tables."""
+    """The distinct vectors as nodes, and the links that their cliques and all tables give them."""
     vector = F.col("embedding")
     usable = rows.withColumns({"fingerprint": _fingerprint(vector), "dimension": _padded_length(vector)})
     counts = usable.groupBy("dimension").count().collect()
@@ -87,18 +97,53 @@ def _search(rows: DataFrame, search: CosineSearch) -> tuple[DataFrame, DataFrame
     }
 
     @F.arrow_udf("array<array<long>>")
-    def probed_buckets(vectors: pa.Array, dimensions: pa.Array) -> pa.Array:
-        return _hash_vectors(hashes, vectors, dimensions.to_numpy())
+    def probed_buckets(vectors: pa.Array) -> pa.Array:
+        return _per_length(partial(_probed_buckets, hashes), vectors)
 
     nodes = store(
         usable.groupBy("fingerprint", "dimension")
         .agg(F.first(vector).alias("embedding"), F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
-        .withColumns({"node": F.monotonically_increasing_id(), "buckets": probed_buckets(vector, "dimension")})
+        .withColumns({"node": F.monotonically_increasing_id(), "buckets": probed_buckets(vector)})
     )
     values_per_table = sum(dimension * count * hashes[dimension].probes for dimension, count in counts)
     tables = max((own.tables for own in hashes.values()), default=1)
     passes = arrays.slices_by_size(np.full(tables, values_per_table), search.pass_values)
-    return nodes, reduce(DataFrame.union, [store(_compare(nodes, chosen, search)) for chosen in passes])
+    nodes, found = _settle_cliques(nodes, search)
+    found += [store(_compare(nodes, chosen, search)) for chosen in passes]
+    return nodes, reduce(DataFrame.union, found)
+
+
+def _settle_cliques(nodes: DataFrame, search: CosineSearch) -> tuple[DataFrame, list[DataFrame]]:
+    """The nodes with their ``clique``, and the links within cliques, if there are any, as `_compare` gives them."""
+    cliques = _find_cliques(nodes, search)
+    if not cliques:
+        return nodes.withColumn("clique", F.lit(NO_CLIQUE)), []
+    assign = Broadcasted(nodes.sparkSession, partial(_per_length, partial(_clique_numbers, cliques)))
+
+    @F.arrow_udf("long")
+    def clique_of(vectors: pa.Array) -> pa.Array:
+        return assign(vectors)
+
+    nodes = store(nodes.withColumn("clique", clique_of("embedding")))
+    members = nodes.where(F.col("clique") != NO_CLIQUE).withColumn("length", F.size("embedding"))
+    totals = members.groupBy("length", "clique").agg(F.sum("copies").alias("rows"), F.min("node").alias("root"))
+    # There are fewer cliques than sampled vectors.
+    linked = members.join(F.broadcast(totals), ["length", "clique"])
+    return nodes, [store(linked.select("node", (F.col("rows") - F.col("copies")).alias("links"), "root"))]
+
+
+def _find_cliques(nodes: DataFrame, search: CosineSearch) -> dict[int, Cliques]:
+    """For each length of vectors, the cliques that show in a sample of the first table's crowded buckets."""
+    homes = nodes.select("fingerprint", "embedding", "dimension", F.col("buckets")[0][0].alias("home"))
+    crowded = homes.groupBy("dimension", "home").count().where(F.col("count") > search.block_rows)
+    if crowded.isEmpty():
+        return {}
+    crowd = homes.join(store(crowded), ["dimension", "home"], "left_semi")
+    sample = hash_sample(crowd, "fingerprint", search.sample_rows).toArrow().sort_by("fingerprint")
+    vectors = sample["embedding"].combine_chunks()
+    lengths = vectors.value_lengths().to_numpy()
+    seen = {size: Cliques.seen_in(_units(vectors.filter(lengths == size)), search.cosine) for size in set(lengths)}
+    return {size: cliques for size, cliques in seen.items() if len(cliques.centers)}
 
 
 def _has_direction(vector: Column) -> Column:
@@ -118,13 +163,23 @@ def _padded_length(vector: Column) -> Column:
 
 def _compare(nodes: DataFrame, tables: slice, search: CosineSearch) -> DataFrame:
     """Per tile, each linked ``node`` with the rows that it ``links`` to there, and the ``root`` of its tree."""
+    is_home, in_clique = F.col("probe") == 0, F.col("clique") != NO_CLIQUE
     members = (
-        nodes.select("node", "copies", "embedding", "buckets", F.posexplode("buckets").alias("table", "probed"))
+        nodes.select("*", F.posexplode("buckets").alias("table", "probed"))
         .where(F.col("table").between(tables.start, tables.stop - 1))
         .select("*", F.posexplode("probed").alias("probe", "cell"))
-        .withColumn("bucket", F.xxhash64(F.size("embedding"), "table", "cell"))
-        .withColumns({"is_left": F.lit(True), "is_right": F.col("probe") == 0})
-        .drop("probed", "probe", "cell")
+        .select(
+            "node",
+            "copies",
+            "embedding",
+            "table",
+            F.slice("buckets", 1, F.col("table") + 1).alias("buckets"),
+            F.xxhash64(F.size("embedding"), "table", "cell").alias("bucket"),
+            is_home.alias("is_home"),
+            in_clique.alias("in_clique"),
+            (~in_clique).alias("is_left"),
+            (is_home | in_clique).alias("is_right"),
+        )
     )
     verify = partial(_verify_tile, search.cosine)
     return compare_in_tiles(members, F.lit(1), search.block_rows, verify, "node long, links long, root long")
@@ -134,18 +189,43 @@ def _matrix(rows: pa.Array) -> np.ndarray:
     return rows.flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _hash_vectors(hashes: dict[int, CrossPolytope], vectors: pa.Array, dimensions: np.ndarray) -> pa.Array:
+def _units(vectors: pa.Array) -> np.ndarray:
+    return unit_rows(_matrix(vectors).astype(np.float64))
+
+
+def _per_length(compute: Callable[[np.ndarray], pa.Array], vectors: pa.Array) -> pa.Array:
+    """What ``compute`` gives for each of ``vectors``. It is called on small matrices of unit vectors."""
     lengths, parts = vectors.value_lengths().to_numpy(), []
     for length in np.unique(lengths):
         alike = np.flatnonzero(lengths == length)
         for step in arrays.slices_by_size(lengths[alike], _VALUES_PER_STEP):
-            buckets = hashes[dimensions[alike[0]]].buckets(unit_rows(_matrix(vectors.take(alike[step]))))
-            count, tables, probes = buckets.shape
-            per_table = blocks.lists(buckets.ravel(), np.arange(count * tables + 1) * probes)
-            parts.append(blocks.lists(per_table, np.arange(count + 1) * tables))
+            parts.append(compute(_units(vectors.take(alike[step]))))
     return pa.concat_arrays(parts).take(np.argsort(np.argsort(lengths, kind="stable")))
 
 
+def _probed_buckets(hashes: dict[int, CrossPolytope], units: np.ndarray) -> pa.Array:
+    buckets = hashes[min(dimension for dimension in hashes if dimension >= units.shape[1])].buckets(units)
+    count, tables, probes = buckets.shape
+    per_table = blocks.lists(buckets.ravel(), np.arange(count * tables + 1) * probes)
+    return blocks.lists(per_table, np.arange(count + 1) * tables)
+
+
+def _clique_numbers(cliques: dict[int, Cliques], units: np.ndarray) -> pa.Array:
+    count, length = units.shape
+    return pa.array(cliques[length].of(units) if length in cliques else np.full(count, NO_CLIQUE))
+
+
+def _probing_and_resident_rows(tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The blocks to multiply: loose nodes with all that live in the bucket, and cliques with its loose residents."""
+    is_left, is_right, is_home, in_clique = (
+        tile[flag].to_numpy(zero_copy_only=False) for flag in ("is_left", "is_right", "is_home", "in_clique")
+    )
+    for sides in ((is_left, is_right & is_home), (in_clique, is_left & is_home)):
+        probing, at_home = map(np.flatnonzero, sides)
+        for step in arrays.slices_by_size(np.full(len(probing), len(at_home)), _VALUES_PER_STEP):
+            yield probing[step], at_home
+
+
 def _verify_tile(threshold: float, tile: pa.RecordBatch) -> dict:
     vectors = _matrix(tile["embedding"]).astype(np.float64)
     # Scaling by a power of two rounds nothing, and keeps the squares within range.
@@ -154,14 +234,13 @@ def _verify_tile(threshold: float, tile: pa.RecordBatch) -> dict:
     nodes, copies, table = tile["node"].to_numpy(), tile["copies"].to_numpy(), tile["table"][0].as_py()
     per_table = _matrix(tile["buckets"].flatten())
     buckets = per_table.reshape(len(tile), -1, per_table.shape[1])
-    probing, at_home = (np.flatnonzero(tile[side].to_numpy(zero_copy_only=False)) for side in ("is_left", "is_right"))
 
     links, rows = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    roots, residents = rows, vectors[at_home].T
-    for step in arrays.slices_by_size(np.full(len(probing), len(at_home)), _VALUES_PER_STEP):
-        cosines = vectors[probing[step]] @ residents / np.outer(norms[probing[step]], norms[at_home])
+    roots = rows
+    for probing, at_home in _probing_and_resident_rows(tile):
+        cosines = vectors[probing] @ vectors[at_home].T / np.outer(norms[probing], norms[at_home])
         lefts, rights = np.nonzero(cosines >= threshold)
-        ones, others = probing[step][lefts], at_home[rights]
+        ones, others = probing[lefts], at_home[rights]
         # A pair counts in the first table in which it meets, and in one direction if each probes the other.
         counts = (nodes[ones] < nodes[others]) | ~probes_home(buckets[others, table], buckets[ones, table])
         for earlier in range(table):

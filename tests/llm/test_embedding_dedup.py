@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from axlewise.llm import jobs
+from axlewise.llm import embedding_dedup, jobs
+from axlewise.llm.cliques import NO_CLIQUE, Cliques
 from axlewise.llm.cross_polytope import CrossPolytope, hadamard, probes_home, unit_rows
 from axlewise.llm.embedding_dedup import CosineSearch, near_duplicate_vectors
 from tests.helpers import tuples
@@ -63,6 +64,47 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, limits):
     assert tuples(found) == from_all_pairs(vectors)
 
 
+@pytest.mark.parametrize("cosine", [0.99, 0.9, 0.5, -0.2])
+def test_cliques_are_linked_within_and_never_between(cosine):
+    vectors = unit_rows(np.random.default_rng(8).standard_normal((3000, 3)))
+    numbers = Cliques.seen_in(vectors[:1000], cosine).of(vectors)
+    members, numbers = vectors[numbers != NO_CLIQUE], numbers[numbers != NO_CLIQUE]
+    assert len(members) > 100
+    assert np.array_equal(members @ members.T >= cosine, numbers[:, None] == numbers)
+
+
+def test_tight_groups_and_their_fringes_have_the_links_of_all_pairs(spark):
+    chance = np.random.default_rng(9)
+    bases = unit_rows(chance.standard_normal((200, 48)))
+    centers = [bases[:1], bases[1:2], turned(chance, bases[:1], 0.91)]
+    shells = {0.999: 150, 0.98: 40, 0.97: 40, 0.91: 40}
+    groups = [
+        turned(chance, np.repeat(center, rows, axis=0), cosine) for center in centers for cosine, rows in shells.items()
+    ]
+    vectors = chance.permutation(np.vstack([bases, *groups, groups[0][:9], groups[2][:9]]))
+    shorter = [[1.0] * 47, [2.0] * 47]
+    search = CosineSearch(recall=0.999999, block_rows=40, sample_rows=200)
+    found = tuples(near_duplicate_vectors(embeddings(spark, [*vectors.tolist(), *shorter]), search))
+    last = len(vectors)
+    assert found == [*from_all_pairs(vectors), (last, 1, last, True), (last + 1, 1, last, False)]
+
+
+def test_a_tight_group_is_not_compared_pair_by_pair(spark, monkeypatch):
+    products, verify = spark.sparkContext.accumulator(0), embedding_dedup._verify_tile
+
+    def counting(threshold, tile):
+        products.add(tile["is_left"].true_count * tile["is_right"].true_count)
+        return verify(threshold, tile)
+
+    monkeypatch.setattr(embedding_dedup, "_verify_tile", counting)
+    chance = np.random.default_rng(10)
+    bases = unit_rows(chance.standard_normal((300, 64)))
+    vectors = np.vstack([bases, turned(chance, np.repeat(bases[:1], 10_000, axis=0), 0.995)])
+    found = tuples(near_duplicate_vectors(embeddings(spark, vectors)))
+    assert found == [(row, 0, row, True) if 0 < row < 300 else (row, 10_000, 0, row == 0) for row in range(10_300)]
+    assert 0 < products.value < 200 * len(vectors)
+
+
 def test_the_default_search_finds_nearly_all_pairs_at_the_threshold(spark):
     chance = np.random.default_rng(7)
     bases = unit_rows(chance.standard_normal((3000, 64)))
