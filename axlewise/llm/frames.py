@@ -57,9 +57,14 @@ def store_only(build: Callable[..., DataFrame], *arguments: object) -> DataFrame
 
 
 def using_all_cores(documents: DataFrame) -> DataFrame:
-    """A stored table of documents, dealt out by ``doc_id`` if it is too small to keep half of the cores busy."""
+    """A stored table of documents, dealt out by ``doc_id`` if it is too small to keep half of the cores busy.
+
+    The rows keep a fixed order, so a task that is run again forms the same batches.
+    """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores, "doc_id") if 2 * documents.rdd.getNumPartitions() <= cores else documents
+    if 2 * documents.rdd.getNumPartitions() > cores:
+        return documents
+    return documents.repartition(cores, "doc_id").sortWithinPartitions("doc_id", "text")
 
 
 def carry(rows: DataFrame, **working: Column) -> DataFrame:
