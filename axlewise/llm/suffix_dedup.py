@@ -35,8 +35,6 @@ from axlewise.session import shuffle_partitions
 _BLOCK_BYTES = 1 << 16
 # A context's start in its piece, its length and its anchor's offset are packed into one number.
 _FIELD_BITS = 20
-# Locally frequent anchors are crowded for sure, which is known before the shuffle.
-_MAX_ANCHORS_PER_BATCH = 64
 # In place of an anchor's offset, this marks a stretch that is already known to be repeated.
 _PERIODIC = 2**_FIELD_BITS - 1
 
@@ -127,15 +125,7 @@ def _shared_contexts(pieces: DataFrame, anchor_bytes: int, repeats: Repeats) ->
     anchors = pieces.select("piece", "data").mapInArrow(
         partial(_list_anchors, anchor_bytes, repeats), "key long, piece long, place long"
     )
-    # The sign of a place tells whether its anchor is crowded.
-    same_key = Window.partitionBy("key")
-    counted = anchors.withColumns({"n": F.count("*").over(same_key), "least": F.min("place").over(same_key)})
-    is_crowded = (F.col("n") > repeats.max_group) | (F.col("least") < 0)
-    shared = store(
-        counted.where(is_crowded | (F.col("n") > 1))
-        .groupBy("piece")
-        .agg(F.sort_array(F.collect_set(F.abs("place") * F.when(is_crowded, -1).otherwise(1))).alias("places"))
-    )
+    shared = store_only(_shared_places, anchors, repeats.max_group)
 
     offset, length, anchor = (
         (F.shiftright(F.abs("place"), field * _FIELD_BITS) % 2**_FIELD_BITS).cast("int") for field in (2, 1, 0)
@@ -155,6 +145,25 @@ def _shared_contexts(pieces: DataFrame, anchor_bytes: int, repeats: Repeats) ->
     )
 
 
+def _shared_places(anchors: DataFrame, max_group: int) -> DataFrame:
+    """For each ``piece``, the ``places`` of the anchors that occur again somewhere. Crowded ones are negative.
+
+    Anchors meet by key only to learn whether they are alone. Those that `_list_anchors` has negated know that already,
+    and are spread. Crowded keys are then found by an aggregate, which each task reduces before the shuffle.
+    """
+    place = F.col("place")
+    together = F.count("*").over(Window.partitionBy("key", F.when(place < 0, F.hash("piece", place))))
+    shared = store(
+        anchors.withColumn("together", together)
+        .where((place < 0) | (F.col("together") > 1))
+        .select("key", "piece", F.abs(place).alias("place"))
+    )
+    crowded = store(shared.groupBy("key").count().where(F.col("count") > max_group))
+    is_crowded = F.col("count").isNotNull() | (place % 2**_FIELD_BITS == _PERIODIC)
+    places = F.sort_array(F.collect_set(F.when(is_crowded, -place).otherwise(place)))
+    return shared.join(crowded, "key", "left").groupBy("piece").agg(places.alias("places"))
+
+
 def _first_and_later_copies(contexts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first of each set of equal contexts as pieces, and the spans of all the others."""
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version", "start")
@@ -180,6 +189,7 @@ def _spans_by_sorting(contexts: DataFrame, anchor_bytes: int, window: int) -> Da
 
 
 def _list_anchors(anchor_bytes: int, repeats: Repeats, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors of pieces. Places are negated if periodic, or if two others of the batch already hold their key."""
     choices = repeats.min_bytes - anchor_bytes + 1
     for batch in batches:
         sizes = pc.binary_length(batch["data"]).to_numpy()
@@ -189,14 +199,9 @@ def _list_anchors(anchor_bytes: int, repeats: Repeats, batches: Iterable[pa.Reco
                 for block in arrays.slices_by_size(sizes[part], _BLOCK_BYTES)
             ]
             keys, pieces, places = map(np.concatenate, zip(*found))
-
-            # One occurrence of a frequent anchor tells the others elsewhere. The rest is spread by keys of its own.
-            _, firsts, which, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-            is_frequent = counts[which] > min(_MAX_ANCHORS_PER_BATCH, repeats.max_group)
-            spread = np.where(is_frequent, pieces + places, keys)
-            spread[firsts] = keys[firsts]
-            is_decided = is_frequent | (places % 2**_FIELD_BITS == _PERIODIC)
-            yield pa.record_batch({"key": spread, "piece": pieces, "place": np.where(is_decided, -places, places)})
+            by_key, is_shared = np.argsort(keys), places % 2**_FIELD_BITS == _PERIODIC
+            is_shared[by_key[2:]] |= keys[by_key[2:]] == keys[by_key[:-2]]
+            yield pa.record_batch({"key": keys, "piece": pieces, "place": np.where(is_shared, -places, places)})
 
 
 def _choose_anchors(pieces: pa.RecordBatch, anchor_bytes: int, window: int) -> tuple[np.ndarray, ...]:

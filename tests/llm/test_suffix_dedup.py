@@ -35,9 +35,8 @@ def by_definition(texts, window):
 @pytest.mark.parametrize("base", [HASH_BASE, 1])
 def test_suffixes_are_sorted_even_if_hashes_collide(base):
     chance = np.random.default_rng(0)
-    data, starts, lengths = chance.integers(
-        0, 2, 600, np.uint8
-    ), chance.integers(0, 560, 500), chance.integers(0, 40, 500)
+    data = chance.integers(0, 2, 600, np.uint8)
+    starts, lengths = chance.integers(0, 560, 500), chance.integers(0, 40, 500)
     groups = np.array([0, 1, 3, 10, 43, 500])
     texts = [data[start : start + length].tobytes() for start, length in zip(starts, lengths)]
     order, shared = Suffixes(data, starts, lengths, base).sort(groups)
@@ -107,6 +106,14 @@ def test_a_periodic_text_is_settled_without_a_context_per_byte():
     assert len(suffix_dedup._choose_anchors(piece, 32, 100)[0]) <= 6
 
 
+@pytest.mark.parametrize("copies", [1, 2, 3, 60, 500])
+def test_a_batch_sends_at_most_two_occurrences_of_an_anchor_to_one_task(copies):
+    pieces = pa.record_batch({"piece": range(copies), "data": [prose(random.Random(6), 60).encode()] * copies})
+    (anchors,) = suffix_dedup._list_anchors(32, Repeats(), [pieces])
+    keys, places = anchors["key"].to_numpy(), anchors["place"].to_numpy()
+    assert all((keys == key).sum() == copies and (places[keys == key] > 0).sum() == min(copies, 2) for key in set(keys))
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_repeats(documents(spark, [])).count() == 0
 
