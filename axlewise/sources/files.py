@@ -113,10 +113,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = work_folder(rows.sparkSession)
     rows.write.parquet(folder.path)
-    _temporary_folders.get([]).append(folder)
+    list_as_temporary(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def list_as_temporary(folder: Location) -> None:
+    """Hand a folder that `materialize` has made to the innermost `temporary_results` block, if there is one."""
+    _temporary_folders.get([]).append(folder)
+
+
 @contextmanager
 def temporary_results() -> Iterator[list[Location]]:
     """List the folders that `materialize` makes within a ``with`` block, and remove those still listed at its end."""
