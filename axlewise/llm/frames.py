@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from axlewise.functions.arrays import slices_by_size
 from axlewise.operators.sampling import hash_sample
 from axlewise.session import using_settings
-from axlewise.sources.files import materialize, temporary_results
+from axlewise.sources.files import list_as_temporary, materialize, temporary_results
 
 # Rows have a cost of their own, so a block holds only so many even if they are empty.
 _ROW_BYTES = 256
@@ -49,10 +49,11 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def store_only(build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
-    """Store what ``build`` returns, and remove all that it has stored on the way."""
+    """Store what ``build`` returns, and remove all that it has stored on the way. Calls may be nested."""
     with temporary_results() as made:
         result = store(build(*arguments))
-        made.pop()
+        kept = made.pop()
+    list_as_temporary(kept)
     return result
 
 
