@@ -29,7 +29,6 @@ from axlewise.llm import blocks
 from axlewise.llm.frames import carry, restore, store, store_only, utf8
 from axlewise.llm.spans import cut_out, with_text
 from axlewise.llm.suffix_sort import Suffixes
-from axlewise.operators.keyed import look_up
 from axlewise.session import shuffle_partitions
 
 _BLOCK_BYTES = 1 << 16
@@ -165,11 +164,23 @@ def _shared_places(anchors: DataFrame, max_group: int) -> DataFrame:
 
 
 def _first_and_later_copies(contexts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first of each set of equal contexts as pieces, and the spans of all the others."""
+    """The first of each set of equal contexts as pieces, and the spans of all the others.
+
+    Copies never meet by their bytes: each task reduces its own to one. The firsts are then struck from the list of
+    all spans, which is shuffled by position and so spreads evenly however large a set is.
+    """
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version", "start")
-    firsts = store(contexts.groupBy("data").agg(F.min(rank).alias("first")))
-    later = look_up(contexts, firsts, ["data"]).where(rank > F.col("first"))
-    return firsts.select("first.doc_id", "first.version", "first.start", "data"), store(_as_spans(later))
+    earliest = contexts.groupBy("data").agg(F.min(rank).alias("first"))
+    firsts = store(earliest.select("first.doc_id", "first.version", "first.start", "data"))
+    spans = _as_spans(contexts)
+    later = (
+        spans.withColumn("is_first", F.lit(False))
+        .unionByName(_as_spans(firsts).withColumn("is_first", F.lit(True)))
+        .groupBy(*spans.columns)
+        .agg(F.bool_or("is_first").alias("is_first"))
+        .where(~F.col("is_first"))
+    )
+    return firsts, store(later.drop("is_first"))
 
 
 def _as_spans(contexts: DataFrame) -> DataFrame:

@@ -114,6 +114,19 @@ def test_a_batch_sends_at_most_two_occurrences_of_an_anchor_to_one_task(copies):
     assert all((keys == key).sum() == copies and (places[keys == key] > 0).sum() == min(copies, 2) for key in set(keys))
 
 
+def test_a_large_set_of_equal_contexts_is_settled_without_pairing_them(spark, monkeypatch):
+    # Unstored, the results keep the whole plan that leads to them.
+    monkeypatch.setattr(suffix_dedup, "store", lambda rows: rows)
+    originals = [(0, 7, 5, b"common"), (3, 7, 40, b"rare"), (None, 7, 20, b"unnamed")]
+    copies = [(0, 7, 9), (0, 8, 0), *((doc_id, 7, 0) for doc_id in range(1, 500)), (None, 7, 0)]
+    rows = 2 * [*originals, *((*place, b"common") for place in copies)]
+    contexts = spark.createDataFrame(rows, "doc_id long, version long, start long, data binary")
+    firsts, later = suffix_dedup._first_and_later_copies(contexts)
+    assert "Join" not in later._jdf.queryExecution().optimizedPlan().toString()
+    assert tuples(firsts) == originals
+    assert tuples(later) == [(doc_id, version, start, start + 6) for doc_id, version, start in copies]
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_repeats(documents(spark, [])).count() == 0
 
