@@ -1,5 +1,7 @@
 """Engine faults over time: when they begin, what leads up to them, and how long they and their absence last."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from axlewise.functions.times import MINUTE, seconds_between
 from axlewise.operators.keyed import look_up
 from axlewise.operators.numbering import running_total
 from axlewise.operators.sequences import following, latest, previous, vehicle_timelines
+from axlewise.operators.sizing import sized_for
 from axlewise.operators.time_windows import look_back
 from axlewise.schemas import FAULTY, HEALTHY
 from axlewise.sources.files import materialize
@@ -82,6 +85,10 @@ def time_to_fault(readings: DataFrame) -> DataFrame:
 
 def pre_fault_conditions(readings: DataFrame, lead_up_seconds: int = 300) -> DataFrame:
     """For every fault onset, how the vehicle ran in the ``lead_up_seconds`` before it."""
+    return sized_for(readings, partial(_pre_fault_conditions, readings, lead_up_seconds))
+
+
+def _pre_fault_conditions(readings: DataFrame, lead_up_seconds: int, partitions: int) -> DataFrame:
     totals = {"readings": F.count("*"), "speeding_readings": F.count_if(is_speeding())}
     for sensor in _LEAD_UP_SENSORS:
         totals |= {f"{sensor}_sum": F.sum(sensor), f"{sensor}_count": F.count(sensor)}
@@ -90,7 +97,8 @@ def pre_fault_conditions(readings: DataFrame, lead_up_seconds: int = 300) -> Dat
         .groupBy("vehicle_id", "timestamp")
         .agg(F.bool_or(is_fault()).alias("has_fault"), *[total.alias(name) for name, total in totals.items()])
     )
-    lead_ups = look_back(moments, lead_up_seconds, {name: F.col(name) for name in totals}).where("has_fault")
+    sums = {name: F.col(name) for name in totals}
+    lead_ups = look_back(moments, lead_up_seconds, sums, partitions=partitions).where("has_fault")
     onsets = fault_onsets(readings).select("id", "vehicle_id", "timestamp")
     return look_up(onsets, lead_ups, ["vehicle_id", "timestamp"]).select(
         *onsets.columns,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from axlewise.functions.numbers import floor_div
 from axlewise.functions.times import HOUR, MICROS, MINUTE, floor_time
+from axlewise.operators.sizing import partitions_for
 
 # How much of one vehicle's history a task looks at in one piece.
 STRETCH = 3 * HOUR
@@ -49,12 +50,17 @@ def in_own_stretch(instant: str) -> Column:
 
 
 def look_back(
-    moments: DataFrame, seconds: int, sums: Mapping[str, Column], maxima: Mapping[str, Column] | None = None
+    moments: DataFrame,
+    seconds: int,
+    sums: Mapping[str, Column],
+    maxima: Mapping[str, Column] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add the ``sums`` and ``maxima`` of values over the vehicle's ``seconds`` before each row, or null without any.
 
-    ``moments`` has one row per vehicle and timestamp. A task gets one stretch of one vehicle, so the clock bounds its
-    size however often the vehicle reports.
+    ``moments`` has one row per vehicle and timestamp. Only one stretch of one vehicle has to stay together, so the
+    clock bounds its size however often the vehicle reports. A task sorts all of its stretches at once, so the number
+    of ``partitions`` has to follow the input. If it isn't given, the moments are counted to find it.
 
     Spark would add up a sliding frame anew for every row. Here time is cut into periods of ``seconds``, so a frame is
     the end of one period and the beginning of the next, and two running totals give it at constant cost. Nothing is
@@ -79,7 +85,7 @@ def look_back(
 
     return (
         with_stretches(moments, "timestamp", seconds)
-        .repartition("vehicle_id", "stretch")
+        .repartition(partitions or partitions_for(moments), "vehicle_id", "stretch")
         .withColumn("_is_echo", F.explode(F.lit([False, True])))
         .withColumn("_period", floor_div(micros, width) + F.col("_is_echo").cast("int"))
         .withColumn("_phase", F.pmod(micros, F.lit(width)))
