@@ -1,5 +1,6 @@
 """Statistics of the sensors themselves: how they move together, drift, leak and spike."""
 
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from axlewise.functions.measures import has_known_status, is_attributed, is_faul
 from axlewise.functions.times import DAY, MICROS, utc_date, week_start
 from axlewise.operators.keyed import look_up
 from axlewise.operators.quantiles import cumulative_counts
+from axlewise.operators.sizing import sized_for
 from axlewise.operators.time_windows import look_back
 from axlewise.schemas import SENSORS, TIRES
 from axlewise.sources.files import materialize
@@ -105,6 +107,12 @@ def temperature_spikes(
     readings: DataFrame, baseline_seconds: int = 600, min_readings: int = 10, deviations: float = 3
 ) -> DataFrame:
     """The readings whose engine is more than ``deviations`` hotter than its own recent baseline."""
+    return sized_for(readings, partial(_temperature_spikes, readings, baseline_seconds, min_readings, deviations))
+
+
+def _temperature_spikes(
+    readings: DataFrame, baseline_seconds: int, min_readings: int, deviations: float, partitions: int
+) -> DataFrame:
     temperature = F.col("engine_temperature").cast("double")
     measured = readings.select("id", "vehicle_id", "timestamp", "engine_temperature").where(
         is_attributed() & F.col("engine_temperature").isNotNull()
@@ -119,8 +127,9 @@ def temperature_spikes(
     variance = F.try_divide(F.greatest(F.col("squares") - F.col("sum") * mean, F.lit(0.0)), count - 1)
     baseline = {"baseline_readings": count, "baseline_mean": mean, "baseline_deviation": F.sqrt(variance)}
     limit = F.col("baseline_mean") + deviations * F.col("baseline_deviation")
+    sums = {name: F.col(name) for name in ("count", "sum", "squares")}
     suspects = (
-        look_back(moments, baseline_seconds, {name: F.col(name) for name in ("count", "sum", "squares")})
+        look_back(moments, baseline_seconds, sums, partitions=partitions)
         .withColumns(baseline)
         .where((count >= min_readings) & (F.col("hottest") > limit))
     )

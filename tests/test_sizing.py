@@ -59,3 +59,8 @@ def test_a_task_looks_back_over_no_more_rows_in_a_larger_table(spark, rows):
 @pytest.mark.parametrize("rows", [12_000, 24_000])
 def test_lead_ups_take_more_tasks_in_a_larger_table(spark, rows):
     assert_tasks_follow_the_input(spark, faults.pre_fault_conditions, rows)
+
+
+@pytest.mark.parametrize("rows", [12_000, 24_000])
+def test_spikes_take_more_tasks_in_a_larger_table(spark, rows):
+    assert_tasks_follow_the_input(spark, sensors.temperature_spikes, rows)
