temperature_spikes: shuffle readings once instead of three times

Symptom: temperature_spikes wrote and read 126 MB of shuffle for 0.06 GB of input.
Evidence: The whole table was shuffled for an aggregate that merged few rows (41 MB), for the look-back (48 MB) and for the join back to the readings (36 MB).
Fix: Readings go straight into look_back, which now accepts equal timestamps; narrower sort rows and twice the tasks make room for them. Vehicles with more readings than seconds in a stretch keep the aggregate and the join that protect against hot keys, at the cost of two more scans when there are any.
Effect: at 1 GB of input CPU 445 -> 327 s, shuffle 1.39 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.55 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 1663 -> 1070 s, shuffle 8.66 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 3.40 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 705 -> 268 MB; with hot keys, at 1 GB of input CPU 415 -> 417 s, shuffle 1.33 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.55 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -11,7 +11,7 @@ from axlewise.functions.times import DAY, MICROS, utc_date, week_start
 from axlewise.operators.keyed import look_up
 from axlewise.operators.quantiles import cumulative_counts
 from axlewise.operators.sizing import sized_for
-from axlewise.operators.time_windows import look_back
+from axlewise.operators.time_windows import from_crowded_vehicle, look_back
 from axlewise.schemas import SENSORS, TIRES
 from axlewise.sources.files import materialize
 
@@ -106,7 +106,11 @@ def tire_pressure_trends(readings: DataFrame) -> DataFrame:
 def temperature_spikes(
     readings: DataFrame, baseline_seconds: int = 600, min_readings: int = 10, deviations: float = 3
 ) -> DataFrame:
-    """The readings whose engine is more than ``deviations`` hotter than its own recent baseline."""
+    """The readings whose engine is more than ``deviations`` hotter than its own recent baseline.
+
+    Readings are shuffled once, for the look-back. Only those of a vehicle that reports too often for that are first
+    reduced to one row per timestamp, and joined to their baselines afterwards.
+    """
     return sized_for(readings, partial(_temperature_spikes, readings, baseline_seconds, min_readings, deviations))
 
 
@@ -117,21 +121,26 @@ def _temperature_spikes(
     measured = readings.select("id", "vehicle_id", "timestamp", "engine_temperature").where(
         is_attributed() & F.col("engine_temperature").isNotNull()
     )
-    moments = measured.groupBy("vehicle_id", "timestamp").agg(
-        F.count("*").alias("count"),
-        F.sum(temperature).alias("sum"),
-        F.sum(temperature * temperature).alias("squares"),
-        F.max(temperature).alias("hottest"),
-    )
     count, mean = F.col("count"), F.col("sum") / F.col("count")
     variance = F.try_divide(F.greatest(F.col("squares") - F.col("sum") * mean, F.lit(0.0)), count - 1)
     baseline = {"baseline_readings": count, "baseline_mean": mean, "baseline_deviation": F.sqrt(variance)}
     limit = F.col("baseline_mean") + deviations * F.col("baseline_deviation")
-    sums = {name: F.col(name) for name in ("count", "sum", "squares")}
-    suspects = (
-        look_back(moments, baseline_seconds, sums, partitions=partitions)
-        .withColumns(baseline)
-        .where((count >= min_readings) & (F.col("hottest") > limit))
+
+    def above_limit(summed: DataFrame, heat: Column) -> DataFrame:
+        return summed.withColumns(baseline).where((count >= min_readings) & (heat > limit))
+
+    is_crowded = from_crowded_vehicle(measured)
+    ordinary, crowded = measured.where(~is_crowded), measured.where(is_crowded)
+    terms = {"count": F.lit(1), "sum": temperature, "squares": temperature * temperature}
+    # Readings that share a timestamp stay separate rows here. Twice the tasks leave room for them in the sorts.
+    spikes = above_limit(look_back(ordinary, baseline_seconds, terms, partitions=2 * partitions), temperature)
+
+    moments = crowded.groupBy("vehicle_id", "timestamp").agg(
+        *[F.sum(term).alias(name) for name, term in terms.items()], F.max(temperature).alias("hottest")
     )
-    spikes = look_up(measured, suspects, ["vehicle_id", "timestamp"]).where(temperature > limit)
-    return spikes.select(*measured.columns, *baseline)
+    sums = {name: F.col(name) for name in terms}
+    suspects = above_limit(look_back(moments, baseline_seconds, sums, partitions=partitions), F.col("hottest"))
+    crowded_spikes = look_up(crowded, suspects, ["vehicle_id", "timestamp"]).where(temperature > limit)
+
+    columns = [*measured.columns, *baseline]
+    return spikes.select(columns).unionByName(crowded_spikes.select(columns))

@@ -15,6 +15,7 @@ from axlewise.operators.sizing import partitions_for
 
 # How much of one vehicle's history a task looks at in one piece.
 STRETCH = 3 * HOUR
+_MAX_CROWDED = 10_000
 _MAX_PERIODS = 10_000
 _MAX_RANGES = 32
 
@@ -49,8 +50,20 @@ def in_own_stretch(instant: str) -> Column:
     return floor_time(instant, STRETCH) == F.col("stretch")
 
 
+def from_crowded_vehicle(readings: DataFrame) -> Column:
+    """The row's vehicle has a stretch with more ``readings`` than seconds, which are counted here.
+
+    However large the fleet is, the vehicles stay few enough for a filter: if too many are crowded, all count as such.
+    """
+    stretches = readings.groupBy("vehicle_id", floor_time("timestamp", STRETCH)).count()
+    crowded = stretches.where(F.col("count") > STRETCH).select("vehicle_id").distinct().take(_MAX_CROWDED + 1)
+    if len(crowded) > _MAX_CROWDED:
+        return F.lit(True)
+    return F.col("vehicle_id").isin([row.vehicle_id for row in crowded])
+
+
 def look_back(
-    moments: DataFrame,
+    rows: DataFrame,
     seconds: int,
     sums: Mapping[str, Column],
     maxima: Mapping[str, Column] | None = None,
@@ -58,18 +71,19 @@ def look_back(
 ) -> DataFrame:
     """Add the ``sums`` and ``maxima`` of values over the vehicle's ``seconds`` before each row, or null without any.
 
-    ``moments`` has one row per vehicle and timestamp. Only one stretch of one vehicle has to stay together, so the
-    clock bounds its size however often the vehicle reports. A task sorts all of its stretches at once, so the number
-    of ``partitions`` has to follow the input. If it isn't given, the moments are counted to find it.
+    Rows with the same timestamp don't count for each other. Only one stretch of one vehicle has to stay together.
+    Reduce the ``rows`` that are `from_crowded_vehicle` to one per timestamp first, so that the clock bounds its size
+    however often the vehicle reports. A task sorts all of its stretches at once, so the number of ``partitions`` has
+    to follow the input. If it isn't given, the rows are counted to find it.
 
     Spark would add up a sliding frame anew for every row. Here time is cut into periods of ``seconds``, so a frame is
     the end of one period and the beginning of the next, and two running totals give it at constant cost. Nothing is
     subtracted, so a huge value leaves no rounding error behind.
     """
     micros, width = F.unix_micros("timestamp"), seconds * MICROS
-    in_period = Window.partitionBy("vehicle_id", "stretch", "_period").rowsBetween(Window.unboundedPreceding, -1)
-    beginning = in_period.orderBy("_phase", "_is_echo")
-    end_of_last = in_period.orderBy(F.desc("_phase"), F.desc("_is_echo"))
+    period = ["vehicle_id", "stretch", "_period"]
+    beginning = Window.partitionBy(*period).orderBy("_phase").rangeBetween(Window.unboundedPreceding, -1)
+    end_of_last = Window.partitionBy(*period).orderBy(F.desc("_phase")).rangeBetween(Window.unboundedPreceding, 0)
 
     def parts(aggregate: Callable[[Column], Column], value: Column) -> tuple[Column, Column]:
         own, echoed = F.when(~F.col("_is_echo"), value), F.when(F.col("_is_echo"), value)
@@ -77,22 +91,27 @@ def look_back(
 
     halves = {name: parts(F.sum, value) for name, value in sums.items()}
     halves |= {name: parts(F.max, value) for name, value in (maxima or {}).items()}
-    columns = {f"_{name}_{side}": half for name, both in halves.items() for side, half in enumerate(both)}
+    beginnings = {f"_{name}_0": half for name, (half, _) in halves.items()}
+    ends = {f"_{name}_1": half for name, (_, half) in halves.items()}
 
     def joined(name: str) -> Column:
         one, other = F.col(f"_{name}_0"), F.col(f"_{name}_1")
         return F.coalesce(one + other, one, other) if name in sums else F.greatest(one, other)
 
     return (
-        with_stretches(moments, "timestamp", seconds)
-        .repartition(partitions or partitions_for(moments), "vehicle_id", "stretch")
+        with_stretches(rows, "timestamp", seconds)
+        .repartition(partitions or partitions_for(rows), "vehicle_id", "stretch")
         .withColumn("_is_echo", F.explode(F.lit([False, True])))
         .withColumn("_period", floor_div(micros, width) + F.col("_is_echo").cast("int"))
         .withColumn("_phase", F.pmod(micros, F.lit(width)))
-        .withColumns(columns)
+        # A window's own sort would also carry an extra column for every value that it aggregates.
+        .sortWithinPartitions(*period, "_phase")
+        .withColumns(beginnings)
+        .sortWithinPartitions(*period, F.desc("_phase"))
+        .withColumns(ends)
         .where(~F.col("_is_echo") & in_own_stretch("timestamp"))
         .withColumns({name: joined(name) for name in halves})
-        .drop("stretch", "_is_echo", "_period", "_phase", *columns)
+        .drop("stretch", "_is_echo", "_period", "_phase", *beginnings, *ends)
     )
 
 

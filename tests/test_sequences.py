@@ -51,6 +51,16 @@ def test_looking_back_equals_a_sliding_frame(spark, seconds):
     assert tuples(look_back(moments, seconds, {"sum": F.col("v")}, {"max": F.col("v")})) == tuples(plain)
 
 
+@pytest.mark.parametrize("seconds", [7, 20_000])
+def test_rows_with_one_timestamp_look_back_on_the_same_earlier_rows(spark, seconds):
+    value = F.when(F.col("id") % 5 > 0, F.xxhash64("id") % 100)
+    rows = spark.range(400).select(F.col("id") % 2, F.timestamp_seconds(F.col("id") % 41 - 20), value)
+    rows = rows.toDF("vehicle_id", "timestamp", "v")
+    frame = Window.partitionBy("vehicle_id").orderBy(F.unix_seconds("timestamp")).rangeBetween(-seconds, -1)
+    plain = rows.withColumns({"sum": F.sum("v").over(frame), "max": F.max("v").over(frame)})
+    assert tuples(look_back(rows, seconds, {"sum": F.col("v")}, {"max": F.col("v")})) == tuples(plain)
+
+
 def test_a_key_with_a_third_of_the_rows_is_split_even_within_one_instant(spark):
     rows = spark.range(300_000).select(
         "id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000).alias("key"), F.lit(0).alias("instant")
